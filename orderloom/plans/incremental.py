@@ -1,0 +1,61 @@
+"""Daily runs that load only the files no earlier run has loaded."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.plans.replication import SUCCESS, LoadOptions, Outcome, replicate
+from orderloom.sources.feed import FeedFolder, FeedTable
+from orderloom.sources.warehouse import Change, Snapshot, Warehouse
+
+LOADED_FILES = "loaded_files"
+CLAIMED_FILES = "claimed_files"
+
+
+def replicate_new_files(
+    source: FeedFolder | FeedTable, warehouse: Warehouse, options: LoadOptions = LoadOptions()
+) -> dict[str, Outcome]:
+    """Load the source's files that ``loaded_files`` doesn't list, and list them once all tables have them.
+
+    A file is known by its name. A run first notes its files in ``claimed_files``; if it is cut off, the next
+    call finishes exactly those files before it looks for more, so no table gets a file twice. Returns the
+    outcome of the last run, which is empty if there was nothing to load.
+    """
+    outcomes = _finish_claim(source, warehouse, options)
+    if not _all_succeeded(outcomes):
+        return outcomes
+    base = warehouse.snapshot()
+    new_files = _not_loaded(source.files.select("file_name"), base)
+    if new_files.isEmpty():
+        return outcomes
+    claim = warehouse.write(CLAIMED_FILES, new_files.withColumn("run_id", F.lit(uuid.uuid4().hex)))
+    warehouse.publish(base, Change(replace=[claim], relies_on=[LOADED_FILES]))
+    return _finish_claim(source, warehouse, options)
+
+
+def _finish_claim(
+    source: FeedFolder | FeedTable, warehouse: Warehouse, options: LoadOptions
+) -> dict[str, Outcome]:
+    base = warehouse.snapshot()
+    if not base.parts(CLAIMED_FILES):
+        return {}
+    claimed = base.read(CLAIMED_FILES)
+    feed = source.read(claimed.select("file_name"))
+    outcomes = replicate(feed, warehouse, options=options, run_id=claimed.first().run_id)
+    if _all_succeeded(outcomes):
+        loaded = warehouse.write(LOADED_FILES, claimed)
+        warehouse.publish(base, Change(append=[loaded], clear=[CLAIMED_FILES]))
+    return outcomes
+
+
+def _not_loaded(files: DataFrame, snapshot: Snapshot) -> DataFrame:
+    if not snapshot.has(LOADED_FILES):
+        return files
+    return files.join(snapshot.read(LOADED_FILES), "file_name", "left_anti")
+
+
+def _all_succeeded(outcomes: dict[str, Outcome]) -> bool:
+    return all(outcome.status == SUCCESS for outcome in outcomes.values())
