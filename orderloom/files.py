@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +12,7 @@ class FileSystem:
     """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -52,6 +53,11 @@ class FileSystem:
         self._fs.deleteOnExit(self._path(path))
 
 
+def path_of_uri(uri: str) -> str:
+    """The path for a URL-encoded file name, as Spark reports it in ``_metadata`` and ``inputFiles``."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers don't take any part of it for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

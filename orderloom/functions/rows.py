@@ -18,15 +18,13 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.nullif(names, F.lit(""))
 
 
-def fingerprint(columns: Iterable[str]) -> tuple[Column, Column]:
-    """The two halves of a 128-bit digest of the columns, to compare wide rows without shuffling them.
+def digest(columns: Iterable[str], seed: int = 0) -> Column:
+    """A 64-bit hash of the columns, to compare wide rows without shuffling them.
 
-    ``xxhash64`` skips nulls, so the pattern of nulls is hashed too. Among 10^12 different rows, the
-    chance that any two share a digest is about 10^-15.
+    ``xxhash64`` skips nulls, so the pattern of nulls is hashed too. One digest is enough to compare a row with
+    one other. To group rows, use two seeds: among 10^12 different rows, the chance that any two then agree in
+    both digests is about 10^-15.
     """
     columns = list(columns)
-    nulls = " + ".join(f"IF({name} IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(columns))
-    return (
-        F.expr(f"xxhash64(1, {nulls}, {', '.join(columns)})"),
-        F.expr(f"xxhash64(2, {', '.join(reversed(columns))}, {nulls})"),
-    )
+    nulls = " | ".join(f"IF({name} IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(columns))
+    return F.expr(f"xxhash64({seed}, {nulls}, {', '.join(columns)})")

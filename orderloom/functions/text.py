@@ -7,14 +7,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def composed_lower_case(text: Column) -> Column:
-    """Unicode NFC, then lower case whatever the locale. Spark has no built-in for the former."""
+def normal_lower_case(text: Column, form: str) -> Column:
+    """A Unicode normal form, then lower case whatever the locale. Spark has no built-in for the former."""
 
     @F.pandas_udf("string")
-    def compose_and_lower(values: pd.Series) -> pd.Series:
-        return values.str.normalize("NFC").str.lower()
+    def normalise_and_lower(values: pd.Series) -> pd.Series:
+        return values.str.normalize(form).str.lower()
 
-    return compose_and_lower(text)
+    return normalise_and_lower(text)
+
+
+def unaccented_lower_case(text: Column) -> Column:
+    return F.regexp_replace(normal_lower_case(text, "NFKD"), r"\p{M}+", "")
 
 
 def single_spaced(text: Column) -> Column:
@@ -24,7 +28,7 @@ def single_spaced(text: Column) -> Column:
 
 def plain_form(text: Column) -> Column:
     """What is left of a text when case, spacing and Unicode form are disregarded."""
-    return single_spaced(composed_lower_case(text))
+    return single_spaced(normal_lower_case(text, "NFC"))
 
 
 def digits_of(text: Column | str) -> Column:

@@ -1,10 +1,14 @@
-"""An equi-join that stays balanced when one store, order or address holds a third of the rows."""
+"""Equi-joins that stay balanced when one store, order or address holds a third of the rows.
+
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is not so
+when one of them is an aggregate. These joins salt the hot keys themselves.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderloom.operators.sizing import is_small, shuffle_partitions
@@ -36,26 +40,86 @@ def balanced_join(
     if how not in LEFT_SIDED_JOINS:
         raise ValueError(f"how must be one of {LEFT_SIDED_JOINS}, not {how!r}")
     on = _names(on)
+    if is_small(other):
+        return rows.join(other, on, how)
     profile = (rows if keys_from is None else keys_from).select(*on)
-    if is_small(other) or is_small(profile) or not (hot := hot_key_hashes(profile)):
+    if is_small(profile) or not (hot := hot_key_hashes(profile)):
         return rows.join(other, on, how)
+    salted = _with_salt(rows, on, spread=hot, spread_by=_names(spread_by))
+    return salted.join(_with_salt(other, on, copied=hot), [*on, "_salt"], how).drop("_salt")
 
-    salts = shuffle_partitions(rows)
-    is_hot = f"xxhash64({', '.join(on)}) IN ({', '.join(f'{value}L' for value in hot)})"
-    salt = f"CAST(pmod(xxhash64({', '.join(_names(spread_by))}), {salts}) AS int)"
-    salted = rows.withColumn("_salt", F.expr(f"IF({is_hot}, {salt}, 0)"))
-    copied = other.withColumn("_salt", F.expr(f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))"))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+
+def many_to_many_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    *,
+    left_id: str,
+    right_id: str,
+    keys_from: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """An inner join in which a key may have many rows on either side, told apart by the two ids.
+
+    What makes a key heavy here is the product of its two row counts, taken from ``keys_from`` if given. The
+    longer side of each heavy key is spread over all tasks, and its shorter side is copied to them.
+    """
+    left_keys, right_keys = keys_from or (left, right)
+    sides = left_keys.selectExpr(_key_hash([on]), "true AS is_left").unionByName(
+        right_keys.selectExpr(_key_hash([on]), "false AS is_left")
+    )
+    weights = sides.groupBy("key_hash").agg(
+        F.expr("count_if(is_left) AS left_rows"),
+        F.expr("greatest(count_if(is_left), 1D) * greatest(count_if(NOT is_left), 1D) AS weight"),
+    )
+    heavy = _heaviest(weights, "left_rows")
+    if not heavy:
+        return left.join(right, on)
+    long_left = [key.key_hash for key in heavy if key.left_rows**2 >= key.weight]
+    long_right = [key.key_hash for key in heavy if key.left_rows**2 < key.weight]
+    left = _with_salt(left, [on], spread=long_left, spread_by=[left_id], copied=long_right)
+    right = _with_salt(right, [on], spread=long_right, spread_by=[right_id], copied=long_left)
+    # The result is much larger than the inputs, so adaptive execution must not merge tasks by input size.
+    partitions, key = shuffle_partitions(left), [on, "_salt"]
+    return left.repartition(partitions, *key).join(right.repartition(partitions, *key), key).drop("_salt")
 
 
 def hot_key_hashes(keys: DataFrame) -> list[int]:
     """Hashes of the keys that would fill half a shuffle partition on their own, judging by a sample."""
-    sample = keys.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys.columns).alias("key_hash"))
-    # The rollup's grand total is the row without a hash.
-    counts = sample.rollup("key_hash").count()
-    top = dict(counts.orderBy(F.desc("count"), "key_hash").take(MAX_HOT_KEYS + 1))
-    threshold = top.pop(None, 0) / (2 * shuffle_partitions(keys))
-    return [key_hash for key_hash, count in top.items() if count >= threshold]
+    sample = keys.sample(SAMPLE_FRACTION, seed=0)
+    return [key.key_hash for key in _heaviest(sample.selectExpr(_key_hash(keys.columns), "1 AS weight"))]
+
+
+def _heaviest(keys: DataFrame, *also_sum: str) -> list[Row]:
+    """At most ``MAX_HOT_KEYS`` rows: the hashes whose ``weight`` is half a partition's share or more."""
+    sums = keys.rollup("key_hash").agg(*[F.sum(name).alias(name) for name in ("weight", *also_sum)])
+    # The rollup's grand total has no hash and so comes first.
+    top = sums.orderBy(F.desc("weight"), "key_hash").take(MAX_HOT_KEYS + 1)
+    shares = 2 * shuffle_partitions(keys)
+    return [key for key in top[1:] if key.weight * shares >= top[0].weight]
+
+
+def _with_salt(
+    rows: DataFrame,
+    on: Sequence[str],
+    spread: Sequence[int] = (),
+    spread_by: Sequence[str] = (),
+    copied: Sequence[int] = (),
+) -> DataFrame:
+    """Add ``_salt``: one of all salts for ``spread`` keys, each of them for ``copied`` keys, else 0."""
+
+    def among(hashes: Sequence[int]) -> str:
+        return f"xxhash64({', '.join(on)}) IN ({', '.join(f'{value}L' for value in hashes)})"
+
+    salts, salt = shuffle_partitions(rows), "0"
+    if spread:
+        salt = f"IF({among(spread)}, CAST(pmod(xxhash64({', '.join(spread_by)}), {salts}) AS int), 0)"
+    if copied:
+        salt = f"explode(IF({among(copied)}, sequence(0, {salts - 1}), array({salt})))"
+    return rows.withColumn("_salt", F.expr(salt))
+
+
+def _key_hash(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(columns)}) AS key_hash"
 
 
 def _names(columns: str | Sequence[str]) -> list[str]:

@@ -20,10 +20,19 @@ def distinct_in_file(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = tuple(POSITION)) -> DataFrame:
     """Each key's greatest row in ``order``, whole, so a null in it wins too. Null sorts first."""
-    rest = [name for name in rows.columns if name not in key and name not in order]
-    last = F.expr(f"max(struct({', '.join([*order, *rest])})) AS last")
-    return rows.groupBy(*key).agg(last).select(*key, "last.*")
+    return _one_per_key(rows, key, order, "max")
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = tuple(POSITION)) -> DataFrame:
+    """Each key's smallest row in ``order``, whole. Null sorts first."""
+    return _one_per_key(rows, key, order, "min")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+    rest = [name for name in rows.columns if name not in key and name not in order]
+    picked = F.expr(f"{pick}(struct({', '.join([*order, *rest])})) AS picked")
+    return rows.groupBy(*key).agg(picked).select(*key, "picked.*")

@@ -36,11 +36,11 @@ class Fold:
 def over_earlier_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], **folds: Fold
 ) -> DataFrame:
-    """Add one column per fold: its result over the group's earlier rows, as a window would give it.
+    """Add one column per fold: its result over the group's earlier rows, null for the first row.
 
     ``order`` must be unique within a group, and ``group`` must hold no nulls; it may be empty.
     """
-    if is_small(rows):
+    if group and is_small(rows):
         return _fold_within(rows, group, order, folds)
 
     # The slice boundaries come from a sample, so they are fixed by writing before two plans rely on them.
@@ -81,5 +81,6 @@ def _fold_within(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], folds: dict[str, Fold]
 ) -> DataFrame:
     window = _earlier(group, order)
-    results = [fold.aggregate(fold.value).over(window).alias(name) for name, fold in folds.items()]
-    return rows.select("*", *results)
+    has_earlier = F.count("*").over(window) > 0
+    results = {name: F.when(has_earlier, fold.aggregate(fold.value).over(window)) for name, fold in folds.items()}
+    return rows.withColumns(results)

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that Spark goes by when it picks a join strategy. It starts from file sizes; no job runs."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
 
-    The estimate starts from file sizes and errs on the large side; no job runs to find it.
-    """
+def is_small(frame: DataFrame) -> bool:
+    """Whether the frame is within ``spark.sql.autoBroadcastJoinThreshold``, so Spark would broadcast it."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return limit >= 0 and estimated_bytes(frame) <= limit
 
 
 def shuffle_partitions(frame: DataFrame) -> int:

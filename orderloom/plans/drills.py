@@ -11,10 +11,10 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
-from orderloom.plans.incremental import replicate_new_files
+from orderloom.plans.file_runs import replicate_files
 from orderloom.plans.replication import LoadOptions, replicate
 from orderloom.plans.reports import table_changes, table_sizes
-from orderloom.sources.feed import FeedFolder, FeedTable
+from orderloom.sources.feed import FeedSource
 from orderloom.sources.warehouse import Change, Snapshot, Warehouse
 from orderloom.threads import in_parallel
 
@@ -29,15 +29,14 @@ def rerun(first_feed: DataFrame, second_feed: DataFrame, warehouse: Warehouse) -
     )
 
 
-def daily_runs(
-    earlier: FeedFolder | FeedTable, later: FeedFolder | FeedTable, warehouse: Warehouse
-) -> DataFrame:
+def daily_runs(earlier: FeedSource, later: FeedSource, warehouse: Warehouse) -> DataFrame:
     """Three incremental runs: over the earlier files, after more have arrived, and with nothing new."""
     versions = []
     for source in (earlier, later, later):
-        replicate_new_files(source, warehouse)
+        replicate_files(source, warehouse, only_new=True)
         versions.append(warehouse.snapshot())
-    return table_changes(*versions[:2], rows_third=versions[2]).selectExpr(
+    counts = table_changes(*versions[:2]).join(table_sizes(rows_third=versions[2]), "table_name")
+    return counts.selectExpr(
         "table_name", "rows_before AS rows_first", "rows_after AS rows_second", "rows_third", "rows_updated"
     )
 

@@ -10,12 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.plans import drills, reports
+from orderloom.plans.loading import line_ids_in_arrival_order
 from orderloom.plans.previews import LoadPreview
 from orderloom.plans.replication import LoadOptions, replicate
+from orderloom.sources.database import Database, trial_database
 from orderloom.sources.dataset import Dataset
+from orderloom.sources.feed import FeedTable
 from orderloom.sources.warehouse import Snapshot, Warehouse
 from orderloom.workspace import new_location, write_result
 
+# Export names begin with their date. Rehearsals of a growing folder start with the names before this one.
+FIRST_LATE_FILE = "2026-03-16"
+
 
 def load_users(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the customers; the last phone written wins."""
@@ -89,9 +95,9 @@ def replicate_strict(spark: SparkSession, data_dir: str, target: str | None = No
     dataset = Dataset(spark, data_dir)
     warehouse = dataset.warehouse(target)
     outcomes = replicate(dataset.feed, warehouse, options=LoadOptions(strict=True))
-    statuses = F.create_map(*[F.lit(text) for name in outcomes for text in (name, outcomes[name].status)])
+    status = reports.by_table({name: outcome.status for name, outcome in outcomes.items()})
     sizes = reports.table_sizes(row_count=warehouse.snapshot())
-    return sizes.select("table_name", statuses[F.col("table_name")].alias("status"), "row_count")
+    return sizes.select("table_name", status.alias("status"), "row_count")
 
 
 def replicate_twice(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -107,6 +113,55 @@ def replicate_resume(spark: SparkSession, data_dir: str, target: str | None = No
     return drills.restart(dataset.feed, dataset.warehouse(target))
 
 
+def replicate_grown_folder(
+    spark: SparkSession, data_dir: str, target: str | None = None, first_late_file: str = FIRST_LATE_FILE
+) -> DataFrame:
+    """Load the earlier files, then all files once more have arrived, and count what the second run changed."""
+    dataset = Dataset(spark, data_dir)
+    earlier = dataset.feed.where(F.col("file_name") < first_late_file)
+    return drills.rerun(earlier, dataset.feed, dataset.warehouse(target))
+
+
+def replicate_new_files_only(
+    spark: SparkSession, data_dir: str, target: str | None = None, first_late_file: str = FIRST_LATE_FILE
+) -> DataFrame:
+    """Three daily runs that each load only unseen files: the earlier ones, the later ones, and none."""
+    dataset = Dataset(spark, data_dir)
+    earlier = dataset.feed.where(F.col("file_name") < first_late_file)
+    return drills.daily_runs(FeedTable(earlier), FeedTable(dataset.feed), dataset.warehouse(target))
+
+
+def replicate_overlapping_runs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Share all files between two runs that work at once; together they do what ``replicate_all`` does."""
+    dataset = Dataset(spark, data_dir)
+    to_first = F.xxhash64("file_name") < 0
+    feeds = [dataset.feed.where(to_first), dataset.feed.where(~to_first)]
+    return drills.overlapping_runs(feeds, dataset.warehouse(target))
+
+
+def replicate_to_database(
+    spark: SparkSession, data_dir: str, target: str | None = None, database: Database | None = None
+) -> DataFrame:
+    """Bring a database up to the stored tables, load the feed, and upsert what the load changed.
+
+    Returns per table the rows before the load, the rows sent for it, and the rows that the database then has.
+    """
+    dataset = Dataset(spark, data_dir)
+    warehouse, database = dataset.warehouse(target), database or trial_database(spark)
+    before = warehouse.snapshot()
+    database.sync(warehouse)
+    replicate(dataset.feed, warehouse)
+    rows_sent = reports.by_table(database.sync(warehouse)).cast("bigint").alias("rows_sent")
+    sizes = reports.table_sizes(rows_before=before, rows_after=database)
+    return sizes.select("table_name", "rows_before", rows_sent, "rows_after")
+
+
+def assign_line_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the feed's new order lines in arrival order and without gaps; stored lines keep their ids."""
+    dataset = Dataset(spark, data_dir)
+    return line_ids_in_arrival_order(dataset.feed, dataset.read("order_items"))
+
+
 def quarantine_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write every feed row that a table would reject, whole and with the reason, for repair."""
     rejected = write_result(_preview(spark, data_dir).rejected_rows(), "quarantine", target)

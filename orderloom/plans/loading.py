@@ -9,7 +9,8 @@ from orderloom.functions.rows import all_set
 from orderloom.operators.ids import with_fresh_ids
 from orderloom.operators.joins import balanced_join
 from orderloom.operators.merge import unmatched, update_matching
-from orderloom.operators.reduce import distinct_in_file, last_per_key
+from orderloom.operators.reduce import distinct_in_file, first_per_key, last_per_key
+from orderloom.operators.running import with_row_numbers
 from orderloom.plans.mapping import DICTIONARY_SOURCES, TableFeed
 from orderloom.schema import LINEAGE, POSITION, TABLES
 
@@ -33,11 +34,13 @@ def winners(accepted: DataFrame, table: TableFeed) -> DataFrame:
     return _in_table_terms(last_per_key(_candidates(accepted, table), table.key), table)
 
 
-def with_dictionary_ids(rows: DataFrame, table: TableFeed, dictionary: DataFrame, feed: DataFrame) -> DataFrame:
-    """Swap the lookup text for its id. The dictionary has been grown from ``feed``, so none is missing."""
+def with_dictionary_ids(
+    rows: DataFrame, table: TableFeed, dictionary: DataFrame, keys_from: DataFrame
+) -> DataFrame:
+    """Swap the lookup text for its id. The dictionary has been grown beforehand, so none is missing."""
     lookup = table.lookup
     entries = ids_by_text(dictionary).toDF(lookup.text, lookup.id_column)
-    joined = balanced_join(rows, entries, lookup.text, spread_by=table.key, keys_from=feed)
+    joined = balanced_join(rows, entries, lookup.text, spread_by=table.key, keys_from=keys_from)
     gone = F.raise_error(f"an entry of {lookup.dictionary} was renamed during the run; start a new run")
     return joined.withColumn(lookup.id_column, F.coalesce(lookup.id_column, gone)).drop(lookup.text)
 
@@ -50,7 +53,7 @@ def merge_by_natural_key(
     only_newer: bool = False,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Upsert into a table with generated ids: stored rows keep theirs, and new rows get ids above ``last_id``.
+    """Upsert into a table with generated ids: stored rows keep theirs, new rows get ids above ``last_id``.
 
     As under a SQL unique constraint, a key that holds a null matches nothing, so its row is added once per
     file that has it. With ``nulls_match`` such keys are upserted like any other.
@@ -75,8 +78,23 @@ def merge_by_natural_key(
     return kept.select(*columns).unionByName(added.select(*columns))
 
 
+def line_ids_in_arrival_order(feed: DataFrame, stored_lines: DataFrame) -> DataFrame:
+    """The id of each (order, product) pair of the feed, as one database sequence would hand them out.
+
+    Stored pairs keep their id. New ones follow the greatest stored id without gaps, in the order in which
+    they first appear. A load doesn't need that order and uses the cheaper ``with_fresh_ids``.
+    """
+    key = ["order_id", "item_id"]
+    last_id = stored_lines.agg(F.max("order_item_id")).first()[0] or 0
+    stored_ids = stored_lines.groupBy(*key).agg(F.min("order_item_id").alias("order_item_id"))
+    pairs = first_per_key(feed.where(all_set(key)).select(*key, *POSITION), key)
+    known = pairs.join(stored_ids, key).selectExpr(*key, "order_item_id", "false AS is_new")
+    new = with_row_numbers(pairs.join(stored_ids, key, "left_anti"), [], list(POSITION), "place")
+    return known.unionByName(new.selectExpr(*key, f"{last_id}L + place AS order_item_id", "true AS is_new"))
+
+
 def _candidates(accepted: DataFrame, table: TableFeed) -> DataFrame:
-    if table.repeats_count:
+    if table.repeats_count or table.lookup:
         return accepted
     return distinct_in_file(accepted, table.columns).drop("copies")
 

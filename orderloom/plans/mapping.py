@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from orderloom.functions.numbers import IntegerRule
@@ -135,3 +135,8 @@ LOOKUP_FEEDS = [feed for feed in TABLE_FEEDS.values() if feed.lookup]
 
 # The tables whose primary key comes from the feed.
 ENTITY_FEEDS = [feed for feed in TABLE_FEEDS.values() if not feed.table.natural_key]
+
+
+def references_of(tables: Iterable[TableFeed]) -> dict[str, str]:
+    """The feed columns that these tables check, each with the parent table it must be found in."""
+    return {column: parent for table in tables for column, parent in table.references.items()}

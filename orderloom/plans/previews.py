@@ -11,11 +11,11 @@ from orderloom.functions.rows import names_where
 from orderloom.operators.joins import balanced_join
 from orderloom.operators.reduce import union_all
 from orderloom.plans.loading import winners
-from orderloom.plans.mapping import TABLE_FEEDS
+from orderloom.plans.mapping import TABLE_FEEDS, TableFeed, references_of
 from orderloom.plans.reports import with_text
-from orderloom.plans.screening import Screening, reference_id
-from orderloom.schema import TABLES
-from orderloom.threads import in_parallel
+from orderloom.plans.screening import Screening
+from orderloom.schema import LINEAGE, TABLES
+from orderloom.workspace import materialize
 
 
 class LoadPreview:
@@ -24,14 +24,7 @@ class LoadPreview:
     def __init__(self, feed: DataFrame, stored: Callable[[str], DataFrame]):
         self.feed = feed
         self.stored = stored
-        self.screening = Screening(feed, self.loaded_ids)
-
-    def loaded_ids(self, name: str) -> DataFrame:
-        """The ids that a table with ids from the feed would hold afterwards; they may repeat."""
-        id_column = TABLES[name].id_column
-        self.screening.prepare([name])
-        accepted = self.screening.accepted(name).select(id_column).distinct()
-        return self.stored(name).select(id_column).unionByName(accepted)
+        self.screening = Screening(feed, self._loaded_ids)
 
     def rejected_rows(self) -> DataFrame:
         """Every feed row that a table would reject, with ``table_name`` and ``reason``."""
@@ -40,62 +33,66 @@ class LoadPreview:
 
     def missing_parents(self) -> DataFrame:
         """The ids that feed rows refer to and that no parent table would hold, with how often they occur."""
-        references = {
-            column: parent for table in TABLE_FEEDS.values() for column, parent in table.references.items()
-        }
         self.screening.prepare(TABLE_FEEDS)
-        # The lists of missing ids are short, so the feed is filtered by them before it is counted.
-        uses = []
-        for column, parent in references.items():
-            rows = self.feed.select("file_name", "row_no", reference_id(column).alias("missing_id"))
-            missing = self.screening.missing_ids(parent).toDF("missing_id")
-            found = balanced_join(rows, missing, "missing_id", "left_semi", spread_by="row_no")
-            uses.append(found.withColumn("column_name", F.lit(column)))
+        references = references_of(TABLE_FEEDS.values())
+        pairs = ", ".join(f"'{column}', missing_{column}" for column in references)
         return (
-            union_all(uses)
+            self.screening.with_missing_ids(self.feed, references)
+            .selectExpr("file_name", f"stack({len(references)}, {pairs}) AS (column_name, missing_id)")
+            .where("missing_id IS NOT NULL")
             .groupBy("column_name", "missing_id")
             .agg(F.count("*").alias("feed_rows"), F.min("file_name").alias("first_file"))
         )
 
     def order_changes(self) -> DataFrame:
         """For each order that the feed would write: 'insert', 'update' with the columns, or 'unchanged'."""
-        self.screening.prepare(["orders"])
-        incoming = self._winners("orders").withColumnRenamed("address_text", "address")
-        compared = sorted(set(incoming.columns) - {"order_id", "source_file", "source_row"})
+        self.screening.prepare(["stores", "orders"])
+        incoming = self._winners(TABLE_FEEDS["orders"]).withColumnRenamed("address_text", "address")
+        compared = sorted(set(incoming.columns) - {"order_id", *LINEAGE})
         stored = with_text(self.stored("orders"), "address_id", self.stored("addresses"), "address")
         pairs = incoming.join(stored.select("order_id", F.struct(*compared).alias("old")), "order_id", "left")
         differing = names_where({name: F.expr(f"NOT {name} <=> old.{name}") for name in compared})
-        action = "CASE WHEN old IS NULL THEN 'insert' WHEN changed_columns IS NULL THEN 'unchanged' ELSE 'update' END"
         return pairs.withColumn("changed_columns", F.when(F.col("old").isNotNull(), differing)).selectExpr(
-            "order_id", f"{action} AS action", "changed_columns", "source_file"
+            "order_id",
+            "IF(old IS NULL, 'insert', IF(changed_columns IS NULL, 'unchanged', 'update')) AS action",
+            "changed_columns",
+            "source_file",
         )
 
     def null_overwrites(self) -> DataFrame:
         """The stored values that the load would replace with null, and the file that would do it."""
-        names = [name for name, table in TABLE_FEEDS.items() if len(table.values) > bool(table.lookup)]
-        self.screening.prepare(names)
-        return union_all(in_parallel(self.feed.sparkSession, self._null_overwrites, names))
-
-    def _null_overwrites(self, name: str) -> DataFrame:
-        table, incoming = TABLE_FEEDS[name], self._winners(name)
-        key, id_column = table.table_key, table.table.id_column
-        # A winner always has its lookup text, so the reference made from it is never at risk.
-        at_risk = [column for column in table.table.value_columns if column in incoming.columns and column not in key]
-        blanks = incoming.where(" OR ".join(f"{column} IS NULL" for column in at_risk)).selectExpr(
-            *key, "source_file", *[f"{column} IS NULL AS blank_{column}" for column in at_risk]
+        self.screening.prepare(TABLE_FEEDS)
+        return union_all(self._wiped(table) for table in TABLE_FEEDS.values() if _nullable_values(table))
+
+    def _wiped(self, table: TableFeed) -> DataFrame:
+        key, id_column, at_risk = table.table_key, table.table.id_column, _nullable_values(table)
+        blanks = (
+            self._winners(table)
+            .where(" OR ".join(f"{name} IS NULL" for name in at_risk))
+            .selectExpr(*key, "source_file", *[f"{name} IS NULL AS blank_{name}" for name in at_risk])
         )
-        stored = self.stored(name)
+        stored = self.stored(table.name)
         if table.table.natural_key:
             pairs = balanced_join(stored, blanks, key, "inner", spread_by=id_column)
         else:
             pairs = stored.join(blanks, key)
-        wiped = ", ".join(f"IF(blank_{column} AND {column} IS NOT NULL, '{column}', NULL)" for column in at_risk)
+        wiped = ", ".join(f"IF(blank_{name} AND {name} IS NOT NULL, '{name}', NULL)" for name in at_risk)
         return pairs.selectExpr(
-            f"'{name}' AS table_name",
+            f"'{table.name}' AS table_name",
             f"{id_column} AS row_id",
             f"explode(array({wiped})) AS column_name",
             "source_file",
         ).where("column_name IS NOT NULL")
 
-    def _winners(self, name: str) -> DataFrame:
-        return winners(self.screening.accepted(name), TABLE_FEEDS[name])
+    def _winners(self, table: TableFeed) -> DataFrame:
+        return winners(self.screening.accepted(table.name), table)
+
+    def _loaded_ids(self, name: str) -> DataFrame:
+        ids = [rows.select(TABLES[name].id_column) for rows in (self.stored(name), self.screening.accepted(name))]
+        return materialize(union_all(ids).distinct())
+
+
+def _nullable_values(table: TableFeed) -> list[str]:
+    """The table's columns that a winning row may leave null. Its lookup text is always set."""
+    lookup_text = table.lookup.text if table.lookup else None
+    return [table.renamed.get(name, name) for name in table.values if name != lookup_text]

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import dataclasses
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -12,12 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.merge import upsert
+from orderloom.operators.sizing import estimated_bytes
+from orderloom.plans.layout import in_key_ranges, split_files
 from orderloom.plans.loading import merge_by_natural_key, new_entries, winners, with_dictionary_ids
-from orderloom.plans.mapping import TABLE_FEEDS
+from orderloom.plans.mapping import TABLE_FEEDS, TableFeed
 from orderloom.plans.screening import Screening
 from orderloom.schema import TABLES, with_ancestors
-from orderloom.sources.warehouse import Change, ConcurrentUpdate, Part, Warehouse
-from orderloom.threads import in_parallel, submit
+from orderloom.sources.warehouse import Change, ConcurrentUpdate, Warehouse
+from orderloom.threads import submit
 from orderloom.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -36,15 +39,18 @@ class LoadOptions:
 
     - ``strict``: one rejected row fails its table, which stays as it is, and the tables that depend on it.
       Otherwise rejected rows go to the ``quarantine`` table and the rest loads.
-    - ``nulls_match``: deliveries without driver or start are upserted like the others. Otherwise each run
+    - ``nulls_match``: deliveries without courier or start are upserted like the others. Otherwise each run
       that sees them adds them again.
     - ``any_order``: the tables end the same however files are shared out among runs. A row never replaces
       one from a later file, and a row without its parent waits in ``held_<table>`` for a later run.
+    - ``large_table_bytes``: from this size on, a table is written in key ranges, and a load rewrites only the
+      files that its feed touches.
     """
 
     strict: bool = False
     nulls_match: bool = False
     any_order: bool = False
+    large_table_bytes: int = 2**30
 
 
 @dataclass(frozen=True)
@@ -59,6 +65,10 @@ def held_table(name: str) -> str:
     return f"held_{name}"
 
 
+def all_succeeded(outcomes: Mapping[str, Outcome]) -> bool:
+    return all(outcome.status == SUCCESS for outcome in outcomes.values())
+
+
 def replicate(
     feed: DataFrame,
     warehouse: Warehouse,
@@ -94,7 +104,6 @@ class _Attempt:
         run_id: str,
         scratch: str,
     ):
-        self.spark = warehouse.spark
         self.feed, self.warehouse, self.names = feed, warehouse, names
         self.options, self.run_id = options, run_id
         self.base = warehouse.snapshot()
@@ -108,10 +117,11 @@ class _Attempt:
         self.screening = Screening(feed, self._loaded_ids, held, scratch)
 
     def run(self) -> dict[str, Outcome]:
+        spark = self.warehouse.spark
         with ThreadPoolExecutor(len(self.names) + 1) as pool:
             for name in self.names:
-                self.outcomes[name] = submit(self.spark, pool, self._load, name)
-            quarantine = submit(self.spark, pool, self._quarantine)
+                self.outcomes[name] = submit(spark, pool, self._load, name)
+            quarantine = submit(spark, pool, self._quarantine)
         outcomes = {name: outcome.result() for name, outcome in self.outcomes.items()}
         quarantine.result()
         return outcomes
@@ -119,39 +129,47 @@ class _Attempt:
     def _load(self, name: str) -> Outcome:
         if name in self.published:
             return Outcome(SUCCESS)
+        last_id = self.base.last_id(name) if TABLES[name].natural_key else 0
         if TABLES[name].is_dictionary:
-            entries = new_entries(self.feed, name, self.base.read(name), self.base.last_id(name))
-            return self._publish(name, append=[self.warehouse.write(name, entries)])
+            entries = new_entries(self.feed, name, self.base.read(name), last_id)
+            return self._publish(name, Change(append=self.warehouse.write({name: entries})))
 
-        last_id = self.base.last_id(name) if TABLES[name].natural_key else 0
-        if not self.options.strict:
-            self.screening.prepare([name])
+        self.screening.prepare([name])
         if stopped := [p for p in TABLES[name].parents if self.outcomes[p].result().status != SUCCESS]:
             return Outcome(UPSTREAM_FAILED, ", ".join(stopped))
         if self.options.strict and (broken := self._broken_rules(name)):
             log.error("run %s leaves %s unchanged: %s", self.run_id, name, broken)
             return Outcome(FAILED, broken)
+        return self._publish(name, self._write(TABLE_FEEDS[name], last_id))
 
-        contents = {name: self._merged(name, last_id)}
-        if self.options.any_order and TABLE_FEEDS[name].references:
+    def _write(self, table: TableFeed, last_id: int) -> Change:
+        name, large = table.name, self.options.large_table_bytes
+        stored, accepted = self.base.read(name, lineage=True), self.screening.accepted(name)
+        stored_bytes, untouched = estimated_bytes(stored), []
+        if stored_bytes > large:
+            touched, untouched = split_files(stored, accepted, table)
+            stored = self.base.read(name, lineage=True, files=touched)
+
+        merged = self._merged(table, stored, accepted, last_id)
+        if stored_bytes + estimated_bytes(self.feed.select(*table.columns)) > large:
+            merged = in_key_ranges(merged, table)
+        contents = {name: merged}
+        if self.options.any_order and table.references:
             contents[held_table(name)] = self.screening.waiting(name)
-        parts = in_parallel(self.spark, lambda entry: self.warehouse.write(*entry), contents.items())
-        return self._publish(name, replace=parts)
+        return Change(replace=self.warehouse.write(contents), kept_files={name: untouched})
 
-    def _merged(self, name: str, last_id: int) -> DataFrame:
-        table, options = TABLE_FEEDS[name], self.options
-        stored, accepted = self.base.read(name, lineage=True), self.screening.accepted(name)
+    def _merged(self, table: TableFeed, stored: DataFrame, accepted: DataFrame, last_id: int) -> DataFrame:
+        only_newer = self.options.any_order
         if table.table.natural_key:
-            nulls_match = options.nulls_match and bool(table.optional_key)
-            return merge_by_natural_key(stored, accepted, table, last_id, options.any_order, nulls_match)
+            nulls_match = self.options.nulls_match and bool(table.optional_key)
+            return merge_by_natural_key(stored, accepted, table, last_id, only_newer, nulls_match)
         incoming = winners(accepted, table)
         if table.lookup:
             dictionary = self.warehouse.snapshot().read(table.lookup.dictionary)
-            incoming = with_dictionary_ids(incoming, table, dictionary, self.feed)
-        return upsert(stored, incoming, table.table_key, options.any_order)
+            incoming = with_dictionary_ids(incoming, table, dictionary, keys_from=accepted)
+        return upsert(stored, incoming, table.table_key, only_newer)
 
     def _broken_rules(self, name: str) -> str:
-        self.screening.prepare([name])
         rejected = self.screening.rejected([name], with_missing_parents=not self.options.any_order)
         counts = sorted(rejected.groupBy("reason").count().collect())
         return ", ".join(f"{reason} ({rows} rows)" for reason, rows in counts)
@@ -160,8 +178,8 @@ class _Attempt:
         self.outcomes[name].result()
         return self.warehouse.snapshot().read(name).select(TABLES[name].id_column)
 
-    def _publish(self, name: str, replace: Iterable[Part] = (), append: Iterable[Part] = ()) -> Outcome:
-        change = Change(replace, append, relies_on=[name], run_id=self.run_id, steps=[name])
+    def _publish(self, name: str, change: Change) -> Outcome:
+        change = dataclasses.replace(change, relies_on=[name], run_id=self.run_id, steps=[name])
         version = self.warehouse.publish(self.base, change).version
         log.info("run %s published %s in version %d", self.run_id, name, version)
         return Outcome(SUCCESS)
@@ -173,7 +191,7 @@ class _Attempt:
         if self.options.strict or not steps:
             return
         rejected = self.screening.rejected(steps, with_missing_parents=not self.options.any_order)
-        part = self.warehouse.write(QUARANTINE, rejected.withColumn("run_id", F.lit(self.run_id)))
+        parts = self.warehouse.write({QUARANTINE: rejected.withColumn("run_id", F.lit(self.run_id))})
         for outcome in self.outcomes.values():
             outcome.result()
-        self.warehouse.publish(self.base, Change(append=[part], run_id=self.run_id, steps=steps.values()))
+        self.warehouse.publish(self.base, Change(append=parts, run_id=self.run_id, steps=list(steps.values())))

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.rows import digest
 from orderloom.operators.joins import balanced_join
 from orderloom.operators.reduce import union_all
 from orderloom.plans.loading import ids_by_text
 from orderloom.schema import TABLES
+from orderloom.sources.database import Database
 from orderloom.sources.warehouse import Snapshot
 
 
@@ -46,26 +48,36 @@ def with_stored_ids(before: Snapshot, after: Snapshot, name: str) -> DataFrame:
     return rows.select(table.id_column, stored_id, *table.value_columns)
 
 
-def table_sizes(**versions: Snapshot) -> DataFrame:
+def table_sizes(**versions: Snapshot | Database) -> DataFrame:
     """One row per table, with its size in each version in a column named by the keyword."""
-    return _counts(next(iter(versions.values())).spark, _size_marks(versions))
+    marks = [_table_names(next(iter(versions.values())).spark).selectExpr("table_name", "'' AS version")]
+    for label, version in versions.items():
+        marks += [version.read(name).selectExpr(f"'{name}' AS table_name", f"'{label}' AS version") for name in TABLES]
+    sizes = [F.expr(f"count_if(version = '{label}') AS {label}") for label in versions]
+    return union_all(marks).groupBy("table_name").agg(*sizes)
 
 
-def table_changes(before: Snapshot, after: Snapshot, **more_versions: Snapshot) -> DataFrame:
+def by_table(values: Mapping[str, str | int]) -> Column:
+    """A report column with the value that belongs to the row's ``table_name``."""
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("table_name")]
+
+
+def table_changes(before: Snapshot, after: Snapshot) -> DataFrame:
     """One row per table: ``rows_before``, ``rows_inserted``, ``rows_updated`` and ``rows_after``.
 
     A row counts as updated if it is gone or any of its values differs. Null is a value like any other, and
-    references to a dictionary compare by their text. Further keywords add sizes as in ``table_sizes``.
+    references to a dictionary compare by their text. Only ids and digests are shuffled, all tables at once.
     """
-    marks = _size_marks({"rows_before": before, "rows_after": after, **more_versions})
-    marks["rows_updated"] = {name: _updated_rows(before, after, name) for name in TABLES}
-    return _counts(before.spark, marks).selectExpr(
-        "table_name",
-        "rows_before",
-        "rows_after - rows_before AS rows_inserted",
-        "rows_updated",
-        "rows_after",
-        *more_versions,
+    marks = [_table_names(before.spark).selectExpr("table_name", "NULL AS id", "NULL AS old", "NULL AS new")]
+    for name in TABLES:
+        marks.append(_digests(before, name).selectExpr("table_name", "id", "digest AS old", "NULL AS new"))
+        marks.append(_digests(after, name).selectExpr("table_name", "id", "NULL AS old", "digest AS new"))
+    rows = union_all(marks).groupBy("table_name", "id").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    return rows.groupBy("table_name").agg(
+        F.expr("count(old) AS rows_before"),
+        F.expr("count_if(old IS NULL AND new IS NOT NULL) AS rows_inserted"),
+        F.expr("count_if(old IS NOT NULL AND NOT old <=> new) AS rows_updated"),
+        F.expr("count(new) AS rows_after"),
     )
 
 
@@ -127,36 +139,15 @@ def store_control_totals(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def _updated_rows(before: Snapshot, after: Snapshot, name: str) -> DataFrame:
-    table, old = TABLES[name], before.read(name)
-    if after.parts(name)[: len(before.parts(name))] == before.parts(name):
-        return old.limit(0)
-
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.selectExpr(table.id_column, f"struct({', '.join(table.value_columns)}) AS {side}")
-
-    pairs = packed(old, "old").join(packed(after.read(name), "new"), table.id_column, "left")
-    changed = pairs.where("NOT old <=> new")
-    texts = {column: parent for column, parent in table.references.items() if TABLES[parent].is_dictionary}
-    for column, parent in texts.items():
-        for side, version in (("old", before), ("new", after)):
-            changed = changed.withColumn(column, F.col(f"{side}.{column}"))
-            changed = with_text(changed, column, version.read(parent), f"{side}_text", keys_from=old)
-            changed = changed.withColumn(side, F.col(side).withField(column, F.col(f"{side}_text")))
-    return changed.where("NOT old <=> new")
-
-
-def _size_marks(versions: Mapping[str, Snapshot]) -> dict[str, dict[str, DataFrame]]:
-    return {column: {name: version.read(name) for name in TABLES} for column, version in versions.items()}
+def _digests(snapshot: Snapshot, name: str) -> DataFrame:
+    table = TABLES[name]
+    dictionary_ids = [column for column, parent in table.references.items() if TABLES[parent].is_dictionary]
+    rows = resolved(snapshot, name).drop(*dictionary_ids)
+    return rows.select(
+        F.lit(name).alias("table_name"), F.col(table.id_column).alias("id"), digest(rows.columns[1:]).alias("digest")
+    )
 
 
-def _counts(spark: SparkSession, frames: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
-    """Count frames, given by column and table, in one aggregate. Every table gets a row, even if empty."""
-    names = ", ".join(f"('{name}', '')" for name in TABLES)
-    marks = [spark.sql(f"VALUES {names} AS tables(table_name, measure)")]
-    for column, by_table in frames.items():
-        marks += [
-            rows.selectExpr(f"'{name}' AS table_name", f"'{column}' AS measure") for name, rows in by_table.items()
-        ]
-    counts = [F.expr(f"count_if(measure = '{column}') AS {column}") for column in frames]
-    return union_all(marks).groupBy("table_name").agg(*counts)
+def _table_names(spark: SparkSession) -> DataFrame:
+    """A row for every table, so that an empty one shows in a report too."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(TABLES))).alias("table_name"))

@@ -2,15 +2,13 @@
 
 Two rules need more than the row itself: a file may hold only one version of a key, and a reference needs
 its parent. Both are settled on distinct keys, and only the keys that break them are kept. Those lists are
-normally small, so the feed is checked against them by broadcast and isn't shuffled for validation at all.
+normally short, so the feed is checked against them by broadcast and isn't shuffled for validation at all.
+Their size is measured first; a long list goes through a salted join instead.
 """
 
 from __future__ import annotations
 
-import threading
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -19,11 +17,12 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rows import all_set
 from orderloom.operators.joins import balanced_join
-from orderloom.operators.reduce import distinct_in_file, union_all
-from orderloom.plans.mapping import LINE_NUMBERS, TABLE_FEEDS, TableFeed
+from orderloom.operators.reduce import distinct_in_file, last_per_key, union_all
+from orderloom.operators.sizing import is_small
+from orderloom.plans.mapping import LINE_NUMBERS, TABLE_FEEDS, TableFeed, references_of
 from orderloom.schema import FEED_COLUMNS, POSITION
-from orderloom.threads import in_parallel
-from orderloom.workspace import materialize
+from orderloom.threads import in_parallel, once_per_key
+from orderloom.workspace import materialize, with_known_size
 
 NULL_KEY = "null_key"
 BAD_NUMBER = "bad_number"
@@ -31,35 +30,31 @@ CONFLICT = "conflict"
 MISSING_PARENT = "missing_parent"
 
 
-@dataclass(frozen=True)
-class Check:
-    """A rule that is broken by the rows whose ``on`` columns appear in a list of offending keys."""
-
-    reason: str
-    subject: str
-    on: tuple[str, ...]
-
-    @property
-    def flag(self) -> str:
-        return f"{self.reason}_{self.on[-1]}"
+def file_versions(feed: DataFrame, table: TableFeed) -> DataFrame:
+    """Each file's different rows for a lookup table, leaving out those without key or lookup text."""
+    return distinct_in_file(feed.where(all_set([*table.key, table.lookup.text])), table.columns)
 
 
-def reference_id(column: str) -> Column:
-    """A referring feed column as a bigint; null where it holds no valid id."""
-    rule = next((rule for rule in LINE_NUMBERS if rule.column == column), None)
-    return rule.value() if rule else F.col(column)
+def file_offers(feed: DataFrame, table: TableFeed) -> DataFrame:
+    """One row per file and key of a lookup table. Its values mean something only if ``versions`` is 1."""
+    first = F.expr(f"min(struct(row_no, {', '.join(table.values)})) AS first")
+    offers = file_versions(feed, table).groupBy(*table.key, "file_name").agg(F.count("*").alias("versions"), first)
+    return offers.select("file_name", *table.key, "versions", "first.*")
 
 
-def file_versions(feed: DataFrame, table: TableFeed) -> DataFrame:
-    """Each file's different rows for a lookup table, leaving out those without key or lookup text."""
-    return distinct_in_file(feed.where(all_set([*table.key, table.lookup.text])), table.columns)
+def file_candidates(feed: DataFrame, table: TableFeed) -> DataFrame:
+    """The row that each file would leave for each id, were it loaded alone and references ignored."""
+    if table.lookup:
+        return file_offers(feed, table).where("versions = 1").drop("versions")
+    versions = distinct_in_file(feed.where(all_set(table.key)), table.columns)
+    return last_per_key(versions, [*table.key, "file_name"], ["row_no"])
 
 
 class Screening:
-    """The verdicts on one feed. Each list of offending keys is computed once, even across threads.
+    """The verdicts on one feed. What several tables need is computed once, even across threads.
 
-    ``parent_ids`` gives the ids that a table holds after its own load; it may block until then. ``held``
-    has rows from earlier feeds that still wait for a parent, by table; they are judged along with the feed.
+    ``parent_ids`` gives the distinct ids that a table holds after its own load; it may block until then.
+    ``held`` has rows from earlier feeds that still wait for a parent, by table; they are judged anew.
     """
 
     def __init__(
@@ -70,33 +65,24 @@ class Screening:
         scratch: str | None = None,
     ):
         self.feed = feed
-        self._parent_ids = parent_ids
         self._held = held or {}
         self._scratch = scratch
-        self._offenders: dict[tuple[str, str], DataFrame] = {}
-        self._locks: dict[tuple[str, str], threading.Lock] = defaultdict(threading.Lock)
+        self._parent_ids = once_per_key(parent_ids)
+        self._offers = once_per_key(self._stage_offers)
+        self._absent_ids = once_per_key(self._find_absent_ids)
+        self._sound_rows = once_per_key(self._find_sound_rows)
 
     def prepare(self, names: Iterable[str]) -> None:
-        """Find the offending keys for these tables now, side by side."""
-        lists = {(check.reason, check.subject): check for name in names for check in _checks(name)}
-        in_parallel(self.feed.sparkSession, self._offending_keys, lists.values())
-
-    def missing_ids(self, parent: str) -> DataFrame:
-        """The ids that rows refer to and that ``parent`` doesn't hold."""
-        return self._offending_keys(Check(MISSING_PARENT, parent, ("id",)))
+        """Do now, side by side, the work for these tables that needn't wait for their parents."""
+        in_parallel(self.feed.sparkSession, self._offers, [name for name in names if TABLE_FEEDS[name].lookup])
 
     def accepted(self, name: str) -> DataFrame:
-        """The rows that a table takes, with their position."""
-        table = TABLE_FEEDS[name]
-        rows = self._flagged(self._rows(name), _checks(name)).where(_reason(table).isNull())
-        present = [*table.required_key, table.lookup.text] if table.lookup else table.required_key
-        return rows.where(all_set(present)).select(*POSITION, *table.columns)
+        """The rows that a table takes, with their position; for a lookup table, one per file and key."""
+        return self._sound_rows(name).where("NOT orphan").drop("orphan")
 
     def waiting(self, name: str) -> DataFrame:
         """The rows, held ones included, that a table would take if their parents were there."""
-        table = TABLE_FEEDS[name]
-        rows = self._flagged(self._rows(name), _checks(name))
-        return rows.where(_reason(table) == MISSING_PARENT).select(*POSITION, *table.columns)
+        return self._sound_rows(name).where("orphan").drop("orphan")
 
     def rejected(self, names: Iterable[str], with_missing_parents: bool = True) -> DataFrame:
         """One row per table and feed row that it rejects: ``table_name``, ``reason`` and the feed's columns.
@@ -104,77 +90,90 @@ class Screening:
         All tables are served by one pass over the feed.
         """
         tables = [TABLE_FEEDS[name] for name in names]
-        checks = dict.fromkeys(
-            check
-            for table in tables
-            for check in _checks(table.name)
-            if with_missing_parents or check.reason != MISSING_PARENT
-        )
+        rows = self.with_missing_ids(self.feed, references_of(tables) if with_missing_parents else {})
+        for table in tables:
+            if table.lookup:
+                rows = self._with_conflict_flag(rows, table)
         reasons = {f"_{table.name}": _reason(table, with_missing_parents) for table in tables}
         pairs = ", ".join(f"'{table.name}', _{table.name}" for table in tables)
         return (
-            self._flagged(self.feed, checks)
-            .withColumns(reasons)
+            rows.withColumns(reasons)
             .where(" OR ".join(f"{name} IS NOT NULL" for name in reasons))
             .selectExpr(f"stack({len(tables)}, {pairs}) AS (table_name, reason)", *POSITION, *FEED_COLUMNS)
             .where("reason IS NOT NULL")
         )
 
-    def _rows(self, name: str) -> DataFrame:
-        rows = self.feed.select(*POSITION, *TABLE_FEEDS[name].columns)
-        return rows.unionByName(self._held[name]) if name in self._held else rows
-
-    def _flagged(self, rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
-        if "item_replaced_id" in rows.columns:
-            rows = rows.withColumn("_item_replaced_id", reference_id("item_replaced_id"))
-        flagged = rows
-        for check in checks:
-            on = ["_item_replaced_id" if name == "item_replaced_id" else name for name in check.on]
-            offenders = self._offending_keys(check).toDF(*on).withColumn(check.flag, F.lit(True))
-            flagged = balanced_join(flagged, offenders, on, spread_by=list(POSITION), keys_from=rows)
-        return flagged
-
-    def _offending_keys(self, check: Check) -> DataFrame:
-        entry = (check.reason, check.subject)
-        with self._locks[entry]:
-            if entry not in self._offenders:
-                find = self._find_conflicts if check.reason == CONFLICT else self._find_missing
-                self._offenders[entry] = materialize(find(check.subject), self._scratch)
-            return self._offenders[entry]
-
-    def _find_conflicts(self, name: str) -> DataFrame:
-        # A held row has passed this rule together with the rest of its file.
+    def with_missing_ids(self, rows: DataFrame, references: Mapping[str, str]) -> DataFrame:
+        """Add ``missing_<column>`` for each referring column: its id if the parent lacks it, else null."""
+        if not references:
+            return rows
+        checked = rows = rows.withColumns({f"missing_{column}": _id_in(column) for column in references})
+        for column, parent in references.items():
+            missing, present = f"missing_{column}", self._parent_ids(parent)
+            if is_small(present):
+                listed, lacking = present, "listed IS NULL"
+            else:
+                listed, lacking = self._absent_ids(parent), "listed"
+            listed = listed.toDF(missing).selectExpr("*", "true AS listed")
+            checked = balanced_join(checked, listed, missing, spread_by=list(POSITION), keys_from=rows)
+            checked = checked.withColumn(missing, F.expr(f"IF({lacking}, {missing}, NULL)")).drop("listed")
+        return checked
+
+    def _stage_offers(self, name: str) -> DataFrame:
+        return materialize(file_offers(self.feed, TABLE_FEEDS[name]), self._scratch)
+
+    def _find_sound_rows(self, name: str) -> DataFrame:
+        """The rows that break no rule, except that an ``orphan`` lacks a parent."""
         table = TABLE_FEEDS[name]
-        versions = file_versions(self.feed, table).groupBy("file_name", *table.key).count()
-        return versions.where("count > 1").drop("count")
-
-    def _find_missing(self, parent: str) -> DataFrame:
-        columns = {
-            table.name: [column for column, target in table.references.items() if target == parent]
-            for table in TABLE_FEEDS.values()
-        }
-        sources = [(self.feed, sorted({column for names in columns.values() for column in names}))]
-        sources += [(rows, columns[name]) for name, rows in self._held.items() if columns[name]]
-        wanted = union_all(
-            rows.select(F.explode(F.array(*map(reference_id, names))).alias("id")) for rows, names in sources
-        )
-        present = self._parent_ids(parent).toDF("id")
-        return wanted.where("id IS NOT NULL").distinct().join(present, "id", "left_anti")
+        columns = [*POSITION, *table.columns]
+        if table.lookup:
+            rows = self._offers(name).where("versions = 1").select(*columns)
+        else:
+            rows = self.feed.select(*columns).where(all_set(table.required_key) & ~_has_bad_number(table))
+        if name in self._held:
+            rows = rows.unionByName(self._held[name])
+        return self.with_missing_ids(rows, table.references).select(*columns, _is_orphan(table).alias("orphan"))
+
+    def _with_conflict_flag(self, rows: DataFrame, table: TableFeed) -> DataFrame:
+        on = ["file_name", *table.key]
+        conflicts = self._offers(table.name).where("versions > 1").selectExpr(*on, f"true AS {_flag(table)}")
+        conflicts = with_known_size(conflicts, self._scratch)
+        return balanced_join(rows, conflicts, on, spread_by="row_no", keys_from=self.feed)
+
+    def _find_absent_ids(self, parent: str) -> DataFrame:
+        sources = [(self.feed, references_of(TABLE_FEEDS.values()))]
+        sources += [(rows, TABLE_FEEDS[name].references) for name, rows in self._held.items()]
+        wanted = []
+        for rows, references in sources:
+            if ids := [_id_in(column) for column, target in references.items() if target == parent]:
+                wanted.append(rows.select(F.explode(F.array(*ids)).alias("id")))
+        distinct = union_all(wanted).where("id IS NOT NULL").distinct()
+        return materialize(distinct.join(self._parent_ids(parent).toDF("id"), "id", "left_anti"), self._scratch)
+
+
+def _id_in(column: str) -> Column:
+    """A referring feed column as a bigint; null where it holds no valid id."""
+    rule = next((rule for rule in LINE_NUMBERS if rule.column == column), None)
+    return rule.value() if rule else F.col(column)
+
+
+def _flag(table: TableFeed) -> str:
+    return f"conflict_in_{table.name}"
+
+
+def _has_bad_number(table: TableFeed) -> Column:
+    return reduce(or_, (rule.is_bad() for rule in table.numbers), F.lit(False))
 
 
-def _checks(name: str) -> list[Check]:
-    table = TABLE_FEEDS[name]
-    conflicts = [Check(CONFLICT, name, ("file_name", *table.key))] if table.lookup else []
-    orphans = [Check(MISSING_PARENT, parent, (column,)) for column, parent in table.references.items()]
-    return conflicts + orphans
+def _is_orphan(table: TableFeed) -> Column:
+    return F.expr(" OR ".join(f"missing_{column} IS NOT NULL" for column in table.references) or "false")
 
 
-def _reason(table: TableFeed, with_missing_parents: bool = True) -> Column:
-    """The first rule that a flagged row breaks; null if it breaks none or drops out for lack of a text."""
-    reason = F.when(~all_set(table.required_key), NULL_KEY)
-    if table.numbers:
-        reason = reason.when(reduce(or_, (rule.is_bad() for rule in table.numbers)), BAD_NUMBER)
-    for check in _checks(table.name):
-        if with_missing_parents or check.reason != MISSING_PARENT:
-            reason = reason.when(F.col(check.flag), check.reason)
+def _reason(table: TableFeed, with_missing_parents: bool) -> Column:
+    """The first rule that a row breaks; null if it breaks none or drops out for lack of a lookup text."""
+    reason = F.when(~all_set(table.required_key), NULL_KEY).when(_has_bad_number(table), BAD_NUMBER)
+    if table.lookup:
+        reason = reason.when(F.col(_flag(table)), CONFLICT)
+    if with_missing_parents:
+        reason = reason.when(_is_orphan(table), MISSING_PARENT)
     return F.when(all_set([table.lookup.text]), reason) if table.lookup else reason

@@ -167,6 +167,14 @@ def with_ancestors(names: Iterable[str]) -> list[str]:
     return [name for name in TABLES if name in wanted]
 
 
+def generations() -> list[list[str]]:
+    """The tables in groups such that each refers only to tables of earlier groups."""
+    depths: dict[str, int] = {}
+    for table in TABLES.values():
+        depths[table.name] = max((depths[parent] + 1 for parent in table.parents), default=0)
+    return [[name for name in TABLES if depths[name] == depth] for depth in sorted(set(depths.values()))]
+
+
 def referrers(parent: str) -> list[tuple[str, str]]:
     """Each (table, column) that points at ``parent``."""
     return [
@@ -175,3 +183,8 @@ def referrers(parent: str) -> list[tuple[str, str]]:
         for column, target in table.references.items()
         if target == parent
     ]
+
+
+def id_holders(name: str) -> list[tuple[str, str]]:
+    """Each (table, column) that holds ids of a table: its own primary key first, then its referrers."""
+    return [(name, TABLES[name].id_column), *referrers(name)]

@@ -44,6 +44,9 @@ class Dataset:
             return self._published.read(table)
         return self._read(f"stored_{table}", ddl(TABLES[table].columns))
 
+    def dump_path(self, table: str) -> str:
+        return self._path(f"stored_{table}")
+
     def renames(self, name: str) -> DataFrame:
         return self._read(name, ddl(RENAME_COLUMNS))
 
@@ -56,7 +59,7 @@ class Dataset:
             if target:
                 raise ValueError(f"{self.folder} is a warehouse and is updated in place; give no target")
             return Warehouse(self.spark, self.folder)
-        dumps = {name: self._path(f"stored_{name}") for name in with_ancestors(tables)}
+        dumps = {name: self.dump_path(name) for name in with_ancestors(tables)}
         return Warehouse.create(self.spark, target or new_location(self.spark, "warehouse"), dumps)
 
     @cached_property

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import uuid
 from functools import cached_property
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from orderloom.files import FileSystem, literal_path
 from orderloom.functions.numbers import nan_to_null
@@ -19,6 +21,7 @@ from orderloom.operators.joins import balanced_join
 from orderloom.schema import FEED_COLUMNS, POSITION, ddl, feed_columns_of_type
 from orderloom.sources.footers import inspect_files, read_inspected
 from orderloom.threads import in_parallel
+from orderloom.workspace import materialize, write_result
 
 # A name that every file system stores as it is and that Spark doesn't hide. Any other name is written as
 # ESCAPE followed by its bytes in hexadecimal.
@@ -26,8 +29,19 @@ PORTABLE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]*(?<!\._COPYING_)\z"
 ESCAPE = "~"
 
 
-def without_nan(feed: DataFrame) -> DataFrame:
-    return feed.withColumns({name: nan_to_null(name) for name in feed_columns_of_type("double")})
+class FeedSource(Protocol):
+    """Exports that can be listed, screened and read by name."""
+
+    name: str
+
+    def names(self) -> DataFrame:
+        """The ``file_name`` of every export."""
+
+    def screen(self, names: DataFrame) -> DataFrame:
+        """The named exports with a ``status``, which is 'ok' if they can be loaded, and a ``reason``."""
+
+    def read(self, screened: DataFrame) -> DataFrame:
+        """The rows of exports that ``screen`` has passed."""
 
 
 class FeedFolder:
@@ -38,58 +52,94 @@ class FeedFolder:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.name = FileSystem(spark, folder).qualified(folder)
 
-    @cached_property
-    def files(self) -> DataFrame:
-        """``file_name`` and ``path`` of every file."""
-        paths = list(self.spark.read.format("binaryFile").load(literal_path(self.folder)).inputFiles())
-        return _named(self.spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())})))
+    def names(self) -> DataFrame:
+        return self._files.select("file_name")
 
-    def screen(self) -> DataFrame:
+    def screen(self, names: DataFrame | None = None) -> DataFrame:
         """Each file's fitness for a load, judged by its footer; see ``inspect_files`` for the columns."""
-        return _named(inspect_files(self.files, FEED_COLUMNS))
+        files = self._files if names is None else self._files.join(names, "file_name", "left_semi")
+        return _named(inspect_files(files, FEED_COLUMNS))
 
-    def read(self, names: DataFrame | None = None) -> DataFrame:
-        """The rows of all files, or of those with the given ``file_name``. A broken one raises ``ValueError``."""
-        files = self.files if names is None else self.files.join(names, "file_name", "left_semi")
-        rows = read_inspected(inspect_files(files, FEED_COLUMNS), FEED_COLUMNS)
+    def read(self, screened: DataFrame | None = None) -> DataFrame:
+        """The rows of the screened files, by default of all. A broken one raises ``ValueError``."""
+        rows = read_inspected(self.screen() if screened is None else screened, FEED_COLUMNS)
         return rows.select(
             _export_name("_file").alias("file_name"), F.col("_row_index").alias("row_no"), *FEED_COLUMNS
         )
 
+    @cached_property
+    def _files(self) -> DataFrame:
+        return _named(_list_files(self.spark, self.name))
+
 
 class FeedTable:
-    """Exports that have been gathered into one table already, behind the interface of ``FeedFolder``."""
+    """Exports that have been gathered into one table already."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, name: str = "table"):
         self.rows = rows
+        self.name = name
+
+    def names(self) -> DataFrame:
+        return self._names
+
+    def screen(self, names: DataFrame) -> DataFrame:
+        return names.selectExpr("file_name", "'ok' AS status", "CAST(NULL AS string) AS reason")
+
+    def read(self, screened: DataFrame) -> DataFrame:
+        return balanced_join(self.rows, screened.select("file_name"), "file_name", "left_semi", spread_by="row_no")
+
+    @cached_property
+    def _names(self) -> DataFrame:
+        return materialize(self.rows.select("file_name").distinct())
+
+
+def without_nan(feed: DataFrame) -> DataFrame:
+    return feed.withColumns({name: nan_to_null(name) for name in feed_columns_of_type("double")})
+
+
+def screen_folder(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Judge every export in ``folder``, and write the list of those to set aside, with reasons, to ``target``."""
+    verdicts = materialize(FeedFolder(spark, folder).screen())
+    write_result(verdicts.where("status != 'ok'").select("file_name", "path", "status", "reason"), "set-aside", target)
+    return verdicts.select("file_name", "status", "missing_columns", "row_count")
 
-    @property
-    def files(self) -> DataFrame:
-        return self.rows.select("file_name").distinct()
 
-    def read(self, names: DataFrame | None = None) -> DataFrame:
-        if names is None:
-            return self.rows
-        return balanced_join(self.rows, names, "file_name", "left_semi", spread_by="row_no")
+def read_feed_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A feed table whose files may come from different writers, and so differ in their physical types.
+
+    The extra column ``stored_types`` maps each column to the type it had in the row's file.
+    """
+    declared = {**POSITION, **FEED_COLUMNS}
+    rows = read_inspected(inspect_files(_list_files(spark, folder), declared), declared)
+    return rows.select(*declared, F.from_json("_stored_types", "map<string, string>").alias("stored_types"))
 
 
-def stream_feed(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The feed as a stream of the files that appear in ``folder``, which must have the declared types."""
-    reader = spark.readStream.schema(ddl(FEED_COLUMNS))
+def stream_exports(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """The feed as a stream of the exports that appear in ``folder``, which must have the declared types."""
+    reader = _file_stream(spark, ddl(FEED_COLUMNS))
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    # A file may have been written long before it arrives; by default the source would skip it after a week.
-    rows = reader.option("maxFileAge", "36500d").parquet(literal_path(folder))
     file_name, row_no = _export_name("_metadata.file_name"), F.col("_metadata.row_index")
+    rows = reader.parquet(literal_path(folder))
     return without_nan(rows.select(file_name.alias("file_name"), row_no.alias("row_no"), *FEED_COLUMNS))
 
 
+def stream_feed_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A growing feed table as a stream, for exports too large for one file.
+
+    The rows of an export must appear at once, so move finished subfolders into ``folder``.
+    """
+    reader = _file_stream(spark, ddl(POSITION, FEED_COLUMNS)).option("recursiveFileLookup", True)
+    return without_nan(reader.parquet(literal_path(folder)))
+
+
 def write_exports(feed: DataFrame, folder: str) -> None:
     """Write one Parquet file per ``file_name``, with its rows in ``row_no`` order and without those two.
 
-    This is how repaired rows are sent again. Files appear whole, and none that exists is replaced.
+    This is how repaired rows are sent again. Files appear whole, and none that exists is replaced. A file
+    has a single writer, which streams its rows from a sort that can spill.
     """
     spark = feed.sparkSession
     files = FileSystem(spark, folder)
@@ -117,6 +167,17 @@ def write_exports(feed: DataFrame, folder: str) -> None:
         files.remove(staging)
 
 
+def _file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    # A file may have been written long before it arrives; by default the source would skip it after a week.
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
+def _list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each file, from the listing rather than a scan, which would skip empty files."""
+    paths = spark.read.format("binaryFile").load(literal_path(folder)).inputFiles()
+    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+
+
 def _named(files: DataFrame) -> DataFrame:
     return files.withColumn("file_name", _export_name("substring_index(path, '/', -1)"))
 

@@ -3,13 +3,13 @@
 Exports written from pandas hold an integer column as double whenever it has a gap, timestamps in
 nanoseconds, and an empty column without any type. One Spark scan cannot read such files together, so the
 executors look at every footer first, and each group of like files gets a scan and conversions of its own.
+Footers are read with Arrow, which needs its own access to the storage (credentials, or libhdfs for HDFS).
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
@@ -17,11 +17,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.files import literal_path
+from orderloom.files import literal_path, path_of_uri
 from orderloom.functions.numbers import IntegerRule
 from orderloom.functions.times import from_epoch_nanos
 from orderloom.operators.reduce import union_all
 from orderloom.schema import ddl
+from orderloom.workspace import empty_table
 
 NUMBERS = ("int", "bigint", "float", "double", "decimal")
 TIMES = ("timestamp_ntz", "nanos", "date")
@@ -72,7 +73,7 @@ def inspect_files(files: DataFrame, declared: Mapping[str, str]) -> DataFrame:
                 return physical.lower() if physical in ("FLOAT", "DOUBLE") else f"plain {physical}"
 
     def judge(uri: str) -> dict:
-        filesystem, path = pyarrow.fs.FileSystem.from_uri(uri)
+        filesystem, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
         with filesystem.open_input_file(path) as file:
             try:
                 footer = pq.read_metadata(file)
@@ -108,15 +109,15 @@ def read_inspected(footers: DataFrame, declared: Mapping[str, str]) -> DataFrame
     """
     spark = footers.sparkSession
     paths_by_types: dict[str, list[str]] = {}
-    # Spark's reader takes its paths on the driver, so the list of files has to come here.
+    # Spark's reader takes a list of paths, so one short row per file has to be collected.
     for file in footers.select("path", "status", "reason", "stored_types").collect():
         if file.status != "ok":
-            raise ValueError(f"cannot load {unquote(file.path)}: {file.reason}")
-        paths_by_types.setdefault(file.stored_types, []).append(_hadoop_path(file.path))
+            raise ValueError(f"cannot load {path_of_uri(file.path)}: {file.reason}")
+        paths_by_types.setdefault(file.stored_types, []).append(literal_path(path_of_uri(file.path)))
 
     if not paths_by_types:
         extras = {"_file": "string", "_row_index": "bigint", "_stored_types": "string"}
-        return spark.createDataFrame([], ddl(declared, extras))
+        return empty_table(spark, ddl(declared, extras))
     scans = []
     for stored_types, paths in sorted(paths_by_types.items()):
         types = json.loads(stored_types)
@@ -134,11 +135,6 @@ def read_inspected(footers: DataFrame, declared: Mapping[str, str]) -> DataFrame
     return union_all(scans)
 
 
-def _hadoop_path(uri: str) -> str:
-    parts = urlsplit(uri)
-    return literal_path(f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}")
-
-
 def _converted(name: str, stored: str, declared: str) -> Column | str:
     floating = stored in ("float", "double")
     if stored == declared and not floating:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
@@ -10,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
+Key = TypeVar("Key", bound=Hashable)
 Result = TypeVar("Result")
 
 MAX_THREADS = 16
@@ -28,3 +30,17 @@ def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(MAX_THREADS) as pool:
         futures = [submit(spark, pool, work, item) for item in items]
     return [future.result() for future in futures]
+
+
+def once_per_key(work: Callable[[Key], Result]) -> Callable[[Key], Result]:
+    """Like ``functools.cache``, but a second thread waits for the first one's result instead of racing it."""
+    results: dict[Key, Result] = {}
+    locks: dict[Key, threading.Lock] = {}
+
+    def remembered(key: Key) -> Result:
+        with locks.setdefault(key, threading.Lock()):
+            if key not in results:
+                results[key] = work(key)
+            return results[key]
+
+    return remembered

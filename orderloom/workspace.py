@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.files import FileSystem, literal_path
+from orderloom.operators.sizing import is_small
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -47,6 +48,11 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         FileSystem(spark, folder).remove(folder)
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows under ``schema``, in a form that the planner knows to be empty."""
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a path that must not exist yet, and return them as read from there."""
     rows.write.parquet(path)
@@ -66,3 +72,8 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     written = write_table(rows, path)
     FileSystem(rows.sparkSession, path).remove_on_exit(path)
     return written
+
+
+def with_known_size(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """For the few rows filtered from a large table: have them measured, so that Spark may broadcast them."""
+    return rows if is_small(rows) else materialize(rows, folder)
