@@ -9,23 +9,25 @@ from orderloom.plans.mapping import TABLE_FEEDS
 from orderloom.plans.screening import file_candidates
 
 
-def phone_versions(feed: DataFrame, stored_users: DataFrame) -> DataFrame:
-    """Each phone that a customer has had in turn, from which file until which; the stored one comes first.
+def value_versions(feed: DataFrame, stored: DataFrame, name: str) -> DataFrame:
+    """Each set of values that an id of table ``name`` has had in turn, from which file until which.
 
-    The feed is reduced to one row per customer and file first, so a customer's window is never longer than the
-    list of files, however many rows the customer has.
+    ``stored`` has the values before the feed, under the feed's column names; they come first and have no file.
+    The feed is reduced to one row per id and file, so an id's window is never longer than the list of files,
+    however many rows the id has.
     """
-    sent = file_candidates(feed, TABLE_FEEDS["users"]).selectExpr("user_id", "user_phone", "file_name AS from_file")
-    in_turn = Window.partitionBy("user_id").orderBy("from_file")
-    differs = ~F.col("user_phone").eqNullSafe(F.lag("user_phone").over(in_turn))
+    table = TABLE_FEEDS[name]
+    sent = file_candidates(feed, table).selectExpr(*table.columns, "file_name AS from_file")
+    in_turn, values = Window.partitionBy(*table.key).orderBy("from_file"), F.struct(*table.values)
     return (
-        stored_users.unionByName(sent, allowMissingColumns=True)
-        .withColumn("starts_version", (F.row_number().over(in_turn) == 1) | differs)
-        .where("starts_version")
+        stored.select(*table.columns)
+        .unionByName(sent, allowMissingColumns=True)
+        .withColumn("unchanged", values.eqNullSafe(F.lag(values).over(in_turn)))
+        .where("NOT unchanged")
         .select(
-            "user_id",
+            *table.key,
             F.row_number().over(in_turn).alias("version_no"),
-            "user_phone",
+            *table.values,
             "from_file",
             F.lead("from_file").over(in_turn).alias("until_file"),
         )

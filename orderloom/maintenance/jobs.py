@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.maintenance import extracts, history, purge, renames
 from orderloom.operators.reduce import union_all
+from orderloom.plans.reports import with_text
 from orderloom.sources.dataset import Dataset
 from orderloom.workspace import new_location, write_result
 
@@ -46,7 +47,15 @@ def purge_repeated_deliveries(spark: SparkSession, data_dir: str, target: str |
 def user_phone_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write each phone that a customer has had, and from which file to which."""
     dataset = Dataset(spark, data_dir)
-    return write_result(history.phone_versions(dataset.feed, dataset.read("users")), "phone-history", target)
+    versions = history.value_versions(dataset.feed, dataset.read("users"), "users")
+    return write_result(versions, "phone-history", target)
+
+
+def store_address_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write each address that a store has had, so that old orders can be traced to where it then stood."""
+    dataset = Dataset(spark, data_dir)
+    stores = with_text(dataset.read("stores"), "store_address_id", dataset.read("addresses"), "store_address")
+    return write_result(history.value_versions(dataset.feed, stores, "stores"), "store-history", target)
 
 
 def rebuild_flat_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

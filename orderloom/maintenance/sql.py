@@ -55,6 +55,19 @@ SELECT user_id, (row_number() OVER versions)::int AS version_no, user_phone, fil
     lead(file_name) OVER versions AS until_file
 FROM changes WINDOW versions AS (PARTITION BY user_id ORDER BY file_name NULLS FIRST)"""
 
+STORE_ADDRESS_VERSIONS = """
+WITH sites AS (
+    SELECT store_id, min(store_address) AS store_address, file_name FROM order_feed WHERE store_id IS NOT NULL
+    GROUP BY store_id, file_name HAVING count(DISTINCT store_address) = 1
+    UNION ALL
+    SELECT store_id, address, NULL FROM stored_stores LEFT JOIN stored_addresses ON address_id = store_address_id),
+moves AS (
+    FROM sites WINDOW in_turn AS (PARTITION BY store_id ORDER BY file_name NULLS FIRST)
+    QUALIFY row_number() OVER in_turn = 1 OR store_address IS DISTINCT FROM lag(store_address) OVER in_turn)
+SELECT store_id, (row_number() OVER versions)::int AS version_no, store_address, file_name AS from_file,
+    lead(file_name) OVER versions AS until_file
+FROM moves WINDOW versions AS (PARTITION BY store_id ORDER BY file_name NULLS FIRST)"""
+
 FLAT_ROWS = """
 SELECT order_item_id, delivery_id, o.order_id, user_id, user_phone, driver_id, driver_phone,
     door.address AS address_text, store_id, shop.address AS store_address, item_id, item_title,

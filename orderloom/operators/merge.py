@@ -1,7 +1,7 @@
 """Upserts, expressed as joins between a stored table and the rows that arrive for it.
 
-In all of them ``incoming`` has at most one row per key, and a row that matches replaces every stored
-value, even with null. With ``only_newer`` it does so only if it comes from a later feed position than the
+In all of them ``incoming`` has at most one row per complete key, and a row that matches replaces every
+stored value, even with null. With ``only_newer`` it does so only if it comes from a later feed position than the
 stored row did, which makes the result independent of the order in which files are loaded.
 """
 

@@ -27,10 +27,7 @@ def replicate_folder(
     spark: SparkSession, folder: str, target: str, options: LoadOptions = LoadOptions(), only_new: bool = False
 ) -> dict[str, Outcome]:
     """The whole job: load the exports in ``folder`` into the warehouse at ``target``, created if need be."""
-    warehouse = Warehouse(spark, target)
-    if not warehouse.exists():
-        warehouse = Warehouse.create(spark, target)
-    return replicate_files(FeedFolder(spark, folder), warehouse, options, only_new)
+    return replicate_files(FeedFolder(spark, folder), Warehouse.open(spark, target), options, only_new)
 
 
 def replicate_files(

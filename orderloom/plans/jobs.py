@@ -183,6 +183,16 @@ def null_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     return _preview(spark, data_dir).null_overwrites()
 
 
+def feed_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every feed row, per file and table: dropped, rejected, superseded or written."""
+    return _preview(spark, data_dir).row_accounts()
+
+
+def order_state_setbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that the load would leave unpaid or uncancelled although an earlier file shows otherwise."""
+    return _preview(spark, data_dir).order_setbacks()
+
+
 def _load(
     spark: SparkSession, data_dir: str, target: str | None, table: str, options: LoadOptions = LoadOptions()
 ) -> tuple[Snapshot, Snapshot]:

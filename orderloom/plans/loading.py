@@ -9,7 +9,7 @@ from orderloom.functions.rows import all_set
 from orderloom.operators.ids import with_fresh_ids
 from orderloom.operators.joins import balanced_join
 from orderloom.operators.merge import unmatched, update_matching
-from orderloom.operators.reduce import distinct_in_file, first_per_key, last_per_key
+from orderloom.operators.reduce import first_per_key, last_per_key
 from orderloom.operators.running import with_row_numbers
 from orderloom.plans.mapping import DICTIONARY_SOURCES, TableFeed
 from orderloom.schema import LINEAGE, POSITION, TABLES
@@ -31,7 +31,15 @@ def ids_by_text(dictionary: DataFrame) -> DataFrame:
 
 def winners(accepted: DataFrame, table: TableFeed) -> DataFrame:
     """The last accepted row of each key, under the table's column names and with its lineage."""
-    return _in_table_terms(last_per_key(_candidates(accepted, table), table.key), table)
+    return _in_table_terms(last_per_key(accepted, table.key), table)
+
+
+def written_rows(accepted: DataFrame, table: TableFeed) -> DataFrame:
+    """The winners, except that rows whose key holds a null compete with no other and are all written."""
+    if not table.optional_key:
+        return winners(accepted, table)
+    alone = accepted.withColumn("_alone", F.when(~all_set(table.optional_key), F.struct(*POSITION)))
+    return _in_table_terms(last_per_key(alone, [*table.key, "_alone"]).drop("_alone"), table)
 
 
 def with_dictionary_ids(
@@ -67,11 +75,8 @@ def merge_by_natural_key(
         inserted = unmatched(incoming, stored, key)
         incoming = incoming.drop(*table.table_key)
     else:
-        incoming = winners(accepted.where(all_set(table.key)), table)
+        incoming = written_rows(accepted, table)
         inserted = unmatched(incoming, stored, key)
-        if table.optional_key:
-            keyless = _candidates(accepted.where(~all_set(table.optional_key)), table)
-            inserted = inserted.unionByName(_in_table_terms(keyless, table))
 
     kept = update_matching(stored, incoming, key, id_column, only_newer)
     added = with_fresh_ids(inserted, id_column, last_id, [*table.table_key, *LINEAGE])
@@ -93,12 +98,6 @@ def line_ids_in_arrival_order(feed: DataFrame, stored_lines: DataFrame) -> DataF
     return known.unionByName(new.selectExpr(*key, f"{last_id}L + place AS order_item_id", "true AS is_new"))
 
 
-def _candidates(accepted: DataFrame, table: TableFeed) -> DataFrame:
-    if table.repeats_count or table.lookup:
-        return accepted
-    return distinct_in_file(accepted, table.columns).drop("copies")
-
-
 def _in_table_terms(rows: DataFrame, table: TableFeed) -> DataFrame:
     types = table.table.columns
     integers = {rule.column: rule.value().cast(types[rule.column]) for rule in table.numbers}

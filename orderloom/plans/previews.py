@@ -7,13 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.rows import names_where
+from orderloom.functions.rows import all_set, names_where
 from orderloom.operators.joins import balanced_join
 from orderloom.operators.reduce import union_all
-from orderloom.plans.loading import winners
-from orderloom.plans.mapping import TABLE_FEEDS, TableFeed, references_of
+from orderloom.plans.loading import winners, written_rows
+from orderloom.plans.mapping import TABLE_FEEDS, TableFeed
 from orderloom.plans.reports import with_text
-from orderloom.plans.screening import Screening
+from orderloom.plans.screening import Screening, parent_checks
 from orderloom.schema import LINEAGE, TABLES
 from orderloom.workspace import materialize
 
@@ -34,11 +34,12 @@ class LoadPreview:
     def missing_parents(self) -> DataFrame:
         """The ids that feed rows refer to and that no parent table would hold, with how often they occur."""
         self.screening.prepare(TABLE_FEEDS)
-        references = references_of(TABLE_FEEDS.values())
-        pairs = ", ".join(f"'{column}', missing_{column}" for column in references)
+        checks = parent_checks(*TABLE_FEEDS.values())
+        missing = [F.when(F.col(check.flag), check.id()).alias(check.column) for check in checks]
         return (
-            self.screening.with_missing_ids(self.feed, references)
-            .selectExpr("file_name", f"stack({len(references)}, {pairs}) AS (column_name, missing_id)")
+            self.screening.flagged_feed(checks)
+            .select("file_name", *missing)
+            .unpivot("file_name", None, "column_name", "missing_id")
             .where("missing_id IS NOT NULL")
             .groupBy("column_name", "missing_id")
             .agg(F.count("*").alias("feed_rows"), F.min("file_name").alias("first_file"))
@@ -64,6 +65,53 @@ class LoadPreview:
         self.screening.prepare(TABLE_FEEDS)
         return union_all(self._wiped(table) for table in TABLE_FEEDS.values() if _nullable_values(table))
 
+    def row_accounts(self) -> DataFrame:
+        """What becomes of each file's rows in each keyed table; the four counts add up to the file's rows.
+
+        A row is dropped for lack of a lookup text, rejected, superseded by a repeat or a later row, or written.
+        """
+        self.screening.prepare(TABLE_FEEDS)
+        fates = [
+            F.when(~all_set([table.lookup.text]) if table.lookup else F.lit(False), "dropped")
+            .when(F.isnotnull(name), "rejected")
+            .otherwise("accepted")
+            .alias(name)
+            for name, table in TABLE_FEEDS.items()
+        ]
+        judged = self.screening.verdicts(TABLE_FEEDS).groupBy("file_name", *fates).count()
+        written = [
+            written_rows(self.screening.accepted(name), table).selectExpr(
+                "source_file AS file_name", "1L AS count", f"'{name}' AS table_name", "'written' AS fate"
+            )
+            for name, table in TABLE_FEEDS.items()
+        ]
+        return (
+            union_all([judged.unpivot(["file_name", "count"], None, "table_name", "fate"), *written])
+            .groupBy("file_name", "table_name")
+            .agg(
+                F.expr("sum(IF(fate = 'dropped', count, 0)) AS dropped_rows"),
+                F.expr("sum(IF(fate = 'rejected', count, 0)) AS rejected_rows"),
+                F.expr("sum(decode(fate, 'accepted', count, 'written', -count, 0)) AS superseded_rows"),
+                F.expr("sum(IF(fate = 'written', count, 0)) AS written_rows"),
+            )
+        )
+
+    def order_setbacks(self) -> DataFrame:
+        """The orders that an earlier file shows as paid or cancelled and whose winning file doesn't.
+
+        Mostly an early state was sent again after the final one. ``paid_in`` and ``cancelled_in`` name the last
+        file that had the state, and are null if that state isn't lost.
+        """
+        self.screening.prepare(["stores", "orders"])
+        files = self.screening.accepted("orders").groupBy("order_id")
+        return files.agg(
+            F.expr("max(file_name) AS winning_file"),
+            *[
+                F.expr(f"nullif(max(IF({column} IS NULL, NULL, file_name)), max(file_name)) AS {name}")
+                for column, name in (("paid_at", "paid_in"), ("order_cancellation_reason", "cancelled_in"))
+            ],
+        ).where("paid_in IS NOT NULL OR cancelled_in IS NOT NULL")
+
     def _wiped(self, table: TableFeed) -> DataFrame:
         key, id_column, at_risk = table.table_key, table.table.id_column, _nullable_values(table)
         blanks = (

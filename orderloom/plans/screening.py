@@ -1,14 +1,15 @@
 """Decide which feed rows each table accepts, and why it rejects the others.
 
 Two rules need more than the row itself: a file may hold only one version of a key, and a reference needs
-its parent. Both are settled on distinct keys, and only the keys that break them are kept. Those lists are
-normally short, so the feed is checked against them by broadcast and isn't shuffled for validation at all.
-Their size is measured first; a long list goes through a salted join instead.
+its parent. Both are settled on distinct keys, which gives a list of keys per rule. A list that is measured
+to be short is broadcast. Long ones are turned into bitmaps of rows, so that however many rules there are, the
+feed's wide rows are shuffled once at most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rows import all_set
 from orderloom.operators.joins import balanced_join
+from orderloom.operators.marks import marks_of, with_marks
 from orderloom.operators.reduce import distinct_in_file, last_per_key, union_all
 from orderloom.operators.sizing import is_small
-from orderloom.plans.mapping import LINE_NUMBERS, TABLE_FEEDS, TableFeed, references_of
+from orderloom.plans.mapping import LINE_NUMBERS, TABLE_FEEDS, TableFeed
 from orderloom.schema import FEED_COLUMNS, POSITION
 from orderloom.threads import in_parallel, once_per_key
 from orderloom.workspace import materialize, with_known_size
@@ -30,24 +32,56 @@ CONFLICT = "conflict"
 MISSING_PARENT = "missing_parent"
 
 
+@dataclass(frozen=True)
+class Check:
+    """A rule on the id in a feed column: it must not conflict in ``table``, or it must be found there."""
+
+    reason: str
+    column: str
+    table: str
+
+    @property
+    def flag(self) -> str:
+        """The name of the column that says whether a row breaks the rule."""
+        return f"{self.reason}_{self.column}"
+
+    @property
+    def on(self) -> list[str]:
+        return ["id", "file_name"] if self.reason == CONFLICT else ["id"]
+
+    def id(self) -> Column:
+        """The column as a bigint; null where it holds no valid id."""
+        rule = next((rule for rule in LINE_NUMBERS if rule.column == self.column), None)
+        return rule.value() if rule else F.col(self.column)
+
+
+def conflict_checks(table: TableFeed) -> list[Check]:
+    return [Check(CONFLICT, table.key[0], table.name)] if table.lookup else []
+
+
+def parent_checks(*tables: TableFeed) -> list[Check]:
+    references = {column: parent for table in tables for column, parent in table.references.items()}
+    return [Check(MISSING_PARENT, column, parent) for column, parent in references.items()]
+
+
 def file_versions(feed: DataFrame, table: TableFeed) -> DataFrame:
-    """Each file's different rows for a lookup table, leaving out those without key or lookup text."""
-    return distinct_in_file(feed.where(all_set([*table.key, table.lookup.text])), table.columns)
+    """Each file's different rows for a table, leaving out those that lack their key or lookup text."""
+    needed = [*table.required_key, table.lookup.text] if table.lookup else table.required_key
+    return distinct_in_file(feed.where(all_set(needed)), table.columns)
 
 
 def file_offers(feed: DataFrame, table: TableFeed) -> DataFrame:
     """One row per file and key of a lookup table. Its values mean something only if ``versions`` is 1."""
     first = F.expr(f"min(struct(row_no, {', '.join(table.values)})) AS first")
-    offers = file_versions(feed, table).groupBy(*table.key, "file_name").agg(F.count("*").alias("versions"), first)
-    return offers.select("file_name", *table.key, "versions", "first.*")
+    keys = file_versions(feed, table).groupBy(*table.key, "file_name")
+    return keys.agg(F.count("*").alias("versions"), first).select("file_name", *table.key, "versions", "first.*")
 
 
 def file_candidates(feed: DataFrame, table: TableFeed) -> DataFrame:
     """The row that each file would leave for each id, were it loaded alone and references ignored."""
     if table.lookup:
         return file_offers(feed, table).where("versions = 1").drop("versions")
-    versions = distinct_in_file(feed.where(all_set(table.key)), table.columns)
-    return last_per_key(versions, [*table.key, "file_name"], ["row_no"])
+    return last_per_key(file_versions(feed, table), [*table.key, "file_name"], ["row_no"])
 
 
 class Screening:
@@ -67,9 +101,11 @@ class Screening:
         self.feed = feed
         self._held = held or {}
         self._scratch = scratch
-        self._parent_ids = once_per_key(parent_ids)
+        self._parent_ids = once_per_key(lambda parent: parent_ids(parent).toDF("id"))
         self._offers = once_per_key(self._stage_offers)
+        self._conflicts = once_per_key(self._find_conflicts)
         self._absent_ids = once_per_key(self._find_absent_ids)
+        self._marks = once_per_key(self._mark_offenders)
         self._sound_rows = once_per_key(self._find_sound_rows)
 
     def prepare(self, names: Iterable[str]) -> None:
@@ -77,103 +113,114 @@ class Screening:
         in_parallel(self.feed.sparkSession, self._offers, [name for name in names if TABLE_FEEDS[name].lookup])
 
     def accepted(self, name: str) -> DataFrame:
-        """The rows that a table takes, with their position; for a lookup table, one per file and key."""
+        """The rows that a table takes, each at the position that counts for it."""
         return self._sound_rows(name).where("NOT orphan").drop("orphan")
 
     def waiting(self, name: str) -> DataFrame:
         """The rows, held ones included, that a table would take if their parents were there."""
         return self._sound_rows(name).where("orphan").drop("orphan")
 
-    def rejected(self, names: Iterable[str], with_missing_parents: bool = True) -> DataFrame:
-        """One row per table and feed row that it rejects: ``table_name``, ``reason`` and the feed's columns.
-
-        All tables are served by one pass over the feed.
-        """
+    def verdicts(self, names: Iterable[str], with_missing_parents: bool = True) -> DataFrame:
+        """The feed with one more column per table, named after it: why it rejects the row, or null."""
         tables = [TABLE_FEEDS[name] for name in names]
-        rows = self.with_missing_ids(self.feed, references_of(tables) if with_missing_parents else {})
-        for table in tables:
-            if table.lookup:
-                rows = self._with_conflict_flag(rows, table)
-        reasons = {f"_{table.name}": _reason(table, with_missing_parents) for table in tables}
-        pairs = ", ".join(f"'{table.name}', _{table.name}" for table in tables)
+        checks = {
+            table.name: conflict_checks(table) + (parent_checks(table) if with_missing_parents else [])
+            for table in tables
+        }
+        flagged = self.flagged_feed(check for of_table in checks.values() for check in of_table)
+        return flagged.withColumns({table.name: _reason(table, checks[table.name]) for table in tables})
+
+    def rejected(self, names: Collection[str], with_missing_parents: bool = True) -> DataFrame:
+        """One row per table and feed row that it rejects: ``table_name``, ``reason`` and the feed's columns."""
+        pairs = ", ".join(f"'{name}', {name}" for name in names)
         return (
-            rows.withColumns(reasons)
-            .where(" OR ".join(f"{name} IS NOT NULL" for name in reasons))
-            .selectExpr(f"stack({len(tables)}, {pairs}) AS (table_name, reason)", *POSITION, *FEED_COLUMNS)
+            self.verdicts(names, with_missing_parents)
+            .where(" OR ".join(f"{name} IS NOT NULL" for name in names))
+            .selectExpr(f"stack({len(names)}, {pairs}) AS (table_name, reason)", *POSITION, *FEED_COLUMNS)
             .where("reason IS NOT NULL")
         )
 
-    def with_missing_ids(self, rows: DataFrame, references: Mapping[str, str]) -> DataFrame:
-        """Add ``missing_<column>`` for each referring column: its id if the parent lacks it, else null."""
-        if not references:
-            return rows
-        checked = rows = rows.withColumns({f"missing_{column}": _id_in(column) for column in references})
-        for column, parent in references.items():
-            missing, present = f"missing_{column}", self._parent_ids(parent)
-            if is_small(present):
-                listed, lacking = present, "listed IS NULL"
+    def flagged_feed(self, checks: Iterable[Check]) -> DataFrame:
+        """The feed with each check's ``flag``."""
+        checks = list(dict.fromkeys(checks))
+        marks = dict(zip(checks, in_parallel(self.feed.sparkSession, self._marks, checks)))
+        rows = self._flagged(self.feed, [check for check in checks if marks[check] is None])
+        by_bitmap = {check.flag: marks[check] for check in checks if marks[check] is not None}
+        return with_marks(rows, by_bitmap) if by_bitmap else rows
+
+    def _flagged(self, rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
+        """Add each check's ``flag`` by a join with its list."""
+        flagged = rows
+        for check in checks:
+            if self._has_few_parents(check):
+                keys, breaks = self._parent_ids(check.table), "listed IS NULL AND id IS NOT NULL"
             else:
-                listed, lacking = self._absent_ids(parent), "listed"
-            listed = listed.toDF(missing).selectExpr("*", "true AS listed")
-            checked = balanced_join(checked, listed, missing, spread_by=list(POSITION), keys_from=rows)
-            checked = checked.withColumn(missing, F.expr(f"IF({lacking}, {missing}, NULL)")).drop("listed")
-        return checked
+                keys, breaks = self._offenders(check), "listed IS NOT NULL"
+            joined = balanced_join(
+                flagged.withColumn("id", check.id()),
+                keys.selectExpr("*", "true AS listed"),
+                check.on,
+                spread_by=list(POSITION),
+                keys_from=rows.withColumn("id", check.id()),
+            )
+            flagged = joined.selectExpr(*flagged.columns, f"{breaks} AS {check.flag}")
+        return flagged
+
+    def _mark_offenders(self, check: Check) -> DataFrame | None:
+        """Bitmaps of the feed rows that break a check, unless its list is short enough to broadcast."""
+        if self._has_few_parents(check) or is_small(self._offenders(check)):
+            return None
+        ids = self.feed.select(*POSITION, check.id().alias("id"))
+        offending = balanced_join(ids, self._offenders(check), check.on, "left_semi", spread_by="row_no")
+        return materialize(marks_of(offending), self._scratch)
+
+    def _has_few_parents(self, check: Check) -> bool:
+        """Whether the parent's ids can be broadcast as they are, which saves finding the absent ones."""
+        return check.reason == MISSING_PARENT and is_small(self._parent_ids(check.table))
+
+    def _offenders(self, check: Check) -> DataFrame:
+        return self._conflicts(check.table) if check.reason == CONFLICT else self._absent_ids(check.table)
 
     def _stage_offers(self, name: str) -> DataFrame:
         return materialize(file_offers(self.feed, TABLE_FEEDS[name]), self._scratch)
 
-    def _find_sound_rows(self, name: str) -> DataFrame:
-        """The rows that break no rule, except that an ``orphan`` lacks a parent."""
-        table = TABLE_FEEDS[name]
-        columns = [*POSITION, *table.columns]
-        if table.lookup:
-            rows = self._offers(name).where("versions = 1").select(*columns)
-        else:
-            rows = self.feed.select(*columns).where(all_set(table.required_key) & ~_has_bad_number(table))
-        if name in self._held:
-            rows = rows.unionByName(self._held[name])
-        return self.with_missing_ids(rows, table.references).select(*columns, _is_orphan(table).alias("orphan"))
-
-    def _with_conflict_flag(self, rows: DataFrame, table: TableFeed) -> DataFrame:
-        on = ["file_name", *table.key]
-        conflicts = self._offers(table.name).where("versions > 1").selectExpr(*on, f"true AS {_flag(table)}")
-        conflicts = with_known_size(conflicts, self._scratch)
-        return balanced_join(rows, conflicts, on, spread_by="row_no", keys_from=self.feed)
+    def _find_conflicts(self, name: str) -> DataFrame:
+        keys = self._offers(name).where("versions > 1").select(*TABLE_FEEDS[name].key, "file_name")
+        return with_known_size(keys.toDF("id", "file_name"), self._scratch)
 
     def _find_absent_ids(self, parent: str) -> DataFrame:
-        sources = [(self.feed, references_of(TABLE_FEEDS.values()))]
-        sources += [(rows, TABLE_FEEDS[name].references) for name, rows in self._held.items()]
+        sources = [(self.feed, parent_checks(*TABLE_FEEDS.values()))]
+        sources += [(rows, parent_checks(TABLE_FEEDS[name])) for name, rows in self._held.items()]
         wanted = []
-        for rows, references in sources:
-            if ids := [_id_in(column) for column, target in references.items() if target == parent]:
+        for rows, checks in sources:
+            if ids := [check.id() for check in checks if check.table == parent]:
                 wanted.append(rows.select(F.explode(F.array(*ids)).alias("id")))
         distinct = union_all(wanted).where("id IS NOT NULL").distinct()
-        return materialize(distinct.join(self._parent_ids(parent).toDF("id"), "id", "left_anti"), self._scratch)
-
+        return materialize(distinct.join(self._parent_ids(parent), "id", "left_anti"), self._scratch)
 
-def _id_in(column: str) -> Column:
-    """A referring feed column as a bigint; null where it holds no valid id."""
-    rule = next((rule for rule in LINE_NUMBERS if rule.column == column), None)
-    return rule.value() if rule else F.col(column)
-
-
-def _flag(table: TableFeed) -> str:
-    return f"conflict_in_{table.name}"
+    def _find_sound_rows(self, name: str) -> DataFrame:
+        """The rows that break no rule, except that an ``orphan`` lacks a parent."""
+        table = TABLE_FEEDS[name]
+        checks = parent_checks(table)
+        if table.lookup:
+            sources = [self._flagged(self._offers(name).where("versions = 1"), checks)]
+        elif table.repeats_count:
+            sources = [self.flagged_feed(checks).where(all_set(table.required_key) & ~_has_bad_number(table))]
+        else:
+            sources = [self._flagged(file_versions(self.feed, table), checks)]
+        if name in self._held:
+            sources.append(self._flagged(self._held[name], checks))
+        orphan = " OR ".join(check.flag for check in checks) or "false"
+        return union_all(rows.selectExpr(*POSITION, *table.columns, f"{orphan} AS orphan") for rows in sources)
 
 
 def _has_bad_number(table: TableFeed) -> Column:
     return reduce(or_, (rule.is_bad() for rule in table.numbers), F.lit(False))
 
 
-def _is_orphan(table: TableFeed) -> Column:
-    return F.expr(" OR ".join(f"missing_{column} IS NOT NULL" for column in table.references) or "false")
-
-
-def _reason(table: TableFeed, with_missing_parents: bool) -> Column:
-    """The first rule that a row breaks; null if it breaks none or drops out for lack of a lookup text."""
+def _reason(table: TableFeed, checks: Iterable[Check]) -> Column:
+    """The first rule that a flagged row breaks; null if it breaks none or drops out for lack of a text."""
     reason = F.when(~all_set(table.required_key), NULL_KEY).when(_has_bad_number(table), BAD_NUMBER)
-    if table.lookup:
-        reason = reason.when(F.col(_flag(table)), CONFLICT)
-    if with_missing_parents:
-        reason = reason.when(_is_orphan(table), MISSING_PARENT)
+    for check in checks:
+        reason = reason.when(F.col(check.flag), check.reason)
     return F.when(all_set([table.lookup.text]), reason) if table.lookup else reason

@@ -344,6 +344,36 @@ WIPED_VALUES = f"{_LOADED} " + " UNION ALL ".join(
     ]
 )
 
+_WRITTEN = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, file_name FROM first_{name}_won"
+    for name, table in TABLES.items()
+    if not table.is_dictionary
+)
+
+ROW_ACCOUNTS = f"""{_REJECTED},
+written AS ({_WRITTEN}),
+files AS (
+    SELECT file_name, count(*) AS size,
+        unnest(['users', 'drivers', 'order_items', 'deliveries', 'stores', 'items', 'orders']) AS table_name,
+        unnest([size, size, size, size, count(store_address), count(item_category), count(address_text)]) AS kept
+    FROM feed GROUP BY file_name),
+counts AS (
+    SELECT *,
+        (SELECT count(*) FROM rejected r WHERE (r.table_name, r.file_name) = (f.table_name, f.file_name)) AS bad,
+        (SELECT count(*) FROM written w WHERE (w.table_name, w.file_name) = (f.table_name, f.file_name)) AS won
+    FROM files f)
+SELECT file_name, table_name, size - kept AS dropped_rows, bad AS rejected_rows,
+    kept - bad - won AS superseded_rows, won AS written_rows
+FROM counts"""
+
+ORDER_SETBACKS = f"""{_LOADED}
+SELECT order_id, won.file_name AS winning_file,
+    max(sent.file_name) FILTER (sent.paid_at IS NOT NULL AND won.paid_at IS NULL) AS paid_in,
+    max(sent.file_name) FILTER (
+        sent.order_cancellation_reason IS NOT NULL AND won.order_cancellation_reason IS NULL) AS cancelled_in
+FROM first_orders_won won JOIN first_orders_judged sent USING (order_id)
+WHERE sent.reason IS NULL GROUP BY ALL HAVING coalesce(paid_in, cancelled_in) IS NOT NULL"""
+
 LINE_IDS = """
 WITH pairs AS (
     SELECT order_id, item_id, min((file_name, row_no)) AS arrival

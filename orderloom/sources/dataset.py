@@ -7,9 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.files import literal_path
+from orderloom.files import FileSystem, literal_path
 from orderloom.schema import FEED_COLUMNS, POSITION, RENAME_COLUMNS, TABLES, ddl, with_ancestors
-from orderloom.sources.feed import without_nan
+from orderloom.sources.feed import FeedFolder, without_nan
 from orderloom.sources.warehouse import Snapshot, Warehouse
 from orderloom.workspace import new_location
 
@@ -21,7 +21,8 @@ class Dataset:
     - ``stored_<table>.parquet``: a dump of each of the nine tables
     - ``address_renames.parquet`` and ``category_renames.parquet``: rename requests
 
-    If ``folder`` is a warehouse, its newest version takes the place of the dumps.
+    A subfolder ``exports`` with one file per export takes the place of the feed table. If ``folder`` is a
+    warehouse, its newest version takes the place of the dumps.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -31,6 +32,9 @@ class Dataset:
     @cached_property
     def raw_feed(self) -> DataFrame:
         """The feed exactly as exported."""
+        exports = f"{self.folder}/exports"
+        if FileSystem(self.spark, exports).exists(exports):
+            return FeedFolder(self.spark, exports).read_raw()
         return self._read("order_feed", ddl(POSITION, FEED_COLUMNS))
 
     @cached_property

@@ -10,16 +10,14 @@ import uuid
 from functools import cached_property
 from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from orderloom.files import FileSystem, literal_path
 from orderloom.functions.numbers import nan_to_null
 from orderloom.operators.joins import balanced_join
 from orderloom.schema import FEED_COLUMNS, POSITION, ddl, feed_columns_of_type
-from orderloom.sources.footers import inspect_files, read_inspected
+from orderloom.sources.footers import inspect_files, path_table, read_inspected
 from orderloom.threads import in_parallel
 from orderloom.workspace import materialize, write_result
 
@@ -64,9 +62,13 @@ class FeedFolder:
 
     def read(self, screened: DataFrame | None = None) -> DataFrame:
         """The rows of the screened files, by default of all. A broken one raises ``ValueError``."""
+        return without_nan(self.read_raw(screened))
+
+    def read_raw(self, screened: DataFrame | None = None) -> DataFrame:
+        """The same with NaN left as it is."""
         rows = read_inspected(self.screen() if screened is None else screened, FEED_COLUMNS)
         return rows.select(
-            _export_name("_file").alias("file_name"), F.col("_row_index").alias("row_no"), *FEED_COLUMNS
+            export_name("_file").alias("file_name"), F.col("_row_index").alias("row_no"), *FEED_COLUMNS
         )
 
     @cached_property
@@ -112,29 +114,10 @@ def read_feed_table(spark: SparkSession, folder: str) -> DataFrame:
     The extra column ``stored_types`` maps each column to the type it had in the row's file.
     """
     declared = {**POSITION, **FEED_COLUMNS}
-    rows = read_inspected(inspect_files(_list_files(spark, folder), declared), declared)
+    rows = without_nan(read_inspected(inspect_files(_list_files(spark, folder), declared), declared))
     return rows.select(*declared, F.from_json("_stored_types", "map<string, string>").alias("stored_types"))
 
 
-def stream_exports(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The feed as a stream of the exports that appear in ``folder``, which must have the declared types."""
-    reader = _file_stream(spark, ddl(FEED_COLUMNS))
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    file_name, row_no = _export_name("_metadata.file_name"), F.col("_metadata.row_index")
-    rows = reader.parquet(literal_path(folder))
-    return without_nan(rows.select(file_name.alias("file_name"), row_no.alias("row_no"), *FEED_COLUMNS))
-
-
-def stream_feed_table(spark: SparkSession, folder: str) -> DataFrame:
-    """A growing feed table as a stream, for exports too large for one file.
-
-    The rows of an export must appear at once, so move finished subfolders into ``folder``.
-    """
-    reader = _file_stream(spark, ddl(POSITION, FEED_COLUMNS)).option("recursiveFileLookup", True)
-    return without_nan(reader.parquet(literal_path(folder)))
-
-
 def write_exports(feed: DataFrame, folder: str) -> None:
     """Write one Parquet file per ``file_name``, with its rows in ``row_no`` order and without those two.
 
@@ -167,22 +150,7 @@ def write_exports(feed: DataFrame, folder: str) -> None:
         files.remove(staging)
 
 
-def _file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
-    # A file may have been written long before it arrives; by default the source would skip it after a week.
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
-
-
-def _list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each file, from the listing rather than a scan, which would skip empty files."""
-    paths = spark.read.format("binaryFile").load(literal_path(folder)).inputFiles()
-    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-
-
-def _named(files: DataFrame) -> DataFrame:
-    return files.withColumn("file_name", _export_name("substring_index(path, '/', -1)"))
-
-
-def _export_name(encoded: str) -> Column:
+def export_name(encoded: str) -> Column:
     """The export's name from the URL-encoded name of its file. Ordinary names take the last, cheap branch."""
     return F.expr(
         f"""CASE
@@ -192,3 +160,12 @@ def _export_name(encoded: str) -> Column:
             ELSE {encoded}
         END"""
     )
+
+
+def _list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each file, from the listing rather than a scan, which would skip empty files."""
+    return path_table(spark, spark.read.format("binaryFile").load(literal_path(folder)).inputFiles())
+
+
+def _named(files: DataFrame) -> DataFrame:
+    return files.withColumn("file_name", export_name("substring_index(path, '/', -1)"))

@@ -9,12 +9,12 @@ Footers are read with Arrow, which needs its own access to the storage (credenti
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.files import literal_path, path_of_uri
@@ -41,6 +41,10 @@ FOOTER_SCHEMA = (
 )
 
 
+def path_table(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"path": pa.array(uris, pa.string())}))
+
+
 def inspect_files(files: DataFrame, declared: Mapping[str, str]) -> DataFrame:
     """Judge each ``path`` (a URI) by its footer.
 
@@ -102,7 +106,9 @@ def inspect_files(files: DataFrame, declared: Mapping[str, str]) -> DataFrame:
 
 
 def read_inspected(footers: DataFrame, declared: Mapping[str, str]) -> DataFrame:
-    """The rows of the inspected files, converted to the declared types; NaN becomes null.
+    """The rows of the inspected files, converted to the declared types.
+
+    NaN stays in a column declared as double. In any other it becomes null, as does a value that doesn't fit.
 
     Three more columns say where a row lies: ``_file`` (the URL-encoded name), ``_row_index`` and
     ``_stored_types``. Raises ``ValueError`` if a file's status isn't 'ok'.
@@ -136,12 +142,13 @@ def read_inspected(footers: DataFrame, declared: Mapping[str, str]) -> DataFrame
 
 
 def _converted(name: str, stored: str, declared: str) -> Column | str:
-    floating = stored in ("float", "double")
-    if stored == declared and not floating:
+    if stored == declared:
         return name
     if stored == "nanos":
         return from_epoch_nanos(name).alias(name)
-    if floating and declared == "bigint":
+    if stored in ("float", "double") and declared == "bigint":
         return IntegerRule(name, 64, whole=True).value().alias(name)
-    value = "NULL" if stored == "void" else f"nanvl({name}, NULL)" if floating else name
+    if stored in ("float", "double") and declared == "string":
+        return F.expr(f"string(nanvl({name}, NULL)) AS {name}")
+    value = "NULL" if stored == "void" else name
     return F.expr(f"try_cast({value} AS {declared}) AS {name}")

@@ -12,21 +12,20 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderloom.files import literal_path
 from orderloom.plans.replication import LoadOptions, all_succeeded, replicate
 from orderloom.schema import TABLES
 from orderloom.sources.warehouse import Warehouse
-from orderloom.workspace import scratch_folder
+from orderloom.streaming.arrivals import Arrivals
 
 
 def replication_writer(
-    feed: DataFrame,
+    arrivals: Arrivals,
     warehouse: Warehouse,
     tables: Iterable[str] = TABLES,
     options: LoadOptions = LoadOptions(),
     name: str = "replication",
 ) -> DataStreamWriter:
-    """A writer that loads each batch of the streaming ``feed`` into ``tables`` and the tables they refer to.
+    """A writer that loads each batch of arriving files into ``tables`` and the tables they refer to.
 
     Give it a trigger and start it. A batch is one run of ``replicate`` under an id that a replay has too, so
     after a crash each table takes the batch exactly once. The checkpoint lies in the warehouse under ``name``.
@@ -37,15 +36,14 @@ def replication_writer(
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         # The query id is kept in the checkpoint, so a new checkpoint's batches aren't mistaken for replays.
         run_id = f"{name}-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
-        with scratch_folder(spark) as copy:
-            # Each use of a batch reads all its columns anew. From a copy, every table reads only its own.
-            batch.write.parquet(copy)
-            rows = spark.read.schema(batch.schema).parquet(literal_path(copy))
-            outcomes = replicate(rows, warehouse, tables, options, run_id)
+        # A batch itself is read whole at each use. Read from its files, it gives each table just its columns.
+        feed = arrivals.read(sorted(file.path for file in batch.distinct().collect()))
+        outcomes = replicate(feed, warehouse, tables, options, run_id)
         if not all_succeeded(outcomes):
             raise ValueError(f"batch {batch_id} breaks the rules of a strict load: {outcomes}")
 
-    return feed.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint_of(warehouse, name))
+    writer = arrivals.paths().writeStream.foreachBatch(load_batch)
+    return writer.option("checkpointLocation", checkpoint_of(warehouse, name))
 
 
 def checkpoint_of(warehouse: Warehouse, name: str) -> str:

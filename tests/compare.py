@@ -8,8 +8,25 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from orderloom.plans import sql
+from orderloom.plans.reports import resolved, with_stored_ids
+from orderloom.schema import TABLES
+from orderloom.sources.warehouse import Snapshot, Warehouse
+
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
+LOADED_TABLES = {
+    "users": sql.LOADED_USERS,
+    "drivers": sql.LOADED_DRIVERS,
+    "addresses": sql.LOADED_ADDRESSES,
+    "categories": sql.LOADED_CATEGORIES,
+    "stores": sql.LOADED_STORES,
+    "items": sql.LOADED_ITEMS,
+    "orders": sql.LOADED_ORDERS,
+    "order_items": sql.LOADED_ORDER_ITEMS,
+    "deliveries": sql.LOADED_DELIVERIES,
+}
+
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The statement's columns with their Spark types, and its rows, over the dataset's tables."""
@@ -40,6 +57,29 @@ def assert_rows(frame: DataFrame, rows: list[tuple]) -> None:
     )
 
 
+def assert_ids_are_sound(frame: DataFrame, table: str, data_dir: str) -> None:
+    """Ids are unique; each equals its ``stored_id`` or lies above every stored id."""
+    id_column = TABLES[table].id_column
+    [(greatest,)] = run_sql(f"SELECT max({id_column}) FROM stored_{table}", data_dir)[1]
+    ids = frame.select(id_column, "stored_id").collect()
+    assert len({id_ for id_, _ in ids}) == len(ids)
+    assert all(id_ > greatest if stored_id is None else id_ == stored_id for id_, stored_id in ids)
+
+
+def assert_loaded_like_one_run(snapshot: Snapshot, data_dir: str) -> None:
+    """The nine tables hold what one run over the dataset gives, apart from the values of new ids."""
+    before = Warehouse(snapshot.spark, snapshot.root).snapshot(0)
+    for name, statement in LOADED_TABLES.items():
+        table = TABLES[name]
+        if table.natural_key:
+            rows = with_stored_ids(before, snapshot, name)
+            assert_ids_are_sound(rows, name, data_dir)
+            rows = rows.drop(table.id_column)
+        else:
+            rows = resolved(snapshot, name).drop("store_address_id", "category_id", "address_id")
+        assert_matches_sql(rows, statement, data_dir)
+
+
 def _comparable(row: tuple) -> tuple:
     """Sums of doubles depend on their order, so doubles are compared to twelve digits."""
     return tuple(float(f"{value:.12g}") if isinstance(value, float) else value for value in row)

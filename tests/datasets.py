@@ -88,6 +88,11 @@ ORDINARY_NUMBERS = [0.0, -0.0, 0.35, 1.0, 2.0, 99.99, -99.99]
 EXTREME_NUMBERS = [nan, inf, -inf, 2.0**31 - 0.5, 2.0**31, -(2.0**31) - 0.5, -(2.0**31) - 1, 2.0**63, -(2.0**63)]
 
 
+def _lacking(id_: int | None) -> float:
+    """How often a store or product comes without its lookup text. Some always do, and so never load."""
+    return 1.0 if id_ in (7, 11, 13) else 0.6
+
+
 class OddData:
     """Tables drawn from very few values, so that nulls, repeats, ties and broken references meet often."""
 
@@ -134,14 +139,15 @@ class OddData:
         for _ in range(60):
             order_id, item_id = self._pick(range(70), 0.04), self._pick(range(40), 0.04)
             header = headers.setdefault(order_id, {**self._header(), "address_text": self._pick(ADDRESSES)})
-            product = items.setdefault(item_id, (self._title(), self._pick(CATEGORIES, 0.5)))
+            store_id = header["store_id"]
+            product = items.setdefault(item_id, (self._title(), self._pick(CATEGORIES, _lacking(item_id))))
             row = {
                 **header,
                 "order_id": order_id,
                 "user_phone": self._pick(PHONES),
                 "driver_id": self._pick([1, 2, 3, 2**53 + 1]),
                 "driver_phone": self._pick(PHONES[:2]),
-                "store_address": stores.setdefault(header["store_id"], self._pick(ADDRESSES, 0.7)),
+                "store_address": stores.setdefault(store_id, self._pick(ADDRESSES, _lacking(store_id))),
                 "item_id": item_id,
                 "item_title": product[0],
                 "item_category": product[1],
