@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from orderloom.analytics import jobs as analytics_jobs
 from orderloom.maintenance import jobs as maintenance_jobs
+from orderloom.maintenance.housekeeping import compact
 from orderloom.matching import jobs as matching_jobs
 from orderloom.models import jobs as model_jobs
 from orderloom.plans import jobs as load_jobs
@@ -94,6 +95,12 @@ def _sync_database(args: argparse.Namespace) -> None:
         print(f"{name:12} {rows} rows sent")
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the small files that runs have appended to a warehouse's tables."""
+    for name, files in compact(Warehouse(build_session(), args.warehouse)).items():
+        print(f"{name:16} {files} files merged")
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run a named job on a dataset or warehouse, and show or write its result."""
     result = JOBS[args.job](build_session(), args.folder)
@@ -133,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument("--nulls-match", action="store_true", help="don't add unassigned deliveries repeatedly")
 
     add("screen", _screen, "exports").add_argument("--output", help="where to write the list of unfit files")
+    add("compact", _compact, "warehouse")
     add("adopt", _adopt, "dumps", "warehouse")
     add("sync-database", _sync_database, "warehouse", "jdbc_url").add_argument("--connections", type=int, default=8)
 

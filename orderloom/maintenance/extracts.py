@@ -36,11 +36,11 @@ def flat_rows(read: Callable[[str], DataFrame]) -> DataFrame:
         lacking = orders.select("order_id").join(source.select("order_id").distinct(), "order_id", "left_anti")
         return rows.unionByName(lacking, allowMissingColumns=True)
 
-    described_lines = padded(balanced_join(lines, items, "item_id", spread_by="order_item_id"), lines)
+    goods = padded(balanced_join(lines, items, "item_id", spread_by="order_item_id"), lines)
     trips = padded(balanced_join(deliveries, read("drivers"), "driver_id", spread_by="delivery_id"), deliveries)
     trips = balanced_join(trips, headers, "order_id", "inner", spread_by="delivery_id", keys_from=deliveries)
     rows = many_to_many_join(
-        described_lines, trips, "order_id", left_id="order_item_id", right_id="delivery_id", keys_from=(lines, deliveries)
+        goods, trips, "order_id", left_id="order_item_id", right_id="delivery_id", keys_from=(lines, deliveries)
     )
     feed_names = {stored: sent for sent, stored in TABLE_FEEDS["deliveries"].renamed.items()}
     return rows.withColumnsRenamed(feed_names).select("order_item_id", "delivery_id", *FEED_COLUMNS)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import balanced_join
+from orderloom.operators.sizing import is_small
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], only_newer: bool = False) -> DataFrame:
@@ -33,7 +34,9 @@ def update_matching(
 
 def unmatched(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows that the upsert has to insert."""
-    return incoming.join(stored.select(*key).distinct(), list(key), "left_anti")
+    keys = stored.select(*key)
+    # Unless the keys are broadcast, repeats are removed first so that they don't all go to one task.
+    return incoming.join(keys if is_small(keys) else keys.distinct(), list(key), "left_anti")
 
 
 def _packed(incoming: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -6,6 +6,8 @@ place under ``spark.checkpoint.dir``, and return what they published.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from orderloom.sources.database import Database, trial_database
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.feed import FeedTable
 from orderloom.sources.warehouse import Snapshot, Warehouse
+from orderloom.threads import in_parallel
 from orderloom.workspace import new_location, write_result
 
 # Export names begin with their date. Rehearsals of a growing folder start with the names before this one.
@@ -149,8 +152,8 @@ def replicate_to_database(
     dataset = Dataset(spark, data_dir)
     warehouse, database = dataset.warehouse(target), database or trial_database(spark)
     before = warehouse.snapshot()
-    database.sync(warehouse)
-    replicate(dataset.feed, warehouse)
+    steps = [partial(database.sync, warehouse, before.version), partial(replicate, dataset.feed, warehouse)]
+    in_parallel(spark, lambda step: step(), steps)
     rows_sent = reports.by_table(database.sync(warehouse)).cast("bigint").alias("rows_sent")
     sizes = reports.table_sizes(rows_before=before, rows_after=database)
     return sizes.select("table_name", "rows_before", rows_sent, "rows_after")

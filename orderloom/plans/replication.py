@@ -18,7 +18,7 @@ from orderloom.plans.layout import in_key_ranges, split_files
 from orderloom.plans.loading import merge_by_natural_key, new_entries, winners, with_dictionary_ids
 from orderloom.plans.mapping import TABLE_FEEDS, TableFeed
 from orderloom.plans.screening import Screening
-from orderloom.schema import TABLES, with_ancestors
+from orderloom.schema import POSITION, TABLES, with_ancestors
 from orderloom.sources.warehouse import Change, ConcurrentUpdate, Warehouse
 from orderloom.threads import submit
 from orderloom.workspace import scratch_folder
@@ -26,6 +26,7 @@ from orderloom.workspace import scratch_folder
 log = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
+VIOLATIONS = "violations"
 MAX_ATTEMPTS = 20
 
 SUCCESS = "success"
@@ -38,7 +39,8 @@ class LoadOptions:
     """How a run treats bad, incomplete and late rows.
 
     - ``strict``: one rejected row fails its table, which stays as it is, and the tables that depend on it.
-      Otherwise rejected rows go to the ``quarantine`` table and the rest loads.
+      The broken rules go to the ``violations`` table. Otherwise rejected rows go to the ``quarantine`` table
+      and the rest loads.
     - ``nulls_match``: deliveries without courier or start are upserted like the others. Otherwise each run
       that sees them adds them again.
     - ``any_order``: the tables end the same however files are shared out among runs. A row never replaces
@@ -105,7 +107,7 @@ class _Attempt:
         scratch: str,
     ):
         self.feed, self.warehouse, self.names = feed, warehouse, names
-        self.options, self.run_id = options, run_id
+        self.options, self.run_id, self.scratch = options, run_id, scratch
         self.base = warehouse.snapshot()
         self.published = self.base.steps(run_id)
         self.outcomes: dict[str, Future[Outcome]] = {}
@@ -137,7 +139,7 @@ class _Attempt:
         self.screening.prepare([name])
         if stopped := [p for p in TABLES[name].parents if self.outcomes[p].result().status != SUCCESS]:
             return Outcome(UPSTREAM_FAILED, ", ".join(stopped))
-        if self.options.strict and (broken := self._broken_rules(name)):
+        if self.options.strict and (broken := self._record_violations(name)):
             log.error("run %s leaves %s unchanged: %s", self.run_id, name, broken)
             return Outcome(FAILED, broken)
         return self._publish(name, self._write(TABLE_FEEDS[name], last_id))
@@ -169,10 +171,16 @@ class _Attempt:
             incoming = with_dictionary_ids(incoming, table, dictionary, keys_from=accepted)
         return upsert(stored, incoming, table.table_key, only_newer)
 
-    def _broken_rules(self, name: str) -> str:
+    def _record_violations(self, name: str) -> str:
+        """Publish the rules that the feed breaks for a table, each with its first row, and describe them."""
         rejected = self.screening.rejected([name], with_missing_parents=not self.options.any_order)
-        counts = sorted(rejected.groupBy("reason").count().collect())
-        return ", ".join(f"{reason} ({rows} rows)" for reason, rows in counts)
+        counts = rejected.groupBy("table_name", "reason").agg(
+            F.count("*").alias("feed_rows"), F.min(F.struct(*POSITION)).alias("first_row")
+        )
+        rules = materialize(counts.withColumn("run_id", F.lit(self.run_id)), self.scratch)
+        if broken := sorted(rules.select("reason", "feed_rows").collect()):
+            self.warehouse.publish(self.base, Change(append=self.warehouse.write({VIOLATIONS: rules})))
+        return ", ".join(f"{reason} ({rows} rows)" for reason, rows in broken)
 
     def _loaded_ids(self, name: str) -> DataFrame:
         self.outcomes[name].result()

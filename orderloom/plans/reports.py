@@ -27,7 +27,7 @@ def with_text(
 
 
 def resolved(snapshot: Snapshot, name: str) -> DataFrame:
-    """A table with the text of each dictionary reference right after the reference."""
+    """A table in which each id of a dictionary entry is followed by the entry's text."""
     table, rows = TABLES[name], snapshot.read(name)
     for column, parent in table.references.items():
         if TABLES[parent].is_dictionary:

@@ -2,7 +2,8 @@
 
 Executors copy the changed rows of a table into a staging table over JDBC, and the database merges them in one
 transaction. The statements are standard SQL, meant for PostgreSQL 15 or later and tested on Apache Derby. The
-JDBC library must be on ``--driver-class-path`` as well as in ``--jars``.
+JDBC library must be on ``--driver-class-path`` as well as in ``--jars``, and the JVMs should run in UTC, because
+JDBC passes timestamps through their time zone.
 """
 
 from __future__ import annotations
@@ -64,20 +65,26 @@ class Database:
                 for name in TABLES:
                     execute(f"INSERT INTO {VERSIONS} VALUES ('{name}', {NEVER})")
 
-    def sync(self, warehouse: Warehouse) -> dict[str, int]:
-        """Send what has changed since the last call, parents before children; returns the rows sent per table.
+    def sync(self, warehouse: Warehouse, version: int | None = None) -> dict[str, int]:
+        """Bring the database up to ``version``, by default the newest; returns the rows sent per table.
 
-        A table's rows and its version commit together, so after a failure the next call carries on. Rows are
-        never deleted, not even those that maintenance has removed from the warehouse.
+        Only changed rows are sent, parents before children. A table's rows and its version commit together, so
+        after a failure the next call carries on. Rows are never deleted, not even those that maintenance has
+        removed from the warehouse.
         """
-        newest, sent = warehouse.snapshot(), {}
+        wanted, sent = warehouse.snapshot(version), {}
 
         def sync_table(name: str) -> int:
-            (version,) = self._numbers(f"SELECT version FROM {VERSIONS} WHERE table_name = '{name}'")
-            if version >= newest.version:
+            (present,) = self._numbers(f"SELECT version FROM {VERSIONS} WHERE table_name = '{name}'")
+            if present >= wanted.version:
                 return 0
-            rows = newest.read(name) if version == NEVER else _changed(warehouse.snapshot(version), newest, name)
-            return self._upsert(TABLES[name], rows, version, newest.version)
+            rows = wanted.read(name) if present == NEVER else _changed(warehouse.snapshot(present), wanted, name)
+            with self._staged(TABLES[name], rows) as (staging, count), self._transaction() as execute:
+                as_read = f"table_name = '{name}' AND version = {present}"
+                if not execute(f"UPDATE {VERSIONS} SET version = {wanted.version} WHERE {as_read}"):
+                    raise ConcurrentUpdate(f"another job has sent {name} to the database")
+                execute(_merge_statement(TABLES[name], staging))
+            return count
 
         for names in generations():
             sent.update(zip(names, in_parallel(self.spark, sync_table, names)))
@@ -91,21 +98,21 @@ class Database:
         rows = reader.jdbc(self.url, name, table.id_column, low, high, self.connections, None, self.properties)
         return rows.selectExpr(*[f"CAST({column} AS {kind}) AS {column}" for column, kind in table.columns.items()])
 
-    def _upsert(self, table: Table, rows: DataFrame, old_version: int, new_version: int) -> int:
+    @contextmanager
+    def _staged(self, table: Table, rows: DataFrame) -> Iterator[tuple[str, int]]:
+        """The name and size of a staging table that holds each of the rows once.
+
+        A task that had committed before its executor was lost leaves its rows twice; then all are staged anew.
+        """
         for _ in range(MAX_STAGING_ATTEMPTS):
             with self._staging_table(table) as staging:
-                writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
+                spelling = self.spark.read.jdbc(self.url, staging, properties=self.properties).columns
+                writer = rows.toDF(*spelling).write.options(numPartitions=self.connections, batchsize=10_000)
                 writer.jdbc(self.url, staging, "append", self.properties)
-                staged, distinct = self._numbers(f"SELECT count(*), count(DISTINCT {table.id_column}) FROM {staging}")
-                if staged > distinct:
-                    # A task had committed before its executor was lost, and was run again.
-                    continue
-                with self._transaction() as execute:
-                    claim = f"version = {new_version} WHERE table_name = '{table.name}' AND version = {old_version}"
-                    if not execute(f"UPDATE {VERSIONS} SET {claim}"):
-                        raise ConcurrentUpdate(f"another job has sent {table.name} to the database")
-                    execute(_merge_statement(table, staging))
-                return staged
+                count, distinct = self._numbers(f"SELECT count(*), count(DISTINCT {table.id_column}) FROM {staging}")
+                if count == distinct:
+                    yield staging, count
+                    return
         raise RuntimeError(f"tasks kept repeating while {table.name} was staged; turn spark.speculation off")
 
     @contextmanager
@@ -169,7 +176,12 @@ def trial_database(spark: SparkSession) -> Database:
 
 def _changed(before: Snapshot, after: Snapshot, name: str) -> DataFrame:
     table = TABLES[name]
-    old, new = (version.read(name).withColumn("digest", digest(table.value_columns)) for version in (before, after))
+    old_files, new_files = before.files(name), after.files(name)
+    # Files are never changed, so those that both versions have needn't be read.
+    old, new = (
+        version.read(name, files=sorted(files)).withColumn("digest", digest(table.value_columns))
+        for version, files in ((before, old_files - new_files), (after, new_files - old_files))
+    )
     return new.join(old, [table.id_column, "digest"], "left_anti").select(*table.columns)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderloom.files import FileSystem, literal_path
 from orderloom.functions.numbers import nan_to_null
 from orderloom.operators.joins import balanced_join
-from orderloom.schema import FEED_COLUMNS, POSITION, ddl, feed_columns_of_type
+from orderloom.schema import FEED_COLUMNS, POSITION, feed_columns_of_type
 from orderloom.sources.footers import inspect_files, path_table, read_inspected
 from orderloom.threads import in_parallel
 from orderloom.workspace import materialize, write_result

@@ -5,7 +5,7 @@ from math import inf, nan
 
 import pytest
 
-from orderloom.plans.replication import FAILED, QUARANTINE, SUCCESS, UPSTREAM_FAILED, LoadOptions, Outcome, replicate
+from orderloom.plans.replication import QUARANTINE, VIOLATIONS, LoadOptions, Outcome, replicate
 from orderloom.plans.reports import resolved
 from orderloom.schema import FEED_COLUMNS
 from tests.compare import assert_rows
@@ -80,8 +80,8 @@ def test_unassigned_deliveries_pile_up_per_file_and_run_unless_nulls_match(load,
 
 
 def test_a_new_entry_never_takes_an_id_that_a_broken_reference_points_at(load):
-    snapshot = load("stores", export("f", {"address_text": "new"}), stored_stores=[(1, 500)])
-    assert snapshot.read("addresses").first().address_id > 500
+    snapshot = load("stores", export("f", {"address_text": "new"}), stored_stores=[(1, 500), (2, 2**63 - 1)])
+    assert 500 < snapshot.read("addresses").first().address_id < 1000
 
 
 def test_a_strict_run_stops_only_the_tables_that_depend_on_a_failed_one(dataset_of):
@@ -90,8 +90,10 @@ def test_a_strict_run_stops_only_the_tables_that_depend_on_a_failed_one(dataset_
     warehouse = dataset.warehouse()
     outcomes = replicate(dataset.feed, warehouse, options=LoadOptions(strict=True))
 
-    assert outcomes.pop("drivers") == Outcome(FAILED, "null_key (1 rows)")
-    assert outcomes.pop("deliveries") == Outcome(UPSTREAM_FAILED, "drivers")
-    assert set(outcomes.values()) == {Outcome(SUCCESS)}
+    assert outcomes.pop("drivers") == Outcome("failed", "null_key (1 rows)")
+    assert outcomes.pop("deliveries") == Outcome("upstream_failed", "drivers")
+    assert set(outcomes.values()) == {Outcome("success")}
     assert_rows(warehouse.snapshot().read("drivers"), [(9, "kept")])
+    [violation] = warehouse.snapshot().read(VIOLATIONS).drop("run_id").collect()
+    assert violation == ("drivers", "null_key", 1, ("f", 0))
     assert warehouse.snapshot().read("order_items").count() == 1

@@ -4,13 +4,14 @@ from datetime import datetime
 
 from orderloom.maintenance import jobs
 from orderloom.maintenance.extracts import flat_rows
+from orderloom.maintenance.housekeeping import compact
 from orderloom.maintenance.purge import purge_delivery_copies
 from orderloom.maintenance.renames import apply_renames
 from orderloom.plans.replication import LoadOptions, replicate
 from orderloom.quality.jobs import stored_integrity_audit
 from orderloom.schema import FEED_COLUMNS
 from orderloom.sources.dataset import Dataset
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import Change, Warehouse
 from orderloom.workspace import materialize
 from tests.compare import assert_rows, rows_of
 
@@ -41,6 +42,18 @@ def test_a_purge_is_final_and_retires_the_removed_ids(dataset_of):
     assert warehouse.snapshot().last_id("deliveries") == 9
 
 
+def test_compaction_merges_small_files_and_keeps_large_ones(spark, tmp_path):
+    warehouse = Warehouse.create(spark, str(tmp_path))
+    for start, end in ((0, 5000), (5000, 5001), (5001, 5002), (5002, 5003)):
+        entries = spark.range(start, end, numPartitions=1).selectExpr("id AS address_id", "string(id) AS address")
+        before = warehouse.publish(warehouse.snapshot(), Change(append=warehouse.write({"addresses": entries})))
+
+    assert compact(warehouse, small_file_bytes=10_000) == {"addresses": 3}
+    after = warehouse.snapshot()
+    assert rows_of(after.read("addresses")) == rows_of(before.read("addresses"))
+    assert len(after.files("addresses")) == 2 and len(after.files("addresses") & before.files("addresses")) == 1
+
+
 def test_a_subset_is_a_dataset_in_which_every_reference_holds(spark, data_root, tmp_path):
     jobs.sample_linked_subset(spark, f"{data_root}/sf0.01", str(tmp_path))
     rules = stored_integrity_audit(spark, str(tmp_path)).collect()

@@ -100,8 +100,8 @@ def test_rows_unlike_any_training_row_get_the_usual_answer(spark, dataset_of):
     folder = dataset_of(
         stored_items=[(1, 4, "pear"), (2, 3, "milk"), (3, 4, "plum"), (6, None, "42")],
         stored_orders=[{"order_id": 1, "store_id": 1, "created_at": JANUARY}, {"order_id": 2, "created_at": MARCH}],
-        stored_deliveries=[(1, 1, 1, JANUARY, JANUARY.replace(minute=1)), (2, None, None, MARCH, MARCH.replace(hour=1))],
+        stored_deliveries=[(1, 1, 1, JANUARY, JANUARY.replace(hour=2)), (2, None, None, MARCH, MARCH.replace(hour=1))],
     ).folder
     assert_rows(jobs.predict_item_category(spark, folder), [(6, "stored_gap", "42", 4)])
     assert_rows(jobs.predict_order_cancellation(spark, folder), [(2, False, 0.0)])
-    assert_rows(jobs.predict_delivery_minutes(spark, folder), [(2, 60.0, 1.0)])
+    assert jobs.predict_delivery_minutes(spark, folder).collect() == [(2, 60.0, pytest.approx(120))]
