@@ -7,12 +7,13 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from orderloom.analytics import jobs as analytics_jobs
 from orderloom.maintenance import jobs as maintenance_jobs
-from orderloom.maintenance.housekeeping import compact
+from orderloom.maintenance.housekeeping import compact, obsolete_files
 from orderloom.matching import jobs as matching_jobs
 from orderloom.models import jobs as model_jobs
 from orderloom.plans import jobs as load_jobs
@@ -101,6 +102,12 @@ def _compact(args: argparse.Namespace) -> None:
         print(f"{name:16} {files} files merged")
 
 
+def _list_obsolete(args: argparse.Namespace) -> None:
+    """Write the paths of the files that only old versions need, one per line. Deletes nothing."""
+    files = obsolete_files(Warehouse(build_session(), args.warehouse), timedelta(days=args.keep_days))
+    files.select("path").write.text(args.output)
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run a named job on a dataset or warehouse, and show or write its result."""
     result = JOBS[args.job](build_session(), args.folder)
@@ -141,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("screen", _screen, "exports").add_argument("--output", help="where to write the list of unfit files")
     add("compact", _compact, "warehouse")
+    add("list-obsolete", _list_obsolete, "warehouse", "output").add_argument("--keep-days", type=float, default=7)
     add("adopt", _adopt, "dumps", "warehouse")
     add("sync-database", _sync_database, "warehouse", "jdbc_url").add_argument("--connections", type=int, default=8)
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.files import path_of_uri
+from orderloom.files import FileSystem, literal_path, path_of_uri
 from orderloom.plans.mapping import TABLE_FEEDS
+from orderloom.sources.footers import path_table
 from orderloom.sources.warehouse import Change, Warehouse
 
 SMALL_FILE_BYTES = 16 * 2**20
 
 
 def compact(warehouse: Warehouse, small_file_bytes: int = SMALL_FILE_BYTES) -> dict[str, int]:
-    """Merge the small files of the tables that every run appends to: dictionaries, quarantine and file lists.
+    """Merge the small files of the tables that runs append to: quarantine, file lists and large dictionaries.
 
     Large files are taken over as they are. Returns the number of files merged per table.
     """
@@ -30,3 +34,29 @@ def compact(warehouse: Warehouse, small_file_bytes: int = SMALL_FILE_BYTES) -> d
             warehouse.publish(base, Change(replace=parts, kept_files={name: large}))
             merged[name] = len(small)
     return merged
+
+
+def obsolete_files(warehouse: Warehouse, retention: timedelta) -> DataFrame:
+    """``path`` and ``length`` of the data files that no version has needed within ``retention``.
+
+    They may be deleted if no job, reader, fork or database is further behind than that.
+    """
+    spark, since = warehouse.spark, datetime.now(UTC) - retention
+    snapshot = newest = warehouse.snapshot()
+    needed: set[str] = set()
+    while True:
+        needed.update(part for name in snapshot.table_names() for part in snapshot.parts(name))
+        if snapshot.version == 0 or snapshot.published_at <= since:
+            break
+        snapshot = warehouse.snapshot(snapshot.version - 1)
+
+    folders = [f"{warehouse.root}/{name}" for name in newest.table_names()]
+    present = [literal_path(folder) for folder in filter(FileSystem(spark, warehouse.root).exists, folders)]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
+    kept = path_table(spark, sorted(needed)).toDF("kept")
+    return (
+        files.where(F.col("modificationTime") < since)
+        .join(kept, F.expr("kept = path"), "left_anti")
+        .join(kept, F.expr("kept = regexp_replace(path, '/[^/]*$', '')"), "left_anti")
+        .select("path", "length")
+    )

@@ -1,7 +1,7 @@
 """Named jobs for the upkeep of a dataset's tables.
 
-Each takes the dataset's folder (see ``Dataset``). Those that write do so at ``target``, by default in a new
-place under ``spark.checkpoint.dir``.
+Each takes the dataset's folder (see ``Dataset``). Renames and purges publish in that folder if it is a warehouse.
+Everything else is written at ``target``, by default in a new place under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations

@@ -40,8 +40,11 @@ SHORT_FORMS = {
     "улица": ("ул",),
 }
 
-# A note for the courier follows a number, and begins with a quote, a bracket, a semicolon or a spaced dash.
-NOTE = r"""(?s)(?<=\d\p{L}?)[\s\p{Z},.]*(["“«(\[;]|\s[-–—]\s).*"""
+# The words that, with a number, tell one door of a house from another.
+DOOR_WORDS = ("block", "building", "flat", "unit", "квартира", "корпус", "помещение")
+
+# A single letter after a number belongs to it, as in house 12a.
+NUMBER = r"\d+(?:\p{L}(?!\p{L}))?"
 
 MAX_EDITS = 3
 # How many times more common a word must be than a similar one to count as its correct spelling.
@@ -73,19 +76,28 @@ def same_place_groups(addresses: DataFrame, orders: DataFrame) -> DataFrame:
 def _with_forms(addresses: DataFrame) -> DataFrame:
     pairs = [text for word, short_forms in SHORT_FORMS.items() for short in short_forms for text in (short, word)]
     in_full = F.create_map(*map(F.lit, pairs))
-    text = F.regexp_replace(unaccented_lower_case(F.col("address")), NOTE, "")
-    # A single letter after a number belongs to it, as in house 12a.
-    number = r"\d+(?:\p{L}(?!\p{L}))?"
-    words = F.regexp_extract_all(F.translate(F.regexp_replace("text", number, " "), "-", ""), F.lit(r"\p{L}+"), 0)
+    text = F.regexp_replace(unaccented_lower_case(F.col("address")), _note_pattern(), " ")
+    words = F.regexp_extract_all(F.translate(F.regexp_replace("text", NUMBER, " "), "-", ""), F.lit(r"\p{L}+"), 0)
     return (
         addresses.withColumn("text", text)
-        .withColumn("numbers", F.array_join(F.regexp_extract_all("text", F.lit(number), 0), " "))
+        .withColumn("numbers", F.array_join(F.regexp_extract_all("text", F.lit(NUMBER), 0), " "))
         .withColumn("words", F.transform(words, lambda word: F.coalesce(F.try_element_at(in_full, word), word)))
         .withColumn("letters", F.array_join("words", ""))
         .drop("text")
     )
 
 
+def _note_pattern() -> str:
+    """Matches a note for the courier. It follows a number: in brackets, or from a quote, semicolon or dash on.
+
+    What merely names the door, as in 'Elm Lane 12; flat 5', is no note.
+    """
+    door_words = "|".join(form for word in DOOR_WORDS for form in (word, *SHORT_FORMS.get(word, ())))
+    no_door = rf"(?!\s*(?:(?:{door_words})\W*\d|{NUMBER}\s*(?:$|[,;)\]])))"
+    in_brackets, to_the_end = rf"[(\[]{no_door}[^)\]]*[)\]]?", rf"""(?:["“«;]|\s[-–—]\s){no_door}.*"""
+    return rf"(?s)(?<=\d\p{{L}}?|[)\]])[\s,.]*(?:{in_brackets}|{to_the_end})"
+
+
 def _corrections(forms: DataFrame) -> DataFrame:
     """For each misspelled form, the nearest better one. Every step leads to a better form, so there is no cycle."""
     uses = forms.selectExpr("form_id", "numbers", "explode(array_distinct(words)) AS word")
@@ -132,7 +144,10 @@ def _outweighs(common: str, rare: str) -> str:
 
 
 def _similar_words(vocabulary: DataFrame) -> DataFrame:
-    """Each word with itself and the words within two edits: those that share a remainder after deletions."""
+    """Each word with itself and the words within two edits: those that share a remainder after deletions.
+
+    Only words at most two letters longer than a remainder can have it, which keeps the join's groups small.
+    """
     word, length = F.array("word"), F.length("word")
     remainders = (
         F.when(~length.between(ONE_ERROR_FROM, LONGEST_WORD), word)

@@ -1,7 +1,7 @@
 """Upserts, expressed as joins between a stored table and the rows that arrive for it.
 
 In all of them ``incoming`` has at most one row per complete key, and a row that matches replaces every
-stored value, even with null. With ``only_newer`` it does so only if it comes from a later feed position than the
+stored value, even with null. With ``only_newer`` it doesn't if it comes from an earlier feed position than the
 stored row did, which makes the result independent of the order in which files are loaded.
 """
 
@@ -48,7 +48,7 @@ def _overwritten(
 ) -> DataFrame:
     wins = "incoming IS NOT NULL"
     if only_newer:
-        wins += " AND (incoming.source_file, incoming.source_row) > (source_file, source_row)"
+        wins += " AND (incoming.source_file, incoming.source_row) >= (source_file, source_row)"
     return joined.withColumn("wins", F.expr(wins)).selectExpr(
         *[f"IF(wins, incoming.{name}, {name}) AS {name}" if name in values else name for name in columns]
     )

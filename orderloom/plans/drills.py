@@ -1,6 +1,6 @@
 """Rehearsals of the ways the job is operated, to show on real data what each does to the tables.
 
-Run them on a warehouse made for the purpose: they publish like any other run.
+Run them on a fork of the warehouse: they publish like any other run.
 """
 
 from __future__ import annotations

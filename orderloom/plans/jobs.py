@@ -1,7 +1,8 @@
 """Named jobs that load a dataset's feed into its tables, or preview such a load.
 
-Each takes the dataset's folder (see ``Dataset``). Those that write do so at ``target``, by default in a new
-place under ``spark.checkpoint.dir``, and return what they published.
+Each takes the dataset's folder (see ``Dataset``). A load publishes in that folder if it is a warehouse, else
+at ``target`` or in a new place under ``spark.checkpoint.dir``. Rehearsals of reruns, restarts and overlapping
+runs always work on a fork.
 """
 
 from __future__ import annotations
@@ -106,14 +107,14 @@ def replicate_strict(spark: SparkSession, data_dir: str, target: str | None = No
 def replicate_twice(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the same feed twice: no row changes, and only deliveries without a full key are added again."""
     dataset = Dataset(spark, data_dir)
-    changes = drills.rerun(dataset.feed, dataset.feed, dataset.warehouse(target))
+    changes = drills.rerun(dataset.feed, dataset.feed, dataset.fork(target))
     return changes.withColumnRenamed("rows_updated", "rows_changed")
 
 
 def replicate_resume(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stop a run in the middle of the orders, restart it, and show the sizes that readers saw."""
     dataset = Dataset(spark, data_dir)
-    return drills.restart(dataset.feed, dataset.warehouse(target))
+    return drills.restart(dataset.feed, dataset.fork(target))
 
 
 def replicate_grown_folder(
@@ -122,7 +123,7 @@ def replicate_grown_folder(
     """Load the earlier files, then all files once more have arrived, and count what the second run changed."""
     dataset = Dataset(spark, data_dir)
     earlier = dataset.feed.where(F.col("file_name") < first_late_file)
-    return drills.rerun(earlier, dataset.feed, dataset.warehouse(target))
+    return drills.rerun(earlier, dataset.feed, dataset.fork(target))
 
 
 def replicate_new_files_only(
@@ -131,7 +132,7 @@ def replicate_new_files_only(
     """Three daily runs that each load only unseen files: the earlier ones, the later ones, and none."""
     dataset = Dataset(spark, data_dir)
     earlier = dataset.feed.where(F.col("file_name") < first_late_file)
-    return drills.daily_runs(FeedTable(earlier), FeedTable(dataset.feed), dataset.warehouse(target))
+    return drills.daily_runs(FeedTable(earlier), FeedTable(dataset.feed), dataset.fork(target))
 
 
 def replicate_overlapping_runs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -139,7 +140,7 @@ def replicate_overlapping_runs(spark: SparkSession, data_dir: str, target: str |
     dataset = Dataset(spark, data_dir)
     to_first = F.xxhash64("file_name") < 0
     feeds = [dataset.feed.where(to_first), dataset.feed.where(~to_first)]
-    return drills.overlapping_runs(feeds, dataset.warehouse(target))
+    return drills.overlapping_runs(feeds, dataset.fork(target))
 
 
 def replicate_to_database(

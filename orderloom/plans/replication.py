@@ -21,7 +21,7 @@ from orderloom.plans.screening import Screening
 from orderloom.schema import POSITION, TABLES, with_ancestors
 from orderloom.sources.warehouse import Change, ConcurrentUpdate, Warehouse
 from orderloom.threads import submit
-from orderloom.workspace import scratch_folder
+from orderloom.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -133,8 +133,7 @@ class _Attempt:
             return Outcome(SUCCESS)
         last_id = self.base.last_id(name) if TABLES[name].natural_key else 0
         if TABLES[name].is_dictionary:
-            entries = new_entries(self.feed, name, self.base.read(name), last_id)
-            return self._publish(name, Change(append=self.warehouse.write({name: entries})))
+            return self._publish(name, self._write_dictionary(name, last_id))
 
         self.screening.prepare([name])
         if stopped := [p for p in TABLES[name].parents if self.outcomes[p].result().status != SUCCESS]:
@@ -142,9 +141,16 @@ class _Attempt:
         if self.options.strict and (broken := self._record_violations(name)):
             log.error("run %s leaves %s unchanged: %s", self.run_id, name, broken)
             return Outcome(FAILED, broken)
-        return self._publish(name, self._write(TABLE_FEEDS[name], last_id))
+        return self._publish(name, self._write_table(TABLE_FEEDS[name], last_id))
 
-    def _write(self, table: TableFeed, last_id: int) -> Change:
+    def _write_dictionary(self, name: str, last_id: int) -> Change:
+        stored = self.base.read(name)
+        entries = new_entries(self.feed, name, stored, last_id)
+        if estimated_bytes(stored) > self.options.large_table_bytes:
+            return Change(append=self.warehouse.write({name: entries}))
+        return Change(replace=self.warehouse.write({name: stored.unionByName(entries)}))
+
+    def _write_table(self, table: TableFeed, last_id: int) -> Change:
         name, large = table.name, self.options.large_table_bytes
         stored, accepted = self.base.read(name, lineage=True), self.screening.accepted(name)
         stored_bytes, untouched = estimated_bytes(stored), []

@@ -55,16 +55,20 @@ class Dataset:
         return self._read(name, ddl(RENAME_COLUMNS))
 
     def warehouse(self, target: str | None = None, tables: Iterable[str] = TABLES) -> Warehouse:
-        """Where a job publishes: this folder if it is a warehouse, else a new one at ``target``.
+        """Where a job publishes: this folder if it is a warehouse and no ``target`` is given, else a fork."""
+        if self._published and not target:
+            return Warehouse(self.spark, self.folder)
+        return self.fork(target, tables)
+
+    def fork(self, target: str | None = None, tables: Iterable[str] = TABLES) -> Warehouse:
+        """A new warehouse that starts from this dataset's tables and leaves them as they are.
 
-        The new one starts from the dumps of ``tables`` and of the tables they refer to.
+        Of the dumps it takes those of ``tables`` and of the tables they refer to; the others needn't exist.
         """
+        target = target or new_location(self.spark, "warehouse")
         if self._published:
-            if target:
-                raise ValueError(f"{self.folder} is a warehouse and is updated in place; give no target")
-            return Warehouse(self.spark, self.folder)
-        dumps = {name: self.dump_path(name) for name in with_ancestors(tables)}
-        return Warehouse.create(self.spark, target or new_location(self.spark, "warehouse"), dumps)
+            return Warehouse.fork(self._published, target)
+        return Warehouse.create(self.spark, target, {name: self.dump_path(name) for name in with_ancestors(tables)})
 
     @cached_property
     def _published(self) -> Snapshot | None:

@@ -41,8 +41,8 @@ FOOTER_SCHEMA = (
 )
 
 
-def path_table(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"path": pa.array(uris, pa.string())}))
+def path_table(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
 
 
 def inspect_files(files: DataFrame, declared: Mapping[str, str]) -> DataFrame:

@@ -1,10 +1,10 @@
 """What the upkeep jobs leave in the tables. Addresses are made up."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from orderloom.maintenance import jobs
 from orderloom.maintenance.extracts import flat_rows
-from orderloom.maintenance.housekeeping import compact
+from orderloom.maintenance.housekeeping import compact, obsolete_files
 from orderloom.maintenance.purge import purge_delivery_copies
 from orderloom.maintenance.renames import apply_renames
 from orderloom.plans.replication import LoadOptions, replicate
@@ -54,6 +54,26 @@ def test_compaction_merges_small_files_and_keeps_large_ones(spark, tmp_path):
     assert len(after.files("addresses")) == 2 and len(after.files("addresses") & before.files("addresses")) == 1
 
 
+def test_obsolete_files_are_those_that_no_recent_version_needs(spark, tmp_path):
+    warehouse = Warehouse.create(spark, str(tmp_path / "a place"))
+    users = {"users": spark.range(2, numPartitions=2).selectExpr("id AS user_id", "'' AS user_phone")}
+    first = warehouse.publish(warehouse.snapshot(), Change(replace=warehouse.write(users)))
+    kept, dropped = sorted(first.files("users"))
+    warehouse.publish(first, Change(replace=warehouse.write(users), kept_files={"users": [kept]}))
+
+    assert obsolete_files(warehouse, timedelta(hours=1)).isEmpty()
+    assert_rows(obsolete_files(warehouse, timedelta(0)).select("path"), [(dropped,)])
+
+
+def test_a_job_changes_a_warehouse_in_place_unless_it_is_given_a_target(spark, dataset_of, tmp_path):
+    warehouse = dataset_of(stored_deliveries=[(1, 7), (2, 7)]).warehouse()
+    jobs.purge_repeated_deliveries(spark, warehouse.root, str(tmp_path))
+    assert Dataset(spark, str(tmp_path)).read("deliveries").count() == 1
+    assert warehouse.snapshot().read("deliveries").count() == 2
+    jobs.purge_repeated_deliveries(spark, warehouse.root)
+    assert warehouse.snapshot().read("deliveries").count() == 1
+
+
 def test_a_subset_is_a_dataset_in_which_every_reference_holds(spark, data_root, tmp_path):
     jobs.sample_linked_subset(spark, f"{data_root}/sf0.01", str(tmp_path))
     rules = stored_integrity_audit(spark, str(tmp_path)).collect()

@@ -43,8 +43,11 @@ def test_variants_of_a_door_come_together_and_neighbours_stay_apart(spark, datas
             "Oakwick, HarbourStreet 12, flat 5",
             'Oakwick, Harbóur Stret 12, flat 5\n"gate code 4471, ring twice"',
             "Oakwick, Harbour Street 12, flat 5 (2nd floor)",
+            "Oakwick, Harbour Street 12 (by the kiosk), flat 5",
         ],
-        ["Oakwick, Harbour Street 12, flat 6"],
+        ["Oakwick, Harbour Street 12, flat 6", "Oakwick, Harbour Street 12; flat 6"],
+        ["Oakwick, Harbour Street 12, flat 7", "Oakwick, Harbour Street 12 (apt. 7) - side gate"],
+        ["Oakwick, Harbour Street 12"],
         ["Oakwick, Harbour Street 12a, flat 5"],
         ["Oakwick, Harbour Street 1, flat 25"],
         ["Oakwick, Harbour Lane 12, flat 5"],

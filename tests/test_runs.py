@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from orderloom.plans.file_runs import LOADED_FILES, SET_ASIDE_FILES, replicate_folder
 from orderloom.plans.replication import QUARANTINE, LoadOptions, all_succeeded, replicate
+from orderloom.plans.reports import store_control_totals
+from orderloom.plans.sql import STORE_CONTROL_TOTALS
 from orderloom.schema import FEED_COLUMNS
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.warehouse import Warehouse
-from tests.compare import assert_loaded_like_one_run, assert_rows
+from tests.compare import assert_loaded_like_one_run, assert_matches_sql, assert_rows
 from tests.crashes import Crash, crash_before_publishing
 from tests.datasets import arrow_table, export
 
@@ -99,3 +101,4 @@ def test_runs_in_reverse_order_on_large_tables_end_like_one_run(spark, odd_dir,
     for files in ("file_name >= '2026-03-20'", "file_name < '2026-03-20'"):
         replicate(dataset.feed.where(files), warehouse, options=LoadOptions(any_order=True, large_table_bytes=0))
     assert_loaded_like_one_run(warehouse.snapshot(), odd_dir)
+    assert_matches_sql(store_control_totals(warehouse.snapshot()), STORE_CONTROL_TOTALS, odd_dir)

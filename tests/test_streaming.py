@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderloom.plans.replication import QUARANTINE, held_table
-from orderloom.plans.sql import REJECTED_ROWS
+from orderloom.plans.sql import LOADED_USERS_WITH_SOURCE, REJECTED_ROWS
 from orderloom.schema import TABLES
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.feed import write_exports
@@ -46,6 +46,7 @@ def test_late_files_and_a_replayed_batch_end_like_one_run(spark, odd_dir, tmp_pa
 
     final = warehouse.snapshot()
     assert_loaded_like_one_run(final, odd_dir)
+    assert_matches_sql(final.read("users", lineage=True).drop("source_row"), LOADED_USERS_WITH_SOURCE, odd_dir)
     assert early_ids <= generated_ids(final)
     # The odd feed numbers its rows 0, 3, 6 and so on. Rows without a parent are held, not quarantined.
     quarantined = final.read(QUARANTINE).selectExpr("table_name", "file_name", "3 * row_no AS row_no", "reason")
