@@ -13,6 +13,7 @@ from orderloom.functions.numbers import less_percent
 from orderloom.functions.rows import all_set
 from orderloom.operators.joins import balanced_join
 from orderloom.operators.running import with_row_numbers
+from orderloom.workspace import with_known_size
 
 UNITS = "(bigint(item_quantity) - coalesce(item_canceled_quantity, 0))"
 NOT_CANCELLED = "order_cancellation_reason IS NULL"
@@ -55,7 +56,7 @@ def category_months(orders: DataFrame, lines: DataFrame, items: DataFrame, categ
     priced = lines.where(all_set(["order_id", "item_price", "item_quantity"]))
     named = balanced_join(items, categories, "category_id", spread_by="item_id").select("item_id", "category_name")
     per_order = (
-        balanced_join(priced, named, "item_id", spread_by="order_item_id")
+        balanced_join(priced, with_known_size(named), "item_id", spread_by="order_item_id")
         .groupBy("order_id", "category_name")
         .agg(F.expr(f"sum({UNITS}) AS units"), F.expr(f"sum(item_price * {UNITS}) AS turnover"))
     )

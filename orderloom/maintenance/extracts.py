@@ -13,7 +13,7 @@ from orderloom.plans.reports import with_text
 from orderloom.schema import FEED_COLUMNS, TABLES, referrers
 from orderloom.sources.dataset import Dataset
 from orderloom.threads import in_parallel, once_per_key
-from orderloom.workspace import write_table
+from orderloom.workspace import with_known_size, write_table
 
 # In a subset, these tables follow the row that owns them. All others follow the rows that refer to them.
 OWNERS = {"orders": "user_id", "order_items": "order_id", "deliveries": "order_id"}
@@ -25,8 +25,8 @@ def flat_rows(read: Callable[[str], DataFrame]) -> DataFrame:
     Texts are looked up before lines and deliveries multiply, and no missing reference loses a row.
     """
     orders, lines, deliveries, addresses = map(read, ("orders", "order_items", "deliveries", "addresses"))
-    stores = with_text(read("stores"), "store_address_id", addresses, "store_address")
-    items = with_text(read("items"), "category_id", read("categories"), "item_category")
+    stores = with_known_size(with_text(read("stores"), "store_address_id", addresses, "store_address"))
+    items = with_known_size(with_text(read("items"), "category_id", read("categories"), "item_category"))
 
     headers = with_text(orders, "address_id", addresses, "address_text")
     headers = balanced_join(headers, read("users"), "user_id", spread_by="order_id", keys_from=orders)

@@ -14,15 +14,12 @@ from orderloom.plans.loading import ids_by_text
 from orderloom.schema import TABLES
 from orderloom.sources.database import Database
 from orderloom.sources.warehouse import Snapshot
+from orderloom.workspace import with_known_size
 
 
-def with_text(
-    rows: DataFrame, column: str, dictionary: DataFrame, text: str, keys_from: DataFrame | None = None
-) -> DataFrame:
+def with_text(rows: DataFrame, column: str, dictionary: DataFrame, text: str) -> DataFrame:
     """Add, as ``text``, the dictionary entry that ``column`` refers to. The first column is the rows' id."""
-    joined = balanced_join(
-        rows, dictionary.toDF(column, text), column, spread_by=rows.columns[0], keys_from=keys_from
-    )
+    joined = balanced_join(rows, dictionary.toDF(column, text), column, spread_by=rows.columns[0])
     return joined.select(*rows.columns, text)
 
 
@@ -68,23 +65,32 @@ def table_changes(before: Snapshot, after: Snapshot) -> DataFrame:
     A row counts as updated if it is gone or any of its values differs. Null is a value like any other, and
     references to a dictionary compare by their text. Only ids and digests are shuffled, all tables at once.
     """
-    marks = [_table_names(before.spark).selectExpr("table_name", "NULL AS id", "NULL AS old", "NULL AS new")]
-    for name in TABLES:
-        marks.append(_digests(before, name).selectExpr("table_name", "id", "digest AS old", "NULL AS new"))
-        marks.append(_digests(after, name).selectExpr("table_name", "id", "NULL AS old", "digest AS new"))
-    rows = union_all(marks).groupBy("table_name", "id").agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    return rows.groupBy("table_name").agg(
-        F.expr("count(old) AS rows_before"),
-        F.expr("count_if(old IS NULL AND new IS NOT NULL) AS rows_inserted"),
-        F.expr("count_if(old IS NOT NULL AND NOT old <=> new) AS rows_updated"),
-        F.expr("count(new) AS rows_after"),
+    marks = [_table_names(before.spark).selectExpr("table_name", "NULL AS id", "NULL AS digest", "NULL AS is_after")]
+    for name, table in TABLES.items():
+        last_id = before.last_id(name) if table.natural_key else None
+        for version, is_after in ((before, False), (after, True)):
+            marks.append(_digests(version, name, last_id).withColumn("is_after", F.lit(is_after)))
+    ids = (
+        union_all(marks)
+        .groupBy("table_name", "id")
+        .agg(
+            F.expr("count_if(NOT is_after) AS old"),
+            F.expr("count_if(is_after) AS new"),
+            F.expr("bit_xor(digest) != 0 AS differs"),
+        )
+    )
+    return ids.groupBy("table_name").agg(
+        F.expr("sum(old) AS rows_before"),
+        F.expr("sum(IF(old = 0, new, 0)) AS rows_inserted"),
+        F.expr("count_if(old > 0 AND differs) AS rows_updated"),
+        F.expr("sum(new) AS rows_after"),
     )
 
 
 def orders_read_back(snapshot: Snapshot) -> DataFrame:
     """Each order as its ids lead to it: address, customer's phone, store's address and what it contains."""
     orders, lines, addresses = map(snapshot.read, ("orders", "order_items", "addresses"))
-    stores = with_text(snapshot.read("stores"), "store_address_id", addresses, "store_address")
+    stores = with_known_size(with_text(snapshot.read("stores"), "store_address_id", addresses, "store_address"))
     categories = snapshot.read("items").select("item_id", "category_id")
     per_line = (
         balanced_join(lines, categories, "item_id", spread_by="order_item_id")
@@ -139,12 +145,16 @@ def store_control_totals(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def _digests(snapshot: Snapshot, name: str) -> DataFrame:
+def _digests(snapshot: Snapshot, name: str, last_id: int | None) -> DataFrame:
+    """Each row's id and digest. Rows above ``last_id`` are new and need only be counted, so they get neither."""
     table = TABLES[name]
     dictionary_ids = [column for column, parent in table.references.items() if TABLES[parent].is_dictionary]
     rows = resolved(snapshot, name).drop(*dictionary_ids)
+    compared = F.lit(True) if last_id is None else F.col(table.id_column) <= last_id
     return rows.select(
-        F.lit(name).alias("table_name"), F.col(table.id_column).alias("id"), digest(rows.columns[1:]).alias("digest")
+        F.lit(name).alias("table_name"),
+        F.when(compared, F.col(table.id_column)).alias("id"),
+        F.when(compared, digest(rows.columns[1:])).alias("digest"),
     )
 
 

@@ -118,7 +118,9 @@ class Screening:
 
     def waiting(self, name: str) -> DataFrame:
         """The rows, held ones included, that a table would take if their parents were there."""
-        return self._sound_rows(name).where("orphan").drop("orphan")
+        rows = self._sound_rows(name).where("orphan").drop("orphan")
+        # A rerun brings the held rows again.
+        return rows.distinct() if name in self._held else rows
 
     def verdicts(self, names: Iterable[str], with_missing_parents: bool = True) -> DataFrame:
         """The feed with one more column per table, named after it: why it rejects the row, or null."""

@@ -75,5 +75,5 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def with_known_size(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """For the few rows filtered from a large table: have them measured, so that Spark may broadcast them."""
+    """Have the result of a filter or join measured, since the planner overrates it and wouldn't broadcast it."""
     return rows if is_small(rows) else materialize(rows, folder)

@@ -22,11 +22,6 @@ FIXED_RESULTS = [
     (loads.replicate_all, load_sql.CHANGES_OF_ONE_RUN),
     (loads.replicate_first_load, load_sql.ORDERS_OF_A_FIRST_LOAD),
     (loads.replicate_strict, load_sql.STRICT_RUN_STATUSES),
-    (loads.replicate_twice, load_sql.CHANGES_OF_A_RERUN),
-    (loads.replicate_grown_folder, load_sql.CHANGES_OF_A_GROWN_FOLDER),
-    (loads.replicate_resume, load_sql.SIZES_AROUND_A_RESTART),
-    (loads.replicate_new_files_only, load_sql.CHANGES_OF_DAILY_RUNS),
-    (loads.replicate_overlapping_runs, load_sql.CHANGES_OF_ONE_RUN),
     (loads.assign_line_ids, load_sql.LINE_IDS),
     (loads.foreign_key_check, load_sql.MISSING_PARENTS),
     (loads.quarantine_rows, load_sql.REJECTED_ROWS),
@@ -72,6 +67,14 @@ FIXED_RESULTS = [
     (analytics.item_replacement_pairs, analytics_sql.REPLACEMENTS),
 ]
 
+REHEARSALS = [
+    (loads.replicate_twice, load_sql.CHANGES_OF_A_RERUN),
+    (loads.replicate_grown_folder, load_sql.CHANGES_OF_A_GROWN_FOLDER),
+    (loads.replicate_resume, load_sql.SIZES_AROUND_A_RESTART),
+    (loads.replicate_new_files_only, load_sql.CHANGES_OF_DAILY_RUNS),
+    (loads.replicate_overlapping_runs, load_sql.CHANGES_OF_ONE_RUN),
+]
+
 WITH_NEW_IDS = [
     (loads.load_addresses, load_sql.LOADED_ADDRESSES, "addresses"),
     (loads.load_categories, load_sql.LOADED_CATEGORIES, "categories"),
@@ -96,6 +99,11 @@ def test_fixed_result(spark, data_dir, job, statement):
     assert_matches_sql(job(spark, data_dir), statement, data_dir)
 
 
+@pytest.mark.parametrize(("job", "statement"), by_job(REHEARSALS))
+def test_rehearsal(spark, odd_dir, job, statement):
+    assert_matches_sql(job(spark, odd_dir), statement, odd_dir)
+
+
 @pytest.mark.parametrize(("job", "statement", "table"), by_job(WITH_NEW_IDS))
 def test_table_with_new_ids(spark, data_dir, job, statement, table):
     result = job(spark, data_dir)
