@@ -82,17 +82,18 @@ def _screen(args: argparse.Namespace) -> int:
 
 
 def _adopt(args: argparse.Namespace) -> None:
-    """Start a warehouse from the stored_<table>.parquet dumps of an existing database, keeping all ids."""
-    Dataset(build_session(), args.dumps).warehouse(args.warehouse)
+    """Start a warehouse from an existing database, given by JDBC URL or as stored_<table>.parquet dumps."""
+    if args.source.startswith("jdbc:"):
+        _database(args.source, args.connections).copy_to(args.warehouse)
+    else:
+        Dataset(build_session(), args.source).fork(args.warehouse)
 
 
 def _sync_database(args: argparse.Namespace) -> None:
     """Upsert what has changed in a warehouse into a relational database."""
-    spark = build_session()
-    login = {name: os.environ[variable] for name, variable in LOGIN_VARIABLES.items() if variable in os.environ}
-    database = Database(spark, args.jdbc_url, login, args.connections)
+    database = _database(args.jdbc_url, args.connections)
     database.create_tables()
-    for name, rows in database.sync(Warehouse(spark, args.warehouse)).items():
+    for name, rows in database.sync(Warehouse(database.spark, args.warehouse)).items():
         print(f"{name:12} {rows} rows sent")
 
 
@@ -123,6 +124,11 @@ def _jobs(args: argparse.Namespace) -> None:
         print(f"{name:28} {inspect.getdoc(function).splitlines()[0]}")
 
 
+def _database(url: str, connections: int) -> Database:
+    login = {name: os.environ[variable] for name, variable in LOGIN_VARIABLES.items() if variable in os.environ}
+    return Database(build_session(), url, login, connections)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("orderloom", description="Normalise flat order exports into related tables.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -149,8 +155,10 @@ def _parser() -> argparse.ArgumentParser:
     add("screen", _screen, "exports").add_argument("--output", help="where to write the list of unfit files")
     add("compact", _compact, "warehouse")
     add("list-obsolete", _list_obsolete, "warehouse", "output").add_argument("--keep-days", type=float, default=7)
-    add("adopt", _adopt, "dumps", "warehouse")
-    add("sync-database", _sync_database, "warehouse", "jdbc_url").add_argument("--connections", type=int, default=8)
+    adopt = add("adopt", _adopt, "source", "warehouse")
+    sync = add("sync-database", _sync_database, "warehouse", "jdbc_url")
+    for over_jdbc in (adopt, sync):
+        over_jdbc.add_argument("--connections", type=int, default=8, help="the most connections per table")
 
     run = add("run", _run)
     run.add_argument("job", choices=JOBS, metavar="job")

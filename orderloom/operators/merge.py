@@ -1,8 +1,8 @@
-"""Upserts, expressed as joins between a stored table and the rows that arrive for it.
+"""Upserts of arriving rows into a stored table.
 
-In all of them ``incoming`` has at most one row per complete key, and a row that matches replaces every
-stored value, even with null. With ``only_newer`` it doesn't if it comes from an earlier feed position than the
-stored row did, which makes the result independent of the order in which files are loaded.
+A row that matches replaces every stored value, even with null. With ``only_newer`` it doesn't if it comes from
+an earlier feed position than the stored row did, which makes the result independent of the order in which
+files are loaded.
 """
 
 from __future__ import annotations
@@ -13,42 +13,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import balanced_join
+from orderloom.operators.reduce import last_per_key
 from orderloom.operators.sizing import is_small
+from orderloom.schema import LINEAGE
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], only_newer: bool = False) -> DataFrame:
-    """The table after the upsert, where ``key`` is its primary key."""
-    values = [name for name in incoming.columns if name not in key]
-    joined = stored.join(_packed(incoming, key, values), list(key), "full")
-    return _overwritten(joined, stored.columns, values, only_newer)
+    """The table after the upsert, where ``key`` is its primary key.
+
+    Of several incoming rows for a key, the last by lineage wins. One aggregation settles both questions.
+    """
+    rows = stored.withColumn("_arrived", F.lit(False)).unionByName(incoming.withColumn("_arrived", F.lit(True)))
+    lineage = [name for name in LINEAGE if name in stored.columns]
+    order = [*lineage, "_arrived"] if only_newer else ["_arrived", *lineage]
+    return last_per_key(rows, key, order).select(*stored.columns)
 
 
 def update_matching(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], id_column: str, only_newer: bool = False
 ) -> DataFrame:
-    """The stored rows after the upsert, where ``key`` may repeat or hold nulls among them."""
+    """The stored rows after an upsert by a ``key`` that may repeat among them, but not among the incoming ones."""
     values = [name for name in incoming.columns if name not in key]
-    joined = balanced_join(stored, _packed(incoming, key, values), key, spread_by=id_column)
-    return _overwritten(joined, stored.columns, values, only_newer)
+    packed = incoming.select(*key, F.struct(*values).alias("incoming"))
+    wins = "incoming IS NOT NULL"
+    if only_newer:
+        wins += " AND (incoming.source_file, incoming.source_row) >= (source_file, source_row)"
+    columns = [f"IF(wins, incoming.{name}, {name}) AS {name}" if name in values else name for name in stored.columns]
+    return balanced_join(stored, packed, key, spread_by=id_column).withColumn("wins", F.expr(wins)).selectExpr(*columns)
 
 
 def unmatched(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming rows that the upsert has to insert."""
+    """The incoming rows that an upsert has to insert."""
     keys = stored.select(*key)
     # Unless the keys are broadcast, repeats are removed first so that they don't all go to one task.
     return incoming.join(keys if is_small(keys) else keys.distinct(), list(key), "left_anti")
-
-
-def _packed(incoming: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    return incoming.select(*key, F.expr(f"struct({', '.join(values)}) AS incoming"))
-
-
-def _overwritten(
-    joined: DataFrame, columns: Sequence[str], values: Sequence[str], only_newer: bool
-) -> DataFrame:
-    wins = "incoming IS NOT NULL"
-    if only_newer:
-        wins += " AND (incoming.source_file, incoming.source_row) >= (source_file, source_row)"
-    return joined.withColumn("wins", F.expr(wins)).selectExpr(
-        *[f"IF(wins, incoming.{name}, {name}) AS {name}" if name in values else name for name in columns]
-    )

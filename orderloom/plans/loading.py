@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.rows import all_set
 from orderloom.operators.ids import with_fresh_ids
 from orderloom.operators.joins import balanced_join
-from orderloom.operators.merge import unmatched, update_matching
+from orderloom.operators.merge import unmatched, update_matching, upsert
 from orderloom.operators.reduce import first_per_key, last_per_key
 from orderloom.operators.running import with_row_numbers
 from orderloom.plans.mapping import DICTIONARY_SOURCES, TableFeed
@@ -42,17 +42,20 @@ def written_rows(accepted: DataFrame, table: TableFeed) -> DataFrame:
     return _in_table_terms(last_per_key(alone, [*table.key, "_alone"]).drop("_alone"), table)
 
 
-def with_dictionary_ids(
-    rows: DataFrame, table: TableFeed, dictionary: DataFrame, keys_from: DataFrame
-) -> DataFrame:
+def with_dictionary_ids(accepted: DataFrame, table: TableFeed, dictionary: DataFrame) -> DataFrame:
     """Swap the lookup text for its id. The dictionary has been grown beforehand, so none is missing."""
     lookup = table.lookup
     entries = ids_by_text(dictionary).toDF(lookup.text, lookup.id_column)
-    joined = balanced_join(rows, entries, lookup.text, spread_by=table.key, keys_from=keys_from)
+    joined = balanced_join(accepted, entries, lookup.text, spread_by=list(POSITION))
     gone = F.raise_error(f"an entry of {lookup.dictionary} was renamed during the run; start a new run")
     return joined.withColumn(lookup.id_column, F.coalesce(lookup.id_column, gone)).drop(lookup.text)
 
 
+def merge_by_id(stored: DataFrame, accepted: DataFrame, table: TableFeed, only_newer: bool = False) -> DataFrame:
+    """Upsert into a table whose ids come from the feed."""
+    return upsert(stored, _in_table_terms(accepted, table), table.table_key, only_newer)
+
+
 def merge_by_natural_key(
     stored: DataFrame,
     accepted: DataFrame,

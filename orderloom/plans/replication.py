@@ -12,10 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.merge import upsert
 from orderloom.operators.sizing import estimated_bytes
 from orderloom.plans.layout import in_key_ranges, split_files
-from orderloom.plans.loading import merge_by_natural_key, new_entries, winners, with_dictionary_ids
+from orderloom.plans.loading import merge_by_id, merge_by_natural_key, new_entries, with_dictionary_ids
 from orderloom.plans.mapping import TABLE_FEEDS, TableFeed
 from orderloom.plans.screening import Screening
 from orderloom.schema import POSITION, TABLES, with_ancestors
@@ -171,11 +170,9 @@ class _Attempt:
         if table.table.natural_key:
             nulls_match = self.options.nulls_match and bool(table.optional_key)
             return merge_by_natural_key(stored, accepted, table, last_id, only_newer, nulls_match)
-        incoming = winners(accepted, table)
         if table.lookup:
-            dictionary = self.warehouse.snapshot().read(table.lookup.dictionary)
-            incoming = with_dictionary_ids(incoming, table, dictionary, keys_from=accepted)
-        return upsert(stored, incoming, table.table_key, only_newer)
+            accepted = with_dictionary_ids(accepted, table, self.warehouse.snapshot().read(table.lookup.dictionary))
+        return merge_by_id(stored, accepted, table, only_newer)
 
     def _record_violations(self, name: str) -> str:
         """Publish the rules that the feed breaks for a table, each with its first row, and describe them."""

@@ -66,21 +66,24 @@ def parent_checks(*tables: TableFeed) -> list[Check]:
 
 def file_versions(feed: DataFrame, table: TableFeed) -> DataFrame:
     """Each file's different rows for a table, leaving out those that lack their key or lookup text."""
-    needed = [*table.required_key, table.lookup.text] if table.lookup else table.required_key
-    return distinct_in_file(feed.where(all_set(needed)), table.columns)
+    return distinct_in_file(_complete(feed, table), table.columns)
 
 
 def file_offers(feed: DataFrame, table: TableFeed) -> DataFrame:
-    """One row per file and key of a lookup table. Its values mean something only if ``versions`` is 1."""
-    first = F.expr(f"min(struct(row_no, {', '.join(table.values)})) AS first")
-    keys = file_versions(feed, table).groupBy(*table.key, "file_name")
-    return keys.agg(F.count("*").alias("versions"), first).select("file_name", *table.key, "versions", "first.*")
+    """One row per file and key of a lookup table. Its values mean nothing if the file's rows ``disagree``."""
+    values = f"struct({', '.join(table.values)})"
+    offers = (
+        _complete(feed, table)
+        .groupBy(*table.key, "file_name")
+        .agg(F.expr("min(row_no) AS row_no"), F.expr(f"min({values}) AS least"), F.expr(f"max({values}) AS greatest"))
+    )
+    return offers.selectExpr(*POSITION, *table.key, "least.*", "least != greatest AS disagree")
 
 
 def file_candidates(feed: DataFrame, table: TableFeed) -> DataFrame:
     """The row that each file would leave for each id, were it loaded alone and references ignored."""
     if table.lookup:
-        return file_offers(feed, table).where("versions = 1").drop("versions")
+        return file_offers(feed, table).where("NOT disagree").drop("disagree")
     return last_per_key(file_versions(feed, table), [*table.key, "file_name"], ["row_no"])
 
 
@@ -187,7 +190,7 @@ class Screening:
         return materialize(file_offers(self.feed, TABLE_FEEDS[name]), self._scratch)
 
     def _find_conflicts(self, name: str) -> DataFrame:
-        keys = self._offers(name).where("versions > 1").select(*TABLE_FEEDS[name].key, "file_name")
+        keys = self._offers(name).where("disagree").select(*TABLE_FEEDS[name].key, "file_name")
         return with_known_size(keys.toDF("id", "file_name"), self._scratch)
 
     def _find_absent_ids(self, parent: str) -> DataFrame:
@@ -205,9 +208,9 @@ class Screening:
         table = TABLE_FEEDS[name]
         checks = parent_checks(table)
         if table.lookup:
-            sources = [self._flagged(self._offers(name).where("versions = 1"), checks)]
+            sources = [self._flagged(self._offers(name).where("NOT disagree"), checks)]
         elif table.repeats_count:
-            sources = [self.flagged_feed(checks).where(all_set(table.required_key) & ~_has_bad_number(table))]
+            sources = [_complete(self.flagged_feed(checks), table).where(~_has_bad_number(table))]
         else:
             sources = [self._flagged(file_versions(self.feed, table), checks)]
         if name in self._held:
@@ -216,6 +219,10 @@ class Screening:
         return union_all(rows.selectExpr(*POSITION, *table.columns, f"{orphan} AS orphan") for rows in sources)
 
 
+def _complete(feed: DataFrame, table: TableFeed) -> DataFrame:
+    return feed.where(all_set([*table.required_key, table.lookup.text] if table.lookup else table.required_key))
+
+
 def _has_bad_number(table: TableFeed) -> Column:
     return reduce(or_, (rule.is_bad() for rule in table.numbers), F.lit(False))
 

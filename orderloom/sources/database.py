@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.rows import digest
 from orderloom.schema import TABLES, Table, generations
-from orderloom.sources.warehouse import ConcurrentUpdate, Snapshot, Warehouse
+from orderloom.sources.warehouse import Change, ConcurrentUpdate, Snapshot, Warehouse
 from orderloom.threads import in_parallel
 from orderloom.workspace import new_location, runs_in_one_process
 
@@ -90,6 +90,13 @@ class Database:
             sent.update(zip(names, in_parallel(self.spark, sync_table, names)))
         return sent
 
+    def copy_to(self, root: str) -> Warehouse:
+        """Start a warehouse from the database's nine tables, keeping all ids. Nothing may write to them meanwhile."""
+        warehouse = Warehouse.create(self.spark, root)
+        parts = warehouse.write({name: self.read(name) for name in TABLES})
+        warehouse.publish(warehouse.snapshot(), Change(replace=parts))
+        return warehouse
+
     def read(self, name: str) -> DataFrame:
         """A table under its declared schema, fetched in parallel ranges of its id."""
         table = TABLES[name]

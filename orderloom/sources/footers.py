@@ -36,13 +36,22 @@ CONVERTIBLE = {
     "timestamp_ntz": ("void", *TIMES),
 }
 
-FOOTER_SCHEMA = (
-    "path string, status string, missing_columns string, row_count bigint, reason string, stored_types string"
-)
+VERDICT_COLUMNS = {
+    "path": "string",
+    "status": "string",
+    "missing_columns": "string",
+    "row_count": "bigint",
+    "reason": "string",
+    "stored_types": "string",
+}
+
+# Reading a footer takes less time than starting a Python worker.
+FILES_PER_TASK = 100
 
 
 def path_table(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    table = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    return table.coalesce(1 + len(paths) // FILES_PER_TASK)
 
 
 def inspect_files(files: DataFrame, declared: Mapping[str, str]) -> DataFrame:
@@ -95,14 +104,13 @@ def inspect_files(files: DataFrame, declared: Mapping[str, str]) -> DataFrame:
             verdict = {"status": "ok", "stored_types": json.dumps(types, sort_keys=True)}
         return {"path": uri, "row_count": footer.num_rows, **verdict}
 
-    fields = (field.split() for field in FOOTER_SCHEMA.split(", "))
-    schema = pa.schema((name, pa.int64() if kind == "bigint" else pa.string()) for name, kind in fields)
+    schema = pa.schema((name, "int64" if kind == "bigint" else kind) for name, kind in VERDICT_COLUMNS.items())
 
     def judge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_pylist([judge(uri) for uri in batch["path"].to_pylist()], schema)
 
-    return files.select("path").mapInArrow(judge_all, FOOTER_SCHEMA)
+    return files.select("path").mapInArrow(judge_all, ddl(VERDICT_COLUMNS))
 
 
 def read_inspected(footers: DataFrame, declared: Mapping[str, str]) -> DataFrame:

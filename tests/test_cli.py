@@ -32,10 +32,12 @@ def test_a_failed_strict_run_shows_in_the_exit_status(spark, odd_dir, tmp_path,
     assert "failed null_key" in capsys.readouterr().out
 
 
-def test_a_database_gets_its_tables_on_the_first_sync(dataset_of, capsys):
-    warehouse = dataset_of(stored_categories=[(1, "fruit")]).warehouse()
-    assert main(["sync-database", warehouse.root, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"]) == 0
+def test_tables_go_to_a_new_database_and_come_back_from_it(spark, dataset_of, tmp_path, capsys):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    assert main(["sync-database", dataset_of(stored_categories=[(7, "fruit")]).warehouse().root, url]) == 0
     assert "categories   1 rows sent" in capsys.readouterr().out
+    assert main(["adopt", url, str(tmp_path)]) == 0
+    assert Dataset(spark, str(tmp_path)).read("categories").collect() == [(7, "fruit")]
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
