@@ -26,5 +26,5 @@ def purge_delivery_copies(warehouse: Warehouse) -> DataFrame:
         )
     )
     parts = warehouse.write({table.name: kept.select(*table.columns, "lineage.*")})
-    warehouse.publish(base, Change(replace=parts, retired_ids={table.name: base.last_id(table.name)}))
+    warehouse.publish(base, Change(replace=parts, used_ids={table.name: base.last_id(table.name)}))
     return kept.select(*table.columns, "removed_copies")

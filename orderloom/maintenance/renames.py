@@ -49,8 +49,8 @@ def apply_renames(warehouse: Warehouse, dictionary: str, requests: DataFrame) ->
         rows = base.read(table, lineage=True)
         moved = balanced_join(rows, moves.toDF(column, "kept_id"), column, spread_by=TABLES[table].id_column)
         contents[table] = moved.withColumn(column, F.coalesce("kept_id", column)).select(*rows.columns)
-    retired_ids = {dictionary: base.last_id(dictionary)}
-    warehouse.publish(base, Change(replace=warehouse.write(contents), retired_ids=retired_ids))
+    used_ids = {dictionary: base.last_id(dictionary)}
+    warehouse.publish(base, Change(replace=warehouse.write(contents), used_ids=used_ids))
     return entries
 
 

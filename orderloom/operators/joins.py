@@ -83,6 +83,19 @@ def many_to_many_join(
     return left.repartition(partitions, *key).join(right.repartition(partitions, *key), key).drop("_salt")
 
 
+def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows of ``table`` that match ``keys``, so that a small batch doesn't shuffle a large table."""
+    if is_small(table) or not is_small(keys):
+        return table
+    return table.join(keys, keys.columns, "left_semi").select(*table.columns)
+
+
+def within_range_of(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows of ``table`` between the least and greatest key; Parquet statistics then skip all the others."""
+    low, high = keys.agg(F.min(column), F.max(column)).first()
+    return table.where(F.col(column).between(low, high))
+
+
 def hot_key_hashes(keys: DataFrame) -> list[int]:
     """Hashes of the keys that would fill half a shuffle partition on their own, judging by a sample."""
     sample = keys.sample(SAMPLE_FRACTION, seed=0)

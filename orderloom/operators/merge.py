@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import balanced_join
+from orderloom.operators.joins import balanced_join, narrowed_to
 from orderloom.operators.reduce import last_per_key
 from orderloom.operators.sizing import is_small
 from orderloom.schema import LINEAGE
@@ -45,5 +45,7 @@ def update_matching(
 def unmatched(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows that an upsert has to insert."""
     keys = stored.select(*key)
-    # Unless the keys are broadcast, repeats are removed first so that they don't all go to one task.
-    return incoming.join(keys if is_small(keys) else keys.distinct(), list(key), "left_anti")
+    if not is_small(keys):
+        # Repeats of a key would all go to one task.
+        keys = narrowed_to(keys, incoming.select(*key)).distinct()
+    return incoming.join(keys, list(key), "left_anti")

@@ -1 +1,6 @@
-"""The replication job: how each table is loaded from the feed, and how runs are put together."""
+"""The load of a feed into the nine tables.
+
+Read in this order: ``mapping`` says which feed columns make each table, ``screening`` which rows it accepts,
+``loading`` and ``layout`` how they are merged, and ``replication`` runs all that table by table. ``file_runs``
+adds the bookkeeping for folders. ``previews``, ``reports`` and ``drills`` show what a load would do or has done.
+"""

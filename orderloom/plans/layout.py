@@ -8,9 +8,9 @@ Nothing depends on that for correctness: with scattered ids, a load merely touch
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderloom.files import path_of_uri
+from orderloom.operators.joins import within_range_of
 from orderloom.plans.mapping import TableFeed
 
 # Neighbouring ids are compared in blocks of 2^10, which shrinks both sides before they are shuffled.
@@ -19,14 +19,12 @@ BLOCK_BITS = 10
 
 def split_files(stored: DataFrame, incoming: DataFrame, table: TableFeed) -> tuple[list[str], list[str]]:
     """The files of ``stored`` that may hold a key of ``incoming``, and those that certainly don't."""
-    block = f"shiftright({table.key[0]}, {BLOCK_BITS}) AS block"
-    located = stored.selectExpr("_metadata.file_path", block).distinct()
-    wanted = incoming.selectExpr(block, "true AS wanted").distinct()
-    files = located.join(wanted, "block", "left").groupBy("file_path").agg(F.count("wanted").alias("hits"))
-    touched, untouched = [], []
-    for file in sorted(files.collect()):
-        (touched if file.hits else untouched).append(path_of_uri(file.file_path))
-    return touched, untouched
+    key = table.key[0]
+    block = f"shiftright({key}, {BLOCK_BITS}) AS block"
+    located = within_range_of(stored, incoming, key).selectExpr("_metadata.file_path", block).distinct()
+    hits = located.join(incoming.selectExpr(block).distinct(), "block", "left_semi").select("file_path").distinct()
+    touched = {path_of_uri(file.file_path) for file in hits.collect()}
+    return sorted(touched), sorted(set(map(path_of_uri, stored.inputFiles())) - touched)
 
 
 def in_key_ranges(rows: DataFrame, table: TableFeed) -> DataFrame:

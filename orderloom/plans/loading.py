@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rows import all_set
 from orderloom.operators.ids import with_fresh_ids
-from orderloom.operators.joins import balanced_join
+from orderloom.operators.joins import balanced_join, narrowed_to
 from orderloom.operators.merge import unmatched, update_matching, upsert
 from orderloom.operators.reduce import first_per_key, last_per_key
 from orderloom.operators.running import with_row_numbers
@@ -42,10 +42,10 @@ def written_rows(accepted: DataFrame, table: TableFeed) -> DataFrame:
     return _in_table_terms(last_per_key(alone, [*table.key, "_alone"]).drop("_alone"), table)
 
 
-def with_dictionary_ids(accepted: DataFrame, table: TableFeed, dictionary: DataFrame) -> DataFrame:
-    """Swap the lookup text for its id. The dictionary has been grown beforehand, so none is missing."""
+def with_dictionary_ids(accepted: DataFrame, table: TableFeed, dictionary: DataFrame, feed: DataFrame) -> DataFrame:
+    """Swap the lookup text for its id. The dictionary has been grown from ``feed``, so none is missing."""
     lookup = table.lookup
-    entries = ids_by_text(dictionary).toDF(lookup.text, lookup.id_column)
+    entries = ids_by_text(narrowed_to(dictionary.toDF(lookup.id_column, lookup.text), feed.select(lookup.text)))
     joined = balanced_join(accepted, entries, lookup.text, spread_by=list(POSITION))
     gone = F.raise_error(f"an entry of {lookup.dictionary} was renamed during the run; start a new run")
     return joined.withColumn(lookup.id_column, F.coalesce(lookup.id_column, gone)).drop(lookup.text)

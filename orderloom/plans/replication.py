@@ -171,7 +171,8 @@ class _Attempt:
             nulls_match = self.options.nulls_match and bool(table.optional_key)
             return merge_by_natural_key(stored, accepted, table, last_id, only_newer, nulls_match)
         if table.lookup:
-            accepted = with_dictionary_ids(accepted, table, self.warehouse.snapshot().read(table.lookup.dictionary))
+            dictionary = self.warehouse.snapshot().read(table.lookup.dictionary)
+            accepted = with_dictionary_ids(accepted, table, dictionary, self.feed)
         return merge_by_id(stored, accepted, table, only_newer)
 
     def _record_violations(self, name: str) -> str:
@@ -190,7 +191,8 @@ class _Attempt:
         return self.warehouse.snapshot().read(name).select(TABLES[name].id_column)
 
     def _publish(self, name: str, change: Change) -> Outcome:
-        change = dataclasses.replace(change, relies_on=[name], run_id=self.run_id, steps=[name])
+        used_ids = {name: self.base.last_id(name)} if TABLES[name].natural_key else {}
+        change = dataclasses.replace(change, relies_on=[name], run_id=self.run_id, steps=[name], used_ids=used_ids)
         version = self.warehouse.publish(self.base, change).version
         log.info("run %s published %s in version %d", self.run_id, name, version)
         return Outcome(SUCCESS)

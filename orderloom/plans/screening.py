@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.rows import all_set
-from orderloom.operators.joins import balanced_join
+from orderloom.operators.joins import balanced_join, within_range_of
 from orderloom.operators.marks import marks_of, with_marks
+from orderloom.operators.merge import unmatched
 from orderloom.operators.reduce import distinct_in_file, last_per_key, union_all
 from orderloom.operators.sizing import is_small
 from orderloom.plans.mapping import LINE_NUMBERS, TABLE_FEEDS, TableFeed
@@ -200,8 +201,9 @@ class Screening:
         for rows, checks in sources:
             if ids := [check.id() for check in checks if check.table == parent]:
                 wanted.append(rows.select(F.explode(F.array(*ids)).alias("id")))
-        distinct = union_all(wanted).where("id IS NOT NULL").distinct()
-        return materialize(distinct.join(self._parent_ids(parent), "id", "left_anti"), self._scratch)
+        distinct = materialize(union_all(wanted).where("id IS NOT NULL").distinct(), self._scratch)
+        present = within_range_of(self._parent_ids(parent), distinct, "id")
+        return materialize(unmatched(distinct, present, ["id"]), self._scratch)
 
     def _find_sound_rows(self, name: str) -> DataFrame:
         """The rows that break no rule, except that an ``orphan`` lacks a parent."""
