@@ -111,7 +111,7 @@ def _list_obsolete(args: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     """Run a named job on a dataset or warehouse, and show or write its result."""
-    result = JOBS[args.job](build_session(), args.folder)
+    result = JOBS[args.job](build_session(), args.folder, **dict(option.split("=", 1) for option in args.set))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -164,5 +164,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("folder")
     run.add_argument("--output", help="a new folder to write the result to as Parquet")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="such as target or cutoff")
     add("jobs", _jobs)
     return parser

@@ -49,8 +49,9 @@ def apply_renames(warehouse: Warehouse, dictionary: str, requests: DataFrame) ->
         rows = base.read(table, lineage=True)
         moved = balanced_join(rows, moves.toDF(column, "kept_id"), column, spread_by=TABLES[table].id_column)
         contents[table] = moved.withColumn(column, F.coalesce("kept_id", column)).select(*rows.columns)
-    used_ids = {dictionary: base.last_id(dictionary)}
-    warehouse.publish(base, Change(replace=warehouse.write(contents), used_ids=used_ids))
+    parts, used_ids = warehouse.write(contents), {dictionary: base.last_id(dictionary)}
+    # A load that is under way has to add the old names again if its feed still uses them.
+    warehouse.publish(base, Change(replace=parts, voided_steps=[dictionary], used_ids=used_ids))
     return entries
 
 

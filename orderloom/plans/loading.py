@@ -47,7 +47,7 @@ def with_dictionary_ids(accepted: DataFrame, table: TableFeed, dictionary: DataF
     lookup = table.lookup
     entries = ids_by_text(narrowed_to(dictionary.toDF(lookup.id_column, lookup.text), feed.select(lookup.text)))
     joined = balanced_join(accepted, entries, lookup.text, spread_by=list(POSITION))
-    gone = F.raise_error(f"an entry of {lookup.dictionary} was renamed during the run; start a new run")
+    gone = F.raise_error(f"an entry of {lookup.dictionary} was renamed during the run; restart it")
     return joined.withColumn(lookup.id_column, F.coalesce(lookup.id_column, gone)).drop(lookup.text)
 
 

@@ -40,6 +40,12 @@ def test_tables_go_to_a_new_database_and_come_back_from_it(spark, dataset_of, tm
     assert Dataset(spark, str(tmp_path)).read("categories").collect() == [(7, "fruit")]
 
 
+def test_a_job_takes_options(spark, dataset_of, tmp_path):
+    folder = dataset_of(stored_users=[(1, "A")]).folder
+    assert main(["run", "user_phone_history", folder, "--set", f"target={tmp_path / 'history'}"]) == 0
+    assert spark.read.parquet(str(tmp_path / "history")).collect() == [(1, 1, "A", None, None)]
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

@@ -2,18 +2,23 @@
 
 from datetime import datetime, timedelta
 
+import pytest
+
 from orderloom.maintenance import jobs
 from orderloom.maintenance.extracts import flat_rows
 from orderloom.maintenance.housekeeping import compact, obsolete_files
 from orderloom.maintenance.purge import purge_delivery_copies
 from orderloom.maintenance.renames import apply_renames
 from orderloom.plans.replication import LoadOptions, replicate
+from orderloom.plans.reports import resolved
 from orderloom.quality.jobs import stored_integrity_audit
 from orderloom.schema import FEED_COLUMNS
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.warehouse import Change, Warehouse
 from orderloom.workspace import materialize
 from tests.compare import assert_rows, rows_of
+from tests.crashes import Crash, crash_before_publishing
+from tests.datasets import export
 
 
 def test_renames_swap_merge_and_repoint_in_one_version(dataset_of):
@@ -35,6 +40,16 @@ def test_renames_swap_merge_and_repoint_in_one_version(dataset_of):
     assert after.last_id("addresses") == 9
 
 
+def test_an_interrupted_load_can_be_finished_after_a_rename(dataset_of):
+    dataset = dataset_of(order_feed=export("f", {"order_id": 1, "address_text": "a"}), address_renames=[(1, "a", "b")])
+    warehouse = dataset.warehouse()
+    with crash_before_publishing("orders"), pytest.raises(Crash):
+        replicate(dataset.feed, warehouse, ["orders"], run_id="run")
+    apply_renames(warehouse, "addresses", dataset.renames("address_renames"))
+    replicate(dataset.feed, warehouse, ["orders"], run_id="run")
+    assert_rows(resolved(warehouse.snapshot(), "orders").select("order_id", "address"), [(1, "a")])
+
+
 def test_a_purge_is_final_and_retires_the_removed_ids(dataset_of):
     warehouse = dataset_of(stored_deliveries=[(1, 7), (2, 7, 5), (8, 7), (9, 7)]).warehouse()
     assert_rows(purge_delivery_copies(warehouse).select("delivery_id", "removed_copies"), [(1, 2), (2, 0)])
