@@ -17,6 +17,8 @@ from orderloom.workspace import materialize
 
 # Any large odd number will do as the base of a polynomial hash modulo 2^64.
 HASH_BASE = 0x9E3779B97F4A7C15
+# A character weighs its code point plus one, and the wildcard more than any character.
+WILDCARD_WEIGHT = 0x110001
 BYTES_PER_CHUNK = 2**19
 
 
@@ -54,11 +56,11 @@ def one_edit_pairs(addresses: DataFrame) -> DataFrame:
     # The planner takes the patterns to be as few as the texts, and must not broadcast them.
     pairs = materialize(
         patterns.hint("merge")
-        .toDF("a", "place", "pattern")
-        .join(patterns.toDF("b", "place", "pattern"), ["pattern", "place"])
+        .toDF("a", "a_place", "pattern")
+        .join(patterns.toDF("b", "b_place", "pattern"), "pattern")
         .where("a < b")
         .groupBy("a", "b")
-        .agg(F.min("place").alias("place"))
+        .agg(F.expr("min(least(a_place, b_place)) AS place"))
     )
     for side in ("a", "b"):
         copies = entries.selectExpr(f"text_id AS {side}", f"address_id AS {side}_id", f"address AS {side}_text")
@@ -93,14 +95,16 @@ def _wildcard_patterns(texts: DataFrame) -> DataFrame:
         weights = codes.astype(np.uint64) + 1
         weights[ends - 1] = 0
         places = np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)
-        terms = weights * np.full(lengths.max(), HASH_BASE, np.uint64).cumprod()[places]
+        powers = np.full(lengths.max(), HASH_BASE, np.uint64).cumprod()[places]
+        terms, wildcards = weights * powers, np.uint64(WILDCARD_WEIGHT) * powers
 
         before = terms.cumsum() - terms
         prefix = before - np.repeat(before[ends - lengths], lengths)
         whole = np.repeat(prefix[ends - 1], lengths)
         replaceable = (weights > 0) & ((codes < ord("0")) | (codes > ord("9")))
         owners = np.repeat(chunk["text_id"].to_numpy(), lengths)
-        inserted, replaced = prefix + (whole - prefix) * np.uint64(HASH_BASE), whole - terms
+        inserted = prefix + wildcards + (whole - prefix) * np.uint64(HASH_BASE)
+        replaced = whole - terms + wildcards
         return pa.record_batch(
             {
                 "text_id": np.concatenate([owners, owners[replaceable]]),

@@ -13,6 +13,7 @@ from orderloom.operators.reduce import first_per_key, last_per_key
 from orderloom.operators.running import with_row_numbers
 from orderloom.plans.mapping import DICTIONARY_SOURCES, TableFeed
 from orderloom.schema import LINEAGE, POSITION, TABLES
+from orderloom.workspace import materialize
 
 
 def new_entries(feed: DataFrame, name: str, stored: DataFrame, last_id: int) -> DataFrame:
@@ -95,9 +96,10 @@ def line_ids_in_arrival_order(feed: DataFrame, stored_lines: DataFrame) -> DataF
     key = ["order_id", "item_id"]
     last_id = stored_lines.agg(F.max("order_item_id")).first()[0] or 0
     stored_ids = stored_lines.groupBy(*key).agg(F.min("order_item_id").alias("order_item_id"))
-    pairs = first_per_key(feed.where(all_set(key)).select(*key, *POSITION), key)
-    known = pairs.join(stored_ids, key).selectExpr(*key, "order_item_id", "false AS is_new")
-    new = with_row_numbers(pairs.join(stored_ids, key, "left_anti"), [], list(POSITION), "place")
+    first_rows = first_per_key(feed.where(all_set(key)).select(*key, *POSITION), key)
+    pairs = materialize(first_rows.join(stored_ids, key, "left"))
+    known = pairs.where("order_item_id IS NOT NULL").selectExpr(*key, "order_item_id", "false AS is_new")
+    new = with_row_numbers(pairs.where("order_item_id IS NULL"), [], list(POSITION), "place")
     return known.unionByName(new.selectExpr(*key, f"{last_id}L + place AS order_item_id", "true AS is_new"))
 
 

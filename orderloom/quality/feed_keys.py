@@ -12,6 +12,7 @@ from orderloom.operators.joins import balanced_join
 from orderloom.operators.reduce import union_all
 from orderloom.plans.mapping import ENTITY_FEEDS, LOOKUP_FEEDS, TABLE_FEEDS, TableFeed
 from orderloom.plans.screening import file_candidates, file_versions
+from orderloom.workspace import materialize
 
 
 def primary_key_breaks(feed: DataFrame) -> DataFrame:
@@ -57,9 +58,8 @@ def unique_key_collisions(feed: DataFrame, stored: Callable[[str], DataFrame]) -
 def conflicts_in_files(feed: DataFrame) -> DataFrame:
     """The stores, products and orders of which one file holds several versions, and the first row to differ."""
     key = ["table_name", "file_name", "key_id"]
-    versions = union_all(
-        _labelled(file_versions(feed, table), table, "file_name", "row_no", "copies") for table in LOOKUP_FEEDS
-    )
+    kept = ["file_name", "row_no", "copies"]
+    versions = materialize(union_all(_labelled(file_versions(feed, table), table, *kept) for table in LOOKUP_FEEDS))
     conflicts = (
         versions.groupBy(*key)
         .agg(F.expr("count(*) AS versions"), F.expr("sum(copies) AS feed_rows"), F.expr("min(row_no) AS first_row"))
