@@ -63,7 +63,7 @@ def many_to_many_join(
     What makes a key heavy here is the product of its two row counts, taken from ``keys_from`` if given. The
     longer side of each heavy key is spread over all tasks, and its shorter side is copied to them.
     """
-    left_keys, right_keys = keys_from or (left, right)
+    left_keys, right_keys = (rows.where(F.isnotnull(on)) for rows in keys_from or (left, right))
     sides = left_keys.selectExpr(_key_hash([on]), "true AS is_left").unionByName(
         right_keys.selectExpr(_key_hash([on]), "false AS is_left")
     )

@@ -46,6 +46,9 @@ def test_a_balanced_join_gives_the_plain_result_in_even_tasks(spark, skewed, how
 def test_a_many_to_many_join_spreads_keys_that_are_hot_on_either_side(spark):
     left = spark.range(9000).selectExpr("id AS left_id", "IF(id < 6000, 0, id % 1000) AS key")
     right = spark.range(9000).selectExpr("id AS right_id", "IF(id < 6000, 1, id % 1000) AS key")
+    # Null keys meet nothing, so however many they are, they must not outweigh the hot ones.
+    unkeyed = spark.range(-5000, 0).selectExpr("id", "NULL")
+    left, right = left.union(unkeyed), right.union(unkeyed)
     joined = many_to_many_join(left, right, "key", left_id="left_id", right_id="right_id")
     assert rows_of(joined) == rows_of(left.join(right, "key"))
     assert largest_task_share(joined) < 0.2
