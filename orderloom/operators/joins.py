@@ -29,9 +29,9 @@ def balanced_join(
 ) -> DataFrame:
     """``rows.join(other, on, how)``, with the rows of each hot key spread over all tasks.
 
-    A small side needs nothing: Spark broadcasts it. Otherwise a sample finds the hot keys (null counts
-    as one), their rows are salted, and their partners in ``other`` are copied once per salt. The sample
-    only decides which keys are salted, never which rows come out.
+    Nothing is done if Spark will broadcast ``other``, or if ``rows`` are too few to overload a task.
+    Otherwise a sample finds the hot keys (null counts as one), their rows are salted, and their partners in
+    ``other`` are copied once per salt. The sample only decides which keys are salted, never which rows come out.
 
     ``spread_by`` names columns that tell the rows of one key apart; hashing them keeps the salt the
     same when a task is retried. ``keys_from`` is a cheaper frame to sample, such as the table that

@@ -31,8 +31,9 @@ DERBY_TYPES = {
     "decimal(38,9)": "decimal(31,9)",
 }
 
-# Holds, for each table, the warehouse version that the database has.
+# Holds, for each table, which version of which warehouse the database has.
 VERSIONS = "warehouse_versions"
+VERSIONS_COLUMNS = "table_name varchar(64) PRIMARY KEY, warehouse varchar(32), version bigint"
 NEVER = -1
 MAX_STAGING_ATTEMPTS = 5
 URL_SETTING = "spark.orderloom.database.url"
@@ -61,9 +62,9 @@ class Database:
                     rules = [f"PRIMARY KEY ({table.id_column})", *(_rules(table) if enforce_rules else [])]
                     execute(f"CREATE TABLE {table.name} ({self._columns(table)}, {', '.join(rules)})")
             if VERSIONS not in existing:
-                execute(f"CREATE TABLE {VERSIONS} (table_name varchar(64) PRIMARY KEY, version bigint)")
+                execute(f"CREATE TABLE {VERSIONS} ({VERSIONS_COLUMNS})")
                 for name in TABLES:
-                    execute(f"INSERT INTO {VERSIONS} VALUES ('{name}', {NEVER})")
+                    execute(f"INSERT INTO {VERSIONS} VALUES ('{name}', NULL, {NEVER})")
 
     def sync(self, warehouse: Warehouse, version: int | None = None) -> dict[str, int]:
         """Bring the database up to ``version``, by default the newest; returns the rows sent per table.
@@ -72,6 +73,8 @@ class Database:
         after a failure the next call carries on. Rows are never deleted, not even those that maintenance has
         removed from the warehouse.
         """
+        if self._numbers(f"SELECT count(*) FROM {VERSIONS} WHERE warehouse <> '{warehouse.identity}'") != [0]:
+            raise ValueError(f"the database follows another warehouse than {warehouse.root}, with other ids")
         wanted, sent = warehouse.snapshot(version), {}
 
         def sync_table(name: str) -> int:
@@ -80,8 +83,8 @@ class Database:
                 return 0
             rows = wanted.read(name) if present == NEVER else _changed(warehouse.snapshot(present), wanted, name)
             with self._staged(TABLES[name], rows) as (staging, count), self._transaction() as execute:
-                as_read = f"table_name = '{name}' AND version = {present}"
-                if not execute(f"UPDATE {VERSIONS} SET version = {wanted.version} WHERE {as_read}"):
+                reached = f"warehouse = '{warehouse.identity}', version = {wanted.version}"
+                if not execute(f"UPDATE {VERSIONS} SET {reached} WHERE table_name = '{name}' AND version = {present}"):
                     raise ConcurrentUpdate(f"another job has sent {name} to the database")
                 execute(_merge_statement(TABLES[name], staging))
             return count

@@ -53,6 +53,13 @@ def test_a_refused_table_is_rolled_back_whole_and_sent_again_later(dataset_of, d
     assert_rows(database.read("stores"), [(1, 1), (2, 1)])
 
 
+def test_a_database_follows_one_warehouse_only(dataset_of, database):
+    dataset = dataset_of()
+    database.sync(dataset.fork())
+    with pytest.raises(ValueError, match="another warehouse"):
+        database.sync(dataset.fork())
+
+
 def test_rows_staged_twice_by_a_repeated_task_are_merged_once(dataset_of, database):
     write, repeats = DataFrameWriter.jdbc, iter([2])
 
