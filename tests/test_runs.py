@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.plans.drills import overlapping_runs
 from orderloom.plans.file_runs import LOADED_FILES, SET_ASIDE_FILES, replicate_folder
 from orderloom.plans.replication import QUARANTINE, LoadOptions, all_succeeded, replicate
 from orderloom.plans.reports import store_control_totals
@@ -77,6 +78,13 @@ def test_a_strict_run_refuses_a_broken_file_and_loads_it_once_repaired(exports,
     assert_rows(read("order_items", "order_id", "item_id"), [(1, 1)])
 
 
+def test_three_runs_at_once_lose_no_update_and_give_no_id_twice(spark, odd_dir):
+    dataset = Dataset(spark, odd_dir)
+    warehouse = dataset.fork()
+    overlapping_runs([dataset.feed.where(f"pmod(hash(file_name), 3) = {share}") for share in range(3)], warehouse)
+    assert_loaded_like_one_run(warehouse.snapshot(), odd_dir)
+
+
 def test_a_load_rewrites_only_the_files_of_a_large_table_that_it_touches(dataset_of, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     options, ids = LoadOptions(large_table_bytes=0), range(0, 400_000, 1000)
