@@ -37,6 +37,7 @@ def replication_writer(
         # The query id is kept in the checkpoint, so a new checkpoint's batches aren't mistaken for replays.
         run_id = f"{name}-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
         # A batch itself is read whole at each use. Read from its files, it gives each table just its columns.
+        # What is collected is one path per file.
         feed = arrivals.read(sorted(file.path for file in batch.distinct().collect()))
         outcomes = replicate(feed, warehouse, tables, options, run_id)
         if not all_succeeded(outcomes):
