@@ -112,5 +112,22 @@ def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
     return with_quota.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        embedding_near_dedup,
+        line_dedup,
+        quality_rules,
+        minhash_near_dedup,
+        sentencepiece_sampling,
+        suffix_array_dedup,
+        substring_dedup,
+        chat_perspectives,
+        language_id,
+        source_mixing,
+    )
+}
+
+
 def _covered(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
