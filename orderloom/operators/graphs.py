@@ -5,7 +5,6 @@ Each pass is written to the shared folder, so plans stay short and a lost execut
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,19 +18,20 @@ from orderloom.workspace import materialize
 FINAL_LINKS = 100_000
 
 
-def connected_groups(links: DataFrame, final_links: int = FINAL_LINKS) -> DataFrame:
+def connected_groups(links: DataFrame, final_links: int = FINAL_LINKS, is_reduced: bool = False) -> DataFrame:
     """``node``, ``group_id`` (its group's smallest node) and ``group_size``, for each linked node.
 
     ``links`` has two bigint columns; direction, repeats, loops and nulls don't matter. In each pass every
     node joins the neighbour that a fresh hash ranks first, which shrinks any graph by a quarter or more on
     average (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+
+    ``is_reduced`` says that the links are a written table of spanning forests, without nulls, which tasks have drawn
+    from a denser graph. That stands in for the first pass.
     """
-    links, passes = materialize(undirected(links)), []
-    for seed in itertools.count():
-        passes.append(leaders := materialize(_leaders(links, seed)))
+    links, passes = links.toDF("low", "high") if is_reduced else materialize(undirected(links)), []
+    while not (passes or is_reduced) or links.count() > final_links:
+        passes.append(leaders := materialize(_leaders(links, seed=len(passes))))
         links = materialize(_contracted(links, leaders))
-        if links.count() <= final_links:
-            break
 
     roots = _roots_of_few(links)
     for leaders in reversed(passes):
