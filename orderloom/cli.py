@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame
 from orderloom.analytics import jobs as analytics_jobs
 from orderloom.maintenance import jobs as maintenance_jobs
 from orderloom.maintenance.housekeeping import compact, obsolete_files
+from orderloom.maintenance.replay import replay_missing_parents
+from orderloom.maintenance.withdrawal import withdraw_from_folder
 from orderloom.matching import jobs as matching_jobs
 from orderloom.models import jobs as model_jobs
 from orderloom.plans import jobs as load_jobs
 from orderloom.plans.file_runs import replicate_folder
 from orderloom.plans.replication import LoadOptions, all_succeeded
 from orderloom.quality import jobs as quality_jobs
+from orderloom.schema import DISCOUNT_PLACES
 from orderloom.session import build_session
 from orderloom.sources.database import Database
 from orderloom.sources.dataset import Dataset
@@ -64,7 +67,7 @@ def _stream(args: argparse.Namespace) -> None:
     arrivals = ArrivingExports(spark, args.exports, args.max_files_per_batch)
     writers = [replication_writer(arrivals, warehouse, options=LoadOptions(nulls_match=args.nulls_match))]
     if args.track:
-        writers += [tracker.writer(arrivals.rows(), warehouse) for tracker in (OPEN_DELIVERIES, STORE_HOURS)]
+        writers += [tracker.writer(arrivals, warehouse) for tracker in (OPEN_DELIVERIES, STORE_HOURS)]
     for writer in writers:
         if args.every:
             writer.trigger(processingTime=f"{args.every} seconds").start()
@@ -75,12 +78,31 @@ def _stream(args: argparse.Namespace) -> None:
 
 
 def _screen(args: argparse.Namespace) -> int:
-    """Check the footers of a folder's exports; fails if any cannot be loaded."""
+    """Check a folder's exports by reading them; fails if any cannot be loaded."""
     unfit = screen_folder(build_session(), args.exports, args.output).where("status != 'ok'")
     unfit.show(truncate=False)
     return 0 if unfit.isEmpty() else 1
 
 
+def _create(args: argparse.Namespace) -> None:
+    """Create an empty warehouse. A load does so too, with the default precision for discounts."""
+    Warehouse.create(build_session(), args.warehouse, discount_places=args.discount_places)
+
+
+def _replay(args: argparse.Namespace) -> None:
+    """Load the rows that were quarantined for a missing parent, adding placeholder parents."""
+    outcome = replay_missing_parents(Warehouse(build_session(), args.warehouse), args.nulls_match)
+    for label, counts in (("rows replayed", outcome.rows_replayed), ("placeholders", outcome.placeholders)):
+        for name, count in counts.items():
+            print(f"{name:12} {count} {label}")
+
+
+def _withdraw(args: argparse.Namespace) -> None:
+    """Take the named exports back out of a warehouse that was loaded from the folder."""
+    options = LoadOptions(nulls_match=args.nulls_match, any_order=args.any_order)
+    withdraw_from_folder(Warehouse(build_session(), args.warehouse), args.names, args.exports, options)
+
+
 def _adopt(args: argparse.Namespace) -> None:
     """Start a warehouse from an existing database, given by JDBC URL or as stored_<table>.parquet dumps."""
     if args.source.startswith("jdbc:"):
@@ -92,8 +114,9 @@ def _adopt(args: argparse.Namespace) -> None:
 def _sync_database(args: argparse.Namespace) -> None:
     """Upsert what has changed in a warehouse into a relational database."""
     database = _database(args.jdbc_url, args.connections)
-    database.create_tables()
-    for name, rows in database.sync(Warehouse(database.spark, args.warehouse)).items():
+    warehouse = Warehouse(database.spark, args.warehouse)
+    database.create_tables(discount_places=warehouse.snapshot().discount_places)
+    for name, rows in database.sync(warehouse).items():
         print(f"{name:12} {rows} rows sent")
 
 
@@ -143,16 +166,20 @@ def _parser() -> argparse.ArgumentParser:
     replicate = add("replicate", _replicate, "exports", "warehouse")
     replicate.add_argument("--only-new", action="store_true", help="skip files that an earlier run has loaded")
     replicate.add_argument("--strict", action="store_true", help="fail a table instead of quarantining its bad rows")
-    replicate.add_argument("--any-order", action="store_true", help="never let an older file undo a newer one")
+    withdraw = add("withdraw", _withdraw, "exports", "warehouse")
+    withdraw.add_argument("names", nargs="+")
+    for load in (replicate, withdraw):
+        load.add_argument("--any-order", action="store_true", help="never let an older file undo a newer one")
 
     stream = add("stream", _stream, "exports", "warehouse")
     stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running; by default, catch up and stop")
     stream.add_argument("--max-files-per-batch", type=int)
     stream.add_argument("--track", action="store_true", help="also keep open deliveries and hourly orders current")
-    for load in (replicate, stream):
+    for load in (replicate, stream, withdraw, add("replay", _replay, "warehouse")):
         load.add_argument("--nulls-match", action="store_true", help="don't add unassigned deliveries repeatedly")
 
     add("screen", _screen, "exports").add_argument("--output", help="where to write the list of unfit files")
+    add("create", _create, "warehouse").add_argument("--discount-places", type=int, default=DISCOUNT_PLACES)
     add("compact", _compact, "warehouse")
     add("list-obsolete", _list_obsolete, "warehouse", "output").add_argument("--keep-days", type=float, default=7)
     adopt = add("adopt", _adopt, "source", "warehouse")

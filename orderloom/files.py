@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +58,11 @@ def path_of_uri(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
 
+def arrow_uri(path: str) -> str:
+    """A qualified path as Arrow's file systems take it."""
+    return quote(path, safe=":/@").replace("s3a://", "s3://", 1)
+
+
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers don't take any part of it for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

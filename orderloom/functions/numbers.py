@@ -33,6 +33,11 @@ class IntegerRule:
         kind = "bigint" if self.bits == 64 else "int"
         return F.expr(f"IF({self._fits}, try_cast({self.column} AS {kind}), NULL)")
 
+    def value_of_text(self, digits: Column) -> Column:
+        """The same for a number in plain decimal digits, such as an id that a double can't hold."""
+        integer = F.substring_index(digits, ".", 1).try_cast("bigint" if self.bits == 64 else "int")
+        return F.when(~digits.rlike(r"\.\d*[1-9]"), integer) if self.whole else integer
+
     def is_bad(self) -> Column:
         """Whether a value is present but infinite, too large, or an id with a fraction."""
         return F.expr(f"{self.column} IS NOT NULL AND NOT isnan({self.column}) AND NOT ({self._fits})")

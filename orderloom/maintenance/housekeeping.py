@@ -25,10 +25,9 @@ def compact(warehouse: Warehouse, small_file_bytes: int = SMALL_FILE_BYTES) -> d
         base = warehouse.snapshot()
         if name in TABLE_FEEDS or len(base.parts(name)) < 2:
             continue
-        is_small = F.col("_metadata.file_size") < small_file_bytes
-        small, large = [], []
-        for uri, fits in sorted(base.read(name).select("_metadata.file_path", is_small).distinct().collect()):
-            (small if fits else large).append(path_of_uri(uri))
+        uris = base.read(name).where(F.col("_metadata.file_size") >= small_file_bytes).select("_metadata.file_path")
+        large = sorted(path_of_uri(uri) for (uri,) in uris.distinct().collect())
+        small = sorted(base.files(name).difference(large))
         if len(small) > 1:
             parts = warehouse.write({name: base.read(name, files=small).hint("rebalance")})
             warehouse.publish(base, Change(replace=parts, kept_files={name: large}))

@@ -6,14 +6,21 @@ Everything else is written at ``target``, by default in a new place under ``spar
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.maintenance import extracts, history, purge, renames
+from orderloom.maintenance import extracts, history, purge, renames, replay, withdrawal
 from orderloom.operators.reduce import union_all
-from orderloom.plans.reports import with_text
+from orderloom.plans.replication import replicate
+from orderloom.plans.reports import by_table, table_changes, with_text
 from orderloom.sources.dataset import Dataset
 from orderloom.workspace import new_location, write_result
 
+# Export names begin with their date. This is the day that a rehearsed withdrawal takes out unless told another.
+WITHDRAWN_DAY = "2026-03-14"
+
 
 def rename_addresses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Apply the address renames, merging entries that become equal and repointing orders and stores."""
@@ -44,6 +51,41 @@ def purge_repeated_deliveries(spark: SparkSession, data_dir: str, target: str |
     return purge.purge_delivery_copies(Dataset(spark, data_dir).warehouse(target))
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the feed, then recover the rows quarantined for a missing parent by adding placeholder parents."""
+    dataset = Dataset(spark, data_dir)
+    warehouse = dataset.fork(target)
+    replicate(dataset.feed_to_load, warehouse)
+    loaded, outcome = warehouse.snapshot(), replay.replay_missing_parents(warehouse)
+    tables = ["stores", "items", "orders", "order_items", "deliveries"]
+    counts = {
+        column: by_table({name: per_table.get(name, 0) for name in tables}).cast("bigint")
+        for column, per_table in dataclasses.asdict(outcome).items()
+    }
+    changes = table_changes(loaded, warehouse.snapshot(), tables).withColumns(counts)
+    return changes.selectExpr(
+        "table_name", *counts, "rows_inserted - placeholders AS rows_inserted", "rows_updated", "rows_after"
+    )
+
+
+def withdraw_exports(
+    spark: SparkSession, data_dir: str, target: str | None = None, name_prefix: str = WITHDRAWN_DAY
+) -> DataFrame:
+    """Load the feed, take the exports with the prefix back out, and count what that does to each table."""
+    dataset = Dataset(spark, data_dir)
+    warehouse, feed = dataset.fork(target), dataset.feed_to_load
+    replicate(feed, warehouse)
+    loaded = warehouse.snapshot()
+    withdrawal.withdraw(warehouse, feed.where(F.col("file_name").startswith(name_prefix)), feed)
+    return table_changes(loaded, warehouse.snapshot()).selectExpr(
+        "table_name",
+        "rows_before AS rows_loaded",
+        "rows_before - rows_after AS rows_removed",
+        "rows_updated - rows_before + rows_after AS rows_reverted",
+        "rows_after",
+    )
+
+
 def user_phone_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write each phone that a customer has had, and from which file to which."""
     dataset = Dataset(spark, data_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.plans.layout import in_key_ranges, split_files
 from orderloom.schema import LINEAGE, TABLES
 from orderloom.sources.warehouse import Change, Warehouse
 from orderloom.workspace import materialize
@@ -13,7 +14,7 @@ from orderloom.workspace import materialize
 def purge_delivery_copies(warehouse: Warehouse) -> DataFrame:
     """Keep the smallest id among deliveries equal in every value; returns the kept rows with ``removed_copies``.
 
-    The ids of the removed rows are never given again.
+    Only the files that hold a copy are written again. The ids of the removed rows are never given again.
     """
     table, base = TABLES["deliveries"], warehouse.snapshot()
     kept = materialize(
@@ -25,6 +26,10 @@ def purge_delivery_copies(warehouse: Warehouse) -> DataFrame:
             F.max(F.struct(*LINEAGE)).alias("lineage"),
         )
     )
-    parts = warehouse.write({table.name: kept.select(*table.columns, "lineage.*")})
-    warehouse.publish(base, Change(replace=parts, used_ids={table.name: base.last_id(table.name)}))
+    alone = kept.where("removed_copies = 0")
+    split = split_files(base, table.name, lambda rows: rows.join(alone, table.id_column, "left_anti"))
+    if split.touched:
+        remaining = kept.join(split.read(), table.id_column, "left_semi").select(*table.columns, "lineage.*")
+        change = split.replaced_by(in_key_ranges(remaining, table.name), warehouse)
+        warehouse.publish(base, change | Change(used_ids={table.name: base.last_id(table.name)}))
     return kept.select(*table.columns, "removed_copies")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +12,11 @@ from orderloom.functions.rows import all_set
 from orderloom.operators.graphs import follow_chains
 from orderloom.operators.joins import balanced_join
 from orderloom.operators.reduce import last_per_key
+from orderloom.plans.layout import in_key_ranges, split_files
 from orderloom.plans.loading import ids_by_text
-from orderloom.schema import TABLES, referrers
+from orderloom.schema import TABLES, id_holders, referrers
 from orderloom.sources.warehouse import Change, Snapshot, Warehouse
+from orderloom.threads import in_parallel
 from orderloom.workspace import materialize, with_known_size
 
 
@@ -36,23 +41,33 @@ def apply_renames(warehouse: Warehouse, dictionary: str, requests: DataFrame) ->
     """Rename a dictionary's entries, all at once and by one step, so two names may swap.
 
     Entries that become equal merge into the smallest of their ids, and the rows that referred to the others
-    follow. All tables change in one version, so no reader sees a reference to a removed id. Returns every
-    former entry with its new text and its ``kept_id``.
+    follow. All tables change in one version, so no reader sees a reference to a removed id, and only the files
+    that hold a changed row are written again. Returns every former entry with its new text and its ``kept_id``.
     """
     base = warehouse.snapshot()
     id_column, text = TABLES[dictionary].columns
     entries = materialize(_renamed_entries(base.read(dictionary), latest_requests(requests)))
-    moves = with_known_size(entries.where(f"{id_column} != kept_id").select(id_column, "kept_id"))
+    edited = with_known_size(entries.where(f"renamed OR {id_column} != kept_id").select(id_column, "kept_id"))
+    moves = edited.where(f"{id_column} != kept_id")
+
+    def rewrite(holder: tuple[str, str]) -> Change:
+        table, column = holder
+        changes, own_id = (edited if table == dictionary else moves).toDF(column, "kept_id"), TABLES[table].id_column
+        split = split_files(base, table, lambda rows: balanced_join(rows, changes, column, "inner", spread_by=own_id))
+        if not split.touched:
+            return Change(relies_on=[table])
+        if table == dictionary:
+            rows = entries.where(f"{column} = kept_id").select(column, text).join(split.read(), column, "left_semi")
+        else:
+            stored = split.read(lineage=True)
+            moved = balanced_join(stored, changes, column, spread_by=own_id)
+            rows = moved.withColumn(column, F.coalesce("kept_id", column)).select(*stored.columns)
+        return split.replaced_by(in_key_ranges(rows, table), warehouse)
 
-    contents = {dictionary: entries.where(f"{id_column} = kept_id").select(id_column, text)}
-    for table, column in referrers(dictionary):
-        rows = base.read(table, lineage=True)
-        moved = balanced_join(rows, moves.toDF(column, "kept_id"), column, spread_by=TABLES[table].id_column)
-        contents[table] = moved.withColumn(column, F.coalesce("kept_id", column)).select(*rows.columns)
-    parts, used_ids = warehouse.write(contents), {dictionary: base.last_id(dictionary)}
     # A load that is under way has to add the old names again if its feed still uses them.
-    warehouse.publish(base, Change(replace=parts, voided_steps=[dictionary], used_ids=used_ids))
-    return entries
+    records = Change(voided_steps=[dictionary], used_ids={dictionary: base.last_id(dictionary)})
+    warehouse.publish(base, reduce(or_, in_parallel(warehouse.spark, rewrite, id_holders(dictionary)), records))
+    return entries.drop("renamed")
 
 
 def with_moved_rows(entries: DataFrame, dictionary: str, before: Snapshot) -> DataFrame:
@@ -78,6 +93,8 @@ def items_after_renames(entries: DataFrame, items_before: DataFrame) -> DataFram
 def _renamed_entries(dictionary: DataFrame, steps: DataFrame) -> DataFrame:
     id_column, text = dictionary.columns
     requested = balanced_join(dictionary, steps.toDF(text, "new_name"), text, spread_by=id_column)
-    renamed = materialize(requested.select(id_column, F.coalesce("new_name", text).alias(text)))
-    merged = balanced_join(renamed, ids_by_text(renamed).toDF(text, "kept_id"), text, spread_by=id_column)
-    return merged.select(id_column, text, F.coalesce("kept_id", id_column).alias("kept_id"))
+    columns = [id_column, f"coalesce(new_name, {text}) AS {text}", f"coalesce(new_name != {text}, false) AS renamed"]
+    renamed = materialize(requested.selectExpr(*columns))
+    kept_ids = ids_by_text(renamed.drop("renamed")).toDF(text, "kept_id")
+    merged = balanced_join(renamed, kept_ids, text, spread_by=id_column)
+    return merged.select(id_column, text, F.coalesce("kept_id", id_column).alias("kept_id"), "renamed")

@@ -92,8 +92,9 @@ def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 def within_range_of(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """The rows of ``table`` between the least and greatest key; Parquet statistics then skip all the others."""
-    low, high = keys.agg(F.min(column), F.max(column)).first()
-    return table.where(F.col(column).between(low, high))
+    # The bounds travel as text, because a timestamp would pass through the session's time zone.
+    bounds = keys.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return table.where(F.col(column).between(*[F.lit(bound).cast(keys.schema[column].dataType) for bound in bounds]))
 
 
 def hot_key_hashes(keys: DataFrame) -> list[int]:

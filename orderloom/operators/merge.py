@@ -21,8 +21,16 @@ from orderloom.schema import LINEAGE
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], only_newer: bool = False) -> DataFrame:
     """The table after the upsert, where ``key`` is its primary key.
 
-    Of several incoming rows for a key, the last by lineage wins. One aggregation settles both questions.
+    Of several incoming rows for a key, the last by lineage wins. One aggregation settles both questions. If the
+    incoming keys can be broadcast, the stored rows without a match go around it and are neither sorted nor shuffled.
     """
+    if is_small(stored) or not is_small(keys := incoming.select(*key)):
+        return _merged(stored, incoming, key, only_newer)
+    matching, others = (stored.join(keys, list(key), how).select(*stored.columns) for how in ("left_semi", "left_anti"))
+    return others.union(_merged(matching, incoming, key, only_newer))
+
+
+def _merged(stored: DataFrame, incoming: DataFrame, key: Sequence[str], only_newer: bool) -> DataFrame:
     rows = stored.withColumn("_arrived", F.lit(False)).unionByName(incoming.withColumn("_arrived", F.lit(True)))
     lineage = [name for name in LINEAGE if name in stored.columns]
     order = [*lineage, "_arrived"] if only_newer else ["_arrived", *lineage]

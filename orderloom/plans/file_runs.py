@@ -9,6 +9,8 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,63 +23,111 @@ log = logging.getLogger(__name__)
 
 LOADED_FILES = "loaded_files"
 SET_ASIDE_FILES = "set_aside_files"
+WITHDRAWN_FILES = "withdrawn_files"
+
+# Takes a feed and a run's id. Given both again, it must do only what is left.
+Load = Callable[[DataFrame, str], dict[str, Outcome]]
 
 
 def replicate_folder(
     spark: SparkSession, folder: str, target: str, options: LoadOptions = LoadOptions(), only_new: bool = False
 ) -> dict[str, Outcome]:
     """The whole job: load the exports in ``folder`` into the warehouse at ``target``, created if need be."""
-    return replicate_files(FeedFolder(spark, folder), Warehouse.open(spark, target), options, only_new)
+    warehouse = Warehouse.open(spark, target)
+    source = FeedFolder(spark, folder, warehouse.snapshot().discount_places)
+    return replicate_files(source, warehouse, options, only_new)
 
 
 def replicate_files(
     source: FeedSource, warehouse: Warehouse, options: LoadOptions = LoadOptions(), only_new: bool = False
 ) -> dict[str, Outcome]:
-    """Load the source's files, with ``only_new`` just those whose names ``loaded_files`` doesn't list.
+    """Load the source's exports, with ``only_new`` just those that no run has loaded; see ``FileRuns``.
 
-    A file is listed there once all tables have it. One that is unreadable or lacks columns is listed in
-    ``set_aside_files`` instead and looked at again next time; in a strict run it raises ``ValueError``.
     Returns how each table fared, or nothing if there was nothing to load.
     """
-    outcomes: dict[str, Outcome] = {}
-    base = warehouse.snapshot()
-    if base.parts(_claim_table(source)):
-        claimed = base.read(_claim_table(source))
-        outcomes = _run(source, claimed.select("file_name"), warehouse, base, options, claimed.first().run_id)
-        if not only_new or not all_succeeded(outcomes):
-            return outcomes
-        base = warehouse.snapshot()
-
-    names = source.names()
-    if only_new and base.has(LOADED_FILES):
-        names = names.join(base.read(LOADED_FILES), "file_name", "left_anti")
-    return outcomes if names.isEmpty() else _run(source, names, warehouse, base, options, uuid.uuid4().hex)
-
-
-def _run(
-    source: FeedSource, names: DataFrame, warehouse: Warehouse, base: Snapshot, options: LoadOptions, run_id: str
-) -> dict[str, Outcome]:
-    claim = _claim_table(source)
-    screened = warehouse.write({claim: source.screen(names).withColumn("run_id", F.lit(run_id))})
-    base = warehouse.publish(base, Change(replace=screened))
-    fit, unfit = base.read(claim).where("status = 'ok'"), base.read(claim).where("status != 'ok'")
-
-    records = {}
-    if example := unfit.first():
-        problem = f"{unfit.count()} files cannot be loaded, such as {example.file_name}: {example.reason}"
-        if options.strict:
-            warehouse.publish(base, Change(clear=[claim]))
-            raise ValueError(problem)
-        log.warning("run %s: %s", run_id, problem)
-        records[SET_ASIDE_FILES] = unfit.select("file_name", "status", "reason", "run_id")
-
-    outcomes = replicate(source.read(fit), warehouse, options=options, run_id=run_id)
-    if all_succeeded(outcomes):
-        records[LOADED_FILES] = fit.select("file_name", "run_id")
-    warehouse.publish(base, Change(append=warehouse.write(records), clear=[claim]))
-    return outcomes
-
-
-def _claim_table(source: FeedSource) -> str:
-    """Each source has its own list of files under way, so runs over different folders can overlap."""
-    return f"claimed_files_{hashlib.sha256(source.name.encode()).hexdigest()[:12]}"
+
+    def load(feed: DataFrame, run_id: str) -> dict[str, Outcome]:
+        return replicate(feed, warehouse, options=options, run_id=run_id)
+
+    runs = FileRuns(source, warehouse, load, options.strict).run(only_new)
+    return {name: outcome for outcomes in runs for name, outcome in outcomes.items()}
+
+
+@dataclass(frozen=True)
+class FileRuns:
+    """Hands a source's exports to ``load`` and keeps the lists of what became of them.
+
+    An export is listed in ``loaded_files`` once the load has succeeded. One that is unreadable or lacks columns is
+    listed in ``set_aside_files`` instead, and is new again once it has been replaced; with ``strict`` it raises
+    ``ValueError``. Those in ``withdrawn_files`` are passed over. A ``prefix`` gives a load lists of its own.
+    """
+
+    source: FeedSource
+    warehouse: Warehouse
+    load: Load
+    strict: bool = False
+    prefix: str = ""
+
+    def run(self, only_new: bool, files_per_run: int | None = None) -> Iterator[dict[str, Outcome]]:
+        """Finish an interrupted run, else start one. With ``only_new``, go on until nothing is new or a run fails."""
+        while True:
+            base = self.warehouse.snapshot()
+            if resumed := bool(base.parts(self._claim)):
+                claimed = base.read(self._claim)
+                names, run_id = claimed.select("file_name", "signature"), claimed.first().run_id
+            else:
+                names, run_id = self._due(base, only_new), uuid.uuid4().hex
+                if names.isEmpty():
+                    return
+                if only_new and files_per_run:
+                    names = names.orderBy("file_name").limit(files_per_run)
+            yield (outcomes := self._run(names, base, run_id))
+            if not (only_new and all_succeeded(outcomes) and (resumed or files_per_run)):
+                return
+
+    def _due(self, base: Snapshot, only_new: bool) -> DataFrame:
+        settled = {WITHDRAWN_FILES: ["file_name"]}
+        if only_new:
+            settled[self.prefix + LOADED_FILES] = ["file_name"]
+        if only_new and not self.strict:
+            settled[self.prefix + SET_ASIDE_FILES] = ["file_name", "signature"]
+        names = self.source.names()
+        for table, key in settled.items():
+            if base.has(table) and set(key) <= set(base.read(table).columns):
+                names = names.join(base.read(table), key, "left_anti")
+        return names
+
+    def _run(self, names: DataFrame, base: Snapshot, run_id: str) -> dict[str, Outcome]:
+        warehouse, claim = self.warehouse, self._claim
+        screened = names.join(self.source.screen(names), "file_name", "left").withColumns(
+            {
+                "status": F.expr("coalesce(status, 'unreadable')"),
+                "reason": F.expr("IF(status IS NULL, 'it is gone', reason)"),
+                "run_id": F.lit(run_id),
+            }
+        )
+        base = warehouse.publish(base, Change(replace=warehouse.write({claim: screened})))
+        fit, unfit = base.read(claim).where("status = 'ok'"), base.read(claim).where("status != 'ok'")
+
+        records, outcomes = {}, {}
+        if example := unfit.first():
+            problem = f"{unfit.count()} files cannot be loaded, such as {example.file_name}: {example.reason}"
+            if self.strict:
+                # A run that has published a table keeps its claim, so that it can still be finished.
+                warehouse.publish(base, Change(clear=[] if base.steps(run_id) else [claim]))
+                raise ValueError(problem)
+            log.warning("run %s: %s", run_id, problem)
+            reasons = unfit.select("file_name", "status", "reason", "run_id", "signature")
+            records[self.prefix + SET_ASIDE_FILES] = reasons
+
+        if not example or not fit.isEmpty():
+            outcomes = self.load(self.source.read_to_load(fit), run_id)
+            if all_succeeded(outcomes):
+                records[self.prefix + LOADED_FILES] = fit.select("file_name", "run_id", "row_count")
+        warehouse.publish(base, Change(append=warehouse.write(records), clear=[claim]))
+        return outcomes
+
+    @property
+    def _claim(self) -> str:
+        """Each source has its own list of files under way, so runs over different folders can overlap."""
+        return f"{self.prefix}claimed_files_{hashlib.sha256(self.source.name.encode()).hexdigest()[:12]}"

@@ -83,14 +83,14 @@ def replicate_all(spark: SparkSession, data_dir: str, target: str | None = None)
     dataset = Dataset(spark, data_dir)
     warehouse = dataset.warehouse(target)
     before = warehouse.snapshot()
-    replicate(dataset.feed, warehouse)
+    replicate(dataset.feed_to_load, warehouse)
     return reports.table_changes(before, warehouse.snapshot())
 
 
 def replicate_first_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Create the nine tables, fill them from the feed alone, and read each order back through its ids."""
     warehouse = Warehouse.create(spark, target or new_location(spark, "warehouse"))
-    replicate(Dataset(spark, data_dir).feed, warehouse)
+    replicate(Dataset(spark, data_dir).feed_to_load, warehouse)
     return reports.orders_read_back(warehouse.snapshot())
 
 
@@ -98,7 +98,7 @@ def replicate_strict(spark: SparkSession, data_dir: str, target: str | None = No
     """Load only the tables that reject no row and whose parents loaded; the broken rules are logged."""
     dataset = Dataset(spark, data_dir)
     warehouse = dataset.warehouse(target)
-    outcomes = replicate(dataset.feed, warehouse, options=LoadOptions(strict=True))
+    outcomes = replicate(dataset.feed_to_load, warehouse, options=LoadOptions(strict=True))
     status = reports.by_table({name: outcome.status for name, outcome in outcomes.items()})
     sizes = reports.table_sizes(row_count=warehouse.snapshot())
     return sizes.select("table_name", status.alias("status"), "row_count")
@@ -107,14 +107,14 @@ def replicate_strict(spark: SparkSession, data_dir: str, target: str | None = No
 def replicate_twice(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the same feed twice: no row changes, and only deliveries without a full key are added again."""
     dataset = Dataset(spark, data_dir)
-    changes = drills.rerun(dataset.feed, dataset.feed, dataset.fork(target))
+    changes = drills.rerun(dataset.feed_to_load, dataset.feed_to_load, dataset.fork(target))
     return changes.withColumnRenamed("rows_updated", "rows_changed")
 
 
 def replicate_resume(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stop a run in the middle of the orders, restart it, and show the sizes that readers saw."""
     dataset = Dataset(spark, data_dir)
-    return drills.restart(dataset.feed, dataset.fork(target))
+    return drills.restart(dataset.feed_to_load, dataset.fork(target))
 
 
 def replicate_grown_folder(
@@ -122,8 +122,8 @@ def replicate_grown_folder(
 ) -> DataFrame:
     """Load the earlier files, then all files once more have arrived, and count what the second run changed."""
     dataset = Dataset(spark, data_dir)
-    earlier = dataset.feed.where(F.col("file_name") < first_late_file)
-    return drills.rerun(earlier, dataset.feed, dataset.fork(target))
+    earlier = dataset.feed_to_load.where(F.col("file_name") < first_late_file)
+    return drills.rerun(earlier, dataset.feed_to_load, dataset.fork(target))
 
 
 def replicate_new_files_only(
@@ -131,15 +131,15 @@ def replicate_new_files_only(
 ) -> DataFrame:
     """Three daily runs that each load only unseen files: the earlier ones, the later ones, and none."""
     dataset = Dataset(spark, data_dir)
-    earlier = dataset.feed.where(F.col("file_name") < first_late_file)
-    return drills.daily_runs(FeedTable(earlier), FeedTable(dataset.feed), dataset.fork(target))
+    earlier = dataset.feed_to_load.where(F.col("file_name") < first_late_file)
+    return drills.daily_runs(FeedTable(earlier), FeedTable(dataset.feed_to_load), dataset.fork(target))
 
 
 def replicate_overlapping_runs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Share all files between two runs that work at once; together they do what ``replicate_all`` does."""
     dataset = Dataset(spark, data_dir)
     to_first = F.xxhash64("file_name") < 0
-    feeds = [dataset.feed.where(to_first), dataset.feed.where(~to_first)]
+    feeds = [dataset.feed_to_load.where(to_first), dataset.feed_to_load.where(~to_first)]
     return drills.overlapping_runs(feeds, dataset.fork(target))
 
 
@@ -153,7 +153,7 @@ def replicate_to_database(
     dataset = Dataset(spark, data_dir)
     warehouse, database = dataset.warehouse(target), database or trial_database(spark)
     before = warehouse.snapshot()
-    steps = [partial(database.sync, warehouse, before.version), partial(replicate, dataset.feed, warehouse)]
+    steps = [partial(database.sync, warehouse, before.version), partial(replicate, dataset.feed_to_load, warehouse)]
     in_parallel(spark, lambda step: step(), steps)
     rows_sent = reports.by_table(database.sync(warehouse)).cast("bigint").alias("rows_sent")
     sizes = reports.table_sizes(rows_before=before, rows_after=database)
@@ -204,10 +204,10 @@ def _load(
     dataset = Dataset(spark, data_dir)
     warehouse = dataset.warehouse(target, [table])
     before = warehouse.snapshot()
-    replicate(dataset.feed, warehouse, [table], options)
+    replicate(dataset.feed_to_load, warehouse, [table], options)
     return before, warehouse.snapshot()
 
 
 def _preview(spark: SparkSession, data_dir: str) -> LoadPreview:
     dataset = Dataset(spark, data_dir)
-    return LoadPreview(dataset.feed, dataset.read)
+    return LoadPreview(dataset.feed_to_load, dataset.read)

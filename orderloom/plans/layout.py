@@ -1,4 +1,4 @@
-"""Keep the cost of a load near the size of its feed rather than that of the tables.
+"""Keep the cost of a change near its own size rather than that of the tables.
 
 A large table is written in ranges of its leading key. Ids grow with time, so a day's feed falls into a few
 of the files; only those are merged and written again, and the new version takes over the rest as they are.
@@ -7,27 +7,58 @@ Nothing depends on that for correctness: with scattered ids, a load merely touch
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from orderloom.files import path_of_uri
 from orderloom.operators.joins import within_range_of
-from orderloom.plans.mapping import TableFeed
+from orderloom.schema import TABLES
+from orderloom.sources.warehouse import Change, Snapshot, Warehouse
+
+LARGE_TABLE_BYTES = 2**30
 
 # Neighbouring ids are compared in blocks of 2^10, which shrinks both sides before they are shuffled.
 BLOCK_BITS = 10
 
 
-def split_files(stored: DataFrame, incoming: DataFrame, table: TableFeed) -> tuple[list[str], list[str]]:
-    """The files of ``stored`` that may hold a key of ``incoming``, and those that certainly don't."""
-    key = table.key[0]
-    block = f"shiftright({key}, {BLOCK_BITS}) AS block"
-    located = within_range_of(stored, incoming, key).selectExpr("_metadata.file_path", block).distinct()
-    hits = located.join(incoming.selectExpr(block).distinct(), "block", "left_semi").select("file_path").distinct()
+@dataclass(frozen=True)
+class Split:
+    """A table's files, divided into those that a change concerns and those that it takes over as they are."""
+
+    base: Snapshot
+    table: str
+    touched: list[str]
+    kept: list[str]
+
+    def read(self, lineage: bool = False) -> DataFrame:
+        return self.base.read(self.table, lineage, self.touched)
+
+    def replaced_by(self, rows: DataFrame, warehouse: Warehouse) -> Change:
+        """Write ``rows`` to take the place of the touched files."""
+        return Change(replace=warehouse.write({self.table: rows}), kept_files={self.table: self.kept})
+
+
+def split_files(base: Snapshot, table: str, concerned: Callable[[DataFrame], DataFrame]) -> Split:
+    """Find the files behind the rows that ``concerned`` picks. It gets the table with ``file_path``, and keeps that."""
+    hits = concerned(base.read(table).select("*", "_metadata.file_path")).select("file_path").distinct()
     touched = {path_of_uri(file.file_path) for file in hits.collect()}
-    return sorted(touched), sorted(set(map(path_of_uri, stored.inputFiles())) - touched)
+    return Split(base, table, sorted(touched), sorted(base.files(table) - touched))
+
+
+def near_ids(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
+    """For ``split_files``: picks the files that may hold one of the incoming ids."""
+    block = f"shiftright({column}, {BLOCK_BITS}) AS block"
+    located = within_range_of(stored, incoming, column).selectExpr("file_path", block).distinct()
+    return located.join(incoming.selectExpr(block).distinct(), "block", "left_semi")
+
+
+def in_key_ranges(rows: DataFrame, name: str) -> DataFrame:
+    """Arrange one of the nine tables for writing. The id is part of the order, so a hot key is split among files."""
+    table = TABLES[name]
+    return in_ranges(rows, *(() if table.is_dictionary else table.natural_key[:1]), table.id_column)
 
 
-def in_key_ranges(rows: DataFrame, table: TableFeed) -> DataFrame:
-    """Arrange rows for writing. The id is part of the order, so a hot key is split among files too."""
-    order = list(dict.fromkeys([table.key[0], table.table.id_column]))
+def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from orderloom.functions.rows import all_set
 from orderloom.operators.ids import with_fresh_ids
 from orderloom.operators.joins import balanced_join, narrowed_to
-from orderloom.operators.merge import unmatched, update_matching, upsert
+from orderloom.operators.merge import unmatched, update_matching
 from orderloom.operators.reduce import first_per_key, last_per_key
 from orderloom.operators.running import with_row_numbers
-from orderloom.plans.mapping import DICTIONARY_SOURCES, TableFeed
+from orderloom.plans.mapping import TableFeed
 from orderloom.schema import LINEAGE, POSITION, TABLES
 from orderloom.workspace import materialize
 
 
-def new_entries(feed: DataFrame, name: str, stored: DataFrame, last_id: int) -> DataFrame:
-    """The feed's texts that a dictionary lacks, with new ids. Null is no entry; no lookup could reach it."""
+def new_entries(rows: DataFrame, name: str, stored: DataFrame, last_id: int) -> DataFrame:
+    """The texts in any column that a dictionary lacks, with new ids. Null is no entry; no lookup could reach it."""
     id_column, text = TABLES[name].columns
-    texts = feed.select(F.explode(F.array(*DICTIONARY_SOURCES[name])).alias(text))
+    texts = rows.select(F.explode(F.array(*rows.columns)).alias(text))
     unknown = unmatched(texts.where(all_set([text])).distinct(), stored, [text])
     return with_fresh_ids(unknown, id_column, last_id, [text]).select(id_column, text)
 
@@ -32,7 +32,7 @@ def ids_by_text(dictionary: DataFrame) -> DataFrame:
 
 def winners(accepted: DataFrame, table: TableFeed) -> DataFrame:
     """The last accepted row of each key, under the table's column names and with its lineage."""
-    return _in_table_terms(last_per_key(accepted, table.key), table)
+    return in_table_terms(last_per_key(accepted, table.key), table)
 
 
 def written_rows(accepted: DataFrame, table: TableFeed) -> DataFrame:
@@ -40,26 +40,21 @@ def written_rows(accepted: DataFrame, table: TableFeed) -> DataFrame:
     if not table.optional_key:
         return winners(accepted, table)
     alone = accepted.withColumn("_alone", F.when(~all_set(table.optional_key), F.struct(*POSITION)))
-    return _in_table_terms(last_per_key(alone, [*table.key, "_alone"]).drop("_alone"), table)
+    return in_table_terms(last_per_key(alone, [*table.key, "_alone"]).drop("_alone"), table)
 
 
-def with_dictionary_ids(accepted: DataFrame, table: TableFeed, dictionary: DataFrame, feed: DataFrame) -> DataFrame:
-    """Swap the lookup text for its id. The dictionary has been grown from ``feed``, so none is missing."""
+def with_dictionary_ids(accepted: DataFrame, table: TableFeed, dictionary: DataFrame, origin: DataFrame) -> DataFrame:
+    """Swap the lookup text for its id. The dictionary has every text of ``origin``, the rows' source."""
     lookup = table.lookup
-    entries = ids_by_text(narrowed_to(dictionary.toDF(lookup.id_column, lookup.text), feed.select(lookup.text)))
+    entries = ids_by_text(narrowed_to(dictionary.toDF(lookup.id_column, lookup.text), origin.select(lookup.text)))
     joined = balanced_join(accepted, entries, lookup.text, spread_by=list(POSITION))
     gone = F.raise_error(f"an entry of {lookup.dictionary} was renamed during the run; restart it")
     return joined.withColumn(lookup.id_column, F.coalesce(lookup.id_column, gone)).drop(lookup.text)
 
 
-def merge_by_id(stored: DataFrame, accepted: DataFrame, table: TableFeed, only_newer: bool = False) -> DataFrame:
-    """Upsert into a table whose ids come from the feed."""
-    return upsert(stored, _in_table_terms(accepted, table), table.table_key, only_newer)
-
-
 def merge_by_natural_key(
     stored: DataFrame,
-    accepted: DataFrame,
+    incoming: DataFrame,
     table: TableFeed,
     last_id: int,
     only_newer: bool = False,
@@ -68,18 +63,17 @@ def merge_by_natural_key(
     """Upsert into a table with generated ids: stored rows keep theirs, new rows get ids above ``last_id``.
 
     As under a SQL unique constraint, a key that holds a null matches nothing, so its row is added once per
-    file that has it. With ``nulls_match`` such keys are upserted like any other.
+    file that has it. With ``nulls_match`` such keys are upserted like any other. ``incoming`` is read twice, and
+    holds the ``winners`` in that case, else the ``written_rows``.
     """
     key, id_column, columns = table.table_key, table.table.id_column, stored.columns
     if nulls_match:
         # Structs are equal when their fields are, null or not.
         packed = F.struct(*key)
-        stored, incoming = stored.withColumn("_key", packed), winners(accepted, table)
-        incoming, key = incoming.withColumn("_key", packed), ["_key"]
+        stored, incoming, key = stored.withColumn("_key", packed), incoming.withColumn("_key", packed), ["_key"]
         inserted = unmatched(incoming, stored, key)
         incoming = incoming.drop(*table.table_key)
     else:
-        incoming = written_rows(accepted, table)
         inserted = unmatched(incoming, stored, key)
 
     kept = update_matching(stored, incoming, key, id_column, only_newer)
@@ -103,8 +97,9 @@ def line_ids_in_arrival_order(feed: DataFrame, stored_lines: DataFrame) -> DataF
     return known.unionByName(new.selectExpr(*key, f"{last_id}L + place AS order_item_id", "true AS is_new"))
 
 
-def _in_table_terms(rows: DataFrame, table: TableFeed) -> DataFrame:
+def in_table_terms(rows: DataFrame, table: TableFeed) -> DataFrame:
+    """Accepted rows under the table's column names and types, with their position as lineage."""
     types = table.table.columns
-    integers = {rule.column: rule.value().cast(types[rule.column]) for rule in table.numbers}
+    integers = {rule.column: F.col(rule.column).cast(types[rule.column]) for rule in table.numbers}
     renamed = {**table.renamed, **dict(zip(POSITION, LINEAGE))}
     return (rows.withColumns(integers) if integers else rows).withColumnsRenamed(renamed)

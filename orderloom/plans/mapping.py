@@ -65,6 +65,16 @@ class TableFeed:
     def columns(self) -> list[str]:
         return [*self.key, *self.values]
 
+    @property
+    def converted_columns(self) -> list[str]:
+        """The columns whose exported value must fit its declared type for a row to load.
+
+        They include those of the row's customer or courier, since no reference check would notice one's absence.
+        """
+        unchecked = (TABLE_FEEDS.keys() & self.table.parents) - set(self.references.values())
+        columns = {*self.columns, *(column for name in unchecked for column in TABLE_FEEDS[name].columns)}
+        return sorted(columns - {rule.column for rule in self.numbers})
+
     @property
     def required_key(self) -> list[str]:
         return [name for name in self.key if name not in self.optional_key]
@@ -133,5 +143,8 @@ TABLE_FEEDS = {
 # The tables that resolve a text through a dictionary.
 LOOKUP_FEEDS = [feed for feed in TABLE_FEEDS.values() if feed.lookup]
 
+# The tables with generated ids, which take only ids, numbers and times from the feed.
+FACT_FEEDS = [feed for feed in TABLE_FEEDS.values() if feed.table.natural_key]
+
 # The tables whose primary key comes from the feed.
 ENTITY_FEEDS = [feed for feed in TABLE_FEEDS.values() if not feed.table.natural_key]

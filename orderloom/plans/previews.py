@@ -35,7 +35,7 @@ class LoadPreview:
         """The ids that feed rows refer to and that no parent table would hold, with how often they occur."""
         self.screening.prepare(TABLE_FEEDS)
         checks = parent_checks(*TABLE_FEEDS.values())
-        missing = [F.when(F.col(check.flag), check.id()).alias(check.column) for check in checks]
+        missing = [F.when(F.col(check.flag), check.id(self.feed)).alias(check.column) for check in checks]
         return (
             self.screening.flagged_feed(checks)
             .select("file_name", *missing)

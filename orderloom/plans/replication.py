@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import dataclasses
 import logging
 import uuid
 from collections.abc import Iterable, Mapping
@@ -12,13 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.sizing import estimated_bytes
-from orderloom.plans.layout import in_key_ranges, split_files
-from orderloom.plans.loading import merge_by_id, merge_by_natural_key, new_entries, with_dictionary_ids
-from orderloom.plans.mapping import TABLE_FEEDS, TableFeed
-from orderloom.plans.screening import Screening
-from orderloom.schema import POSITION, TABLES, with_ancestors
-from orderloom.sources.warehouse import Change, ConcurrentUpdate, Warehouse
+from orderloom.functions.conversions import converted
+from orderloom.operators.merge import upsert
+from orderloom.operators.sizing import estimated_bytes, is_small
+from orderloom.plans import loading
+from orderloom.plans.layout import LARGE_TABLE_BYTES, in_key_ranges, near_ids, split_files
+from orderloom.plans.mapping import DICTIONARY_SOURCES, FACT_FEEDS, TABLE_FEEDS, TableFeed
+from orderloom.plans.screening import Screening, held_table
+from orderloom.schema import FEED_COLUMNS, POSITION, TABLES, with_ancestors, with_discount_places
+from orderloom.sources.warehouse import Change, ConcurrentUpdate, Snapshot, Warehouse
 from orderloom.threads import submit
 from orderloom.workspace import materialize, scratch_folder
 
@@ -51,7 +52,7 @@ class LoadOptions:
     strict: bool = False
     nulls_match: bool = False
     any_order: bool = False
-    large_table_bytes: int = 2**30
+    large_table_bytes: int = LARGE_TABLE_BYTES
 
 
 @dataclass(frozen=True)
@@ -62,10 +63,6 @@ class Outcome:
     detail: str = ""
 
 
-def held_table(name: str) -> str:
-    return f"held_{name}"
-
-
 def all_succeeded(outcomes: Mapping[str, Outcome]) -> bool:
     return all(outcome.status == SUCCESS for outcome in outcomes.values())
 
@@ -80,19 +77,72 @@ def replicate(
     """Load ``feed`` into ``tables`` and the tables they refer to, and publish each as soon as it is ready.
 
     The warehouse records what a run has published. Calling again with the same ``run_id`` and feed does only
-    what is left, so a run that was cut off can be restarted and nothing loads twice. The same mechanism
-    settles a race: if another job publishes a table first, this run picks up from the newer version.
+    what is left, so a run that was cut off can be restarted at any later time and nothing loads twice. The same
+    mechanism settles a race: if another job publishes a table first, this run picks up from the newer version.
     """
     names, run_id = with_ancestors(tables), run_id or uuid.uuid4().hex
     for attempt in range(1, MAX_ATTEMPTS + 1):
+        if warehouse.has_finished(run_id):
+            return dict.fromkeys(names, Outcome(SUCCESS))
         try:
             with scratch_folder(warehouse.spark) as scratch:
-                return _Attempt(feed, warehouse, names, options, run_id, scratch).run()
+                outcomes = _Attempt(feed, warehouse, names, options, run_id, scratch).run()
+            if all_succeeded(outcomes):
+                warehouse.finish(run_id)
+            return outcomes
         except ConcurrentUpdate as conflict:
             log.info("run %s, attempt %d: %s", run_id, attempt, conflict)
     raise ConcurrentUpdate(f"run {run_id} lost to other writers {MAX_ATTEMPTS} times")
 
 
+@dataclass(frozen=True)
+class TableWriter:
+    """Writes what arriving rows make of the tables of ``base``, and returns the change to publish."""
+
+    warehouse: Warehouse
+    base: Snapshot
+    options: LoadOptions
+    scratch: str
+
+    def grown_dictionary(self, name: str, texts: DataFrame) -> Change:
+        stored = self.base.read(name)
+        entries = loading.new_entries(texts, name, stored, self.base.last_id(name))
+        if estimated_bytes(stored) > self.options.large_table_bytes:
+            return Change(append=self.warehouse.write({name: entries})) | self._guard(name)
+        return Change(replace=self.warehouse.write({name: stored.unionByName(entries)})) | self._guard(name)
+
+    def merged_table(self, table: TableFeed, accepted: DataFrame, origin: DataFrame) -> Change:
+        """``origin`` is the stored source of the accepted rows, which tells their size and texts cheaply."""
+        name, large, only_newer = table.name, self.options.large_table_bytes, self.options.any_order
+        stored, untouched = self.base.read(name, lineage=True), []
+        stored_bytes, incoming = estimated_bytes(stored), self._incoming(table, accepted, origin, stored)
+        if stored_bytes > large:
+            split = split_files(self.base, name, lambda rows: near_ids(rows, incoming, table.key[0]))
+            stored, untouched = split.read(lineage=True), split.kept
+
+        if table.table.natural_key:
+            last_id, nulls_match = self.base.last_id(name), self.options.nulls_match and bool(table.optional_key)
+            merged = loading.merge_by_natural_key(stored, incoming, table, last_id, only_newer, nulls_match)
+        else:
+            merged = upsert(stored, incoming, table.table_key, only_newer)
+        if stored_bytes + estimated_bytes(origin.select(*table.columns)) > large:
+            merged = in_key_ranges(merged, name)
+        return Change(replace=self.warehouse.write({name: merged}), kept_files={name: untouched}) | self._guard(name)
+
+    def _incoming(self, table: TableFeed, accepted: DataFrame, origin: DataFrame, stored: DataFrame) -> DataFrame:
+        """The rows to write. Wherever they will be read more than once, they are reduced and written first."""
+        if table.lookup:
+            dictionary = self.warehouse.snapshot().read(table.lookup.dictionary)
+            accepted = loading.with_dictionary_ids(accepted, table, dictionary, origin)
+        if is_small(stored) and not table.table.natural_key:
+            return loading.in_table_terms(accepted, table)
+        reduced = loading.winners if self.options.nulls_match else loading.written_rows
+        return materialize(reduced(accepted, table), self.scratch)
+
+    def _guard(self, name: str) -> Change:
+        return Change(relies_on=[name], used_ids={name: self.base.last_id(name)} if TABLES[name].natural_key else {})
+
+
 class _Attempt:
     """Loads what a run hasn't published yet. Each table has a thread, which waits for its parents."""
 
@@ -105,17 +155,14 @@ class _Attempt:
         run_id: str,
         scratch: str,
     ):
-        self.feed, self.warehouse, self.names = feed, warehouse, names
+        self.warehouse, self.names = warehouse, names
         self.options, self.run_id, self.scratch = options, run_id, scratch
         self.base = warehouse.snapshot()
         self.published = self.base.steps(run_id)
         self.outcomes: dict[str, Future[Outcome]] = {}
-        held = {
-            name: self.base.read(held_table(name))
-            for name in names
-            if options.any_order and self.base.has(held_table(name))
-        }
-        self.screening = Screening(feed, self._loaded_ids, held, scratch)
+        self.feed = converted(feed, with_discount_places(FEED_COLUMNS, self.base.discount_places))
+        self.screening = Screening(self.feed, self._loaded_ids, self.base if options.any_order else None, scratch)
+        self.writer = TableWriter(warehouse, self.base, options, scratch)
 
     def run(self) -> dict[str, Outcome]:
         spark = self.warehouse.spark
@@ -130,50 +177,27 @@ class _Attempt:
     def _load(self, name: str) -> Outcome:
         if name in self.published:
             return Outcome(SUCCESS)
-        last_id = self.base.last_id(name) if TABLES[name].natural_key else 0
         if TABLES[name].is_dictionary:
-            return self._publish(name, self._write_dictionary(name, last_id))
+            return self._publish(name, self.writer.grown_dictionary(name, self.feed.select(*DICTIONARY_SOURCES[name])))
 
-        self.screening.prepare([name])
+        table, origin = TABLE_FEEDS[name], self._prepared(TABLE_FEEDS[name])
         if stopped := [p for p in TABLES[name].parents if self.outcomes[p].result().status != SUCCESS]:
             return Outcome(UPSTREAM_FAILED, ", ".join(stopped))
         if self.options.strict and (broken := self._record_violations(name)):
             log.error("run %s leaves %s unchanged: %s", self.run_id, name, broken)
             return Outcome(FAILED, broken)
-        return self._publish(name, self._write_table(TABLE_FEEDS[name], last_id))
-
-    def _write_dictionary(self, name: str, last_id: int) -> Change:
-        stored = self.base.read(name)
-        entries = new_entries(self.feed, name, stored, last_id)
-        if estimated_bytes(stored) > self.options.large_table_bytes:
-            return Change(append=self.warehouse.write({name: entries}))
-        return Change(replace=self.warehouse.write({name: stored.unionByName(entries)}))
-
-    def _write_table(self, table: TableFeed, last_id: int) -> Change:
-        name, large = table.name, self.options.large_table_bytes
-        stored, accepted = self.base.read(name, lineage=True), self.screening.accepted(name)
-        stored_bytes, untouched = estimated_bytes(stored), []
-        if stored_bytes > large:
-            touched, untouched = split_files(stored, accepted, table)
-            stored = self.base.read(name, lineage=True, files=touched)
-
-        merged = self._merged(table, stored, accepted, last_id)
-        if stored_bytes + estimated_bytes(self.feed.select(*table.columns)) > large:
-            merged = in_key_ranges(merged, table)
-        contents = {name: merged}
+        change = self.writer.merged_table(table, self.screening.accepted(name), origin)
         if self.options.any_order and table.references:
-            contents[held_table(name)] = self.screening.waiting(name)
-        return Change(replace=self.warehouse.write(contents), kept_files={name: untouched})
+            waiting, held = {held_table(name): self.screening.waiting(name)}, self.screening.revisited(name)
+            change |= Change(replace=self.warehouse.write(waiting), kept_files={held.table: held.kept} if held else {})
+        return self._publish(name, change)
 
-    def _merged(self, table: TableFeed, stored: DataFrame, accepted: DataFrame, last_id: int) -> DataFrame:
-        only_newer = self.options.any_order
-        if table.table.natural_key:
-            nulls_match = self.options.nulls_match and bool(table.optional_key)
-            return merge_by_natural_key(stored, accepted, table, last_id, only_newer, nulls_match)
-        if table.lookup:
-            dictionary = self.warehouse.snapshot().read(table.lookup.dictionary)
-            accepted = with_dictionary_ids(accepted, table, dictionary, self.feed)
-        return merge_by_id(stored, accepted, table, only_newer)
+    def _prepared(self, table: TableFeed) -> DataFrame:
+        """Do the work that needn't wait for the table's parents, and return what its rows will be read from."""
+        if table in FACT_FEEDS:
+            self.base.last_id(table.name)
+            return self.screening.stage_facts()
+        return self.screening.offers(table.name) if table.lookup else self.feed
 
     def _record_violations(self, name: str) -> str:
         """Publish the rules that the feed breaks for a table, each with its first row, and describe them."""
@@ -191,9 +215,7 @@ class _Attempt:
         return self.warehouse.snapshot().read(name).select(TABLES[name].id_column)
 
     def _publish(self, name: str, change: Change) -> Outcome:
-        used_ids = {name: self.base.last_id(name)} if TABLES[name].natural_key else {}
-        change = dataclasses.replace(change, relies_on=[name], run_id=self.run_id, steps=[name], used_ids=used_ids)
-        version = self.warehouse.publish(self.base, change).version
+        version = self.warehouse.publish(self.base, change | Change(run_id=self.run_id, steps=[name])).version
         log.info("run %s published %s in version %d", self.run_id, name, version)
         return Outcome(SUCCESS)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from orderloom.functions.rows import digest
 from orderloom.operators.joins import balanced_join
 from orderloom.operators.reduce import union_all
+from orderloom.plans.file_runs import LOADED_FILES, SET_ASIDE_FILES
 from orderloom.plans.loading import ids_by_text
-from orderloom.schema import TABLES
+from orderloom.plans.replication import QUARANTINE
+from orderloom.schema import LINEAGE, POSITION, TABLES
 from orderloom.sources.database import Database
 from orderloom.sources.warehouse import Snapshot
-from orderloom.workspace import with_known_size
+from orderloom.workspace import empty_table, with_known_size
 
 
 def with_text(rows: DataFrame, column: str, dictionary: DataFrame, text: str) -> DataFrame:
@@ -59,15 +61,16 @@ def by_table(values: Mapping[str, str | int]) -> Column:
     return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("table_name")]
 
 
-def table_changes(before: Snapshot, after: Snapshot) -> DataFrame:
+def table_changes(before: Snapshot, after: Snapshot, tables: Collection[str] = TABLES) -> DataFrame:
     """One row per table: ``rows_before``, ``rows_inserted``, ``rows_updated`` and ``rows_after``.
 
     A row counts as updated if it is gone or any of its values differs. Null is a value like any other, and
     references to a dictionary compare by their text. Only ids and digests are shuffled, all tables at once.
     """
-    marks = [_table_names(before.spark).selectExpr("table_name", "NULL AS id", "NULL AS digest", "NULL AS is_after")]
-    for name, table in TABLES.items():
-        last_id = before.last_id(name) if table.natural_key else None
+    names = _table_names(before.spark, tables)
+    marks = [names.selectExpr("table_name", "NULL AS id", "NULL AS digest", "NULL AS is_after")]
+    for name in tables:
+        last_id = before.last_id(name) if TABLES[name].natural_key else None
         for version, is_after in ((before, False), (after, True)):
             marks.append(_digests(version, name, last_id).withColumn("is_after", F.lit(is_after)))
     ids = (
@@ -145,6 +148,36 @@ def store_control_totals(snapshot: Snapshot) -> DataFrame:
     )
 
 
+def export_accounts(snapshot: Snapshot) -> DataFrame:
+    """What became of each export that folder runs have met.
+
+    ``status`` is 'loaded', or why it was set aside. Of its ``row_count`` rows, ``rejected_rows`` are in the quarantine.
+    It holds the current version of ``orders_won`` orders, and of lines with ``quantity_won`` units in all.
+    """
+    sums = ["rejected_rows", "orders_won", "quantity_won"]
+    orders, lines = (snapshot.read(name, lineage=True) for name in ("orders", "order_items"))
+    facts = [
+        orders.selectExpr("source_file AS file_name", "1L AS orders_won"),
+        # One feed row may have updated several stored lines.
+        lines.select(*LINEAGE, "item_quantity").distinct().toDF("file_name", "row_no", "quantity_won"),
+    ]
+    records = {
+        LOADED_FILES: lambda rows: rows.withColumn("status", F.lit("loaded")),
+        SET_ASIDE_FILES: lambda rows: rows.select("file_name", "status"),
+        QUARANTINE: lambda rows: rows.select(*POSITION).distinct().withColumn("rejected_rows", F.lit(1)),
+    }
+    facts += [facts_in(snapshot.read(name)) for name, facts_in in records.items() if snapshot.has(name)]
+    gathered = empty_table(snapshot.spark, "status string, row_count bigint, rejected_rows bigint")
+    for rows in facts:
+        gathered = gathered.unionByName(rows, allowMissingColumns=True)
+    accounts = gathered.groupBy("file_name").agg(
+        F.expr("max_by(status, (status = 'loaded', status)) AS status"),
+        F.expr("coalesce(max(row_count), 0) AS row_count"),
+        *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in sums],
+    )
+    return accounts.where("status IS NOT NULL")
+
+
 def _digests(snapshot: Snapshot, name: str, last_id: int | None) -> DataFrame:
     """Each row's id and digest. Rows above ``last_id`` are new and need only be counted, so they get neither."""
     table = TABLES[name]
@@ -158,6 +191,6 @@ def _digests(snapshot: Snapshot, name: str, last_id: int | None) -> DataFrame:
     )
 
 
-def _table_names(spark: SparkSession) -> DataFrame:
+def _table_names(spark: SparkSession, tables: Collection[str] = TABLES) -> DataFrame:
     """A row for every table, so that an empty one shows in a report too."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(TABLES))).alias("table_name"))
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias("table_name"))

@@ -3,12 +3,13 @@
 Two rules need more than the row itself: a file may hold only one version of a key, and a reference needs
 its parent. Both are settled on distinct keys, which gives a list of keys per rule. A list that is measured
 to be short is broadcast. Long ones are turned into bitmaps of rows, so that however many rules there are, the
-feed's wide rows are shuffled once at most.
+feed's wide rows are shuffled once at most. Whatever a rule has to find out first, it finds in a narrow copy of the
+feed's positions, ids and numbers, so the passes over the feed don't multiply as the tables grow.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -16,14 +17,18 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.conversions import converted
+from orderloom.functions.numbers import IntegerRule
 from orderloom.functions.rows import all_set
 from orderloom.operators.joins import balanced_join, within_range_of
 from orderloom.operators.marks import marks_of, with_marks
 from orderloom.operators.merge import unmatched
 from orderloom.operators.reduce import distinct_in_file, last_per_key, union_all
 from orderloom.operators.sizing import is_small
-from orderloom.plans.mapping import LINE_NUMBERS, TABLE_FEEDS, TableFeed
-from orderloom.schema import FEED_COLUMNS, POSITION
+from orderloom.plans.layout import Split, split_files
+from orderloom.plans.mapping import FACT_FEEDS, LINE_NUMBERS, TABLE_FEEDS, TableFeed
+from orderloom.schema import FEED_COLUMNS, POSITION, UNCONVERTED
+from orderloom.sources.warehouse import Snapshot
 from orderloom.threads import in_parallel, once_per_key
 from orderloom.workspace import materialize, with_known_size
 
@@ -50,10 +55,15 @@ class Check:
     def on(self) -> list[str]:
         return ["id", "file_name"] if self.reason == CONFLICT else ["id"]
 
-    def id(self) -> Column:
+    def id(self, rows: DataFrame) -> Column:
         """The column as a bigint; null where it holds no valid id."""
-        rule = next((rule for rule in LINE_NUMBERS if rule.column == self.column), None)
-        return rule.value() if rule else F.col(self.column)
+        if dict(rows.dtypes)[self.column] == "bigint":
+            return F.col(self.column)
+        return _integer(next(rule for rule in LINE_NUMBERS if rule.column == self.column))
+
+
+def held_table(name: str) -> str:
+    return f"held_{name}"
 
 
 def conflict_checks(table: TableFeed) -> list[Check]:
@@ -88,25 +98,36 @@ def file_candidates(feed: DataFrame, table: TableFeed) -> DataFrame:
     return last_per_key(file_versions(feed, table), [*table.key, "file_name"], ["row_no"])
 
 
+def candidate_rows(feed: DataFrame, table: TableFeed) -> DataFrame:
+    """The rows that a table would take if all their parents were there, each at the position that counts for it."""
+    if table.lookup:
+        return file_candidates(feed, table)
+    return _from_facts(_facts_of(feed), table) if table in FACT_FEEDS else file_versions(feed, table).drop("copies")
+
+
 class Screening:
     """The verdicts on one feed. What several tables need is computed once, even across threads.
 
     ``parent_ids`` gives the distinct ids that a table holds after its own load; it may block until then.
-    ``held`` has rows from earlier feeds that still wait for a parent, by table; they are judged anew.
+    ``held`` is a version whose ``held_<table>`` rows, left by earlier feeds, are taken once their parents are there.
     """
 
     def __init__(
         self,
         feed: DataFrame,
         parent_ids: Callable[[str], DataFrame],
-        held: Mapping[str, DataFrame] | None = None,
+        held: Snapshot | None = None,
         scratch: str | None = None,
     ):
-        self.feed = feed
-        self._held = held or {}
+        self.feed = converted(feed, {})
+        self.offers = once_per_key(self._stage_offers)
+        self.revisited = once_per_key(self._split_held)
+        self._base = held
+        self._held = [name for name in TABLE_FEEDS if held and held.has(held_table(name))]
+        self._facts = _facts_of(self.feed)
+        self._staged = once_per_key(lambda _: materialize(self._facts, scratch))
         self._scratch = scratch
         self._parent_ids = once_per_key(lambda parent: parent_ids(parent).toDF("id"))
-        self._offers = once_per_key(self._stage_offers)
         self._conflicts = once_per_key(self._find_conflicts)
         self._absent_ids = once_per_key(self._find_absent_ids)
         self._marks = once_per_key(self._mark_offenders)
@@ -114,14 +135,19 @@ class Screening:
 
     def prepare(self, names: Iterable[str]) -> None:
         """Do now, side by side, the work for these tables that needn't wait for their parents."""
-        in_parallel(self.feed.sparkSession, self._offers, [name for name in names if TABLE_FEEDS[name].lookup])
+        in_parallel(self.feed.sparkSession, self.offers, [name for name in names if TABLE_FEEDS[name].lookup])
+
+    def stage_facts(self) -> DataFrame:
+        """Write the narrow copy of the feed, unless that has been done. Lines and deliveries then come from it too."""
+        self._facts = self._staged(None)
+        return self._facts
 
     def accepted(self, name: str) -> DataFrame:
         """The rows that a table takes, each at the position that counts for it."""
         return self._sound_rows(name).where("NOT orphan").drop("orphan")
 
     def waiting(self, name: str) -> DataFrame:
-        """The rows, held ones included, that a table would take if their parents were there."""
+        """The rows that a table would take if their parents were there, with those of the ``revisited`` files."""
         rows = self._sound_rows(name).where("orphan").drop("orphan")
         # A rerun brings the held rows again.
         return rows.distinct() if name in self._held else rows
@@ -142,32 +168,35 @@ class Screening:
         return (
             self.verdicts(names, with_missing_parents)
             .where(" OR ".join(f"{name} IS NOT NULL" for name in names))
-            .selectExpr(f"stack({len(names)}, {pairs}) AS (table_name, reason)", *POSITION, *FEED_COLUMNS)
+            .selectExpr(f"stack({len(names)}, {pairs}) AS (table_name, reason)", *POSITION, *FEED_COLUMNS, UNCONVERTED)
             .where("reason IS NOT NULL")
         )
 
     def flagged_feed(self, checks: Iterable[Check]) -> DataFrame:
         """The feed with each check's ``flag``."""
+        return self._flagged_by_position(self.feed, checks)
+
+    def _flagged_by_position(self, rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
         checks = list(dict.fromkeys(checks))
         marks = dict(zip(checks, in_parallel(self.feed.sparkSession, self._marks, checks)))
-        rows = self._flagged(self.feed, [check for check in checks if marks[check] is None])
+        rows = self._flagged(rows, [check for check in checks if marks[check] is None])
         by_bitmap = {check.flag: marks[check] for check in checks if marks[check] is not None}
         return with_marks(rows, by_bitmap) if by_bitmap else rows
 
-    def _flagged(self, rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
-        """Add each check's ``flag`` by a join with its list."""
-        flagged = rows
+    def _flagged(self, rows: DataFrame, checks: Iterable[Check], origin: DataFrame | None = None) -> DataFrame:
+        """Add each check's ``flag`` by a join with its list. Hot ids are looked for in the rows' ``origin``."""
+        flagged, origin = rows, rows if origin is None else origin
         for check in checks:
             if self._has_few_parents(check):
                 keys, breaks = self._parent_ids(check.table), "listed IS NULL AND id IS NOT NULL"
             else:
                 keys, breaks = self._offenders(check), "listed IS NOT NULL"
             joined = balanced_join(
-                flagged.withColumn("id", check.id()),
+                flagged.withColumn("id", check.id(rows)),
                 keys.selectExpr("*", "true AS listed"),
                 check.on,
                 spread_by=list(POSITION),
-                keys_from=rows.withColumn("id", check.id()),
+                keys_from=origin.withColumn("id", check.id(origin)),
             )
             flagged = joined.selectExpr(*flagged.columns, f"{breaks} AS {check.flag}")
         return flagged
@@ -176,7 +205,7 @@ class Screening:
         """Bitmaps of the feed rows that break a check, unless its list is short enough to broadcast."""
         if self._has_few_parents(check) or is_small(self._offenders(check)):
             return None
-        ids = self.feed.select(*POSITION, check.id().alias("id"))
+        ids = self.stage_facts().select(*POSITION, F.col(check.column).alias("id"))
         offending = balanced_join(ids, self._offenders(check), check.on, "left_semi", spread_by="row_no")
         return materialize(marks_of(offending), self._scratch)
 
@@ -191,47 +220,95 @@ class Screening:
         return materialize(file_offers(self.feed, TABLE_FEEDS[name]), self._scratch)
 
     def _find_conflicts(self, name: str) -> DataFrame:
-        keys = self._offers(name).where("disagree").select(*TABLE_FEEDS[name].key, "file_name")
+        keys = self.offers(name).where("disagree").select(*TABLE_FEEDS[name].key, "file_name")
         return with_known_size(keys.toDF("id", "file_name"), self._scratch)
 
     def _find_absent_ids(self, parent: str) -> DataFrame:
-        sources = [(self.feed, parent_checks(*TABLE_FEEDS.values()))]
-        sources += [(rows, parent_checks(TABLE_FEEDS[name])) for name, rows in self._held.items()]
+        sources = [(self.stage_facts(), parent_checks(*TABLE_FEEDS.values()))]
+        sources += [(self._base.read(held_table(name)), parent_checks(TABLE_FEEDS[name])) for name in self._held]
         wanted = []
         for rows, checks in sources:
-            if ids := [check.id() for check in checks if check.table == parent]:
+            if ids := [check.column for check in checks if check.table == parent]:
                 wanted.append(rows.select(F.explode(F.array(*ids)).alias("id")))
         distinct = materialize(union_all(wanted).where("id IS NOT NULL").distinct(), self._scratch)
         present = within_range_of(self._parent_ids(parent), distinct, "id")
         return materialize(unmatched(distinct, present, ["id"]), self._scratch)
 
+    def _split_held(self, name: str) -> Split | None:
+        """The files of held rows to read again: those with a row that is free to go, or that this feed may repeat."""
+        if name not in self._held:
+            return None
+        checks, arriving = parent_checks(TABLE_FEEDS[name]), self.stage_facts().select("file_name").distinct()
+
+        def concerned(held: DataFrame) -> DataFrame:
+            states = self._flagged(held, checks).selectExpr("file_path", "file_name", _orphan(checks)).distinct()
+            marked = states.join(arriving.withColumn("again", F.lit(True)), "file_name", "left")
+            return marked.where("again OR NOT orphan")
+
+        return split_files(self._base, held_table(name), concerned)
+
     def _find_sound_rows(self, name: str) -> DataFrame:
         """The rows that break no rule, except that an ``orphan`` lacks a parent."""
         table = TABLE_FEEDS[name]
-        checks = parent_checks(table)
+        checks, facts = parent_checks(table), self._facts
         if table.lookup:
-            sources = [self._flagged(self._offers(name).where("NOT disagree"), checks)]
+            sources = [self._flagged(self.offers(name).where("NOT disagree"), checks)]
         elif table.repeats_count:
-            sources = [_complete(self.flagged_feed(checks), table).where(~_has_bad_number(table))]
+            sources = [self._flagged_by_position(_from_facts(facts, table), checks)]
+        elif table in FACT_FEEDS:
+            sources = [self._flagged(_from_facts(facts, table), checks, origin=facts)]
         else:
-            sources = [self._flagged(file_versions(self.feed, table), checks)]
-        if name in self._held:
-            sources.append(self._flagged(self._held[name], checks))
-        orphan = " OR ".join(check.flag for check in checks) or "false"
-        return union_all(rows.selectExpr(*POSITION, *table.columns, f"{orphan} AS orphan") for rows in sources)
+            sources = [file_versions(self.feed, table)]
+        if held := self.revisited(name):
+            sources.append(self._flagged(held.read(), checks))
+        return union_all(rows.selectExpr(*POSITION, *table.columns, _orphan(checks)) for rows in sources)
+
+
+def _orphan(checks: Iterable[Check]) -> str:
+    return f"{' OR '.join(check.flag for check in checks) or 'false'} AS orphan"
+
+
+def _facts_of(feed: DataFrame) -> DataFrame:
+    """Each row's position, ids, delivery times and line numbers as integers, and which tables find a bad number."""
+    columns = {name: F.col(name) for table in FACT_FEEDS for name in (*POSITION, "store_id", *table.columns)}
+    columns.update({rule.column: _integer(rule) for rule in LINE_NUMBERS})
+    columns.update({f"bad_in_{table.name}": _misfits(table) | _has_bad_number(table) for table in FACT_FEEDS})
+    return feed.select(*[value.alias(name) for name, value in columns.items()])
+
+
+def _from_facts(facts: DataFrame, table: TableFeed) -> DataFrame:
+    sound = facts.where(all_set(table.required_key)).where(f"NOT bad_in_{table.name}")
+    return (sound if table.repeats_count else distinct_in_file(sound, table.columns)).select(*POSITION, *table.columns)
 
 
 def _complete(feed: DataFrame, table: TableFeed) -> DataFrame:
-    return feed.where(all_set([*table.required_key, table.lookup.text] if table.lookup else table.required_key))
+    rows = feed.where(all_set([*table.required_key, table.lookup.text] if table.lookup else table.required_key))
+    return rows.where(~_misfits(table)) if UNCONVERTED in feed.columns else rows
+
+
+def _integer(rule: IntegerRule) -> Column:
+    """A line number; one that its file held more exactly than a double can is taken from its text."""
+    return F.coalesce(rule.value(), rule.value_of_text(F.col(UNCONVERTED)[rule.column]))
+
+
+def _misfits(table: TableFeed) -> Column:
+    """Whether a value that the table depends on, other than a line number, couldn't be converted."""
+    names = ", ".join(f"'{name}'" for name in table.converted_columns)
+    return F.expr(f"{UNCONVERTED} IS NOT NULL AND arrays_overlap(map_keys({UNCONVERTED}), array({names}))")
 
 
 def _has_bad_number(table: TableFeed) -> Column:
-    return reduce(or_, (rule.is_bad() for rule in table.numbers), F.lit(False))
+    as_text = {rule: F.col(UNCONVERTED)[rule.column] for rule in table.numbers}
+    bad = (rule.is_bad() | (text.isNotNull() & rule.value_of_text(text).isNull()) for rule, text in as_text.items())
+    return reduce(or_, bad, F.lit(False))
 
 
 def _reason(table: TableFeed, checks: Iterable[Check]) -> Column:
     """The first rule that a flagged row breaks; null if it breaks none or drops out for lack of a text."""
-    reason = F.when(~all_set(table.required_key), NULL_KEY).when(_has_bad_number(table), BAD_NUMBER)
+    reason = F.when(_misfits(table), BAD_NUMBER).when(~all_set(table.required_key), NULL_KEY)
+    reason = reason.when(_has_bad_number(table), BAD_NUMBER)
     for check in checks:
         reason = reason.when(F.col(check.flag), check.reason)
-    return F.when(all_set([table.lookup.text]), reason) if table.lookup else reason
+    if not table.lookup:
+        return reason
+    return F.when(F.coalesce(table.lookup.text, F.col(UNCONVERTED)[table.lookup.text]).isNotNull(), reason)

@@ -3,7 +3,7 @@
 The values of new ids are open, so the statements for single tables leave out the columns that hold them.
 """
 
-from orderloom.schema import TABLES
+from orderloom.schema import TABLES, Table
 from orderloom.sources.sql import FEED
 
 # One run. It reads the tables {old}_users, {old}_drivers, ... and defines {new}_users, {new}_drivers, ...
@@ -149,7 +149,8 @@ _NEW_IDS = {"first": 10**20, "second": 2 * 10**20}
 _EARLY, _LATE = "file_name < '2026-03-16'", "file_name >= '2026-03-16'"
 
 
-def _run(old: str = "stored", new: str = "first", files: str = "true", equals: str = "=") -> str:
+def one_run(old: str = "stored", new: str = "first", files: str = "true", equals: str = "=") -> str:
+    """Common table expressions for a run over the feed's ``files``, from the tables ``old`` to the tables ``new``."""
     return _RUN.format(old=old, new=new, files=files, equals=equals, ids=_NEW_IDS[new])
 
 
@@ -179,7 +180,7 @@ def _updated(old: str, new: str) -> str:
     return f"(SELECT count(*) FROM (FROM {old}_text_{{name}} EXCEPT FROM {new}_text_{{name}}))"
 
 
-_LOADED = f"WITH {FEED}, {_run()}"
+_LOADED = f"WITH {FEED}, {one_run()}"
 
 LOADED_USERS = f"{_LOADED} FROM first_users"
 
@@ -212,7 +213,7 @@ _DELIVERIES = "SELECT TRY_CAST(delivery_id AS bigint) AS stored_id, * EXCLUDE (d
 
 LOADED_DELIVERIES = f"{_LOADED} {_DELIVERIES}"
 
-LOADED_DELIVERIES_WITH_MATCHING_NULLS = f"WITH {FEED}, {_run(equals='IS NOT DISTINCT FROM')} {_DELIVERIES}"
+LOADED_DELIVERIES_WITH_MATCHING_NULLS = f"WITH {FEED}, {one_run(equals='IS NOT DISTINCT FROM')} {_DELIVERIES}"
 
 CHANGES_OF_ONE_RUN = f"{_LOADED}, {_as_text('stored')}, {_as_text('first')} " + _per_table(
     f"{_size('stored')} AS rows_before, {_size('first')} - {_size('stored')} AS rows_inserted, "
@@ -221,7 +222,7 @@ CHANGES_OF_ONE_RUN = f"{_LOADED}, {_as_text('stored')}, {_as_text('first')} " +
 
 
 def _two_runs(first_files: str, second_files: str, more_columns: str) -> str:
-    runs = f"{_run(files=first_files)}, {_run('first', 'second', second_files)}"
+    runs = f"{one_run(files=first_files)}, {one_run('first', 'second', second_files)}"
     sizes = f"{_size('first')} AS rows_first, {_size('second')} AS rows_second"
     return f"WITH {FEED}, {runs}, {_as_text('first')}, {_as_text('second')} " + _per_table(f"{sizes}, {more_columns}")
 
@@ -239,16 +240,21 @@ SIZES_AROUND_A_RESTART = f"{_LOADED} " + _per_table(
     f"AS rows_at_stop, {_size('first')} AS rows_final"
 )
 
-_REJECTED = f"""{_LOADED},
-rejected AS (
-    SELECT 'users' AS table_name, file_name, row_no, 'null_key' AS reason FROM feed WHERE user_id IS NULL
-    UNION ALL SELECT 'drivers', file_name, row_no, 'null_key' FROM feed WHERE driver_id IS NULL
+
+def rejections() -> str:
+    """The common table expression ``rejected``: what the first run puts in the quarantine."""
+    return """rejected AS (
+    SELECT 'users' AS table_name, file_name, row_no, 'null_key' AS reason FROM first_feed WHERE user_id IS NULL
+    UNION ALL SELECT 'drivers', file_name, row_no, 'null_key' FROM first_feed WHERE driver_id IS NULL
     UNION ALL SELECT 'stores', file_name, row_no, reason FROM first_stores_judged WHERE reason NOTNULL
     UNION ALL SELECT 'items', file_name, row_no, reason FROM first_items_judged WHERE reason NOTNULL
     UNION ALL SELECT 'orders', file_name, row_no, reason FROM first_orders_judged WHERE reason NOTNULL
     UNION ALL SELECT 'order_items', file_name, row_no, reason FROM first_order_items_judged WHERE reason NOTNULL
     UNION ALL SELECT 'deliveries', file_name, row_no, reason FROM first_deliveries_judged WHERE reason NOTNULL)"""
 
+
+_REJECTED = f"{_LOADED}, {rejections()}"
+
 REJECTED_ROWS = f"{_REJECTED} FROM rejected"
 
 STRICT_RUN_STATUSES = f"""{_REJECTED},
@@ -269,7 +275,7 @@ SELECT table_name, status, if(status = 'success', loaded_rows, stored_rows) AS r
 
 _EMPTY = ", ".join(f"empty_{name} AS (FROM stored_{name} LIMIT 0)" for name in TABLES)
 
-ORDERS_OF_A_FIRST_LOAD = f"""WITH {FEED}, {_EMPTY}, {_run("empty")}, {_as_text("first")}
+ORDERS_OF_A_FIRST_LOAD = f"""WITH {FEED}, {_EMPTY}, {one_run("empty")}, {_as_text("first")}
 SELECT order_id, address_id AS address, user_phone, store_address_id AS store_address,
     (SELECT count(*) FROM first_order_items l WHERE l.order_id = o.order_id) AS line_count,
     (SELECT count(*) FROM first_deliveries d WHERE d.order_id = o.order_id) AS delivery_count,
@@ -384,3 +390,60 @@ SELECT order_id, item_id,
                  + row_number() OVER (PARTITION BY id IS NULL ORDER BY arrival)) AS order_item_id,
     id IS NULL AS is_new
 FROM pairs LEFT JOIN stored USING (order_id, item_id)"""
+
+# A replay ends where a load would if the placeholders had been stored from the start.
+_PLACEHOLDERS = """
+due AS (FROM rejected JOIN feed USING (file_name, row_no) WHERE reason = 'missing_parent'),
+blank_stores AS (SELECT DISTINCT store_id FROM due WHERE table_name = 'orders'),
+blank_orders AS (
+    SELECT order_id FROM due EXCEPT SELECT order_id FROM due WHERE table_name = 'orders'
+    EXCEPT SELECT order_id FROM first_orders),
+blank_items AS (
+    SELECT unnest([item_id, TRY_CAST(item_replaced_id AS bigint)]) AS item_id FROM due WHERE table_name = 'order_items'
+    EXCEPT SELECT item_id FROM first_items EXCEPT SELECT NULL)"""
+
+_FILLED = ", ".join(
+    f"filled_{name} AS (FROM stored_{name} UNION ALL BY NAME FROM blank_{name})"
+    if name in ("stores", "orders", "items")
+    else f"filled_{name} AS (FROM stored_{name})"
+    for name in TABLES
+)
+
+
+def _changed_by_key(old: str, new: str) -> str:
+    """Defines changed_users, ...: the rows of ``new`` that ``old`` has with other values, whatever their new ids."""
+
+    def comparable(version: str, table: Table) -> str:
+        identity = table.id_column
+        if table.natural_key:
+            identity = f"(TRY_CAST({identity} AS bigint), {', '.join(table.natural_key)})"
+        complete = " AND ".join(f"{name} NOTNULL" for name in (table.id_column, *table.natural_key))
+        values = f"row({', '.join(table.value_columns)})"
+        return f"(SELECT {identity} AS identity, {values} AS state FROM {version}_text_{table.name} WHERE {complete})"
+
+    return ", ".join(
+        f"""changed_{name} AS (
+            SELECT 1 FROM {comparable(old, table)} a JOIN {comparable(new, table)} b
+            ON a.identity IS NOT DISTINCT FROM b.identity WHERE a.state IS DISTINCT FROM b.state)"""
+        for name, table in TABLES.items()
+    )
+
+
+_COMPARED = f"{_as_text('first')}, {_as_text('second')}, {_changed_by_key('first', 'second')}"
+
+_REPLAY_COUNTS = _per_table(
+    "(SELECT count(*) FROM due WHERE due.table_name = '{name}') AS rows_replayed, "
+    f"{_size('filled')} - {_size('stored')} AS placeholders, "
+    f"{_size('second')} - {_size('first')} - {_size('filled')} + {_size('stored')} AS rows_inserted, "
+    f"{_size('changed')} AS rows_updated, {_size('second')} AS rows_after"
+)
+
+CHANGES_OF_A_REPLAY = f"""{_REJECTED}, {_PLACEHOLDERS}, {_FILLED}, {one_run("filled", "second")}, {_COMPARED}
+FROM ({_REPLAY_COUNTS}) WHERE table_name IN ('stores', 'items', 'orders', 'order_items', 'deliveries')"""
+
+_WITHOUT_ONE_DAY = one_run("stored", "second", "NOT starts_with(file_name, '2026-03-14')")
+
+CHANGES_OF_A_WITHDRAWAL = f"{_LOADED}, {_WITHOUT_ONE_DAY}, {_COMPARED} " + _per_table(
+    f"{_size('first')} AS rows_loaded, {_size('first')} - {_size('second')} AS rows_removed, "
+    f"{_size('changed')} AS rows_reverted, {_size('second')} AS rows_after"
+)

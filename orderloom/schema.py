@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
+DISCOUNT_PLACES = 9
+
 # The columns of an export file: one row per order, line and delivery.
 FEED_COLUMNS = {
     "order_id": "bigint",
@@ -21,7 +23,7 @@ FEED_COLUMNS = {
     "created_at": "timestamp_ntz",
     "paid_at": "timestamp_ntz",
     "payment_type": "string",
-    "order_discount": "decimal(38,9)",
+    "order_discount": f"decimal(38,{DISCOUNT_PLACES})",
     "order_cancellation_reason": "string",
     "item_quantity": "double",
     "item_price": "double",
@@ -36,6 +38,9 @@ FEED_COLUMNS = {
 # Where a feed row lies. The pair identifies the row, and "later" always means greater in this order.
 POSITION = {"file_name": "string", "row_no": "bigint"}
 
+# A feed read from files has one more column of this name: the text of each value that its column's type can't hold.
+UNCONVERTED = "unconverted"
+
 # The position of the feed row that last wrote a table row; null for rows that no load has touched.
 LINEAGE = {"source_file": "string", "source_row": "bigint"}
 
@@ -110,7 +115,7 @@ TABLES = {
                 "created_at": "timestamp_ntz",
                 "paid_at": "timestamp_ntz",
                 "payment_type": "string",
-                "order_discount": "decimal(38,9)",
+                "order_discount": f"decimal(38,{DISCOUNT_PLACES})",
                 "order_cancellation_reason": "string",
             },
             references={"user_id": "users", "store_id": "stores", "address_id": "addresses"},
@@ -152,6 +157,11 @@ def ddl(*column_sets: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for columns in column_sets for name, kind in columns.items())
 
 
+def with_discount_places(columns: Mapping[str, str], places: int) -> dict[str, str]:
+    """The same columns, with another number of decimal places for ``order_discount``."""
+    return {name: f"decimal(38,{places})" if name == "order_discount" else kind for name, kind in columns.items()}
+
+
 def feed_columns_of_type(kind: str) -> list[str]:
     return [name for name, declared in FEED_COLUMNS.items() if declared == kind]
 

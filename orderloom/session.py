@@ -14,11 +14,6 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Sketches are kept per file or store; beyond the default of 128 per task, Spark would sort the rows instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # The trackers' state grows with the number of orders, so it belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 LOCAL_JAVA_OPTIONS = (

@@ -9,15 +9,17 @@ JDBC passes timestamps through their time zone.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
+from dataclasses import dataclass
 from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.functions.rows import digest
-from orderloom.schema import TABLES, Table, generations
+from orderloom.schema import DISCOUNT_PLACES, TABLES, Table, generations, with_discount_places
 from orderloom.sources.warehouse import Change, ConcurrentUpdate, Snapshot, Warehouse
 from orderloom.threads import in_parallel
 from orderloom.workspace import new_location, runs_in_one_process
@@ -39,6 +41,16 @@ MAX_STAGING_ATTEMPTS = 5
 URL_SETTING = "spark.orderloom.database.url"
 
 
+@dataclass(frozen=True)
+class Staged:
+    """The staging table ``name`` with ``rows`` for ``table``, of which ``removals`` only name an id that has to go."""
+
+    table: Table
+    name: str
+    rows: int
+    removals: int
+
+
 class Database:
     """The database at a JDBC ``url``. At most ``connections`` tasks read or write a table at a time."""
 
@@ -49,18 +61,19 @@ class Database:
         self.properties = dict(properties or {})
         self._types = DERBY_TYPES if url.startswith("jdbc:derby:") else STANDARD_TYPES
 
-    def create_tables(self, enforce_rules: bool = True) -> None:
+    def create_tables(self, enforce_rules: bool = True, discount_places: int = DISCOUNT_PLACES) -> None:
         """Create the tables that don't exist yet; without ``enforce_rules``, with primary keys only.
 
-        Dictionary texts get no unique constraint: the warehouse keeps them unique, and a constraint would
-        refuse a rename that swaps two of them.
+        Dictionary texts get no unique constraint: the warehouse keeps them unique, and an index would refuse the
+        longest of them. ``sync`` does respect such a constraint where it finds one.
         """
         existing = self._table_names()
         with self._transaction() as execute:
             for table in TABLES.values():
                 if table.name not in existing:
                     rules = [f"PRIMARY KEY ({table.id_column})", *(_rules(table) if enforce_rules else [])]
-                    execute(f"CREATE TABLE {table.name} ({self._columns(table)}, {', '.join(rules)})")
+                    columns = self._columns(with_discount_places(table.columns, discount_places))
+                    execute(f"CREATE TABLE {table.name} ({columns}, {', '.join(rules)})")
             if VERSIONS not in existing:
                 execute(f"CREATE TABLE {VERSIONS} ({VERSIONS_COLUMNS})")
                 for name in TABLES:
@@ -69,29 +82,41 @@ class Database:
     def sync(self, warehouse: Warehouse, version: int | None = None) -> dict[str, int]:
         """Bring the database up to ``version``, by default the newest; returns the rows sent per table.
 
-        Only changed rows are sent, parents before children. A table's rows and its version commit together, so
-        after a failure the next call carries on. Rows are never deleted, not even those that maintenance has
-        removed from the warehouse.
+        Only changed and removed rows are sent, parents before children. A table's rows and its version commit
+        together, so after a failure the next call carries on. If rows have been removed, as by a rename that merged
+        entries, all tables commit together, because a row can go only after those that referred to it have changed.
         """
         if self._numbers(f"SELECT count(*) FROM {VERSIONS} WHERE warehouse <> '{warehouse.identity}'") != [0]:
             raise ValueError(f"the database follows another warehouse than {warehouse.root}, with other ids")
-        wanted, sent = warehouse.snapshot(version), {}
-
-        def sync_table(name: str) -> int:
-            (present,) = self._numbers(f"SELECT version FROM {VERSIONS} WHERE table_name = '{name}'")
-            if present >= wanted.version:
-                return 0
-            rows = wanted.read(name) if present == NEVER else _changed(warehouse.snapshot(present), wanted, name)
-            with self._staged(TABLES[name], rows) as (staging, count), self._transaction() as execute:
-                reached = f"warehouse = '{warehouse.identity}', version = {wanted.version}"
-                if not execute(f"UPDATE {VERSIONS} SET {reached} WHERE table_name = '{name}' AND version = {present}"):
-                    raise ConcurrentUpdate(f"another job has sent {name} to the database")
-                execute(_merge_statement(TABLES[name], staging))
-            return count
-
-        for names in generations():
-            sent.update(zip(names, in_parallel(self.spark, sync_table, names)))
-        return sent
+        wanted = warehouse.snapshot(version)
+        present = {
+            name: self._numbers(f"SELECT version FROM {VERSIONS} WHERE table_name = '{name}'")[0] for name in TABLES
+        }
+        behind = [name for name in TABLES if present[name] < wanted.version]
+
+        with ExitStack() as staging_tables:
+
+            def stage(name: str) -> Staged:
+                rows = _changed(None if present[name] == NEVER else warehouse.snapshot(present[name]), wanted, name)
+                return staging_tables.enter_context(self._staged(TABLES[name], rows))
+
+            def commit(tables: Sequence[Staged]) -> None:
+                with self._transaction() as execute:
+                    for name in (staged.table.name for staged in tables):
+                        reached = f"warehouse = '{warehouse.identity}', version = {wanted.version}"
+                        unchanged = f"table_name = '{name}' AND version = {present[name]}"
+                        if not execute(f"UPDATE {VERSIONS} SET {reached} WHERE {unchanged}"):
+                            raise ConcurrentUpdate(f"another job has sent {name} to the database")
+                    for statement in sync_statements(tables, self.url.startswith("jdbc:postgresql:")):
+                        execute(statement)
+
+            staged = dict(zip(behind, in_parallel(self.spark, stage, behind)))
+            if any(table.removals for table in staged.values()):
+                commit(list(staged.values()))
+            else:
+                for names in generations():
+                    in_parallel(self.spark, commit, [[staged[name]] for name in names if name in staged])
+        return {name: staged[name].rows if name in staged else 0 for name in TABLES}
 
     def copy_to(self, root: str) -> Warehouse:
         """Start a warehouse from the database's nine tables, keeping all ids. Nothing may write to them meanwhile."""
@@ -109,35 +134,36 @@ class Database:
         return rows.selectExpr(*[f"CAST({column} AS {kind}) AS {column}" for column, kind in table.columns.items()])
 
     @contextmanager
-    def _staged(self, table: Table, rows: DataFrame) -> Iterator[tuple[str, int]]:
-        """The name and size of a staging table that holds each of the rows once.
+    def _staged(self, table: Table, rows: DataFrame) -> Iterator[Staged]:
+        """A staging table that holds each of the rows once.
 
         A task that had committed before its executor was lost leaves its rows twice; then all are staged anew.
         """
         for _ in range(MAX_STAGING_ATTEMPTS):
-            with self._staging_table(table) as staging:
+            with self._staging_table(table, dict(rows.dtypes)) as staging:
                 spelling = self.spark.read.jdbc(self.url, staging, properties=self.properties).columns
                 writer = rows.toDF(*spelling).write.options(numPartitions=self.connections, batchsize=10_000)
                 writer.jdbc(self.url, staging, "append", self.properties)
                 count, distinct = self._numbers(f"SELECT count(*), count(DISTINCT {table.id_column}) FROM {staging}")
                 if count == distinct:
-                    yield staging, count
+                    (removals,) = self._numbers(f"SELECT count(*) FROM {staging} WHERE removed = 1")
+                    yield Staged(table, staging, count, removals)
                     return
         raise RuntimeError(f"tasks kept repeating while {table.name} was staged; turn spark.speculation off")
 
     @contextmanager
-    def _staging_table(self, table: Table) -> Iterator[str]:
+    def _staging_table(self, table: Table, columns: Mapping[str, str]) -> Iterator[str]:
         staging = f"staging_{table.name}_{uuid.uuid4().hex}"
         with self._transaction() as execute:
-            execute(f"CREATE TABLE {staging} ({self._columns(table)})")
+            execute(f"CREATE TABLE {staging} ({self._columns(columns)})")
         try:
             yield staging
         finally:
             with self._transaction() as execute:
                 execute(f"DROP TABLE {staging}")
 
-    def _columns(self, table: Table) -> str:
-        return ", ".join(f"{name} {self._types.get(kind, kind)}" for name, kind in table.columns.items())
+    def _columns(self, columns: Mapping[str, str]) -> str:
+        return ", ".join(f"{name} {self._types.get(kind, kind)}" for name, kind in columns.items())
 
     def _connect(self) -> closing[JavaObject]:
         java = self.spark._jvm.java
@@ -173,26 +199,59 @@ class Database:
 def trial_database(spark: SparkSession) -> Database:
     """The database named by ``spark.orderloom.database.url``, or in a local session a new embedded one.
 
-    Only this process can reach an embedded database. The tables get no rules beyond their primary keys,
+    Only this process can reach an embedded database. Its tables get no rules beyond their primary keys,
     because dumps under trial may break the others.
     """
     url = spark.conf.get(URL_SETTING, None)
     if not url and not runs_in_one_process(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
     database = Database(spark, url or f"jdbc:derby:{urlsplit(new_location(spark, 'database')).path};create=true")
-    database.create_tables(enforce_rules=False)
+    database.create_tables(enforce_rules=bool(url))
     return database
 
 
-def _changed(before: Snapshot, after: Snapshot, name: str) -> DataFrame:
+def sync_statements(tables: Sequence[Staged], advance_sequences: bool) -> list[str]:
+    """What applies the staged tables, given parents first, without breaking a reference or a unique key on the way.
+
+    Rows that are to go or to be renamed first give up their unique key, which another row may be about to take. Then
+    parents and children are merged in that order, and last the removed rows go, children first. With
+    ``advance_sequences``, PostgreSQL's own id sequences are moved past the ids sent, so other writers can go on.
+    """
+    statements = []
+    for staged in tables:
+        table = staged.table
+        if table.is_dictionary or (table.natural_key and staged.removals):
+            which = "" if table.is_dictionary else " WHERE removed = 1"
+            statements.append(f"UPDATE {table.name} SET {table.natural_key[0]} = NULL WHERE {_among(staged, which)}")
+        statements.append(_merge_statement(table, staged.name))
+        if advance_sequences and table.natural_key and staged.rows:
+            sequence = f"pg_get_serial_sequence('{table.name}', '{table.id_column}')"
+            last_id = f"greatest(nextval({sequence}), (SELECT max({table.id_column}) FROM {staged.name}))"
+            statements.append(f"DO $$ BEGIN PERFORM setval({sequence}, {last_id}); END $$")
+    for staged in reversed(tables):
+        if staged.removals:
+            statements.append(f"DELETE FROM {staged.table.name} WHERE {_among(staged, ' WHERE removed = 1')}")
+    return statements
+
+
+def _among(staged: Staged, condition: str) -> str:
+    return f"{staged.table.id_column} IN (SELECT {staged.table.id_column} FROM {staged.name}{condition})"
+
+
+def _changed(before: Snapshot | None, after: Snapshot, name: str) -> DataFrame:
+    """The new and changed rows, and with ``removed`` set to 1 the ids of those that are gone."""
     table = TABLES[name]
+    if before is None:
+        return after.read(name).withColumn("removed", F.lit(0))
     old_files, new_files = before.files(name), after.files(name)
     # Files are never changed, so those that both versions have needn't be read.
     old, new = (
         version.read(name, files=sorted(files)).withColumn("digest", digest(table.value_columns))
         for version, files in ((before, old_files - new_files), (after, new_files - old_files))
     )
-    return new.join(old, [table.id_column, "digest"], "left_anti").select(*table.columns)
+    written = new.join(old, [table.id_column, "digest"], "left_anti").selectExpr(*table.columns, "0 AS removed")
+    gone = old.join(new, table.id_column, "left_anti").selectExpr(table.id_column, "1 AS removed")
+    return written.unionByName(gone, allowMissingColumns=True)
 
 
 def _rules(table: Table) -> list[str]:
@@ -210,6 +269,6 @@ def _merge_statement(table: Table, staging: str) -> str:
     values = ", ".join(f"sent.{name}" for name in table.columns)
     return f"""
         MERGE INTO {table.name} kept USING {staging} sent ON kept.{table.id_column} = sent.{table.id_column}
-        WHEN MATCHED THEN UPDATE SET {updates}
-        WHEN NOT MATCHED THEN INSERT ({", ".join(table.columns)}) VALUES ({values})
+        WHEN MATCHED AND sent.removed = 0 THEN UPDATE SET {updates}
+        WHEN NOT MATCHED AND sent.removed = 0 THEN INSERT ({", ".join(table.columns)}) VALUES ({values})
     """

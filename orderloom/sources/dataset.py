@@ -20,6 +20,7 @@ class Dataset:
     - ``order_feed.parquet``: the exports as one table, with ``file_name`` and ``row_no``
     - ``stored_<table>.parquet``: a dump of each of the nine tables
     - ``address_renames.parquet`` and ``category_renames.parquet``: rename requests
+    - ``typed_addresses.parquet``, if present: further addresses, taken down by hand
 
     A subfolder ``exports`` with one file per export takes the place of the feed table. If ``folder`` is a
     warehouse, its newest version takes the place of the dumps.
@@ -32,16 +33,25 @@ class Dataset:
     @cached_property
     def raw_feed(self) -> DataFrame:
         """The feed exactly as exported."""
-        exports = f"{self.folder}/exports"
-        if FileSystem(self.spark, exports).exists(exports):
-            return FeedFolder(self.spark, exports).read_raw()
-        return self._read("order_feed", ddl(POSITION, FEED_COLUMNS))
+        return self._exports.read_raw() if self._exports else self._read("order_feed", ddl(POSITION, FEED_COLUMNS))
 
     @cached_property
     def feed(self) -> DataFrame:
         """The feed with every missing number as null."""
         return without_nan(self.raw_feed)
 
+    @cached_property
+    def feed_to_load(self) -> DataFrame:
+        """The same for a load, which rejects the row of an exported value that doesn't fit instead of failing."""
+        return self._exports.read_to_load() if self._exports else self.feed
+
+    def all_addresses(self) -> DataFrame:
+        """The address dictionary, with the entries taken down by hand if there are any."""
+        stored, typed = self.read("addresses"), self._path("typed_addresses")
+        if not FileSystem(self.spark, typed).exists(typed):
+            return stored
+        return stored.unionByName(self._read("typed_addresses", ddl(TABLES["addresses"].columns)))
+
     def read(self, table: str) -> DataFrame:
         """One of the nine tables."""
         if self._published:
@@ -70,6 +80,11 @@ class Dataset:
             return Warehouse.fork(self._published, target)
         return Warehouse.create(self.spark, target, {name: self.dump_path(name) for name in with_ancestors(tables)})
 
+    @cached_property
+    def _exports(self) -> FeedFolder | None:
+        folder = f"{self.folder}/exports"
+        return FeedFolder(self.spark, folder) if FileSystem(self.spark, folder).exists(folder) else None
+
     @cached_property
     def _published(self) -> Snapshot | None:
         warehouse = Warehouse(self.spark, self.folder)

@@ -1,4 +1,4 @@
-"""The feed: a folder with one Parquet file per export, or a table that holds the exports' rows.
+"""The feed: a folder with one Parquet file or subfolder per export, or a table that holds the exports' rows.
 
 Whatever its form, a feed is read as the 24 declared columns plus ``file_name`` and ``row_no``, with every
 missing number as null.
@@ -7,24 +7,22 @@ missing number as null.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.files import FileSystem, literal_path
+from orderloom.functions.conversions import fully_converted
 from orderloom.functions.numbers import nan_to_null
 from orderloom.operators.joins import balanced_join
-from orderloom.schema import FEED_COLUMNS, POSITION, feed_columns_of_type
-from orderloom.sources.footers import inspect_files, path_table, read_inspected
+from orderloom.schema import DISCOUNT_PLACES, FEED_COLUMNS, POSITION, UNCONVERTED, with_discount_places
+from orderloom.sources.footers import inspect_exports, read_inspected
+from orderloom.sources.listing import list_exports, name_on_disk
 from orderloom.threads import in_parallel
-from orderloom.workspace import materialize, write_result
-
-# A name that every file system stores as it is and that Spark doesn't hide. Any other name is written as
-# ESCAPE followed by its bytes in hexadecimal.
-PORTABLE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]*(?<!\._COPYING_)\z"
-ESCAPE = "~"
+from orderloom.workspace import materialize, new_location, write_result, write_table
 
 
 class FeedSource(Protocol):
@@ -33,47 +31,53 @@ class FeedSource(Protocol):
     name: str
 
     def names(self) -> DataFrame:
-        """The ``file_name`` of every export."""
+        """The ``file_name`` of every export, and a ``signature`` that changes when it is replaced."""
 
     def screen(self, names: DataFrame) -> DataFrame:
-        """The named exports with a ``status``, which is 'ok' if they can be loaded, and a ``reason``."""
+        """The named exports with a ``status``, which is 'ok' if they can be loaded, a ``reason`` and ``row_count``."""
 
-    def read(self, screened: DataFrame) -> DataFrame:
+    def read_to_load(self, screened: DataFrame) -> DataFrame:
         """The rows of exports that ``screen`` has passed."""
 
 
 class FeedFolder:
-    """A folder of export files. Like Spark, it ignores subfolders and names that begin with '_' or '.'.
+    """A folder of exports; see ``list_exports`` for what counts as one.
 
     The folder is listed once, so every table of a run sees the same files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, discount_places: int = DISCOUNT_PLACES):
         self.spark = spark
         self.name = FileSystem(spark, folder).qualified(folder)
+        self._declared = with_discount_places(FEED_COLUMNS, discount_places)
 
     def names(self) -> DataFrame:
-        return self._files.select("file_name")
+        return self._files.groupBy("file_name").agg(F.expr("bit_xor(xxhash64(path, size, modified)) AS signature"))
 
     def screen(self, names: DataFrame | None = None) -> DataFrame:
-        """Each file's fitness for a load, judged by its footer; see ``inspect_files`` for the columns."""
+        """Each export's fitness for a load; see ``inspect_exports`` for the columns."""
         files = self._files if names is None else self._files.join(names, "file_name", "left_semi")
-        return _named(inspect_files(files, FEED_COLUMNS))
+        return inspect_exports(files, self._declared)
+
+    def read_to_load(self, screened: DataFrame | None = None) -> DataFrame:
+        """The rows of the screened exports, by default of all, with ``unconverted``. A broken export is an error."""
+        return without_nan(self._rows(screened))
 
-    def read(self, screened: DataFrame | None = None) -> DataFrame:
-        """The rows of the screened files, by default of all. A broken one raises ``ValueError``."""
-        return without_nan(self.read_raw(screened))
+    def read(self) -> DataFrame:
+        """All rows in the feed's columns alone. A broken export is an error, and so is a value that doesn't fit."""
+        return without_nan(self.read_raw())
 
-    def read_raw(self, screened: DataFrame | None = None) -> DataFrame:
+    def read_raw(self) -> DataFrame:
         """The same with NaN left as it is."""
-        rows = read_inspected(self.screen() if screened is None else screened, FEED_COLUMNS)
-        return rows.select(
-            export_name("_file").alias("file_name"), F.col("_row_index").alias("row_no"), *FEED_COLUMNS
-        )
+        return fully_converted(self._rows(None))
+
+    def _rows(self, screened: DataFrame | None) -> DataFrame:
+        rows = read_inspected(materialize(self.screen()) if screened is None else screened, self._declared)
+        return rows.selectExpr("_export AS file_name", "_row_no AS row_no", *FEED_COLUMNS, UNCONVERTED)
 
     @cached_property
     def _files(self) -> DataFrame:
-        return _named(_list_files(self.spark, self.name))
+        return list_exports(self.spark, self.name)
 
 
 class FeedTable:
@@ -84,40 +88,63 @@ class FeedTable:
         self.name = name
 
     def names(self) -> DataFrame:
-        return self._names
+        return self._sizes.withColumnRenamed("row_count", "signature")
 
     def screen(self, names: DataFrame) -> DataFrame:
-        return names.selectExpr("file_name", "'ok' AS status", "CAST(NULL AS string) AS reason")
+        named = self._sizes.join(names, "file_name", "left_semi")
+        return named.selectExpr("*", "'ok' AS status", "CAST(NULL AS string) AS reason")
 
-    def read(self, screened: DataFrame) -> DataFrame:
+    def read_to_load(self, screened: DataFrame) -> DataFrame:
         return balanced_join(self.rows, screened.select("file_name"), "file_name", "left_semi", spread_by="row_no")
 
     @cached_property
-    def _names(self) -> DataFrame:
-        return materialize(self.rows.select("file_name").distinct())
+    def _sizes(self) -> DataFrame:
+        return materialize(self.rows.groupBy("file_name").agg(F.count("*").alias("row_count")))
 
 
 def without_nan(feed: DataFrame) -> DataFrame:
-    return feed.withColumns({name: nan_to_null(name) for name in feed_columns_of_type("double")})
+    return feed.withColumns({name: nan_to_null(name) for name, kind in feed.dtypes if kind == "double"})
 
 
 def screen_folder(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Judge every export in ``folder``, and write the list of those to set aside, with reasons, to ``target``."""
     verdicts = materialize(FeedFolder(spark, folder).screen())
-    write_result(verdicts.where("status != 'ok'").select("file_name", "path", "status", "reason"), "set-aside", target)
+    unfit = verdicts.where("status != 'ok'").selectExpr("file_name", "parts.path AS paths", "status", "reason")
+    write_result(unfit, "set-aside", target)
     return verdicts.select("file_name", "status", "missing_columns", "row_count")
 
 
 def read_feed_table(spark: SparkSession, folder: str) -> DataFrame:
     """A feed table whose files may come from different writers, and so differ in their physical types.
 
-    The extra column ``stored_types`` maps each column to the type it had in the row's file.
+    The extra column ``stored_types`` maps each column to the type it had in the row's file. A value that doesn't fit
+    its column is an error; ``convert_feed_table`` sets such rows aside instead.
     """
     declared = {**POSITION, **FEED_COLUMNS}
-    rows = without_nan(read_inspected(inspect_files(_list_files(spark, folder), declared), declared))
+    rows = fully_converted(_table_rows(spark, folder, declared))
     return rows.select(*declared, F.from_json("_stored_types", "map<string, string>").alias("stored_types"))
 
 
+def convert_feed_table(
+    spark: SparkSession, folder: str, discount_places: int = DISCOUNT_PLACES, target: str | None = None
+) -> DataFrame:
+    """Convert a feed table of any physical types exactly, with ``item_replaced_id`` as a 64-bit integer.
+
+    Rows in which every value fits are written to ``accepted`` under ``target``. The others go to ``quarantine``, with
+    the ``reason`` and the original values in ``unconverted``. Returns all rows, with null for each bad value and its
+    column's name in ``bad_columns``.
+    """
+    declared = {**POSITION, **with_discount_places(FEED_COLUMNS, discount_places), "item_replaced_id": "bigint"}
+    rows, target = _table_rows(spark, folder, declared), target or new_location(spark, "converted")
+    outputs = {
+        "accepted": rows.where(F.isnull(UNCONVERTED)).select(*declared),
+        "quarantine": rows.where(F.isnotnull(UNCONVERTED)).selectExpr(*declared, UNCONVERTED, "'bad_number' AS reason"),
+    }
+    accepted, rejected = in_parallel(spark, lambda name: write_table(outputs[name], f"{target}/{name}"), outputs)
+    bad_columns = F.array_join(F.array_sort(F.map_keys(UNCONVERTED)), ",").alias("bad_columns")
+    return accepted.unionByName(rejected.select(*declared, bad_columns), allowMissingColumns=True)
+
+
 def write_exports(feed: DataFrame, folder: str) -> None:
     """Write one Parquet file per ``file_name``, with its rows in ``row_no`` order and without those two.
 
@@ -127,10 +154,8 @@ def write_exports(feed: DataFrame, folder: str) -> None:
     spark = feed.sparkSession
     files = FileSystem(spark, folder)
     staging = f"{folder}/_writing-{uuid.uuid4().hex}"
-    name = F.col("file_name")
-    on_disk = F.when(name.rlike(PORTABLE_NAME), name).otherwise(F.concat(F.lit(ESCAPE), F.hex(name)))
     (
-        feed.withColumn("_export", on_disk)
+        feed.withColumn("_export", name_on_disk(F.col("file_name")))
         .repartition("_export")
         .sortWithinPartitions("_export", "row_no")
         .drop(*POSITION)
@@ -150,22 +175,5 @@ def write_exports(feed: DataFrame, folder: str) -> None:
         files.remove(staging)
 
 
-def export_name(encoded: str) -> Column:
-    """The export's name from the URL-encoded name of its file. Ordinary names take the last, cheap branch."""
-    return F.expr(
-        f"""CASE
-            WHEN startswith({encoded}, '{ESCAPE}') AND {encoded} RLIKE '^{ESCAPE}([0-9A-F]{{2}})*$'
-                THEN CAST(unhex(substring({encoded}, 2)) AS string)
-            WHEN contains({encoded}, '%') THEN url_decode(replace({encoded}, '+', '%2B'))
-            ELSE {encoded}
-        END"""
-    )
-
-
-def _list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each file, from the listing rather than a scan, which would skip empty files."""
-    return path_table(spark, spark.read.format("binaryFile").load(literal_path(folder)).inputFiles())
-
-
-def _named(files: DataFrame) -> DataFrame:
-    return files.withColumn("file_name", export_name("substring_index(path, '/', -1)"))
+def _table_rows(spark: SparkSession, folder: str, declared: Mapping[str, str]) -> DataFrame:
+    return without_nan(read_inspected(materialize(inspect_exports(list_exports(spark, folder), declared)), declared))

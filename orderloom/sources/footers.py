@@ -2,27 +2,29 @@
 
 Exports written from pandas hold an integer column as double whenever it has a gap, timestamps in
 nanoseconds, and an empty column without any type. One Spark scan cannot read such files together, so the
-executors look at every footer first, and each group of like files gets a scan and conversions of its own.
-Footers are read with Arrow, which needs its own access to the storage (credentials, or libhdfs for HDFS).
+executors look at every file first, and each group of like files gets a scan and conversions of its own.
+They do so with Arrow, which needs its own access to the storage (credentials, or libhdfs for HDFS).
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.files import literal_path, path_of_uri
-from orderloom.functions.numbers import IntegerRule
+from orderloom.files import FileSystem, arrow_uri, literal_path, path_of_uri
+from orderloom.functions.conversions import converted
 from orderloom.functions.times import from_epoch_nanos
+from orderloom.operators.joins import balanced_join
 from orderloom.operators.reduce import union_all
 from orderloom.schema import ddl
-from orderloom.workspace import empty_table
+from orderloom.workspace import empty_table, new_location
 
 NUMBERS = ("int", "bigint", "float", "double", "decimal")
 TIMES = ("timestamp_ntz", "nanos", "date")
@@ -36,30 +38,50 @@ CONVERTIBLE = {
     "timestamp_ntz": ("void", *TIMES),
 }
 
-VERDICT_COLUMNS = {
+FINDING_COLUMNS = {
+    "file_name": "string",
     "path": "string",
-    "status": "string",
-    "missing_columns": "string",
     "row_count": "bigint",
-    "reason": "string",
+    "missing": "string",
+    "damage": "string",
     "stored_types": "string",
 }
 
-# Reading a footer takes less time than starting a Python worker.
-FILES_PER_TASK = 100
+# What one task decodes; the row groups of a larger file are shared out. Opening a file counts as some bytes too.
+TASK_BYTES = 64 * 2**20
+OPENING_BYTES = 2**20
 
 
 def path_table(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    table = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    return table.coalesce(1 + len(paths) // FILES_PER_TASK)
+    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
 
 
-def inspect_files(files: DataFrame, declared: Mapping[str, str]) -> DataFrame:
-    """Judge each ``path`` (a URI) by its footer.
+def inspect_exports(files: DataFrame, declared: Mapping[str, str]) -> DataFrame:
+    """Judge each export of a listing (see ``list_exports``) by its footers and by decoding every declared column.
 
-    ``status`` is 'ok', 'missing_columns' or 'unreadable', and ``reason`` says what is wrong. Extra columns
-    do no harm. ``stored_types`` is a JSON object of the declared columns' types in that file.
+    ``status`` is 'ok', 'missing_columns' or 'unreadable', and ``reason`` says what is wrong; one bad part spoils the
+    export. Extra columns do no harm. ``parts`` has each file's ``path``, ``row_count`` and ``stored_types`` in order.
     """
+    work = files.agg(F.sum(F.col("size") + OPENING_BYTES)).first()[0] or 0
+    shares = files.withColumn("shares", F.expr(f"coalesce(size, 0) DIV {TASK_BYTES} + 1"))
+    shares = shares.withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+    findings = _findings(shares.repartition(work // TASK_BYTES + 1, "path", "share"), declared)
+    exports = findings.groupBy("file_name").agg(
+        F.expr("min(damage) AS damage"),
+        F.expr("array_sort(array_distinct(flatten(collect_set(split(missing, ','))))) AS missing"),
+        F.expr("array_sort(collect_set(struct(path, row_count, stored_types))) AS parts"),
+    )
+    return exports.withColumn("missing", F.expr("nullif(array_join(missing, ','), '')")).selectExpr(
+        "file_name",
+        "IF(damage IS NOT NULL, 'unreadable', IF(missing IS NOT NULL, 'missing_columns', 'ok')) AS status",
+        "IF(damage IS NULL, missing, NULL) AS missing_columns",
+        "IF(damage IS NULL, aggregate(parts.row_count, 0L, (total, more) -> total + more), NULL) AS row_count",
+        "coalesce(damage, 'lacks ' || missing) AS reason",
+        "parts",
+    )
+
+
+def _findings(shares: DataFrame, declared: Mapping[str, str]) -> DataFrame:
     allowed = {name: CONVERTIBLE[kind.split("(")[0]] for name, kind in declared.items()}
 
     # The helpers are nested so that they travel with the task and executors need no copy of the package.
@@ -85,78 +107,105 @@ def inspect_files(files: DataFrame, declared: Mapping[str, str]) -> DataFrame:
             case _, physical:
                 return physical.lower() if physical in ("FLOAT", "DOUBLE") else f"plain {physical}"
 
-    def judge(uri: str) -> dict:
-        filesystem, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    def examine(file: pq.ParquetFile, share: int, shares: int) -> dict:
+        types = {column.path: stored_type(column) for column in file.schema if column.path in allowed}
+        if missing := sorted(allowed.keys() - types.keys()):
+            return {"row_count": file.metadata.num_rows, "missing": ",".join(missing)}
+        if wrong := [name for name, kind in types.items() if kind.split("(")[0] not in allowed[name]]:
+            return {"damage": ", ".join(f"{name} is {types[name]}" for name in wrong)}
+        for group in range(share, file.num_row_groups, shares):
+            batches = file.iter_batches(row_groups=[group], columns=list(types), use_threads=False)
+            if sum(map(len, batches)) != file.metadata.row_group(group).num_rows:
+                return {"damage": f"row group {group} doesn't hold the rows that the footer promises"}
+        return {"row_count": file.metadata.num_rows, "stored_types": json.dumps(types, sort_keys=True)}
+
+    def judge(listed: dict) -> dict:
+        if listed["problem"]:
+            return {"damage": listed["problem"]}
+        filesystem, path = pyarrow.fs.FileSystem.from_uri(listed["path"].replace("s3a://", "s3://", 1))
         with filesystem.open_input_file(path) as file:
             try:
-                footer = pq.read_metadata(file)
-            except (pa.ArrowInvalid, OSError) as error:
+                return examine(pq.ParquetFile(file, page_checksum_verification=True), listed["share"], listed["shares"])
+            except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError) as error:
+                # An error of the storage says nothing about the file, so the task is to be tried again.
                 if getattr(error, "errno", None):
                     raise
-                return {"path": uri, "status": "unreadable", "reason": str(error)}
-        types = {column.path: stored_type(column) for column in footer.schema if column.path in allowed}
-        if missing := ",".join(sorted(allowed.keys() - types.keys())):
-            verdict = {"status": "missing_columns", "missing_columns": missing, "reason": f"lacks {missing}"}
-        elif wrong := [name for name, kind in types.items() if kind.split("(")[0] not in allowed[name]]:
-            reason = ", ".join(f"{name} is {types[name]}" for name in wrong)
-            return {"path": uri, "status": "unreadable", "reason": reason}
-        else:
-            verdict = {"status": "ok", "stored_types": json.dumps(types, sort_keys=True)}
-        return {"path": uri, "row_count": footer.num_rows, **verdict}
-
-    schema = pa.schema((name, "int64" if kind == "bigint" else kind) for name, kind in VERDICT_COLUMNS.items())
+                return {"damage": str(error)}
+
+    schema = pa.schema((name, "int64" if kind == "bigint" else kind) for name, kind in FINDING_COLUMNS.items())
 
     def judge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([judge(uri) for uri in batch["path"].to_pylist()], schema)
-
-    return files.select("path").mapInArrow(judge_all, ddl(VERDICT_COLUMNS))
+            yield pa.RecordBatch.from_pylist([listed | judge(listed) for listed in batch.to_pylist()], schema)
 
+    return shares.mapInArrow(judge_all, ddl(FINDING_COLUMNS))
 
-def read_inspected(footers: DataFrame, declared: Mapping[str, str]) -> DataFrame:
-    """The rows of the inspected files, converted to the declared types.
 
-    NaN stays in a column declared as double. In any other it becomes null, as does a value that doesn't fit.
+def read_inspected(exports: DataFrame, declared: Mapping[str, str]) -> DataFrame:
+    """The rows of inspected exports in the declared types, with the values that don't fit in ``unconverted``.
 
-    Three more columns say where a row lies: ``_file`` (the URL-encoded name), ``_row_index`` and
-    ``_stored_types``. Raises ``ValueError`` if a file's status isn't 'ok'.
+    Three more columns say where a row lies: ``_export``, ``_row_no``, which counts on through the export's parts, and
+    ``_stored_types``. ``exports`` is read several times. Raises ``ValueError`` if a status isn't 'ok'.
     """
-    spark = footers.sparkSession
-    paths_by_types: dict[str, list[str]] = {}
-    # Spark's reader takes a list of paths, so one short row per file has to be collected.
-    for file in footers.select("path", "status", "reason", "stored_types").collect():
-        if file.status != "ok":
-            raise ValueError(f"cannot load {path_of_uri(file.path)}: {file.reason}")
-        paths_by_types.setdefault(file.stored_types, []).append(literal_path(path_of_uri(file.path)))
-
-    if not paths_by_types:
-        extras = {"_file": "string", "_row_index": "bigint", "_stored_types": "string"}
-        return empty_table(spark, ddl(declared, extras))
-    scans = []
-    for stored_types, paths in sorted(paths_by_types.items()):
-        types = json.loads(stored_types)
-        readable = {name: kind.replace("nanos", "bigint") for name, kind in types.items() if kind != "void"}
-        scans.append(
-            spark.read.schema(ddl(readable))
-            .parquet(*sorted(paths))
-            .select(
-                *[_converted(name, types[name], kind) for name, kind in declared.items()],
-                F.expr("_metadata.file_name AS _file"),
-                F.expr("_metadata.row_index AS _row_index"),
-                F.lit(stored_types).alias("_stored_types"),
-            )
-        )
-    return union_all(scans)
-
-
-def _converted(name: str, stored: str, declared: str) -> Column | str:
-    if stored == declared:
-        return name
-    if stored == "nanos":
-        return from_epoch_nanos(name).alias(name)
-    if stored in ("float", "double") and declared == "bigint":
-        return IntegerRule(name, 64, whole=True).value().alias(name)
-    if stored in ("float", "double") and declared == "string":
-        return F.expr(f"string(nanvl({name}, NULL)) AS {name}")
-    value = "NULL" if stored == "void" else name
-    return F.expr(f"try_cast({value} AS {declared}) AS {name}")
+    spark = exports.sparkSession
+    if unfit := exports.where("status != 'ok'").select("file_name", "reason").first():
+        raise ValueError(f"cannot load {unfit.file_name}: {unfit.reason}")
+    parts = exports.selectExpr("file_name", "inline(parts)")
+    # Spark's reader takes a list of paths, so they have to be collected; each distinct schema comes once.
+    layouts = dict(parts.groupBy("stored_types").agg(F.collect_list("path")).collect())
+    if not layouts:
+        extras = {"_export": "string", "_row_no": "bigint", "_stored_types": "string"}
+        return converted(empty_table(spark, ddl(declared, extras)), declared)
+
+    readable = _readable_paths(spark, [uri for uris in layouts.values() for uri in uris])
+    rows = union_all(
+        _scan(spark, sorted(readable[uri] for uri in uris), types, declared) for types, uris in sorted(layouts.items())
+    )
+    as_scanned = {path_of_uri(uri): uri.replace(":///", ":/", 1) for uri in rows.inputFiles()}
+    scanned = pa.table({"path": list(readable), "_uri": [as_scanned[path] for path in readable.values()]})
+    earlier_rows = "sum(row_count) OVER (PARTITION BY file_name ORDER BY url_decode(path)) - row_count"
+    origins = parts.selectExpr("path", "file_name AS _export", f"{earlier_rows} AS _first_row").toArrow()
+    origins = spark.createDataFrame(origins.join(scanned, "path").drop_columns("path"))
+    located = balanced_join(rows, origins, "_uri", spread_by="_row_no")
+    return located.withColumn("_row_no", F.expr("_first_row + _row_no")).drop("_uri", "_first_row")
+
+
+def _scan(spark: SparkSession, paths: Sequence[str], stored_types: str, declared: Mapping[str, str]) -> DataFrame:
+    types = json.loads(stored_types)
+    physical = {name: kind.replace("nanos", "bigint") for name, kind in types.items() if kind != "void"}
+    decoders = {"void": lambda name: F.lit(None), "nanos": from_epoch_nanos}
+    rows = spark.read.schema(ddl(physical) or "_nothing int").parquet(*map(literal_path, paths))
+    decoded = rows.select(
+        *[decoders[types[name]](name).alias(name) if types[name] in decoders else name for name in declared],
+        F.expr("replace(_metadata.file_path, ':///', ':/') AS _uri"),
+        F.expr("_metadata.row_index AS _row_no"),
+        F.lit(stored_types).alias("_stored_types"),
+    )
+    return converted(decoded, declared)
+
+
+def _readable_paths(spark: SparkSession, uris: Sequence[str]) -> dict[str, str]:
+    """Where Spark can read each file. It refuses some names, so executors copy those files to the shared folder."""
+    paths = {uri: path_of_uri(uri) for uri in uris}
+    refused = [uri for uri in uris if (name := uri.rpartition("/")[2]).startswith(("_", ".")) or ":" in name]
+    if not refused:
+        return paths
+    folder = new_location(spark, "renamed-exports")
+    files = FileSystem(spark, folder)
+    files.make_folder(folder)
+    files.remove_on_exit(folder)
+    folder = files.qualified(folder)
+    paths.update({uri: f"{folder}/{number}.parquet" for number, uri in enumerate(refused)})
+
+    def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for copy in batch.to_pylist():
+                filesystem, path = pyarrow.fs.FileSystem.from_uri(copy["target"])
+                draft = f"{path}.{uuid.uuid4().hex}"
+                pyarrow.fs.copy_files(copy["source"], draft, destination_filesystem=filesystem)
+                filesystem.move(draft, path)
+            yield batch
+
+    copies = [{"source": arrow_uri(path_of_uri(uri)), "target": arrow_uri(paths[uri])} for uri in refused]
+    spark.createDataFrame(pa.Table.from_pylist(copies)).mapInArrow(copy_all, "source string, target string").count()
+    return paths

@@ -1,68 +1,122 @@
-"""Folders in which the feed arrives. Files must appear whole, so write them elsewhere and move them in."""
+"""Folders in which the feed arrives. Exports should appear whole, so write them elsewhere and move them in."""
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import Protocol
 
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from orderloom.files import literal_path, path_of_uri
+from orderloom.files import FileSystem, arrow_uri, literal_path
+from orderloom.plans.file_runs import FileRuns, Load
 from orderloom.schema import FEED_COLUMNS, POSITION, ddl
-from orderloom.sources.feed import FeedFolder, export_name, without_nan
-from orderloom.sources.footers import inspect_files, path_table
+from orderloom.sources.feed import FeedFolder, without_nan
+from orderloom.sources.warehouse import Warehouse
 
+# The stream of this name loads all nine tables, and so shares its list of loaded files with the daily runs.
+WHOLE_REPLICATION = "replication"
 
-class Arrivals(ABC):
-    """The Parquet files that appear in ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, **options: str | int | bool):
-        self.spark, self.folder, self.schema = spark, folder, schema
-        # A file may have been written long before it arrives; by default the source would skip it after a week.
-        reader = spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
-        self._stream = reader.parquet(literal_path(folder))
+class Arrivals(Protocol):
+    def writer(self, warehouse: Warehouse, name: str, load: Load, strict: bool = False) -> DataStreamWriter:
+        """A writer that gives each batch of exports to ``load``, under a run id that its replay has too.
+
+        The checkpoint lies in the warehouse under ``name``.
+        """
+
+
+@dataclass(frozen=True)
+class ArrivingExports:
+    """One file or subfolder per export, in any physical types.
+
+    Every change of the folder starts a batch, which takes the exports that are new by the rules of ``FileRuns``. A
+    broken one is therefore set aside, unless the load is ``strict``, and loads once it has been repaired.
+    """
+
+    spark: SparkSession
+    folder: str
+    max_files_per_batch: int | None = None
+
+    def writer(self, warehouse: Warehouse, name: str, load: Load, strict: bool = False) -> DataStreamWriter:
+        def take_new_exports(change: DataFrame, batch_id: int) -> None:
+            source = FeedFolder(self.spark, self.folder, warehouse.snapshot().discount_places)
+            runs = FileRuns(source, warehouse, load, strict, prefix="" if name == WHOLE_REPLICATION else f"{name}_")
+            list(runs.run(only_new=True, files_per_run=self.max_files_per_batch))
 
-    def paths(self) -> DataFrame:
-        """A stream with the ``path`` (a URI) of each arriving row's file. It reads no column of the files."""
-        return self._stream.selectExpr("_metadata.file_path AS path")
+        writer = _folder_changes(self.spark, self.folder).writeStream.foreachBatch(take_new_exports)
+        return writer.option("checkpointLocation", _checkpoint_of(warehouse, name))
 
-    @abstractmethod
-    def rows(self) -> DataFrame:
-        """The feed as a stream. The files must have the declared types."""
 
-    @abstractmethod
-    def read(self, paths: Sequence[str]) -> DataFrame:
-        """The feed in some of the files, as a batch."""
+@dataclass(frozen=True)
+class ArrivingTable:
+    """A growing feed table in the declared types, whose rows carry ``file_name`` and ``row_no``.
 
+    The rows of an export must arrive at once, so move in a subfolder that has all of them. A damaged file doesn't
+    tell which exports it belongs to, so it stops the stream until it is repaired.
+    """
+
+    spark: SparkSession
+    folder: str
 
-class ArrivingExports(Arrivals):
-    """One file per export. ``read`` copes with files whose physical types differ."""
+    def writer(self, warehouse: Warehouse, name: str, load: Load, strict: bool = False) -> DataStreamWriter:
+        def load_files(files: DataFrame, batch_id: int) -> None:
+            # The query id is kept in the checkpoint, so a new checkpoint's batches aren't mistaken for replays.
+            run_id = f"{name}-{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+            # The stream only finds the paths. Read from those, a batch gives each table just its columns.
+            paths = sorted(literal_path(file.path) for file in files.collect())
+            load(without_nan(self.spark.read.schema(ddl(POSITION, FEED_COLUMNS)).parquet(*paths)), run_id)
 
-    def __init__(self, spark: SparkSession, folder: str, max_files_per_batch: int | None = None):
-        limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
-        super().__init__(spark, folder, ddl(FEED_COLUMNS), **limit)
+        reader = self.spark.readStream.format("binaryFile")
+        reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+        # A file may have been written long before it arrives; by default the source would skip it after a week.
+        files = reader.options(maxFileAge="36500d", recursiveFileLookup=True).load(literal_path(self.folder))
+        writer = files.select("path").writeStream.foreachBatch(load_files)
+        return writer.option("checkpointLocation", _checkpoint_of(warehouse, name))
 
-    def rows(self) -> DataFrame:
-        file_name, row_no = export_name("_metadata.file_name"), F.col("_metadata.row_index")
-        return without_nan(self._stream.select(file_name.alias("file_name"), row_no.alias("row_no"), *FEED_COLUMNS))
 
-    def read(self, paths: Sequence[str]) -> DataFrame:
-        return FeedFolder(self.spark, self.folder).read(inspect_files(path_table(self.spark, paths), FEED_COLUMNS))
+def _checkpoint_of(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/_checkpoints/{name}"
 
 
-class ArrivingTable(Arrivals):
-    """A growing feed table, whose rows carry ``file_name`` and ``row_no``; for exports too large for one file.
+def _folder_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream without rows that has a batch whenever a file in the folder appears or is replaced.
 
-    The rows of an export must arrive at once, so move in a subfolder that has all of them.
+    Spark's file source would miss replaced files and names that begin with an underscore. The classes are nested so
+    that the process that runs them needs no copy of the package.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, ddl(POSITION, FEED_COLUMNS), recursiveFileLookup=True)
+    class Listings(DataSourceStreamReader):
+        def __init__(self, uri: str):
+            self.uri = uri
+
+        def initialOffset(self) -> dict:
+            return {"listing": ""}
+
+        def latestOffset(self) -> dict:
+            filesystem, root = pyarrow.fs.FileSystem.from_uri(self.uri)
+            found = filesystem.get_file_info(pyarrow.fs.FileSelector(root, allow_not_found=True, recursive=True))
+            listing = sorted((file.path, file.size, file.mtime_ns) for file in found)
+            return {"listing": hashlib.sha256(repr(listing).encode()).hexdigest()}
+
+        def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+            return [InputPartition(None)]
+
+        def read(self, partition: InputPartition) -> Iterator[tuple]:
+            return iter(())
+
+    class FolderChanges(DataSource):
+        def schema(self) -> str:
+            return "nothing int"
 
-    def rows(self) -> DataFrame:
-        return without_nan(self._stream)
+        def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+            return Listings(self.options["uri"])
 
-    def read(self, paths: Sequence[str]) -> DataFrame:
-        files = [literal_path(path_of_uri(path)) for path in paths]
-        return without_nan(self.spark.read.schema(self.schema).parquet(*files))
+    spark.dataSource.register(FolderChanges)
+    uri = arrow_uri(FileSystem(spark, folder).qualified(folder))
+    return spark.readStream.format(FolderChanges.name()).option("uri", uri).load()

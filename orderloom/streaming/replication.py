@@ -12,10 +12,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderloom.plans.replication import LoadOptions, all_succeeded, replicate
-from orderloom.schema import TABLES
+from orderloom.plans.replication import LoadOptions, Outcome, all_succeeded, replicate
+from orderloom.schema import TABLES, with_ancestors
 from orderloom.sources.warehouse import Warehouse
-from orderloom.streaming.arrivals import Arrivals
+from orderloom.streaming.arrivals import WHOLE_REPLICATION, Arrivals
 
 
 def replication_writer(
@@ -23,32 +23,23 @@ def replication_writer(
     warehouse: Warehouse,
     tables: Iterable[str] = TABLES,
     options: LoadOptions = LoadOptions(),
-    name: str = "replication",
+    name: str | None = None,
 ) -> DataStreamWriter:
-    """A writer that loads each batch of arriving files into ``tables`` and the tables they refer to.
+    """A writer that loads each batch of arriving exports into ``tables`` and the tables they refer to.
 
     Give it a trigger and start it. A batch is one run of ``replicate`` under an id that a replay has too, so
-    after a crash each table takes the batch exactly once. The checkpoint lies in the warehouse under ``name``.
+    after a crash each table takes the batch exactly once. Streams of the same tables need a ``name`` each.
     """
-    spark, tables = warehouse.spark, list(tables)
-    options = dataclasses.replace(options, any_order=True)
-
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        # The query id is kept in the checkpoint, so a new checkpoint's batches aren't mistaken for replays.
-        run_id = f"{name}-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
-        # A batch itself is read whole at each use. Read from its files, it gives each table just its columns.
-        # What is collected is one path per file.
-        feed = arrivals.read(sorted(file.path for file in batch.distinct().collect()))
+    tables, options = with_ancestors(tables), dataclasses.replace(options, any_order=True)
+    name = name or "_".join([WHOLE_REPLICATION, *([] if tables == list(TABLES) else tables)])
+
+    def load(feed: DataFrame, run_id: str) -> dict[str, Outcome]:
         outcomes = replicate(feed, warehouse, tables, options, run_id)
         if not all_succeeded(outcomes):
-            raise ValueError(f"batch {batch_id} breaks the rules of a strict load: {outcomes}")
-
-    writer = arrivals.paths().writeStream.foreachBatch(load_batch)
-    return writer.option("checkpointLocation", checkpoint_of(warehouse, name))
-
+            raise ValueError(f"run {run_id} breaks the rules of a strict load: {outcomes}")
+        return outcomes
 
-def checkpoint_of(warehouse: Warehouse, name: str) -> str:
-    return f"{warehouse.root}/_checkpoints/{name}"
+    return arrivals.writer(warehouse, name, load, options.strict)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

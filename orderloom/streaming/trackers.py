@@ -1,109 +1,103 @@
 """Small tables that follow the feed: the open deliveries, and the orders per store and hour.
 
-What has been seen is kept in Spark's state store, so a batch costs what its own rows cost, and only changed
-groups reach the table. There is no watermark, because no row is too late: run these with the RocksDB state
-store, which ``session.build_session`` selects.
+A feed row leaves *marks*: short facts that count once, however often they are sent. The distinct marks are kept in
+the warehouse beside the table, and both are written in ranges of the leading key. A batch adds its new marks, works
+out the groups that they belong to, and rewrites only the files that hold those. No row is ever too late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.functions.rows import all_set
 from orderloom.functions.times import hour_start
-from orderloom.operators.merge import upsert
+from orderloom.operators.joins import balanced_join, within_range_of
+from orderloom.operators.merge import unmatched
+from orderloom.plans.layout import in_ranges, split_files
 from orderloom.schema import ddl
 from orderloom.sources.warehouse import Change, Snapshot, Warehouse
-from orderloom.streaming.replication import checkpoint_of
-from orderloom.workspace import empty_table
+from orderloom.streaming.arrivals import Arrivals
+from orderloom.workspace import empty_table, materialize, scratch_folder
 
 
 @dataclass(frozen=True)
 class Tracker:
-    """A warehouse table that holds the groups of a streaming aggregate.
+    """A warehouse table with a row for each group of marks that is ``listed``.
 
-    ``aggregate`` turns the feed into ``columns`` and ``listed``, which says whether a group belongs in the table.
-    It works on a batch feed too.
+    ``totals`` are the aggregates over a group's distinct marks that give ``listed`` and the other ``columns``.
     """
 
     table: str
     key: tuple[str, ...]
     columns: Mapping[str, str]
-    aggregate: Callable[[DataFrame], DataFrame]
-
-    def writer(self, feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-        """A writer that keeps the table current. Groups are overwritten, so a replayed batch does no harm."""
-
-        def merge_batch(changed: DataFrame, batch_id: int) -> None:
-            base = warehouse.snapshot()
-            merged = upsert(self.read(base).withColumn("listed", F.lit(True)), changed, self.key)
-            parts = warehouse.write({self.table: merged.where("listed").select(*self.columns)})
-            warehouse.publish(base, Change(replace=parts))
-
-        writer = self.aggregate(feed).writeStream.outputMode("update").foreachBatch(merge_batch)
-        return writer.option("checkpointLocation", checkpoint_of(warehouse, self.table))
+    marks: Callable[[DataFrame], DataFrame]
+    totals: tuple[str, ...]
+
+    def writer(self, arrivals: Arrivals, warehouse: Warehouse) -> DataStreamWriter:
+        """A writer that keeps the table current."""
+
+        def load(feed: DataFrame, run_id: str) -> dict:
+            self.update(feed, warehouse)
+            return {}
+
+        return arrivals.writer(warehouse, self.table, load)
+
+    def update(self, feed: DataFrame, warehouse: Warehouse) -> None:
+        """Take in a batch. Marks and table change in one version, so a replayed batch finds nothing new."""
+        base, marks_table, key = warehouse.snapshot(), f"{self.table}_marks", list(self.key)
+        with scratch_folder(warehouse.spark) as scratch:
+            fresh = materialize(self.marks(feed).distinct(), scratch)
+            rows, kept_files = self._listed(fresh), []
+            if base.has(marks_table):
+                known = within_range_of(base.read(marks_table), fresh, key[0])
+                fresh = materialize(unmatched(fresh, known, fresh.columns), scratch)
+                if fresh.isEmpty():
+                    return
+                groups = fresh.select(*key).distinct()
+                earlier = balanced_join(known, groups, key, "left_semi", spread_by=fresh.columns)
+                split = split_files(
+                    base, self.table, lambda rows: within_range_of(rows, fresh, key[0]).join(groups, key, "left_semi")
+                )
+                unchanged = split.read().join(groups, key, "left_anti")
+                rows, kept_files = self._listed(fresh.unionByName(earlier)).unionByName(unchanged), split.kept
+            contents = {self.table: in_ranges(rows, *key), marks_table: in_ranges(fresh, *fresh.columns)}
+            table, marks = warehouse.write(contents)
+            warehouse.publish(base, Change(replace=[table], append=[marks], kept_files={self.table: kept_files}))
+
+    def aggregate(self, feed: DataFrame) -> DataFrame:
+        """What the table holds once it has taken in ``feed`` and nothing else."""
+        return self._listed(self.marks(feed).distinct())
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         if snapshot.has(self.table):
             return snapshot.read(self.table)
         return empty_table(snapshot.spark, ddl(self.columns))
 
+    def _listed(self, marks: DataFrame) -> DataFrame:
+        return marks.groupBy(*self.key).agg(*map(F.expr, self.totals)).where("listed").select(*self.columns)
+
 
-def _delivery_states(feed: DataFrame) -> DataFrame:
+def _delivery_marks(feed: DataFrame) -> DataFrame:
     """A delivery is closed for good once any row gives it an end, so a resent earlier state can't reopen it."""
     key = ["order_id", "driver_id", "started_at"]
     reports = feed.withColumnRenamed("delivery_started_at", "started_at").where(all_set(key))
-    open_in = "IF(delivered_at IS NULL AND canceled_at IS NULL, file_name, NULL) AS open_in"
-    return (
-        _first_sightings(reports.selectExpr(*key, open_in))
-        .groupBy(*key)
-        .agg(
-            F.expr("min(open_in) AS first_file"),
-            F.expr("max(open_in) AS last_file"),
-            F.expr("count(open_in) AS file_count"),
-            F.expr("bool_and(open_in IS NOT NULL) AS listed"),
-        )
-    )
+    reports = reports.withColumn("closes", F.expr("delivered_at IS NOT NULL OR canceled_at IS NOT NULL"))
+    return reports.selectExpr(*key, "closes", "IF(closes, '', file_name) AS open_in")
 
 
-def _hourly_counts(feed: DataFrame) -> DataFrame:
-    """Each order leaves one mark for itself and, once cancelled, one more; the marks are counted."""
-    marks = feed.where(all_set(["order_id", "store_id", "created_at"])).select(
-        "store_id",
+def _order_marks(feed: DataFrame) -> DataFrame:
+    """Each order leaves one mark for itself and, once cancelled, one more."""
+    return feed.where(all_set(["order_id", "store_id", "created_at"])).select(
         hour_start("created_at").alias("hour_start"),
+        "store_id",
         "order_id",
         F.expr("explode(IF(order_cancellation_reason IS NULL, array(false), array(false, true))) AS cancels"),
     )
-    return (
-        _first_sightings(marks)
-        .groupBy("store_id", "hour_start")
-        .agg(
-            F.expr("count_if(NOT cancels) AS order_count"),
-            F.expr("count_if(cancels) AS cancelled_orders"),
-            F.expr("true AS listed"),
-        )
-    )
-
-
-def _first_sightings(rows: DataFrame) -> DataFrame:
-    """The rows that the stream hasn't had before.
-
-    Streaming deduplication shuffles every row, so all copies of a hot key would meet in one task. They are
-    thinned out within each Arrow batch first.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin_out, rows.schema.toNullable()).dropDuplicates()
 
 
 OPEN_DELIVERIES = Tracker(
@@ -117,17 +111,24 @@ OPEN_DELIVERIES = Tracker(
         "last_file": "string",
         "file_count": "bigint",
     },
-    aggregate=_delivery_states,
+    marks=_delivery_marks,
+    totals=(
+        "min(open_in) AS first_file",
+        "max(open_in) AS last_file",
+        "count(*) AS file_count",
+        "NOT bool_or(closes) AS listed",
+    ),
 )
 
 STORE_HOURS = Tracker(
     "store_hourly_orders",
-    key=("store_id", "hour_start"),
+    key=("hour_start", "store_id"),
     columns={
         "store_id": "bigint",
         "hour_start": "timestamp_ntz",
         "order_count": "bigint",
         "cancelled_orders": "bigint",
     },
-    aggregate=_hourly_counts,
+    marks=_order_marks,
+    totals=("count_if(NOT cancels) AS order_count", "count_if(cancels) AS cancelled_orders", "true AS listed"),
 )

@@ -52,6 +52,14 @@ def export(file_name: str, *rows: Mapping) -> list[dict]:
     return [{**row, "file_name": file_name, "row_no": row_no} for row_no, row in enumerate(rows)]
 
 
+def garble_pages(path: Path, row_group: int = 0) -> None:
+    """Deliberately overwrite the first column's pages in one row group, and leave the footer sound."""
+    column, content = pq.read_metadata(path).row_group(row_group).column(0), bytearray(path.read_bytes())
+    start = column.dictionary_page_offset or column.data_page_offset
+    content[start : start + column.total_compressed_size] = b"\xff" * column.total_compressed_size
+    path.write_bytes(content)
+
+
 # Names on both sides of the rehearsals' cutoff, names that need escaping, and two that UTF-16 sorts the other
 # way round than code points do.
 FILE_NAMES = [

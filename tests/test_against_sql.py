@@ -73,6 +73,8 @@ REHEARSALS = [
     (loads.replicate_resume, load_sql.SIZES_AROUND_A_RESTART),
     (loads.replicate_new_files_only, load_sql.CHANGES_OF_DAILY_RUNS),
     (loads.replicate_overlapping_runs, load_sql.CHANGES_OF_ONE_RUN),
+    (maintenance.replay_quarantine, load_sql.CHANGES_OF_A_REPLAY),
+    (maintenance.withdraw_exports, load_sql.CHANGES_OF_A_WITHDRAWAL),
 ]
 
 WITH_NEW_IDS = [

@@ -9,6 +9,7 @@ from orderloom.sources.dataset import Dataset
 from orderloom.sources.feed import write_exports
 from orderloom.sources.warehouse import Warehouse
 from tests.compare import assert_loaded_like_one_run
+from tests.datasets import export
 
 
 @pytest.mark.parametrize("command", [["replicate", "--only-new"], ["stream", "--track"]], ids=lambda words: words[0])
@@ -26,6 +27,17 @@ def test_from_dumps_and_exports_to_a_checked_warehouse(spark, data_root, tmp_pat
     assert [rule.violations for rule in spark.read.parquet(report).collect()] == [0] * 23
 
 
+def test_an_export_is_withdrawn_and_the_quarantine_replayed(spark, dataset_of, tmp_path, capsys):
+    exports, root = str(tmp_path / "exports"), str(tmp_path / "tables")
+    feed = export("right", {"order_id": 1}) + export("wrong", {"order_id": 1, "address_text": "made up"})
+    write_exports(dataset_of(order_feed=feed).raw_feed, exports)
+    for command in (["create", root], ["replicate", exports, root], ["withdraw", exports, root, "wrong"]):
+        assert main(command) == 0
+    assert Dataset(spark, root).read("orders").isEmpty()
+    assert main(["replay", root]) == 0
+    assert "orders       1 placeholders" in capsys.readouterr().out
+
+
 def test_a_failed_strict_run_shows_in_the_exit_status(spark, odd_dir, tmp_path, capsys):
     write_exports(Dataset(spark, odd_dir).raw_feed, str(tmp_path / "exports"))
     assert main(["replicate", "--strict", str(tmp_path / "exports"), str(tmp_path / "tables")]) == 1

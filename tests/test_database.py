@@ -7,10 +7,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
+from orderloom.maintenance.renames import apply_renames
 from orderloom.plans.jobs import replicate_to_database
 from orderloom.plans.sql import CHANGES_OF_ONE_RUN
 from orderloom.schema import TABLES
-from orderloom.sources.database import Database, trial_database
+from orderloom.sources.database import Database, Staged, sync_statements, trial_database
 from orderloom.sources.warehouse import Change, Warehouse
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
@@ -53,6 +54,37 @@ def test_a_refused_table_is_rolled_back_whole_and_sent_again_later(dataset_of, d
     assert_rows(database.read("stores"), [(1, 1), (2, 1)])
 
 
+def test_swaps_and_merges_reach_a_database_that_keeps_texts_unique(spark, dataset_of):
+    database = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    with database._transaction() as execute:
+        execute("CREATE TABLE addresses (address_id bigint PRIMARY KEY, address varchar(99) UNIQUE)")
+    database.create_tables()
+    dataset = dataset_of(
+        stored_addresses=[(1, "a"), (2, "b"), (3, "c"), (9, "d")],
+        stored_stores=[(1, 9)],
+        address_renames=[(1, "a", "b"), (2, "b", "a"), (3, "c", "d")],
+    )
+    warehouse = dataset.warehouse()
+    database.sync(warehouse)
+    apply_renames(warehouse, "addresses", dataset.renames("address_renames"))
+    assert database.sync(warehouse) == {**dict.fromkeys(TABLES, 0), "addresses": 4, "stores": 1}
+    assert_rows(database.read("addresses"), [(1, "b"), (2, "a"), (3, "d")])
+    assert_rows(database.read("stores"), [(1, 3)])
+
+
+def test_keys_are_freed_first_sequences_follow_and_removals_go_children_first():
+    tables = [Staged(TABLES[name], f"new_{name}", rows=2, removals=1) for name in ("addresses", "orders", "deliveries")]
+    statements = sync_statements(tables, advance_sequences=True)
+    assert [" ".join(statement.split()[:3]) for statement in statements] == [
+        *("UPDATE addresses SET", "MERGE INTO addresses", "DO $$ BEGIN", "MERGE INTO orders"),
+        *("UPDATE deliveries SET", "MERGE INTO deliveries", "DO $$ BEGIN"),
+        *("DELETE FROM deliveries", "DELETE FROM orders", "DELETE FROM addresses"),
+    ]
+    sequence = "pg_get_serial_sequence('addresses', 'address_id')"
+    last_id = f"greatest(nextval({sequence}), (SELECT max(address_id) FROM new_addresses))"
+    assert statements[2] == f"DO $$ BEGIN PERFORM setval({sequence}, {last_id}); END $$"
+
+
 def test_a_database_follows_one_warehouse_only(dataset_of, database):
     dataset = dataset_of()
     database.sync(dataset.fork())

@@ -4,15 +4,19 @@ from datetime import datetime
 from decimal import Decimal
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderloom.schema import FEED_COLUMNS, POSITION
 from orderloom.sources.dataset import Dataset
-from orderloom.sources.feed import FeedFolder, read_feed_table, screen_folder, write_exports
+from orderloom.sources.feed import FeedFolder, convert_feed_table, read_feed_table, screen_folder, write_exports
+from orderloom.sources.footers import inspect_exports
+from orderloom.sources.listing import list_exports
 from tests.compare import assert_rows, rows_of
-from tests.datasets import arrow_table
+from tests.datasets import arrow_table, garble_pages
 
 
 def test_exports_read_back_as_they_were_written_whatever_their_names(spark, odd_dir, tmp_path):
@@ -99,3 +103,75 @@ def test_screening_names_the_files_that_a_read_would_refuse(spark, tmp_path):
 
 def test_an_empty_folder_is_an_empty_feed(spark, tmp_path):
     assert FeedFolder(spark, str(tmp_path)).read().isEmpty()
+
+
+def test_every_entry_but_a_marker_is_read_or_reported(spark, tmp_path):
+    def put(path, *order_ids):
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table([{"order_id": id_} for id_ in order_ids], FEED_COLUMNS), tmp_path / path)
+
+    for path, *order_ids in [("a/part 1", 3), ("a/_first", 1, 2), ("a/z/part", 4), ("_b", 5), (".c", 6), ("d 9:00", 7)]:
+        put(path, *order_ids)
+    for marker in ("_SUCCESS", "a/_SUCCESS", ".b.crc", "d.md5", "_temporary/0/part"):
+        put(marker, 0)
+    expected = [("a", 0, 1), ("a", 1, 2), ("a", 2, 3), ("a", 3, 4), ("b", 0, 5), (".c", 0, 6), ("d 9:00", 0, 7)]
+    assert_rows(FeedFolder(spark, str(tmp_path)).read().select(*POSITION, "order_id"), expected)
+
+    for path in ("_a", "unfinished/part", "unfinished/_temporary/part", "hollow/_SUCCESS"):
+        put(path, 0)
+    unfit = FeedFolder(spark, str(tmp_path)).screen().where("status != 'ok'").select("file_name", "reason")
+    assert dict(unfit.collect()) == {
+        "_a": "another entry is named a too",
+        "unfinished": "it is still being written",
+        "hollow": "it holds no file",
+    }
+
+
+def test_one_damaged_page_of_a_file_that_several_tasks_decode_spoils_its_export(spark, tmp_path):
+    rows = arrow_table([{"order_id": number} for number in range(2000)], FEED_COLUMNS)
+    (tmp_path / "parts").mkdir()
+    for path in ("sound", "parts/0", "parts/1"):
+        pq.write_table(rows, tmp_path / path, row_group_size=100)
+    garble_pages(tmp_path / "parts/1", row_group=17)
+    verdicts = inspect_exports(list_exports(spark, str(tmp_path)).withColumn("size", F.lit(2**28)), FEED_COLUMNS)
+    expected = [("sound", "ok", 2000), ("parts", "unreadable", None)]
+    assert_rows(verdicts.select("file_name", "status", "row_count"), expected)
+
+
+def test_values_convert_exactly_or_reach_the_quarantine_with_their_text(spark, tmp_path):
+    # Each case is a column, its stored value, and the converted value or else the text that is kept.
+    exact = [
+        ("user_phone", 79161234567.0, "79161234567"),
+        ("user_phone", 2e23, "2" + "0" * 23),
+        ("user_phone", 0.00025, "0.00025"),
+        ("user_phone", float("nan"), None),
+        ("store_id", 2.0**60, 1152921504606847000),
+        ("store_id", Decimal("7.00"), 7),
+        ("item_replaced_id", 2**53 + 1, 2**53 + 1),
+        ("order_discount", 0.1, Decimal("0.1")),
+        ("order_discount", 1e-12, Decimal("1e-12")),
+        ("order_discount", pa.scalar(99.99, pa.float32()), Decimal("99.99")),
+    ]
+    unfit = [
+        ("user_phone", float("inf"), "Infinity"),
+        ("store_id", 7.5, "7.5"),
+        ("store_id", 1e19, "1.0E19"),
+        ("store_id", Decimal("7.50"), "7.50"),
+        ("order_id", pa.scalar(2**63, pa.uint64()), str(2**63)),
+        ("item_price", 2**53 + 1, str(2**53 + 1)),
+        ("order_discount", 1e30, "1.0E30"),
+        ("order_discount", 0.1 + 0.2, "0.30000000000000004"),
+    ]
+    folder, layout = tmp_path / "table", {**POSITION, **FEED_COLUMNS}
+    folder.mkdir()
+    for row_no, (column, stored, _) in enumerate(exact + unfit):
+        row = arrow_table([{"file_name": "f", "row_no": row_no}], layout).drop_columns(column)
+        pq.write_table(row.append_column(column, pa.array([stored])), folder / str(row_no))
+
+    rows = sorted(convert_feed_table(spark, str(folder), 12, str(tmp_path)).collect())
+    expected = [(value, None) for _, _, value in exact] + [(None, column) for column, _, _ in unfit]
+    assert [(row[column], row.bad_columns) for row, (column, _, _) in zip(rows, exact + unfit)] == expected
+    quarantined = sorted(spark.read.parquet(str(tmp_path / "quarantine")).collect())
+    assert [row.unconverted for row in quarantined] == [{column: text} for column, _, text in unfit]
+    with pytest.raises(PySparkException, match="do not fit"):
+        read_feed_table(spark, str(folder)).collect()

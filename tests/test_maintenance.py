@@ -1,18 +1,23 @@
 """What the upkeep jobs leave in the tables. Addresses are made up."""
 
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.maintenance import jobs
 from orderloom.maintenance.extracts import flat_rows
 from orderloom.maintenance.housekeeping import compact, obsolete_files
 from orderloom.maintenance.purge import purge_delivery_copies
 from orderloom.maintenance.renames import apply_renames
-from orderloom.plans.replication import LoadOptions, replicate
+from orderloom.maintenance.replay import Replay, replay_missing_parents
+from orderloom.maintenance.withdrawal import withdraw
+from orderloom.plans.layout import in_key_ranges
+from orderloom.plans.replication import QUARANTINE, LoadOptions, replicate
 from orderloom.plans.reports import resolved
 from orderloom.quality.jobs import stored_integrity_audit
-from orderloom.schema import FEED_COLUMNS
+from orderloom.schema import FEED_COLUMNS, TABLES
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.warehouse import Change, Warehouse
 from orderloom.workspace import materialize
@@ -57,6 +62,79 @@ def test_a_purge_is_final_and_retires_the_removed_ids(dataset_of):
     assert warehouse.snapshot().last_id("deliveries") == 9
 
 
+@pytest.mark.parametrize("table", ["orders", "deliveries"])
+def test_a_rename_and_a_purge_keep_untouched_files_and_key_ranges(dataset_of, setting, nothing_is_small, table):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    dataset = dataset_of(
+        stored_addresses=[(1, "a"), (2, "b")],
+        stored_orders=[{"order_id": id_, "address_id": 2 if id_ in (5, 7) else 1} for id_ in range(400)],
+        stored_deliveries=[*((id_, id_) for id_ in range(400)), (900, 5), (901, 7)],
+        address_renames=[(1, "b", "a")],
+    )
+    warehouse = dataset.warehouse()
+    laid_out = warehouse.write({table: in_key_ranges(dataset.read(table), table)})
+    before = warehouse.publish(warehouse.snapshot(), Change(replace=laid_out))
+    apply_renames(warehouse, "addresses", dataset.renames("address_renames"))
+    purge_delivery_copies(warehouse)
+
+    after = warehouse.snapshot()
+    assert len(before.files(table)) == 4 and len(before.files(table) & after.files(table)) == 3
+    assert after.files("stores") == before.files("stores")
+    spans = after.read(table).groupBy("_metadata.file_path").agg(F.min("order_id"), F.max("order_id")).drop("file_path")
+    assert all(high < low for (_, high), (low, _) in pairwise(sorted(spans.collect())))
+    assert_rows(after.read(table).select("order_id"), [(id_,) for id_ in range(400)])
+
+
+def test_a_replay_adds_placeholders_survives_a_crash_and_is_final(dataset_of):
+    line = {"order_id": 1, "item_id": 1, "item_category": "fruit", "user_id": 1, "driver_id": 1}
+    older = {**line, "address_text": "old", "store_id": 8, "item_replaced_id": 9.0, "item_quantity": 1.0}
+    newer = {**line, "address_text": "new", "item_quantity": 2.0}
+    strays = [{**line, "order_id": 2}, {**line, "order_id": None}]
+    dataset = dataset_of(order_feed=export("f1", older) + export("f2", newer, *strays))
+    warehouse = dataset.warehouse()
+    replicate(dataset.feed, warehouse)
+    with crash_before_publishing(QUARANTINE), pytest.raises(Crash):
+        replay_missing_parents(warehouse)
+    assert replay_missing_parents(warehouse).rows_replayed == {"orders": 1, "order_items": 2, "deliveries": 1}
+
+    after = warehouse.snapshot()
+    assert_rows(after.read("stores"), [(8, None)])
+    assert_rows(after.read("items").where("category_id IS NULL"), [(9, None, None)])
+    orders = resolved(after, "orders").select("order_id", "store_id", "address")
+    assert_rows(orders, [(1, None, "new"), (2, None, None)])
+    assert_rows(after.read("order_items").select("order_id", "item_quantity"), [(1, 2), (2, None)])
+    assert_rows(after.read("deliveries").select("order_id"), [(1,), (1,), (2,)])
+    assert_rows(after.read(QUARANTINE).select("reason").distinct(), [("null_key",)])
+    assert replay_missing_parents(warehouse) == Replay() and warehouse.snapshot().version == after.version
+
+
+def test_withdrawals_restore_values_keep_ids_and_add_up(spark, dataset_of):
+    def order(id_, address):
+        return {"order_id": id_, "address_text": address, "item_id": id_, "item_category": address}
+
+    def take_out(name):
+        withdraw(warehouse, spark.sql(f"SELECT '{name}' AS file_name"), dataset.feed)
+        return warehouse.snapshot()
+
+    feed = export("f1", order(1, "a")) + export("f2", order(1, "b"), order(2, "b")) + export("f3", order(3, "c"))
+    dataset = dataset_of(order_feed=feed + export("f4", {"order_id": 2}), address_renames=[(1, "c", "d")])
+    warehouse = dataset.warehouse()
+    replicate(dataset.feed, warehouse)
+    loaded, after = warehouse.snapshot(), take_out("f2")
+
+    assert after.version == loaded.version + 1 == take_out("f2").version
+    assert_rows(resolved(after, "orders").select("order_id", "address"), [(1, "a"), (3, "c")])
+    for name in (name for name, table in TABLES.items() if table.natural_key):
+        remaining = rows_of(after.read(name))
+        assert len(remaining) == 2 and remaining <= rows_of(loaded.read(name))
+        assert after.last_id(name) == loaded.last_id(name)
+    assert_rows(take_out("f1").read("deliveries").select("order_id"), [(3,)])
+
+    apply_renames(warehouse, "addresses", dataset.renames("address_renames"))
+    with pytest.raises(ValueError, match="edited the tables"):
+        take_out("f3")
+
+
 def test_compaction_merges_small_files_and_keeps_large_ones(spark, tmp_path):
     warehouse = Warehouse.create(spark, str(tmp_path))
     for start, end in ((0, 5000), (5000, 5001), (5001, 5002), (5002, 5003)):

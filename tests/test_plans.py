@@ -5,8 +5,11 @@ import pytest
 from orderloom.analytics import jobs as analytics
 from orderloom.plans.mapping import TABLE_FEEDS
 from orderloom.plans.previews import LoadPreview
+from orderloom.plans.replication import LoadOptions, replicate
 from orderloom.quality import jobs as quality
 from orderloom.sources.dataset import Dataset
+from tests.compare import assert_loaded_like_one_run
+from tests.event_log import rows_scanned
 
 
 @pytest.fixture
@@ -50,6 +53,18 @@ def test_a_table_reads_only_its_own_columns_of_the_feed(spark, odd_dir, plan_of,
     assert read == {"file_name", "row_no", *TABLE_FEEDS[table].columns}
 
 
+@pytest.mark.parametrize(("broadcast_limit", "large_table_bytes"), [("10m", 2**30), (-1, 2**30), (-1, 0)])
+def test_a_run_scans_the_feed_nine_times_at_most(spark, odd_dir, setting, broadcast_limit, large_table_bytes):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    dataset = Dataset(spark, odd_dir)
+    warehouse = dataset.fork()
+    with rows_scanned(spark, "order_feed") as scans:
+        replicate(dataset.feed, warehouse, options=LoadOptions(large_table_bytes=large_table_bytes))
+    assert 0 < sum(scans) <= 9 * dataset.feed.count()
+    assert_loaded_like_one_run(warehouse.snapshot(), odd_dir)
+
+
 def test_best_sellers_are_cut_to_the_top_before_their_shuffle(spark, odd_dir, plan_of):
     assert "row_number(), 5, Partial" in plan_of(analytics.top_items_per_store(spark, odd_dir))
 

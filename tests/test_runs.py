@@ -1,5 +1,7 @@
 """Whole runs: over folders, after crashes, and on tables too large to rewrite. All rows are made up."""
 
+from decimal import Decimal
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +13,12 @@ from orderloom.plans.reports import store_control_totals
 from orderloom.plans.sql import STORE_CONTROL_TOTALS
 from orderloom.schema import FEED_COLUMNS
 from orderloom.sources.dataset import Dataset
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import Change, Warehouse
+from orderloom.streaming.arrivals import ArrivingExports
+from orderloom.streaming.replication import catch_up, replication_writer
 from tests.compare import assert_loaded_like_one_run, assert_matches_sql, assert_rows
 from tests.crashes import Crash, crash_before_publishing
-from tests.datasets import arrow_table, export
+from tests.datasets import arrow_table, export, garble_pages
 
 
 @pytest.fixture
@@ -69,6 +73,75 @@ def test_a_restart_finishes_the_interrupted_files_before_it_takes_new_ones(expor
     assert_rows(quarantined, [("drivers", "day1"), ("drivers", "day2")])
 
 
+@pytest.mark.parametrize("mode", ["daily run", "stream"])
+def test_broken_exports_stop_nothing_and_load_once_when_repaired(spark, exports, tmp_path, run, read, mode):
+    def load():
+        if mode == "stream":
+            warehouse = Warehouse.open(spark, str(tmp_path / "tables"))
+            catch_up(replication_writer(ArrivingExports(spark, str(exports)), warehouse))
+        else:
+            run(only_new=True)
+
+    (exports / "folder").mkdir()
+    names = ["folder/part-0", "_hidden", "cut", "garbled", "narrow"]
+    for order_id, name in enumerate(names):
+        send(exports / name, order_id)
+    # Deliberately damaged files.
+    (exports / "cut").write_bytes((exports / "cut").read_bytes()[:-20])
+    garble_pages(exports / "garbled")
+    pq.write_table(pq.read_table(exports / "narrow").drop_columns("paid_at"), exports / "narrow")
+    load()
+    assert_rows(read("deliveries", "order_id"), [(0,), (1,)])
+
+    send(exports / "garbled", 3)
+    load()
+    load()
+    assert_rows(read("deliveries", "order_id"), [(0,), (1,), (3,)])
+    set_aside = [("cut", "unreadable"), ("garbled", "unreadable"), ("narrow", "missing_columns")]
+    assert_rows(read(SET_ASIDE_FILES, "file_name", "status"), set_aside)
+
+
+def test_a_run_can_be_resumed_after_any_number_of_others(spark, exports, tmp_path, run, read):
+    send(exports / "day1", 1)
+    with crash_before_publishing("order_items"), pytest.raises(Crash):
+        run(only_new=True)
+    warehouse = Warehouse(spark, str(tmp_path / "tables"))
+    [interrupted] = warehouse.snapshot().manifest["runs"]
+    for number in range(1001):
+        warehouse.publish(warehouse.snapshot(), Change(run_id=str(number), steps=["users"]))
+    run(only_new=True)
+    assert_rows(read("deliveries", "order_id"), [(1,)])
+    assert warehouse.has_finished(interrupted) and not warehouse.snapshot().steps(interrupted)
+
+
+def test_values_of_other_types_load_exactly_or_reject_their_row(exports, run, read):
+    row = {"order_id": 1, "user_id": 1, "driver_id": 1, "address_text": "home", "item_category": "fruit"}
+    twins = [{**row, "item_id": 2**53 + step, "order_discount": Decimal(10)} for step in (0, 1)]
+    pq.write_table(arrow_table(twins, FEED_COLUMNS), exports / "day1")
+    retyped = {"order_discount": "double", "store_id": "double", "user_phone": "double", "item_replaced_id": "bigint"}
+    row |= {"item_id": 2**53, "item_replaced_id": 2**53 + 1, "user_phone": 79161234567.0}
+    rows = [{**row, "order_discount": 1e30}, {**row, "store_id": 7.5}]
+    pq.write_table(arrow_table(rows, FEED_COLUMNS | retyped), exports / "day2")
+
+    assert run(options=LoadOptions(strict=True))["orders"].detail == "bad_number (2 rows)"
+    run()
+    assert_rows(read("orders", "order_id", "order_discount"), [(1, 10)])
+    assert_rows(read("users", "user_phone"), [("79161234567",)])
+    assert_rows(read("order_items", "item_id", "item_replaced_id"), [(2**53, 2**53 + 1), (2**53 + 1, None)])
+    assert sorted(read(QUARANTINE, "row_no", "table_name", "reason", "unconverted").collect()) == [
+        (0, "orders", "bad_number", {"order_discount": "1.0E30", "item_replaced_id": str(2**53 + 1)}),
+        (1, "orders", "bad_number", {"store_id": "7.5", "item_replaced_id": str(2**53 + 1)}),
+    ]
+
+
+def test_discounts_keep_the_places_that_the_warehouse_was_created_with(spark, exports, tmp_path, run, read):
+    Warehouse.create(spark, str(tmp_path / "tables"), discount_places=12)
+    rows = [{"order_id": places, "address_text": "", "order_discount": float(f"1e-{places}")} for places in (12, 13)]
+    pq.write_table(arrow_table(rows, FEED_COLUMNS | {"order_discount": "double"}), exports / "day1")
+    run()
+    assert_rows(read("orders", "order_id", "order_discount"), [(12, Decimal("1e-12"))])
+
+
 def test_a_strict_run_refuses_a_broken_file_and_loads_it_once_repaired(exports, run, read):
     (exports / "day1").touch()
     with pytest.raises(ValueError, match="day1"):

@@ -1,9 +1,12 @@
 """Streams over exports that arrive out of order, with crashes in between."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from orderloom.plans.replication import QUARANTINE, held_table
+from orderloom.plans.replication import QUARANTINE, LoadOptions, replicate
+from orderloom.plans.screening import held_table
 from orderloom.plans.sql import LOADED_USERS_WITH_SOURCE, REJECTED_ROWS
 from orderloom.schema import TABLES
 from orderloom.sources.dataset import Dataset
@@ -80,11 +83,11 @@ def test_a_tracker_survives_late_files_and_a_crash(spark, odd_dir, tmp_path, tra
     warehouse = Warehouse.create(spark, str(tmp_path / "tables"))
 
     def run():
-        catch_up(tracker.writer(ArrivingExports(spark, folder, max_files_per_batch=4).rows(), warehouse))
+        catch_up(tracker.writer(ArrivingExports(spark, folder, max_files_per_batch=4), warehouse))
 
     write_exports(dataset.raw_feed.where(NEWER), folder)
     run()
-    so_far = tracker.aggregate(dataset.feed.where(NEWER)).where("listed").drop("listed")
+    so_far = tracker.aggregate(dataset.feed.where(NEWER))
     assert rows_of(tracker.read(warehouse.snapshot())) == rows_of(so_far)
 
     write_exports(dataset.raw_feed.where(OLDER), folder)
@@ -92,3 +95,32 @@ def test_a_tracker_survives_late_files_and_a_crash(spark, odd_dir, tmp_path, tra
         run()
     run()
     assert_matches_sql(tracker.read(warehouse.snapshot()), statement, odd_dir)
+
+
+def test_a_tracker_batch_rewrites_only_the_files_of_the_hours_it_touches(dataset_of, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    hours = [datetime(2026, 3, 8, hour) for hour in range(24)]
+    day = [{"order_id": number, "store_id": 1, "created_at": hour} for number, hour in enumerate(hours)]
+    dataset = dataset_of(order_feed=export("f1", *day) + export("f2", {**day[2], "order_id": 99}, day[20]))
+    warehouse, files = dataset.warehouse(), []
+    for name in ("f1", "f2", "f2"):
+        STORE_HOURS.update(dataset.feed.where(f"file_name = '{name}'"), warehouse)
+        files.append(warehouse.snapshot().files(STORE_HOURS.table))
+    assert len(files[0]) > 2 and len(files[0] - files[1]) == 1 and files[1] == files[2]
+    assert_rows(STORE_HOURS.read(warehouse.snapshot()), [(1, hour, 1 + (hour.hour == 2), 0) for hour in hours])
+
+
+def test_held_rows_are_rewritten_only_when_one_of_their_file_is_released_or_sent_again(dataset_of):
+    orders = [export(f"f{id_}", {"order_id": id_, "store_id": id_, "address_text": "home"}) for id_ in (1, 2)]
+    dataset = dataset_of(order_feed=sum(orders, export("f3", {"store_id": 2, "store_address": "shop"})))
+    warehouse, held = dataset.warehouse(), held_table("orders")
+
+    def arrive(name):
+        replicate(dataset.feed.where(f"file_name = '{name}'"), warehouse, ["orders"], LoadOptions(any_order=True))
+        return sorted(warehouse.snapshot().read(held).select("order_id", "_metadata.file_path").collect())
+
+    [first] = arrive("f1")
+    assert arrive("f2")[0] == first
+    assert arrive("f3") == [first]
+    assert [row.order_id for row in arrive("f1")] == [1]
+    assert_rows(warehouse.snapshot().read("orders").select("order_id"), [(2,)])

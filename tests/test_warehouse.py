@@ -62,6 +62,26 @@ def test_a_step_of_a_run_is_published_only_once(warehouse):
         warehouse.publish(base, change)
 
 
+def test_a_finished_run_can_publish_nothing_more(warehouse):
+    base, change = warehouse.snapshot(), Change(append=users(warehouse, "A"), run_id="run", steps=["step"])
+    warehouse.publish(base, change)
+    warehouse.finish("run")
+    assert warehouse.snapshot().manifest["runs"] == {}
+    with pytest.raises(ConcurrentUpdate):
+        warehouse.publish(base, change)
+
+
+def test_a_publish_writes_only_the_file_lists_of_the_tables_it_changes(spark, warehouse, tmp_path):
+    kept = [f"{warehouse.root}/users/made-up-{number}" for number in range(5000)]
+    warehouse.publish(warehouse.snapshot(), Change(replace=users(warehouse, "A"), kept_files={"users": kept}))
+    parts = warehouse.write({"drivers": spark.sql("SELECT 1L AS driver_id, '' AS driver_phone")})
+    before = set(tmp_path.rglob("*.json"))
+    warehouse.publish(warehouse.snapshot(), Change(replace=parts))
+    [written] = set(tmp_path.rglob("*.json")) - before
+    assert written.stat().st_size < 5000
+    assert Warehouse(spark, warehouse.root).snapshot().parts("users")[:-1] == kept
+
+
 def test_writers_that_race_for_a_version_all_get_their_turn(spark, warehouse):
     def publish(number):
         own = Warehouse(spark, warehouse.root)
