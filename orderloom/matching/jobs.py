@@ -20,9 +20,9 @@ def address_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_same_place_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the addresses that mean the same door despite several errors, abbreviations and notes."""
+    """Cluster the stored and hand-typed addresses that mean the same door despite errors, abbreviations and notes."""
     dataset = Dataset(spark, data_dir)
-    return places.same_place_groups(dataset.read("addresses"), dataset.read("orders"))
+    return places.same_place_groups(dataset.all_addresses(), dataset.read("orders"))
 
 
 def linked_user_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,169 +1,114 @@
 """Cluster the addresses that mean the same door despite typing errors, abbreviations and courier notes.
 
-1. Each address is reduced to a form: its numbers, and its words without notes, accents or abbreviations.
-2. A form with a word that is much rarer than a similar word is suspected of a typing error. Two streets
-   that are both in regular use stay apart, however alike their names are.
-3. A suspect is compared only with the forms that have its numbers and its most telling word, or a word
-   like it. It joins the nearest of them, which may have joined another in turn.
+1. Each address is reduced to a *form*: its numbers, and its words in any order (see ``address_parts``).
+2. A word that is much rarer than a similar one may be read as that one. Two streets that are both in regular use stay
+   apart, however alike their names are.
+3. Each form names the doors it may mean: its own spelling and its readings. It joins the nearest that another form
+   names too. No two forms are ever compared, so the work is linear, with or without house numbers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.text import unaccented_lower_case
+from orderloom.matching.address_parts import DOOR_WORDS, STREET_KINDS, with_door_parts
 from orderloom.matching.spellings import with_order_counts
+from orderloom.matching.typos import near_words
 from orderloom.operators.graphs import follow_chains
-from orderloom.operators.joins import balanced_join, many_to_many_join
+from orderloom.operators.joins import balanced_join
 from orderloom.workspace import materialize
 
-# Words of English and Russian addresses, each with its abbreviations and synonyms.
-SHORT_FORMS = {
-    "avenue": ("av", "ave"),
-    "boulevard": ("blvd",),
-    "building": ("bldg",),
-    "flat": ("apartment", "apt", "fl"),
-    "lane": ("ln",),
-    "passage": ("pass", "psge"),
-    "road": ("rd",),
-    "square": ("sq",),
-    "street": ("st", "str"),
-    "бульвар": ("бр", "бул"),
-    "квартира": ("кв",),
-    "корпус": ("корп",),
-    "переулок": ("пер",),
-    "помещение": ("пом",),
-    "проезд": ("пр", "прд"),
-    "проспект": ("просп", "прт"),
-    "тупик": ("туп",),
-    "улица": ("ул",),
-}
-
-# The words that, with a number, tell one door of a house from another.
-DOOR_WORDS = ("block", "building", "flat", "unit", "квартира", "корпус", "помещение")
-
-# A single letter after a number belongs to it, as in house 12a.
-NUMBER = r"\d+(?:\p{L}(?!\p{L}))?"
-
-MAX_EDITS = 3
-# How many times more common a word must be than a similar one to count as its correct spelling.
-DOMINANCE = 3
-# The lengths from which a word may have one and two errors. Longer runs of letters than LONGEST_WORD aren't
-# words, and must match exactly.
-ONE_ERROR_FROM, TWO_ERRORS_FROM, LONGEST_WORD = 3, 7, 40
+# A word that stands at n doors may be a mistyping of one that stands at this many times n - 1, or more.
+DOMINANCE = 6
+# The share of its doors that a word is taken to lose to one particular typing error.
+ERROR_ODDS = 0.01
 
 
 def same_place_groups(addresses: DataFrame, orders: DataFrame) -> DataFrame:
     """Each non-null address with ``place_id``, the id of the best spelling of its door, and ``place_size``."""
-    entries = materialize(with_order_counts(_with_forms(addresses.where("address IS NOT NULL")), orders))
-    forms = materialize(
-        entries.groupBy("numbers", "letters").agg(
-            F.expr("min_by(address_id, (-order_count, length(address), address_id)) AS form_id"),
-            F.expr("min(words) AS words"),
-            F.expr("sum(order_count) AS orders"),
-        )
+    entries = materialize(with_order_counts(with_forms(addresses.where("address IS NOT NULL")), orders))
+    moves = follow_chains(_corrections(materialize(possible_doors(entries)))).selectExpr("start AS form", "end")
+    members = balanced_join(entries, moves, "form", spread_by="address_id")
+    members = materialize(members.withColumn("door", F.coalesce("end", "form")))
+    places = members.groupBy("door").agg(
+        F.expr("min_by(address_id, (form != door, -order_count, length(address), address_id)) AS place_id"),
+        F.count("*").alias("place_size"),
     )
-    roots = follow_chains(_corrections(forms)).selectExpr("start AS form_id", "end AS root")
-    places = forms.join(roots, "form_id", "left").selectExpr("numbers", "letters", "nvl(root, form_id) AS place_id")
-    members = materialize(balanced_join(entries, places, ["numbers", "letters"], spread_by="address_id"))
-    sizes = members.groupBy("place_id").agg(F.count("*").alias("place_size"))
-    return balanced_join(members, sizes, "place_id", spread_by="address_id").select(
+    return balanced_join(members, places, "door", spread_by="address_id").select(
         "address_id", "address", "place_id", "place_size", "order_count"
     )
 
 
-def _with_forms(addresses: DataFrame) -> DataFrame:
-    pairs = [text for word, short_forms in SHORT_FORMS.items() for short in short_forms for text in (short, word)]
-    in_full = F.create_map(*map(F.lit, pairs))
-    text = F.regexp_replace(unaccented_lower_case(F.col("address")), _note_pattern(), " ")
-    words = F.regexp_extract_all(F.translate(F.regexp_replace("text", NUMBER, " "), "-", ""), F.lit(r"\p{L}+"), 0)
-    return (
-        addresses.withColumn("text", text)
-        .withColumn("numbers", F.array_join(F.regexp_extract_all("text", F.lit(NUMBER), 0), " "))
-        .withColumn("words", F.transform(words, lambda word: F.coalesce(F.try_element_at(in_full, word), word)))
-        .withColumn("letters", F.array_join("words", ""))
-        .drop("text")
-    )
+def with_forms(addresses: DataFrame) -> DataFrame:
+    """Add ``form``. Of addresses that differ only in their spaces, the one with the most known words sets it."""
+    parts = materialize(with_door_parts(addresses).withColumn("letters", F.array_join("words", "")))
+    known = F.size(F.array_intersect("words", F.lit([*STREET_KINDS, *DOOR_WORDS])))
+    best, key = F.max_by("words", F.struct(known, -F.size("words"), "words")), ["numbers", "letters"]
+    forms = parts.groupBy(*key).agg(F.struct("numbers", F.array_sort(best).alias("words")).alias("form"))
+    return balanced_join(parts, forms, key, spread_by="address_id").select(*addresses.columns, "form")
 
 
-def _note_pattern() -> str:
-    """Matches a note for the courier. It follows a number: in brackets, or from a quote, semicolon or dash on.
+def possible_doors(entries: DataFrame) -> DataFrame:
+    """For each ``form``, every ``door`` that it may mean, at a ``cost`` that grows as the reading gets less likely.
 
-    What merely names the door, as in 'Elm Lane 12; flat 5', is no note.
+    Beside its own spelling, these are the doors in which one word takes any of its readings, itself included, and the
+    others their likeliest, or their firm one.
     """
-    door_words = "|".join(form for word in DOOR_WORDS for form in (word, *SHORT_FORMS.get(word, ())))
-    no_door = rf"(?!\s*(?:(?:{door_words})\W*\d|{NUMBER}\s*(?:$|[,;)\]])))"
-    in_brackets, to_the_end = rf"[(\[]{no_door}[^)\]]*[)\]]?", rf"""(?:["“«;]|\s[-–—]\s){no_door}.*"""
-    return rf"(?s)(?<=\d\p{{L}}?|[)\]])[\s,.]*(?:{in_brackets}|{to_the_end})"
-
-
-def _corrections(forms: DataFrame) -> DataFrame:
-    """For each misspelled form, the nearest better one. Every step leads to a better form, so there is no cycle."""
-    uses = forms.selectExpr("form_id", "numbers", "explode(array_distinct(words)) AS word")
-    similar = materialize(_similar_words(uses.groupBy("word").agg(F.count("*").alias("support"))))
-    vocabulary = similar.groupBy("word", "support").agg(
-        F.expr("sum(other_support) AS family"),
-        F.expr(f"bool_or(other != word AND ({_outweighs('other_support', 'support')})) AS doubtful"),
-    )
-    judged = (
-        balanced_join(uses, vocabulary, "word", spread_by="form_id")
-        .groupBy("form_id")
-        .agg(
-            F.expr("min(support) AS rarity"),
-            F.expr("bool_or(doubtful) AS suspect"),
-            F.expr("min_by(word, (family, word)) AS telling_word"),
-        )
-    )
-    ranked = materialize(
-        forms.join(judged, "form_id").withColumn(
-            "form", F.expr("struct(rarity, orders, ~form_id AS seniority, form_id, letters)")
+    forms = entries.groupBy("form").agg(F.expr("count(*) + sum(order_count) AS uses"))
+    words = forms.selectExpr("*", "posexplode(form.words) AS (place, word)")
+    options = balanced_join(words, _readings(words), "word", spread_by="form").groupBy("form")
+    listed = options.agg(F.expr("array_sort(collect_list(struct(place, readings, firm))) AS options"))
+    likeliest = "transform(options, option -> option.readings[0])"
+    choices = (
+        listed.selectExpr("*", f"explode(array_distinct(array(options.firm, {likeliest}))) AS base")
+        .selectExpr("form", "base", "inline(filter(options, option -> size(option.readings) > 1))")
+        .selectExpr("form", "base", "place", "explode(readings) AS reading")
+        .selectExpr("form", "transform(base, (other, at) -> IF(at = place, reading, other)) AS chosen")
+        .selectExpr(
+            "form",
+            "struct(form.numbers, array_sort(chosen.word) AS words) AS door",
+            "aggregate(chosen.cost, 0D, (total, cost) -> total + cost) AS cost",
         )
     )
+    own = forms.selectExpr("form", "form AS door", "0D AS cost")
+    return choices.unionByName(own).groupBy("form", "door").agg(F.min("cost").alias("cost"))
 
-    suspects = ranked.where("suspect").selectExpr("form_id", "numbers", "telling_word AS word", "form AS own")
-    probes = balanced_join(suspects, similar, "word", "inner", spread_by="form_id").selectExpr(
-        "concat_ws(':', numbers, other) AS block", "own"
-    )
-    offers = ranked.selectExpr("numbers", "explode(array_distinct(words)) AS word", "form").selectExpr(
-        "concat_ws(':', numbers, word) AS block", "form AS better"
-    )
-    return (
-        many_to_many_join(probes, offers, "block", left_id="own.form_id", right_id="better.form_id")
-        .where(f"better > own AND ({_outweighs('better.rarity', 'own.rarity')})")
-        .withColumn("edits", F.levenshtein("own.letters", "better.letters", MAX_EDITS))
-        .where("edits >= 0")
-        .groupBy("own.form_id")
-        .agg(F.expr("max_by(better.form_id, (-edits, better)) AS correction"))
-    )
-
-
-def _outweighs(common: str, rare: str) -> str:
-    """A word that occurs only once gives way to any other."""
-    return f"{rare} = 1 OR {common} >= {DOMINANCE} * {rare}"
 
+def _readings(words: DataFrame) -> DataFrame:
+    """Each word's ``readings``, likeliest first and itself last, and the ``firm`` one: the first that has none itself.
 
-def _similar_words(vocabulary: DataFrame) -> DataFrame:
-    """Each word with itself and the words within two edits: those that share a remainder after deletions.
-
-    Only words at most two letters longer than a remainder can have it, which keeps the join's groups small.
+    A word is only ever read as one of higher standing, so corrections can't run in a circle. Among the spellings of a
+    rare name, the one that lies near the most others stands highest.
     """
-    word, length = F.array("word"), F.length("word")
-    remainders = (
-        F.when(~length.between(ONE_ERROR_FROM, LONGEST_WORD), word)
-        .when(length < TWO_ERRORS_FROM, _with_one_deletion(word))
-        .otherwise(_with_one_deletion(_with_one_deletion(word)))
+    door = "IF(form.numbers = '', xxhash64(form.words), xxhash64(form.numbers))"
+    counted = materialize(
+        words.groupBy("word").agg(F.expr(f"count(DISTINCT {door}) AS doors"), F.sum("uses").alias("uses"))
     )
-    keyed = materialize(vocabulary.withColumn("remainder", F.explode(remainders)))
-    pairs = keyed.join(keyed.toDF("other", "other_support", "remainder"), "remainder").drop("remainder")
-    return pairs.distinct().where(F.levenshtein("word", "other", 2) >= 0)
-
-
-def _with_one_deletion(words: Column) -> Column:
-    """The words, and each of them less any one character."""
+    pairs = materialize(near_words(counted))
+    standing = F.struct(F.col("word").isin(*STREET_KINDS, *DOOR_WORDS).alias("known"), "doors", "uses", "count", "word")
+    vocabulary = counted.join(pairs.groupBy("word").count(), "word", "left")
+    vocabulary = materialize(vocabulary.select("word", standing.alias("own")))
+    steps = materialize(
+        balanced_join(pairs, vocabulary.toDF("other", "better"), "other", spread_by="word")
+        .join(vocabulary, "word")
+        .where(f"NOT own.known AND better > own AND better.doors >= {DOMINANCE} * (own.doors - 1)")
+        .selectExpr("word", "other", f"-ln(better.doors * pow({ERROR_ODDS}, errors)) AS cost")
+    )
+    doubted = steps.selectExpr("word AS other", "true AS doubted").distinct()
+    lists = balanced_join(steps, doubted, "other", spread_by="word").groupBy("word").agg(
+        F.expr("array_sort(collect_list(struct(cost, other AS word, doubted IS NULL AS is_firm))) AS readings")
+    )
+    complete = vocabulary.join(lists, "word", "left").selectExpr(
+        "word", "coalesce(readings, array()) || array(struct(0D AS cost, word, true AS is_firm)) AS readings"
+    )
+    return materialize(complete.selectExpr("*", "filter(readings, reading -> reading.is_firm)[0] AS firm"))
 
-    def shortened(word: Column) -> Column:
-        places = F.sequence(F.lit(1), F.length(word) + 1)
-        return F.transform(places, lambda place: F.overlay(word, F.lit(""), place, 1))
 
-    return F.array_distinct(F.flatten(F.transform(words, shortened)))
+def _corrections(doors: DataFrame) -> DataFrame:
+    """For each doubtful form, the likeliest door that is spelled beyond doubt, else the one that most forms name."""
+    judged = doors.selectExpr("*", "count(*) OVER (PARTITION BY form) = 1 AS is_certain")
+    shared = judged.groupBy("door").agg(F.count("*").alias("votes"), F.bool_or("is_certain").alias("is_certain"))
+    agreed = balanced_join(doors.where("door != form"), shared.where("votes > 1"), "door", "inner", spread_by="form")
+    preference = "(NOT is_certain, IF(is_certain, 0, -votes), cost, door)"
+    return agreed.groupBy("form").agg(F.expr(f"min_by(door, {preference}) AS correction"))

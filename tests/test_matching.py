@@ -4,7 +4,11 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from orderloom.matching import jobs
+from orderloom.matching.places import possible_doors, with_forms
+from orderloom.matching.typos import near_words
 from tests.compare import assert_rows, run_sql
 
 
@@ -81,3 +85,56 @@ def test_planted_variants_find_their_originals_in_a_full_dictionary(spark, data_
     # The sample has a variant for about one address in twenty, so nearly all others must stay alone.
     sizes = Counter(places[id_] for id_, _ in stored)
     assert len(sizes) >= 0.93 * len(stored) and max(sizes.values()) <= 4
+
+
+def mistypings(word, letters):
+    """Every word that is at most one error from ``word``."""
+    cuts = [(word[:place], word[place:]) for place in range(len(word) + 1)]
+    edits = {start + letter + end[skip:] for start, end in cuts for letter in ["", *letters] for skip in (0, 1)}
+    return edits | {start + end[1::-1] + end[2:] for start, end in cuts}
+
+
+def test_near_words_of_any_length_equal_brute_force(spark):
+    draw, words = random.Random(3), set()
+    for length in (3, 5, 9, 18, 19, 20, 21, 60):
+        word = "".join(draw.choices("abc", k=length))
+        for _ in range(12):
+            words.add(word := draw.choice(sorted(mistypings(word, "abc") - {""})))
+    near = {word: mistypings(word, "abc") for word in words}
+    pairs = [(a, b, 1 if b in near[a] else 2) for a in words for b in words if a != b and near[a] & near[b]]
+    expected = [(a, b, errors) for a, b, errors in pairs if len(b) >= (3 if errors == 1 else 5)]
+    assert_rows(near_words(spark.range(1).select(F.explode(F.lit(sorted(words))).alias("word"))), expected)
+
+
+def test_the_whole_text_counts_whatever_its_order_and_length(spark, dataset_of):
+    long_name = "Llanfairpwllgwyngyllgogerychwyrndrobwllllantysiliogogogochan"
+    doors = [
+        ["Flat 5 - Harbour Street 14, Oakwick", "gate code 4; 101000; Harbour St 14, flt 5; Oakwick (ring twice)"],
+        ["Flat 5 - Mill Lane 70, Dubovsk"],
+        ["Oakwick, Harbour Street 5, flat 14"],
+        ["101000; Oakwick, Mill Lane 3", "please hand it to my brother; Oakwick Mill Ln 3"],
+        ["101000; Dubovsk, Elm Road 88"],
+        ["Elm Road 88; Pinewick"],
+        ["Elm Road 88; Upper Ashby"],
+        ["Oakwick, Harbour Street 12; entrance 2, flat 5", "Oakwick, Harbour Street 12, flta 5"],
+        ["Oakwick, Harbour Street 12; entrance 2, flat 6"],
+        ["Oakwick, Harbour Street 77, flat 1", "Oakwcik, Hrabour Street 77, flat 1", "Aokwcik Harbuor Stret 77 fl 1"],
+        [f"Oakwick, {long_name} Road 1", f"Oakwick, {long_name[:30]}x{long_name[31:]} Rd 1"],
+        ["Oakwick, Mill Lane, Rosebank Cottage", "Rosbeank Cott. - Mill Ln, Oakwick - call 5 min before"],
+        ["Oakwick, Mill Lane, Ivybank Cottage"],
+    ]
+    entries = [(door, text) for door, texts in enumerate(doors) for text in texts]
+    places = places_of(spark, dataset_of(stored_addresses=[(id_, text) for id_, (_, text) in enumerate(entries)]))
+    assert [entries[places[id_]][0] for id_ in range(len(entries))] == [door for door, _ in entries]
+    assert len(set(places.values())) == len(doors)
+
+
+def test_candidates_grow_linearly_on_addresses_without_numbers(dataset_of):
+    def candidates(houses):
+        draw = random.Random(houses)
+        names = ["".join(draw.choices("abcdefghiklmnop", k=9)) for _ in range(houses)]
+        texts = [f"Oakwick, Mill Lane, {spelling} Cottage" for name in names for spelling in (name, name[1:])]
+        addresses = dataset_of(stored_addresses=list(enumerate(texts))).read("addresses")
+        return possible_doors(with_forms(addresses).withColumn("order_count", F.lit(0))).count()
+
+    assert candidates(2000) <= 11 * candidates(200)
