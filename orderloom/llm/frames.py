@@ -16,12 +16,14 @@ from pyspark.sql.types import StructType
 
 from orderloom.llm.arrays import offsets_of
 from orderloom.operators.joins import balanced_join
+from orderloom.operators.sizing import is_small
 from orderloom.workspace import materialize, scratch_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 13
+FILTER_WORDS = 1 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -44,6 +46,26 @@ def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", value_column: str
     return single.select("row").union(chosen.select("row")).select("row.*")
 
 
+def join_to_few(docs: DataFrame, findings: DataFrame, how: str, also_on: Sequence[str] = ()) -> DataFrame:
+    """Join by ``doc_id`` with a written table that concerns only some documents, without shuffling the others.
+
+    A bitmap of hashed ids, which has ``FILTER_WORDS`` rows at most, is broadcast to tell which documents may have a
+    partner. It is left out where Spark can broadcast the findings themselves, or where they would fill it.
+    """
+    on = ["doc_id", *also_on]
+    if is_small(findings) or findings.count() > 32 * FILTER_WORDS:
+        return docs.join(findings, on, how)
+    hashed = "xxhash64(CAST(doc_id AS bigint))"
+    word, bit = F.expr(f"pmod({hashed} >> 6, {FILTER_WORDS}) AS word"), f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = findings.groupBy(word).agg(F.expr(f"bit_or({bit}) AS bits"))
+    tested = docs.select("*", word).join(F.broadcast(bitmap), "word", "left")
+    is_possible = F.expr(f"coalesce(bits, 0) & {bit} != 0")
+    joined = tested.where(is_possible).select(*docs.columns).join(findings, on, how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(tested.where(~is_possible).select(*docs.columns), allowMissingColumns=True)
+
+
 @contextmanager
 def intermediate_tables(spark: SparkSession) -> Iterator[Store]:
     """Gives a function that writes a frame to the shared folder, where it stays until the block ends.

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import lists_of, offsets_of, ranges, run_offsets, string_hashes, window_minima, windows_within
-from orderloom.llm.frames import Store, id_and_text, intermediate_tables, map_slices, one_row_per_id
+from orderloom.llm.frames import Store, id_and_text, intermediate_tables, join_to_few, map_slices, one_row_per_id
 from orderloom.llm.spans import SPANS_TYPE, merged_per_row, outside, spans_per_document
 from orderloom.llm.texts import WORD_PATTERN, Texts
 from orderloom.operators.joins import balanced_join
@@ -59,7 +59,7 @@ def _with_outcome(docs: DataFrame, min_lines: int) -> DataFrame:
         marks = materialize(spans_per_document(_later_matches(positions, min_lines, store)))
     # Declared non-deterministic only so that a filter on its result doesn't make the planner run it twice.
     delete_runs = F.arrow_udf(_delete_runs, f"text string, removed_runs {SPANS_TYPE}").asNondeterministic()
-    marked = docs.select("doc_id", F.struct("*").alias("row")).join(marks, "doc_id", "left")
+    marked = join_to_few(docs.select("doc_id", F.struct("*").alias("row")), marks, "left")
     return marked.select("row", delete_runs("row.text", "spans").alias("outcome"))
 
 
