@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import lists_of, rolling_hashes, run_offsets, scrambled, string_hashes, windows_within
+from orderloom.llm.arrays import rolling_hashes, run_offsets, scrambled, string_hashes, windows_within
 from orderloom.llm.frames import arrow_schema, batch_of, id_and_text, intermediate_tables, map_slices, one_row_per_id
-from orderloom.llm.spans import SPANS_TYPE, merged_per_row, outside
+from orderloom.llm.spans import SPANS_TYPE, merged_per_row, outside, spans_per_document
 from orderloom.llm.texts import Texts
 from orderloom.operators.sizing import shuffle_partitions
 from orderloom.workspace import materialize
@@ -33,8 +33,8 @@ FAN_OUT = 2048
 ROUTE_BASE = 0xD6E8FEB86659FD93
 
 WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("route", "<u4")])
-# A row is either a parcel of windows that are still open, or some repeats found in one document.
-MAIL = "cell bigint, parcel binary, doc_id bigint, repeats array<int>"
+# A row is either a parcel of windows that are still open, or a run of consecutive repeats in one document.
+MAIL = "cell bigint, parcel binary, doc_id bigint, start int, last int"
 
 
 def remove_repeated_passages(
@@ -65,10 +65,10 @@ def remove_repeated_passages(
     for hop in range(1, hops + 1):
         mail = mail.groupBy("cell").applyInArrow(routing.receiver(is_last=hop == hops), MAIL)
     with intermediate_tables(docs.sparkSession):
-        by_document = mail.select("doc_id", "repeats").repartition("doc_id").groupBy("doc_id")
-        repeats = materialize(by_document.agg(F.sort_array(F.flatten(F.collect_list("repeats"))).alias("repeats")))
+        covered = mail.selectExpr("doc_id", "start", f"last + {window_words} AS end")
+        spans = materialize(spans_per_document(covered.repartition("doc_id")))
     schema = f"doc_id bigint, n_words bigint, text string, removed_spans {SPANS_TYPE}"
-    return map_slices(docs.join(repeats, "doc_id", "left"), partial(_cut_passages, window_words), schema)
+    return map_slices(docs.join(spans, "doc_id", "left"), _cut_passages, schema)
 
 
 @dataclass(frozen=True)
@@ -99,13 +99,13 @@ class _Routing:
         bounds = run_offsets(digits)
         cells = (sender * self.radix + digits[bounds[:-1]].astype(np.int64)) % self.cells
         parcels = [_packed(windows[start:end]) for start, end in zip(bounds[:-1], bounds[1:])]
-        return batch_of([cells, parcels, pa.nulls(len(cells)), pa.nulls(len(cells))], self.schema)
+        return batch_of([cells, parcels, *[pa.nulls(len(cells))] * 3], self.schema)
 
     def findings(self, repeats: np.ndarray) -> pa.RecordBatch:
-        repeats = repeats.take(np.argsort(repeats["doc_id"]))
-        bounds = run_offsets(repeats["doc_id"])
-        doc_ids = repeats["doc_id"][bounds[:-1]]
-        columns = [self.home_of(doc_ids), pa.nulls(len(doc_ids)), doc_ids, lists_of(bounds, repeats["start"])]
+        repeats = repeats.take(np.lexsort([repeats["start"], repeats["doc_id"]]))
+        bounds = run_offsets(repeats["doc_id"], repeats["start"] - np.arange(len(repeats)))
+        first, last = repeats[bounds[:-1]], repeats[bounds[1:] - 1]
+        columns = [self.home_of(first["doc_id"]), pa.nulls(len(first)), first["doc_id"], first["start"], last["start"]]
         return batch_of(columns, self.schema)
 
     def home_of(self, doc_ids: np.ndarray) -> np.ndarray:
@@ -146,13 +146,8 @@ def _unpacked(parcels: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(plane.T.tobytes() for plane in planes), WINDOW)
 
 
-def _cut_passages(window_words: int, batch: pa.RecordBatch) -> list:
-    repeats = batch["repeats"].fill_null([])
-    starts = repeats.flatten().to_numpy()
-    windows = pa.StructArray.from_arrays([starts, starts + window_words], ["start", "end"])
-    offsets = repeats.offsets.to_numpy()
-    removed = merged_per_row(lists_of(offsets - offsets[0], windows))
-
+def _cut_passages(batch: pa.RecordBatch) -> list:
+    removed = merged_per_row(batch["spans"])
     texts, kept = Texts(batch["text"]), batch["text"].cast(pa.binary()).to_pylist()
     words = texts.words
     for row, spans in enumerate(removed.to_pylist()):
