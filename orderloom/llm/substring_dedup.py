@@ -21,7 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import rolling_hashes, run_offsets, scrambled, string_hashes, windows_within
-from orderloom.llm.frames import arrow_schema, batch_of, id_and_text, intermediate_tables, map_slices, one_row_per_id
+from orderloom.llm.frames import (
+    arrow_schema,
+    batch_of,
+    id_and_text,
+    intermediate_tables,
+    join_to_few,
+    map_slices,
+    one_row_per_id,
+)
 from orderloom.llm.spans import SPANS_TYPE, merged_per_row, outside, spans_per_document
 from orderloom.llm.texts import Texts
 from orderloom.operators.sizing import shuffle_partitions
@@ -68,7 +76,7 @@ def remove_repeated_passages(
         covered = mail.selectExpr("doc_id", "start", f"last + {window_words} AS end")
         spans = materialize(spans_per_document(covered.repartition("doc_id")))
     schema = f"doc_id bigint, n_words bigint, text string, removed_spans {SPANS_TYPE}"
-    return map_slices(docs.join(spans, "doc_id", "left"), _cut_passages, schema)
+    return map_slices(join_to_few(docs, spans, "left"), _cut_passages, schema)
 
 
 @dataclass(frozen=True)
