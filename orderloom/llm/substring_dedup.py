@@ -63,7 +63,8 @@ def remove_repeated_passages(
         raise ValueError("window_words must be at least 1 and fan_out at least 2")
     docs = one_row_per_id(id_and_text(docs))
     corpus_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cells = max(8 * shuffle_partitions(docs), math.ceil(corpus_bytes / cell_bytes))
+    tasks = shuffle_partitions(docs)
+    cells = max(4 * tasks, math.ceil(corpus_bytes / cell_bytes))
     hops = math.ceil(math.log(cells, fan_out))
     routing = _Routing(math.ceil(cells ** (1 / hops)), hops, arrow_schema(MAIL))
 
@@ -71,7 +72,9 @@ def remove_repeated_passages(
     send = partial(_send_windows, routing, window_words)
     mail = map_slices(docs.sortWithinPartitions("doc_id"), send, MAIL, max_bytes=cell_bytes)
     for hop in range(1, hops + 1):
-        mail = mail.groupBy("cell").applyInArrow(routing.receiver(is_last=hop == hops), MAIL)
+        # Cells are equally large, so dealing them out in turn fills the tasks more evenly than hashing them would.
+        dealt = mail.withColumn("task", (F.col("cell") % tasks).cast("int")).repartitionById(tasks, "task")
+        mail = dealt.groupBy("task", "cell").applyInArrow(routing.receiver(is_last=hop == hops), MAIL)
     with intermediate_tables(docs.sparkSession):
         covered = mail.selectExpr("doc_id", "start", f"last + {window_words} AS end")
         spans = materialize(spans_per_document(covered.repartition("doc_id")))
@@ -95,7 +98,7 @@ class _Routing:
         def receive(mail: pa.Table) -> pa.Table:
             firsts, repeats = _count_off(_unpacked(mail["parcel"].drop_null().to_pylist()))
             onward = [] if is_last else [self.parcels(mail["cell"][0].as_py(), firsts)]
-            passing = mail.filter(mail["parcel"].is_null()).cast(self.schema).to_batches()
+            passing = mail.filter(mail["parcel"].is_null()).drop_columns("task").cast(self.schema).to_batches()
             return pa.Table.from_batches([*onward, self.findings(repeats), *passing], self.schema)
 
         return receive
