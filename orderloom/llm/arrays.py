@@ -96,5 +96,14 @@ def count_per_group(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(flags), offsets))
 
 
+def unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
+    """Union-find on all links at once; afterwards every entry of ``roots`` points straight at its root."""
+    while (apart := roots[first] != roots[second]).any():
+        first, second = roots[first[apart]], roots[second[apart]]
+        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
+        while not np.array_equal(skipped := roots[roots], roots):
+            roots[:] = skipped
+
+
 def lists_of(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

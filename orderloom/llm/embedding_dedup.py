@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import offsets_of
+from orderloom.llm.arrays import offsets_of, unite
 from orderloom.llm.frames import Store, intermediate_tables, map_slices, one_row_per_id
 from orderloom.operators.graphs import connected_groups
 from orderloom.operators.joins import balanced_join
@@ -162,7 +162,7 @@ def _link_tiles(basis: _Basis, pair: pa.RecordBatch) -> list:
             rows, columns = rows[rows < columns], columns[rows < columns]
         np.add.at(degrees, rows, right.copies[columns])
         np.add.at(degrees, columns + shift, left.copies[rows])
-        _unite(roots, rows, columns + shift)
+        unite(roots, rows, columns + shift)
     return [ids[degrees > 0], degrees[degrees > 0], ids[roots[degrees > 0]]]
 
 
@@ -185,15 +185,6 @@ def _links_of_block(
     return rows[linked_rows], columns[linked_columns]
 
 
-def _unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
-    """Union-find on all links at once; afterwards every entry of ``roots`` points straight at its root."""
-    while (apart := roots[first] != roots[second]).any():
-        first, second = roots[first[apart]], roots[second[apart]]
-        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
-        while not np.array_equal(skipped := roots[roots], roots):
-            roots[:] = skipped
-
-
 def _matrix(embeddings: pa.ListArray) -> np.ndarray:
     """The vectors as rows of doubles, each scaled by a power of two so that no square overflows or vanishes."""
     matrix = embeddings.flatten().cast(pa.float64()).to_numpy().reshape(len(embeddings), -1)

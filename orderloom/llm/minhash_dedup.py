@@ -5,15 +5,19 @@ may hold a third of the corpus, so pairs are tried only as far as they can chang
 
 1. Every member is tried against its bucket's hub, the member with the most bucket mates overall. For a family of
    copies that is nearly always all it takes.
-2. Where a bucket's other members still fall into several groups, those outside its largest group are tried against
-   all members of other groups, in tiles. If these outsiders are many, as around a common passage, documents with too
-   many shingles of their own to link with anyone are ruled out first, exactly and at linear cost.
+2. Where a hub's other mates still fall into several groups, those outside the largest are tried against all mates of
+   other groups. If these outsiders are very many, as around a common passage, documents with too many shingles of
+   their own to link with anyone are ruled out first, exactly and at linear cost.
+
+Both steps work on tiles of bounded size. No pair is ever a row: a tile reports only a spanning forest of its links.
 """
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +25,21 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import offsets_of, ranges
-from orderloom.llm.frames import Store, id_and_text, intermediate_tables, map_slices, one_row_per_id, text_bytes
+from orderloom.llm.arrays import offsets_of, ranges, run_offsets, unite
+from orderloom.llm.frames import Store, id_and_text, intermediate_tables, map_slices, one_row_per_id
 from orderloom.llm.hyperminhash import BUCKETS, estimated_jaccard, registers_of, shingle_sets, sketch, used_buckets
 from orderloom.operators.graphs import connected_groups
 from orderloom.operators.joins import balanced_join
 from orderloom.workspace import materialize
 
-TILE_DOCS = 128
+# A side of a tile holds about this many documents, or fewer if they have more shingles than this each.
+TILE_DOCS, TYPICAL_SHINGLES = 128, 2000
+# From this many tiles of outsiders on, counting their shingles is cheaper than estimating all their pairs.
+CROWDED_TILES = 32
 # A pair is verified unless its estimate falls short of the threshold by this many standard errors.
 STANDARD_ERRORS = 5
 SKETCHES = "doc_id bigint, n_shingles bigint, digest binary, registers binary"
-PAIRS = "first bigint, second bigint"
+SEATS = "hub bigint, i bigint, j bigint, asks boolean, doc_id bigint, group_id bigint"
 
 
 @dataclass(frozen=True)
@@ -95,17 +102,16 @@ def _classified(docs: DataFrame, likeness: Likeness, tile_docs: int) -> DataFram
 
     with intermediate_tables(docs.sparkSession) as store:
         sketches = store(map_slices(docs, sketches_of, SKETCHES))
-        sets = sketches.where("n_shingles > 0").groupBy("digest")
-        copied = store(sets.agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1"))
-        members = balanced_join(sketches.drop("registers"), copied, "digest", spread_by="doc_id")
-        members = store(members.selectExpr("doc_id", "n_shingles", "coalesce(leader, doc_id) AS leader"))
+        first = F.min(F.struct("doc_id", "n_shingles", "registers")).alias("first")
+        sets = sketches.where("n_shingles > 0").groupBy("digest").agg(first, F.count("*").alias("copies"))
+        distinct = store(sets.select("digest", "copies", "first.*"))
         # A set so small that one more shingle is too many can only link with its copies.
         can_link = likeness.is_reached(F.col("n_shingles"), F.col("n_shingles") + 1)
-        leaders = members.where("doc_id = leader").where(can_link)
-        distinct = store(sketches.drop("digest").join(leaders, "doc_id", "left_semi"))
-        groups = _Linker(docs, distinct, likeness, tile_docs, store).groups().toDF("leader", "group_id")
-        result = balanced_join(members, groups, "leader", spread_by="doc_id").selectExpr(
-            "doc_id", "n_shingles", "coalesce(group_id, leader) AS component_id"
+        groups = _Linker(docs, distinct.where(can_link).drop("digest", "copies"), likeness, tile_docs, store).groups()
+        grouped = distinct.join(groups, "doc_id", "left").where("copies > 1 OR group_id IS NOT NULL")
+        grouped = store(grouped.selectExpr("digest", "coalesce(group_id, doc_id) AS group_id"))
+        result = balanced_join(sketches, grouped, "digest", spread_by="doc_id").selectExpr(
+            "doc_id", "n_shingles", "coalesce(group_id, doc_id) AS component_id"
         )
         return materialize(result.withColumn("kept", F.expr("doc_id = component_id")))
 
@@ -115,87 +121,55 @@ class _Linker:
 
     def __init__(self, docs: DataFrame, sketches: DataFrame, likeness: Likeness, tile_docs: int, store: Store):
         self.likeness, self.tile_docs, self.store = likeness, tile_docs, store
-        width = 2 * likeness.band_registers
-        postings = sketches.selectExpr("*", f"explode(sequence(0, {likeness.bands - 1})) AS band").selectExpr(
-            f"xxhash64(band, substring(registers, band * {width} + 1, {width})) AS bucket", "band", "doc_id"
-        )
-        shared = store(postings.groupBy("bucket").agg(F.expr("count(*) - 1 AS mates")).where("mates > 0"))
-        members = balanced_join(postings, shared, "bucket", "inner", spread_by="doc_id")
-        self.members = store(members.withColumn("all_mates", F.sum("mates").over(Window.partitionBy("doc_id"))))
-        self.candidates = store(sketches.join(self.members, "doc_id", "left_semi").join(docs, "doc_id"))
+        self.mates = store(self._mates_of_hubs(sketches))
+        self.candidates = store(sketches.join(self.mates, "doc_id", "left_semi").join(docs, "doc_id"))
 
     def groups(self) -> DataFrame:
         """``doc_id`` and ``group_id`` of every linked document."""
-        hubs = self.members.groupBy("bucket").agg(F.expr("min_by(doc_id, struct(-all_mates, doc_id)) AS hub"))
-        spokes = balanced_join(self.members, self.store(hubs), "bucket", "inner", spread_by="doc_id")
-        spokes = self.store(spokes.where("doc_id != hub"))
-        to_hubs = spokes.selectExpr("doc_id AS first", "hub AS second").distinct()
-        links = self._verified(self._plausible(self.store(to_hubs)))
-        groups = self._groups_of(links)
-
-        labelled = spokes.where("mates > 1").join(groups, "doc_id", "left")
-        labelled = labelled.selectExpr("bucket", "band", "doc_id", "coalesce(group_id, doc_id) AS group_id")
-        unsettled = self._unsettled(labelled)
-        if not (crowded := unsettled.where("outsider_tiles > 1")).isEmpty():
-            unsettled = unsettled.where("outsider_tiles = 1").union(self._unsettled(self._able_to_link(crowded)))
-        further = self._verified(self._plausible_in_tiles(unsettled))
+        alone = self.mates.selectExpr("*", "doc_id AS group_id", "doc_id = hub AS asks", "doc_id != hub AS answers")
+        groups = self._groups_of(self._links(alone))
+
+        others = self.mates.where("doc_id != hub AND has_other_mates").join(groups, "doc_id", "left")
+        unsettled = self._unsettled(others.withColumn("group_id", F.coalesce("group_id", "doc_id")))
+        is_crowded = F.col("outsiders") > CROWDED_TILES * self.tile_docs
+        if not (crowded := unsettled.where(is_crowded)).isEmpty():
+            unsettled = unsettled.where(~is_crowded).unionByName(self._unsettled(self._able_to_link(crowded)))
+        further = self._links(unsettled)
         return groups if further.isEmpty() else self._groups_of(groups.union(further))
 
+    def _mates_of_hubs(self, sketches: DataFrame) -> DataFrame:
+        """Each ``hub`` with itself and every document that it shares one of its buckets with."""
+        width = 2 * self.likeness.band_registers
+        postings = sketches.selectExpr("*", f"explode(sequence(0, {self.likeness.bands - 1})) AS band").selectExpr(
+            f"xxhash64(band, substring(registers, band * {width} + 1, {width})) AS bucket", "doc_id", "n_shingles"
+        )
+        shared = self.store(postings.groupBy("bucket").agg(F.expr("count(*) - 1 AS mates")).where("mates > 0"))
+        members = balanced_join(postings, shared, "bucket", "inner", spread_by="doc_id")
+        members = self.store(members.withColumn("all_mates", F.sum("mates").over(Window.partitionBy("doc_id"))))
+        hubs = self.store(members.groupBy("bucket").agg(F.expr("min_by(doc_id, (-all_mates, doc_id)) AS hub")))
+        return (
+            balanced_join(members, hubs, "bucket", "inner", spread_by="doc_id")
+            .groupBy("hub", "doc_id", "n_shingles")
+            .agg(F.expr("max(mates) > 1 AS has_other_mates"))
+        )
+
     def _groups_of(self, links: DataFrame) -> DataFrame:
-        return self.store(connected_groups(links).selectExpr("node AS doc_id", "group_id"))
-
-    def _with_both(self, pairs: DataFrame, *columns: str) -> DataFrame:
-        """Add the candidates' ``columns`` for both ends, as ``first_<column>`` and ``second_<column>``."""
-        joined = pairs
-        for end, other_end in (("first", "second"), ("second", "first")):
-            side = self.candidates.selectExpr(f"doc_id AS {end}", *[f"{name} AS {end}_{name}" for name in columns])
-            joined = balanced_join(joined, side, end, "inner", spread_by=other_end, keys_from=pairs)
-        return joined
-
-    def _plausible(self, pairs: DataFrame) -> DataFrame:
-        likeness = self.likeness
-
-        def estimate(batch: pa.RecordBatch) -> list:
-            first, second = (
-                (registers_of(batch[f"{end}_registers"]), batch[f"{end}_n_shingles"].to_numpy())
-                for end in ("first", "second")
-            )
-            return batch.select(["first", "second"]).filter(likeness.is_plausible(*first, *second)).columns
-
-        sketched = self._with_both(pairs, "registers", "n_shingles")
-        return self.store(map_slices(sketched, estimate, PAIRS, lambda batch: text_bytes(batch, "first_registers")))
-
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        likeness = self.likeness
-
-        def verify(batch: pa.RecordBatch) -> list:
-            sides = [shingle_sets(batch[name], likeness.shingle_words) for name in ("first_text", "second_text")]
-            sets = list(zip(*sides))
-            common = np.array([len(np.intersect1d(first, second, assume_unique=True)) for first, second in sets])
-            total = np.array([len(first) + len(second) for first, second in sets])
-            return batch.select(["first", "second"]).filter(likeness.is_reached(common, total - common)).columns
-
-        if pairs.isEmpty():
-            return pairs
-        with_texts = self._with_both(pairs, "text")
-        return self.store(map_slices(with_texts, verify, PAIRS, lambda batch: text_bytes(batch, "first_text")))
-
-    def _unsettled(self, members: DataFrame) -> DataFrame:
-        """The members of buckets that hold several groups, with their bucket's largest group and tile counts."""
-        members = self.store(members)
-        buckets = members.groupBy("bucket", "group_id").count().groupBy("bucket").agg(
-            F.expr("max_by(group_id, struct(count, group_id)) AS largest"),
-            F.expr(f"ceil(sum(count) / {self.tile_docs}) AS member_tiles"),
-            F.expr(f"ceil((sum(count) - max(count)) / {self.tile_docs}) AS outsider_tiles"),
+        return self.store(connected_groups(links, is_reduced=True).selectExpr("node AS doc_id", "group_id"))
+
+    def _unsettled(self, mates: DataFrame) -> DataFrame:
+        """The mates of the hubs that have several groups among them. All answer, and those outside the largest ask."""
+        mates = self.store(mates.select("hub", "doc_id", "n_shingles", "group_id"))
+        hubs = mates.groupBy("hub", "group_id").count().groupBy("hub").agg(
+            F.expr("max_by(group_id, (count, group_id)) AS largest"), F.expr("sum(count) - max(count) AS outsiders")
         )
-        mixed = self.store(buckets.where("outsider_tiles > 0"))
-        return self.store(balanced_join(members, mixed, "bucket", "inner", spread_by="doc_id"))
+        mixed = balanced_join(mates, self.store(hubs.where("outsiders > 0")), "hub", "inner", spread_by="doc_id")
+        return self.store(mixed.selectExpr("*", "group_id != largest AS asks", "true AS answers"))
 
-    def _able_to_link(self, members: DataFrame) -> DataFrame:
-        """Without the members that can't reach the threshold with any bucket mate of another group.
+    def _able_to_link(self, mates: DataFrame) -> DataFrame:
+        """Without the documents that can't reach the threshold with any of their hub's mates in another group.
 
-        A link can count only on shingles that some other group holds too. The rest of both partners' shingles only
-        widen the union, and a partner has at least as many of those as the bucket's member with the fewest.
+        A link can count only on shingles that some other group holds too, and the rest only widen the union. A partner
+        has at least as many of those, and as many shingles in all, as the mate with the fewest.
         """
         shingle_words = self.likeness.shingle_words
 
@@ -204,57 +178,94 @@ class _Linker:
             owners = np.repeat(np.arange(len(sets)), [len(each) for each in sets])
             return [np.concatenate(sets).view(np.int64), batch["doc_id"].take(owners), batch["group_id"].take(owners)]
 
-        docs = members.select("doc_id", "group_id").distinct().join(self.candidates.select("doc_id", "text"), "doc_id")
+        docs = mates.select("doc_id", "group_id").distinct().join(self.candidates.select("doc_id", "text"), "doc_id")
         shingles = self.store(map_slices(docs, each_shingle, "shingle bigint, doc_id bigint, group_id bigint"))
         common = shingles.groupBy("shingle").agg(F.expr("min(group_id) < max(group_id) AS is_common"))
-        marked = balanced_join(shingles, self.store(common.where("is_common")), "shingle", spread_by="doc_id")
-        counts = marked.groupBy("doc_id").agg(
-            F.expr("count(is_common) AS common"), F.expr("count_if(is_common IS NULL) AS own")
+        marked = balanced_join(shingles, self.store(common.where("is_common")), "shingle", "inner", spread_by="doc_id")
+        counted = self.store(mates.join(marked.groupBy("doc_id").agg(F.count("*").alias("common")), "doc_id"))
+        least = counted.groupBy("hub").agg(F.expr("min(n_shingles - common) AS own"), F.min("n_shingles").alias("size"))
+        bounded = balanced_join(counted, self.store(least), "hub", "inner", spread_by="doc_id")
+        union = F.expr("n_shingles + greatest(own, size - common)")
+        return bounded.where(self.likeness.is_reached(F.col("common"), union))
+
+    def _links(self, mates: DataFrame) -> DataFrame:
+        """Links between the groups of those who ask and those who answer at the same hub.
+
+        Tile (i, j) seats the i-th share of the first and the j-th of the second. Sketches meet there first, and then
+        the texts of just those documents that have a plausible partner in the tile.
+        """
+        share = f"greatest(n_shingles / {TYPICAL_SHINGLES}, 1) / {self.tile_docs}"
+        shapes = mates.groupBy("hub").agg(
+            F.expr(f"ceil(sum(IF(asks, {share}, 0))) AS height"), F.expr(f"ceil(sum(IF(answers, {share}, 0))) AS width")
+        )
+        row = "transform(sequence(0, width - 1), j -> (pmod(xxhash64(doc_id), height) AS i, j, true AS asks))"
+        column = "transform(sequence(0, height - 1), i -> (i, pmod(xxhash64(doc_id), width) AS j, false AS asks))"
+        shaped = balanced_join(mates.drop("n_shingles"), self.store(shapes), "hub", "inner", spread_by="doc_id")
+        seats = shaped.join(self.candidates, "doc_id").selectExpr(
+            "hub",
+            f"inline(IF(asks, {row}, array()) || IF(answers, {column}, array()))",
+            "struct(doc_id, group_id, n_shingles, registers) AS doc",
         )
-        counted = self.store(members.select("bucket", "band", "doc_id", "group_id").join(counts, "doc_id"))
-        fewest = self.store(counted.groupBy("bucket").agg(F.min("own").alias("fewest")))
-        bounded = balanced_join(counted, fewest, "bucket", "inner", spread_by="doc_id")
-        hopeful = bounded.where(self.likeness.is_reached(F.col("common"), F.expr("common + own + fewest")))
-        return hopeful.select("bucket", "band", "doc_id", "group_id")
-
-    def _plausible_in_tiles(self, members: DataFrame) -> DataFrame:
-        """Estimate each outsider against its bucket mates of other groups; only plausible pairs become rows."""
-        likeness = self.likeness
-
-        def estimate(tiles: pa.RecordBatch) -> list:
-            left, right = tiles["outsiders"].flatten(), tiles["members"].flatten()
-            heights, widths = (tiles[name].value_lengths().to_numpy() for name in ("outsiders", "members"))
-            tile = np.repeat(np.arange(len(tiles)), heights)
-            rows = np.repeat(np.arange(len(left)), widths[tile])
-            columns = ranges(offsets_of(widths)[tile], widths[tile])
-            apart = left.field("group_id").to_numpy()[rows] != right.field("group_id").to_numpy()[columns]
-            rows, columns = rows[apart], columns[apart]
-            first, second = (
-                (registers_of(side.field("registers"))[index], side.field("n_shingles").to_numpy()[index])
-                for side, index in ((left, rows), (right, columns))
-            )
-            plausible = np.flatnonzero(likeness.is_plausible(*first, *second))
-            # Of all the buckets that a pair shares, only the first reports it.
-            equal = (first[0][plausible] == second[0][plausible])[:, : likeness.bands * likeness.band_registers]
-            first_band = equal.reshape(-1, likeness.bands, likeness.band_registers).all(axis=2).argmax(axis=1)
-            reported = plausible[first_band == tiles["band"].to_numpy()[tile[rows[plausible]]]]
-            return [right.field("doc_id").take(columns[reported]), left.field("doc_id").take(rows[reported])]
-
-        # Tile (i, j) holds the i-th share of a bucket's outsiders and the j-th share of all its members.
-        column = "transform(sequence(0, outsider_tiles - 1), i -> (i, pmod(draw, member_tiles) AS j, false AS outside))"
-        row = "transform(sequence(0, member_tiles - 1), j -> (pmod(draw, outsider_tiles) AS i, j, true AS outside))"
-        sketched = members.join(self.candidates.drop("text"), "doc_id").withColumn("draw", F.xxhash64("doc_id"))
-        placed = sketched.selectExpr(
-            "bucket",
-            "band",
-            "struct(doc_id, group_id, n_shingles, registers) AS sketch",
-            f"inline(IF(group_id = largest, {column}, concat({column}, {row}))) AS (i, j, outside)",
+        seats = self.store(map_slices(_tiles(seats), partial(_plausible_seats, self.likeness), SEATS, _tile_bytes))
+        with_texts = balanced_join(seats, self.candidates, "doc_id", "inner", spread_by=["i", "j"]).withColumn(
+            "doc", F.struct("doc_id", "group_id", "n_shingles", "registers", "text")
         )
-        tiles = placed.groupBy("bucket", "band", "i", "j").agg(
-            F.expr("collect_list(IF(outside, sketch, NULL)) AS outsiders"),
-            F.expr("collect_list(IF(outside, NULL, sketch)) AS members"),
-            F.expr("count_if(outside) * count_if(NOT outside) AS pairs"),
+        verify = partial(_verified_forest, self.likeness)
+        return self.store(map_slices(_tiles(with_texts), verify, "group_id bigint, root bigint", _tile_bytes))
+
+
+def _tiles(seats: DataFrame) -> DataFrame:
+    return (
+        seats.repartition("hub", "i", "j")
+        .groupBy("hub", "i", "j")
+        .agg(
+            F.expr("collect_list(IF(asks, doc, NULL)) AS asking"),
+            F.expr("collect_list(IF(asks, NULL, doc)) AS answering"),
+            F.expr(f"count_if(asks) * count_if(NOT asks) * {BUCKETS} + 8 * sum(doc.n_shingles) AS bytes"),
         )
-        pairs = map_slices(tiles, estimate, PAIRS, lambda batch: batch["pairs"].to_numpy() * BUCKETS)
-        in_order = pairs.selectExpr("least(first, second) AS first", "greatest(first, second) AS second")
-        return self.store(in_order.distinct())
+    )
+
+
+def _tile_bytes(tiles: pa.RecordBatch) -> np.ndarray:
+    return tiles["bytes"].to_numpy()
+
+
+def _plausible_pairs(likeness: Likeness, tiles: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
+    """The tiles' documents, first all that ask, and the indices of the pairs of two groups that may be linked."""
+    heights, widths = (tiles[side].value_lengths().to_numpy() for side in ("asking", "answering"))
+    docs = pa.concat_arrays([tiles["asking"].flatten(), tiles["answering"].flatten()])
+    tile = np.repeat(np.arange(len(tiles)), heights)
+    first = np.repeat(np.arange(len(tile)), widths[tile])
+    second = len(tile) + ranges(offsets_of(widths)[tile], widths[tile])
+    groups, sizes = docs.field("group_id").to_numpy(), docs.field("n_shingles").to_numpy()
+    apart, registers = groups[first] != groups[second], registers_of(docs.field("registers"))
+    first, second = first[apart], second[apart]
+    plausible = likeness.is_plausible(registers[first], sizes[first], registers[second], sizes[second])
+    return docs, first[plausible], second[plausible]
+
+
+def _plausible_seats(likeness: Likeness, tiles: pa.RecordBatch) -> list:
+    docs, first, second = _plausible_pairs(likeness, tiles)
+    lengths = np.concatenate([tiles[side].value_lengths() for side in ("asking", "answering")])
+    seated = np.flatnonzero(np.bincount(np.concatenate([first, second])))
+    side, tile = np.divmod(np.repeat(np.arange(len(lengths)), lengths)[seated], len(tiles))
+    ids = [docs.field(name).take(seated) for name in ("doc_id", "group_id")]
+    return [*tiles.select(["hub", "i", "j"]).take(tile).columns, side == 0, *ids]
+
+
+def _verified_forest(likeness: Likeness, tiles: pa.RecordBatch) -> list:
+    """Verify the plausible pairs on their full sets, and tie each group that they link to one that it reaches."""
+    docs, first, second = _plausible_pairs(likeness, tiles)
+    sets, sizes = shingle_sets(docs.field("text"), likeness.shingle_words), docs.field("n_shingles").to_numpy()
+    common = np.zeros(len(first), np.int64)
+    for start, end in itertools.pairwise(run_offsets(first)):
+        own, partners = sets[first[start]], second[start:end]
+        theirs = np.concatenate([sets[partner] for partner in partners])
+        is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
+        common[start:end] = np.add.reduceat(is_shared, offsets_of(sizes[partners])[:-1])
+    linked = likeness.is_reached(common, sizes[first] + sizes[second] - common)
+    groups, index = np.unique(docs.field("group_id").to_numpy(), return_inverse=True)
+    roots = np.arange(len(groups))
+    unite(roots, index[first[linked]], index[second[linked]])
+    joined = groups[roots] != groups
+    return [groups[joined], groups[roots[joined]]]

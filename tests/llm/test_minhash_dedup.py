@@ -69,7 +69,7 @@ def test_thresholds_chains_short_and_odd_texts(spark):
     assert [result[doc_id][1] for doc_id in (1, 3, 3 + len(chain))] == [0, 3, 4]
 
 
-@pytest.mark.parametrize("tile_docs", [128, 4])
+@pytest.mark.parametrize("tile_docs", [128, 16, 1])
 def test_crowded_buckets_lose_no_link(spark, nothing_is_small, tile_docs):
     origin, passage = prose(1, 150), prose(2, 100)
     family = [edited(origin, seed, 1 + seed % 6) for seed in range(120)]
