@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import offsets_of, ranges, run_offsets, unite
-from orderloom.llm.frames import Store, id_and_text, intermediate_tables, map_slices, one_row_per_id
+from orderloom.llm.frames import Store, id_and_text, intermediate_tables, join_to_few, map_slices, one_row_per_id
 from orderloom.llm.hyperminhash import BUCKETS, estimated_jaccard, registers_of, shingle_sets, sketch, used_buckets
 from orderloom.operators.graphs import connected_groups
 from orderloom.operators.joins import balanced_join
@@ -91,7 +91,7 @@ def without_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) ->
     """The documents that ``near_duplicate_documents`` keeps, with all their columns."""
     docs = one_row_per_id(docs)
     dropped = materialize(_classified(id_and_text(docs), likeness, TILE_DOCS).where("NOT kept").select("doc_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return join_to_few(docs.select("doc_id", F.struct("*").alias("row")), dropped, "left_anti").select("row.*")
 
 
 def _classified(docs: DataFrame, likeness: Likeness, tile_docs: int) -> DataFrame:
@@ -122,7 +122,7 @@ class _Linker:
     def __init__(self, docs: DataFrame, sketches: DataFrame, likeness: Likeness, tile_docs: int, store: Store):
         self.likeness, self.tile_docs, self.store = likeness, tile_docs, store
         self.mates = store(self._mates_of_hubs(sketches))
-        self.candidates = store(sketches.join(self.mates, "doc_id", "left_semi").join(docs, "doc_id"))
+        self.candidates = store(join_to_few(docs, store(sketches.join(self.mates, "doc_id", "left_semi")), "inner"))
 
     def groups(self) -> DataFrame:
         """``doc_id`` and ``group_id`` of every linked document."""
