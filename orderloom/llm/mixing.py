@@ -3,6 +3,8 @@
 Documents are added up by their pattern of sources. A minimum-cost flow over those totals decides how many words each
 pattern supplies to each source (``quota_flow``). Within a pattern, whole documents are then taken in a seeded order:
 as many full passes as the flow asks for, a part of one more, and the one exchange that best closes the gap.
+
+Texts are never shuffled, and whatever is collected or broadcast has one row per pattern.
 """
 
 from __future__ import annotations
@@ -12,13 +14,13 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from orderloom.llm.frames import Store, intermediate_tables, one_row_per_id, small_table
 from orderloom.llm.quota_flow import capped_targets, cheapest_flow
-from orderloom.llm.texts import word_count
+from orderloom.llm.texts import WORD_PATTERN, word_count
 from orderloom.operators.running import Fold, over_earlier_rows
 from orderloom.workspace import materialize
 
@@ -27,16 +29,22 @@ Weights = Mapping[str | None, float]
 MAX_REPEATS = 3
 MAX_PATTERNS = 200_000
 
+# The last pass over a pattern takes the documents before ``next`` in the seeded order, but for those ``flipped``.
+COPIES = "passes + CAST(((draw, doc_id) < next) != coalesce(array_contains(flipped, doc_id), false) AS int)"
+
 
 @dataclass(frozen=True)
 class Mix:
     """``quotas`` has ``source``, ``source_size``, ``target`` and the words ``routed`` to it, which fall short of the
     target only where sources compete for the same documents. ``documents`` has ``doc_id``, its ``sources``, its
     ``size`` in words, how many ``copies`` the mix takes, and the source that each copy is ``credited`` to.
+    ``rules`` has a row per pattern, from which ``apply_mix`` works out the same copies without a shuffle.
     """
 
     quotas: DataFrame
     documents: DataFrame
+    rules: DataFrame
+    seed: int
 
 
 def repeating_weights(*cycle: float) -> Callable[[Sequence[str | None]], Weights]:
@@ -65,9 +73,9 @@ def plan_mix(
     """
     if max_repeats < 1 or (total_words or 0) < 0:
         raise ValueError("max_repeats must be at least 1, and total_words can't be negative")
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, one_row_per_id(docs.select("doc_id", "text", "source"))
     with intermediate_tables(spark) as store:
-        sized = store(_sizes_and_sources(one_row_per_id(docs.select("doc_id", "text", "source"))))
+        sized = store(docs.select(*_traits(docs, seed), word_count("text").alias("size")))
         totals = sized.groupBy("sources").agg(F.sum("size")).take(max_patterns + 1)
         if len(totals) > max_patterns:
             raise ValueError(f"the documents have more than {max_patterns} different sets of sources")
@@ -85,28 +93,30 @@ def plan_mix(
         for supply in supplies:
             routed.update(supply)
         quotas = [(name, sizes[name], targets[name], routed[name]) for name in names]
-        return Mix(
-            small_table(spark, quotas, "source string, source_size bigint, target double, routed bigint"),
-            materialize(_chosen(sized, _orders(spark, patterns, supplies), seed, store)),
-        )
+        quotas = small_table(spark, quotas, "source string, source_size bigint, target double, routed bigint")
+        orders = _orders(spark, patterns, supplies)
+        lined_up = materialize(_lined_up(sized, orders))
+        rules = materialize(_rules(lined_up, orders, store))
+    return Mix(quotas, _credited(lined_up, rules), rules, seed)
 
 
 def apply_mix(docs: DataFrame, mix: Mix) -> DataFrame:
-    """Each document with all its columns, as many times as the mix takes it."""
-    packed = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    taken = packed.join(mix.documents.where("copies > 0"), "doc_id")
-    return taken.select("row", F.explode("credited")).select("row.*")
+    """Each of the documents that the mix was planned on, with all its columns, as many times as it is taken."""
+    docs = one_row_per_id(docs).where(F.col("text").rlike(WORD_PATTERN))
+    ruled = docs.select(*_traits(docs, mix.seed), F.struct("*").alias("row")).join(F.broadcast(mix.rules), "sources")
+    return ruled.selectExpr("row", f"explode(array_repeat(0, {COPIES}))").select("row.*")
 
 
 def _null_last(source: str | None) -> tuple[bool, str]:
     return source is None, source or ""
 
 
-def _sizes_and_sources(docs: DataFrame) -> DataFrame:
+def _traits(docs: DataFrame, seed: int) -> list[Column]:
+    """A document's id, its pattern of ``sources``, and the ``draw`` that gives its place in the seeded order."""
     names = F.col("source") if isinstance(docs.schema["source"].dataType, ArrayType) else F.array("source")
     names = F.when(F.size(names) > 0, names.cast("array<string>")).otherwise(F.array(F.lit(None).cast("string")))
     pattern = F.sort_array(F.array_distinct(names))
-    return docs.select("doc_id", pattern.alias("sources"), word_count("text").alias("size"))
+    return [F.col("doc_id"), pattern.alias("sources"), F.xxhash64(F.lit(seed), "doc_id").alias("draw")]
 
 
 def _orders(spark: SparkSession, patterns: Sequence, supplies: Sequence[Mapping[str | None, int]]) -> DataFrame:
@@ -119,31 +129,34 @@ def _orders(spark: SparkSession, patterns: Sequence, supplies: Sequence[Mapping[
     return small_table(spark, rows, f"pattern int, sources array<string>, pattern_size bigint, {columns}")
 
 
-def _chosen(sized: DataFrame, orders: DataFrame, seed: int, store: Store) -> DataFrame:
-    """Everything broadcast here has at most one row per pattern."""
-    drawn = sized.join(F.broadcast(orders), "sources").select(
-        "doc_id", "size", "pattern", "rest", F.xxhash64(F.lit(seed), "doc_id").alias("draw")
-    )
-    lined_up = over_earlier_rows(drawn, ["pattern"], ["draw", "doc_id"], before=Fold.sum(F.col("size")))
-    lined_up = store(lined_up.fillna(0, "before").withColumn("fits", F.expr("before + size <= rest")))
+def _lined_up(sized: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each document with the words ``before`` it in its pattern, and whether it ``fits`` into the last pass."""
+    drawn = sized.join(F.broadcast(orders), "sources").select("doc_id", "size", "draw", "pattern", "rest")
+    summed = over_earlier_rows(drawn, ["pattern"], ["draw", "doc_id"], before=Fold.sum(F.col("size")))
+    return summed.fillna(0, "before").withColumn("fits", F.expr("before + size <= rest"))
 
-    # The gap left by the last pass is narrowed by adding one document, or by trading one for the next in line.
-    gaps = lined_up.where("before < rest AND NOT fits").selectExpr(
-        "pattern", "rest - before AS gap", "doc_id AS next_id", "size AS next_size"
+
+def _rules(lined_up: DataFrame, orders: DataFrame, store: Store) -> DataFrame:
+    """The gap left by the last pass is narrowed by adding one document, or by trading one for the next in line."""
+    gaps = store(
+        lined_up.where("before <= rest AND NOT fits").selectExpr(
+            "pattern", "rest - before AS gap", "struct(draw, doc_id) AS next", "size AS next_size"
+        )
     )
     options = lined_up.join(F.broadcast(gaps), "pattern").selectExpr(
         "*",
         "abs(gap - IF(fits, next_size - size, size)) AS miss",
-        "IF(fits, array(doc_id, next_id), array(doc_id)) AS flipped",
+        "IF(fits, array(doc_id, next.doc_id), array(doc_id)) AS flipped",
     )
     best = options.where("miss < gap").groupBy("pattern").agg(F.expr("min_by(flipped, (miss, draw)) AS flipped"))
+    return orders.drop("rest").join(F.broadcast(gaps), "pattern", "left").join(F.broadcast(best), "pattern", "left")
+
 
-    in_last_pass = "fits != coalesce(array_contains(flipped, doc_id), false)"
-    copies = f"IF(size = 0, 0, passes + CAST({in_last_pass} AS int)) AS copies"
-    counted = lined_up.join(F.broadcast(best), "pattern", "left").join(F.broadcast(orders.drop("rest")), "pattern")
-    # The passes lie end to end, and a copy goes to the source in whose share its middle falls.
+def _credited(lined_up: DataFrame, rules: DataFrame) -> DataFrame:
+    """The passes lie end to end, and a copy goes to the source in whose share its middle falls."""
+    counted = lined_up.join(F.broadcast(rules), "pattern").selectExpr("*", f"IF(size = 0, 0, {COPIES}) AS copies")
     middle = "pass * pattern_size + before + size DIV 2"
     taker = f"takers[least(size(filter(ends, end -> end <= {middle})), size(ends) - 1)]"
-    return counted.selectExpr("*", copies).selectExpr(
+    return counted.selectExpr(
         "doc_id", "sources", "size", "copies", f"transform(array_repeat(0, copies), (_, pass) -> {taker}) AS credited"
     )
