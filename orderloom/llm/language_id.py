@@ -18,7 +18,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import run_offsets
 from orderloom.llm.frames import id_and_text, intermediate_tables, map_slices, slices, small_table, text_bytes
 from orderloom.llm.texts import Texts
 
@@ -28,6 +27,7 @@ SAMPLE_PER_LANGUAGE = 2000
 MAX_LANGUAGES = 1000
 LONGEST_GRAM = 4
 FEATURE_BITS = 18
+PIECE_BYTES = 1 << 17
 SHARD_DOCS = 1000
 EPOCHS = 5
 LEARNING_RATE = 4.0
@@ -172,19 +172,33 @@ def _margins(column: pa.Array, classifiers: np.ndarray) -> np.ndarray:
 
 def _features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's n-gram buckets with the square roots of their shares, a vector of length 1."""
-    for part in slices(text_bytes(pa.record_batch({"text": column})), 1 << 17):
+    for part in slices(text_bytes(pa.record_batch({"text": column})), PIECE_BYTES):
         texts = Texts(column[part])
-        data = texts.lowered()
-        owners = np.repeat(np.arange(len(texts), dtype=np.uint32) << FEATURE_BITS, np.diff(texts.offsets))
-        keys, grams = [], np.zeros(len(data) + 1, np.uint32)
-        for reach in range(LONGEST_GRAM):
-            grams = grams[:-1] << 8 | data[reach:]
-            first_owners = owners[: len(grams)]
-            keys.append((first_owners | grams * 0x9E3779B1 >> 32 - FEATURE_BITS)[first_owners == owners[reach:]])
-        keys = np.sort(np.concatenate(keys))
-        runs = run_offsets(keys)
-        keys, counts = keys[runs[:-1]], np.diff(runs).astype(np.float32)
-        features = keys & (1 << FEATURE_BITS) - 1
+        keys, counts = _gram_counts(texts)
+        features, counts = keys & (1 << FEATURE_BITS) - 1, counts.astype(np.float32)
         first_keys = np.arange(len(texts) + 1, dtype=np.uint32) << FEATURE_BITS
         for start, end in itertools.pairwise(np.searchsorted(keys, first_keys)):
-            yield features[start:end], np.sqrt(counts[start:end] / max(int(runs[end] - runs[start]), 1))
+            yield features[start:end], np.sqrt(counts[start:end] / max(counts[start:end].sum(), 1))
+
+
+def _gram_counts(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct ``_gram_keys`` with their counts. A long text comes alone and is counted piece by piece."""
+    data = texts.lowered()
+    if len(data) <= PIECE_BYTES:
+        owners = np.repeat(np.arange(len(texts), dtype=np.uint32) << FEATURE_BITS, np.diff(texts.offsets))
+        return np.unique(_gram_keys(data, owners), return_counts=True)
+    counts = np.zeros(1 << FEATURE_BITS, np.int64)
+    for start in range(0, len(data), PIECE_BYTES):
+        piece = data[start : start + PIECE_BYTES + LONGEST_GRAM - 1]
+        counts += np.bincount(_gram_keys(piece, np.zeros(len(piece), np.uint32)), minlength=len(counts))
+    return np.flatnonzero(counts), counts[counts > 0]
+
+
+def _gram_keys(data: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Owner and bucket of each n-gram that starts in the first ``PIECE_BYTES`` and lies within one text."""
+    keys, grams = [], np.zeros(len(data) + 1, np.uint32)
+    for reach in range(LONGEST_GRAM):
+        last_bytes, last_owners = (values[reach : reach + PIECE_BYTES] for values in (data, owners))
+        grams, first_owners = grams[: len(last_bytes)] << 8 | last_bytes, owners[: len(last_bytes)]
+        keys.append((first_owners | grams * 0x9E3779B1 >> 32 - FEATURE_BITS)[first_owners == last_owners])
+    return np.concatenate(keys)

@@ -60,7 +60,7 @@ def _with_outcome(docs: DataFrame, min_lines: int) -> DataFrame:
     # Declared non-deterministic only so that a filter on its result doesn't make the planner run it twice.
     delete_runs = F.arrow_udf(_delete_runs, f"text string, removed_runs {SPANS_TYPE}").asNondeterministic()
     marked = join_to_few(docs.select("doc_id", F.struct("*").alias("row")), marks, "left")
-    return marked.select("row", delete_runs("row.text", "spans").alias("outcome"))
+    return marked.select("row", delete_runs(F.col("row.text").cast("string"), "spans").alias("outcome"))
 
 
 def _winnow(min_lines: int, batch: pa.RecordBatch) -> list:
