@@ -30,7 +30,7 @@ def compact(warehouse: Warehouse, small_file_bytes: int = SMALL_FILE_BYTES) -> d
         small = sorted(base.files(name).difference(large))
         if len(small) > 1:
             parts = warehouse.write({name: base.read(name, files=small).hint("rebalance")})
-            warehouse.publish(base, Change(replace=parts, kept_files={name: large}))
+            warehouse.publish(base, Change(replace=parts, kept_files={name: large}, run_id="compaction"))
             merged[name] = len(small)
     return merged
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from itertools import starmap
+from operator import eq
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -44,15 +46,19 @@ def near_words(words: DataFrame) -> DataFrame:
 
 
 def typing_errors(first: Column, second: Column) -> Column:
-    """The errors between two words, or one more than ``MOST_ERRORS``. Spark's own distance counts a swap as two."""
+    """The errors between two different words: 1, 2, or 3 for more. Spark's own distance counts a swap as two."""
 
-    def errors(a: str, b: str, allowed: int = MOST_ERRORS) -> int:
-        if a == b or not allowed:
-            return int(a != b)
+    def repairs(a: str, b: str) -> list[tuple[str, str]]:
+        """The rest of both words after each way of undoing one error at the first place where they differ."""
         same = len(os.path.commonprefix([a, b]))
         a, b = a[same:], b[same:]
-        repairs = [(a[1:], b), (a, b[1:]), (a[1:], b[1:]), (a[1::-1] + a[2:], b), (a, b[1::-1] + b[2:])]
-        return 1 + min(errors(*repaired, allowed - 1) for repaired in repairs)
+        return [(a[1:], b), (a, b[1:]), (a[1:], b[1:]), (a[1::-1] + a[2:], b), (a, b[1::-1] + b[2:])]
+
+    def errors(a: str, b: str) -> int:
+        once = repairs(a, b)
+        if any(starmap(eq, once)):
+            return 1
+        return 2 if any(any(starmap(eq, repairs(*repaired))) for repaired in once) else 3
 
     @F.pandas_udf("int")
     def count_errors(firsts: pd.Series, seconds: pd.Series) -> pd.Series:

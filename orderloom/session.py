@@ -10,6 +10,8 @@ DEFAULTS = {
     "spark.app.name": "orderloom",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording the call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load runs several hundred distinct stages; with the default of 100, each batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Sketches are kept per file or store; beyond the default of 128 per task, Spark would sort the rows instead.
