@@ -34,10 +34,10 @@ SHARD_BYTES = 1 << 18
 # Two bucket pointers and a position make one 64-bit sort key.
 POSITION_BITS = 21
 LEADING_BYTES = 5
-LONGEST_RUN = 1 << 12
 
 # Texts here are excerpts: ``origin`` says where one starts in its document, as ``start`` and ``end`` do for runs.
-RUNS = "doc_id bigint, origin int, start int, end int, shard bigint, digest binary, grams bigint"
+# A run stands for ``copies`` of itself that follow each other, up to ``last_end``.
+RUNS = "doc_id bigint, origin int, start int, end int, last_end int, shard bigint, digest binary, copies bigint"
 EXCERPTS = "doc_id bigint, origin int, text binary, shard bigint, oversized boolean"
 
 
@@ -53,8 +53,8 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_b
     that share one count as one document, the greatest text. Other columns are ignored, and an empty table gives an
     empty result.
     """
-    if min_bytes < 1 or max(shard_bytes, min_bytes + LONGEST_RUN) >= 1 << POSITION_BITS:
-        raise ValueError("min_bytes must be at least 1, and it and shard_bytes must stay below 2 MiB")
+    if min_bytes < 1 or max(shard_bytes, 2 * min_bytes) >= 1 << POSITION_BITS:
+        raise ValueError("min_bytes must lie between 1 and 1 MiB, and shard_bytes below 2 MiB")
     docs = one_row_per_id(id_and_text(docs)).selectExpr("doc_id", "CAST(coalesce(text, '') AS binary) AS text")
     with intermediate_tables(docs.sparkSession) as store:
         whole_texts = docs.withColumn("origin", F.lit(0))
@@ -68,16 +68,16 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_b
 def _repeats(texts: DataFrame, depth: int, gram: int, shard_bytes: int, store: Store) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of ranges that together cover the repeated strings of ``texts``."""
     runs = store(map_slices(texts, partial(_deal_suffixes, depth, gram), RUNS, max_bytes=SHARD_BYTES))
-    shared = store(runs.groupBy("shard").agg(F.sum("grams").alias("grams")).where("grams > 1").select("shard"))
+    shared = store(runs.groupBy("shard").agg(F.sum("copies").alias("n")).where("n > 1").select("shard"))
     runs = store(balanced_join(runs, shared, "shard", "left_semi", spread_by="doc_id"))
 
-    any_copy = F.min(F.struct("doc_id", "origin", "start", "end", "shard", "grams")).alias("run")
-    distinct = store(runs.groupBy("digest").agg(any_copy, F.count("*").alias("n")).select("digest", "n", "run.*"))
+    any_copy = F.min(F.struct("doc_id", "origin", "start", "end", "shard")).alias("run")
+    distinct = store(runs.groupBy("digest").agg(any_copy, F.sum("copies").alias("n")).select("digest", "n", "run.*"))
     copied = balanced_join(runs, distinct.where("n > 1").select("digest"), "digest", "left_semi", spread_by="doc_id")
 
     excerpts = store(_undecided_excerpts(texts, distinct, shard_bytes, store))
     oversized = F.col("oversized") & F.lit(gram < depth)
-    found = copied.select("doc_id", "start", "end").union(_sort_shards(excerpts.where(~oversized), depth))
+    found = _sort_shards(excerpts.where(~oversized), depth).union(copied.select("doc_id", "start", "last_end"))
     too_large = excerpts.where(oversized).select("doc_id", "origin", "text")
     if too_large.isEmpty():
         return found
@@ -85,31 +85,28 @@ def _repeats(texts: DataFrame, depth: int, gram: int, shard_bytes: int, store: S
 
 
 def _deal_suffixes(depth: int, gram: int, batch: pa.RecordBatch) -> list:
-    """Runs of consecutive suffixes with the same shard; ``grams`` counts the places where they found its q-gram."""
+    """The runs of consecutive suffixes that find their least q-gram in the same place."""
     texts = Texts(batch["text"])
     suffixes, owners = windows_within(texts.offsets, depth)
     hashes = rolling_hashes(texts.data, slice(max(len(texts.data) - gram + 1, 0)), slice(gram, None)) * BASE
     least = window_minima(hashes, depth - gram + 1)[suffixes]
-    places = run_offsets(least)
-    first = places[:-1]
-    shards, owners = hashes[least[first]].view(np.int64), owners[first]
-    starts = suffixes[first] - texts.offsets[owners]
-
-    # In periodic text the same q-gram is the least again and again, which would make a run of every period.
-    runs = run_offsets(shards, owners, starts // LONGEST_RUN if gram < depth else starts)
-    lengths = np.diff(places[runs]) + depth - 1
-    shards, owners, starts, first = (values[runs[:-1]] for values in (shards, owners, starts, first))
-    data, bounds = memoryview(texts.data), zip(suffixes[first].tolist(), lengths.tolist())
-    digests = [xxhash.xxh3_128_digest(data[start : start + length]) for start, length in bounds]
+    runs = run_offsets(least)
+    starts, ends, data = suffixes[runs[:-1]], suffixes[runs[1:] - 1] + depth, memoryview(texts.data)
+    digests = np.array([xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())], object)
+
+    # Periodic text has the same run once per period, and those are counted here rather than in the shuffle.
+    series = run_offsets(digests, owners[runs[:-1]])
+    first, last = series[:-1], series[1:] - 1
+    shards, owners = hashes[least[runs[first]]].view(np.int64), owners[runs[first]]
     origins = batch["origin"].to_numpy()[owners]
-    starts += origins
-    return [batch["doc_id"].take(owners), origins, starts, starts + lengths, shards, digests, np.diff(runs)]
+    bounds = [places + origins - texts.offsets[owners] for places in (starts[first], ends[first], ends[last])]
+    return [batch["doc_id"].take(owners), origins, *bounds, shards, digests[first], np.diff(series)]
 
 
 def _undecided_excerpts(texts: DataFrame, distinct: DataFrame, shard_bytes: int, store: Store) -> DataFrame:
     """The bytes of the distinct runs of each shard in which a run without a copy might still match in part."""
     shards = distinct.groupBy("shard").agg(
-        F.expr("sum(grams) > 1 AND min(n) = 1 AS undecided"), F.expr(f"sum(end - start) > {shard_bytes} AS oversized")
+        F.expr("count(*) > 1 AND min(n) = 1 AS undecided"), F.expr(f"sum(end - start) > {shard_bytes} AS oversized")
     )
     wanted = balanced_join(distinct, store(shards.where("undecided")), "shard", "inner", spread_by="doc_id")
     lists = wanted.groupBy("doc_id", "origin").agg(F.expr("collect_list(struct(start, end, shard, oversized)) AS runs"))
