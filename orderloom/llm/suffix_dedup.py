@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import BASE, rolling_hashes, run_offsets, window_minima, windows_within
-from orderloom.llm.frames import Store, id_and_text, intermediate_tables, map_slices, one_row_per_id
+from orderloom.llm.frames import Store, id_and_text, intermediate_tables, join_to_few, map_slices, one_row_per_id
 from orderloom.llm.spans import SPANS_TYPE, maximal_spans, merged_per_row, outside, spans_per_document
 from orderloom.llm.texts import Texts
 from orderloom.operators.joins import balanced_join
@@ -61,7 +61,7 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_b
         repeats = _repeats(whole_texts, min_bytes, max(min_bytes // 4, 1), shard_bytes, store)
         spans = materialize(spans_per_document(repeats))
     schema = f"doc_id bigint, n_bytes bigint, removed_spans {SPANS_TYPE}, kept_bytes binary"
-    cut = map_slices(docs.join(spans, "doc_id", "left"), _cut_spans, schema)
+    cut = map_slices(join_to_few(docs, spans, "left"), _cut_spans, schema)
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
@@ -110,7 +110,7 @@ def _undecided_excerpts(texts: DataFrame, distinct: DataFrame, shard_bytes: int,
     )
     wanted = balanced_join(distinct, store(shards.where("undecided")), "shard", "inner", spread_by="doc_id")
     lists = wanted.groupBy("doc_id", "origin").agg(F.expr("collect_list(struct(start, end, shard, oversized)) AS runs"))
-    return map_slices(texts.join(lists, ["doc_id", "origin"]), _excerpts, EXCERPTS)
+    return map_slices(join_to_few(texts, store(lists), "inner", ["origin"]), _excerpts, EXCERPTS)
 
 
 def _excerpts(batch: pa.RecordBatch) -> list:
