@@ -31,6 +31,8 @@ from orderloom.workspace import materialize
 
 MIN_BYTES = 400
 SHARD_BYTES = 1 << 18
+# What is hashed at once, which takes some sixty times as much memory.
+PIECE_BYTES = 1 << 18
 # Two bucket pointers and a position make one 64-bit sort key.
 POSITION_BITS = 21
 LEADING_BYTES = 5
@@ -57,17 +59,22 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_b
         raise ValueError("min_bytes must lie between 1 and 1 MiB, and shard_bytes below 2 MiB")
     docs = one_row_per_id(id_and_text(docs)).selectExpr("doc_id", "CAST(coalesce(text, '') AS binary) AS text")
     with intermediate_tables(docs.sparkSession) as store:
-        whole_texts = docs.withColumn("origin", F.lit(0))
-        repeats = _repeats(whole_texts, min_bytes, max(min_bytes // 4, 1), shard_bytes, store)
+        repeats = _repeats(_in_pieces(docs, min_bytes), min_bytes, max(min_bytes // 4, 1), shard_bytes, store)
         spans = materialize(spans_per_document(repeats))
     schema = f"doc_id bigint, n_bytes bigint, removed_spans {SPANS_TYPE}, kept_bytes binary"
     cut = map_slices(join_to_few(docs, spans, "left"), _cut_spans, schema)
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
+def _in_pieces(docs: DataFrame, depth: int) -> DataFrame:
+    """Long texts as excerpts that overlap just enough for every string of ``depth`` bytes to lie in exactly one."""
+    pieces = docs.selectExpr("*", f"explode(sequence(0, greatest(length(text) - {depth}, 0), {PIECE_BYTES})) AS origin")
+    return pieces.withColumn("text", F.expr(f"substring(text, origin + 1, {PIECE_BYTES + depth - 1})"))
+
+
 def _repeats(texts: DataFrame, depth: int, gram: int, shard_bytes: int, store: Store) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of ranges that together cover the repeated strings of ``texts``."""
-    runs = store(map_slices(texts, partial(_deal_suffixes, depth, gram), RUNS, max_bytes=SHARD_BYTES))
+    runs = store(map_slices(texts, partial(_deal_suffixes, depth, gram), RUNS, max_bytes=PIECE_BYTES))
     shared = store(runs.groupBy("shard").agg(F.sum("copies").alias("n")).where("n > 1").select("shard"))
     runs = store(balanced_join(runs, shared, "shard", "left_semi", spread_by="doc_id"))
 

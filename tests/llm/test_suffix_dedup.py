@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from orderloom.llm import jobs
-from orderloom.llm.suffix_dedup import remove_repeated_strings, tied_suffixes
+from orderloom.llm.suffix_dedup import PIECE_BYTES, remove_repeated_strings, tied_suffixes
 from orderloom.llm.texts import Texts
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
@@ -63,6 +63,14 @@ def test_the_threshold_is_exact_at_the_end_of_a_very_long_text(spark):
     assert result == {0: f"{long}<>{second[:399]}", 1: "[]", 2: second[:399]}
 
 
+def test_strings_around_the_seams_of_a_long_text_are_found_once(spark):
+    long = prose(1, 150_000).replace("é", "e")
+    starts = [PIECE_BYTES - 1, 2 * PIECE_BYTES, 3 * PIECE_BYTES - 200]
+    texts = [long, *(long[start : start + 400] for start in starts)]
+    spans = by_id(remove_repeated_strings(documents(spark, texts)), "removed_spans")
+    assert spans[0] == [(start, start + 400) for start in starts]
+
+
 def test_a_character_that_is_cut_through_becomes_a_replacement_mark(spark):
     result = by_id(remove_repeated_strings(documents(spark, ["abcé", "abcè"]), 4), "kept_bytes", "text")
     assert result == {0: (b"\xa9", "�"), 1: (b"\xa8", "�")}
