@@ -24,6 +24,7 @@ Store = Callable[[DataFrame], DataFrame]
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 13
 FILTER_WORDS = 1 << 20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -47,23 +48,28 @@ def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", value_column: str
 
 
 def join_to_few(docs: DataFrame, findings: DataFrame, how: str, also_on: Sequence[str] = ()) -> DataFrame:
-    """Join by ``doc_id`` with a written table that concerns only some documents, without shuffling the others.
+    """Join by ``doc_id`` with a written table that concerns only some documents, without shuffling the others."""
+    possible, others = divided_by(docs, findings, "doc_id")
+    joined = possible.join(findings, ["doc_id", *also_on], how)
+    if others is None or how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(others, allowMissingColumns=True)
+
 
-    A bitmap of hashed ids, which has ``FILTER_WORDS`` rows at most, is broadcast to tell which documents may have a
-    partner. It is left out where Spark can broadcast the findings themselves, or where they would fill it.
+def divided_by(rows: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose integer ``column`` may be in the written table ``keys``, and those whose certainly isn't.
+
+    A bitmap of the hashed keys, which has ``FILTER_WORDS`` rows at most, is broadcast to tell. Nothing is divided off
+    where Spark can broadcast the keys themselves, or where they would fill the bitmap.
     """
-    on = ["doc_id", *also_on]
-    if is_small(findings) or findings.count() > 32 * FILTER_WORDS:
-        return docs.join(findings, on, how)
-    hashed = "xxhash64(CAST(doc_id AS bigint))"
-    word, bit = F.expr(f"pmod({hashed} >> 6, {FILTER_WORDS}) AS word"), f"shiftleft(1L, int({hashed} & 63))"
-    bitmap = findings.groupBy(word).agg(F.expr(f"bit_or({bit}) AS bits"))
-    tested = docs.select("*", word).join(F.broadcast(bitmap), "word", "left")
+    if is_small(keys) or (count := keys.count()) > 32 * FILTER_WORDS:
+        return rows, None
+    hashed, words = f"xxhash64(CAST({column} AS bigint))", min(count // 2 + 1, FILTER_WORDS)
+    word, bit = F.expr(f"pmod({hashed} >> 6, {words}) AS word"), f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = keys.groupBy(word).agg(F.expr(f"bit_or({bit}) AS bits"))
+    tested = rows.select("*", word).join(F.broadcast(bitmap), "word", "left")
     is_possible = F.expr(f"coalesce(bits, 0) & {bit} != 0")
-    joined = tested.where(is_possible).select(*docs.columns).join(findings, on, how)
-    if how == "inner":
-        return joined
-    return joined.unionByName(tested.where(~is_possible).select(*docs.columns), allowMissingColumns=True)
+    return tested.where(is_possible).select(*rows.columns), tested.where(~is_possible).select(*rows.columns)
 
 
 @contextmanager
@@ -118,8 +124,11 @@ def map_slices(
 ) -> DataFrame:
     """Apply ``work``, which returns the columns of ``schema``, to slices of bounded size.
 
-    A task's memory then follows ``max_bytes`` or its longest row, whatever the size of Spark's batches.
+    A task's memory then follows ``max_bytes`` or its longest row, whatever the size of Spark's batches. Those are held
+    in several copies on their way to Python, so they are made smaller too, unless the session has set their size.
     """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     target = arrow_schema(schema)
 
     def each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
