@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import lists_of, offsets_of, ranges, run_offsets, string_hashes, window_minima, windows_within
-from orderloom.llm.frames import Store, id_and_text, intermediate_tables, join_to_few, map_slices, one_row_per_id
+from orderloom.llm.frames import (
+    Store,
+    divided_by,
+    id_and_text,
+    intermediate_tables,
+    join_to_few,
+    map_slices,
+    one_row_per_id,
+)
 from orderloom.llm.spans import SPANS_TYPE, merged_per_row, outside, spans_per_document
 from orderloom.llm.texts import WORD_PATTERN, Texts
 from orderloom.operators.joins import balanced_join
@@ -85,6 +93,7 @@ def _winnow(min_lines: int, batch: pa.RecordBatch) -> list:
 
 def _later_matches(positions: DataFrame, min_lines: int, store: Store) -> DataFrame:
     shared = store(positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
+    positions, _ = divided_by(positions, shared, "fingerprint")
     joined = balanced_join(positions, shared, "fingerprint", "left_semi", spread_by="doc_id")
     each_reach = joined.selectExpr("*", f"explode(sequence(0, size(hashes) - {min_lines})) AS skipped")
     extended = store(

@@ -26,7 +26,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import offsets_of, ranges, run_offsets, unite
-from orderloom.llm.frames import Store, id_and_text, intermediate_tables, join_to_few, map_slices, one_row_per_id
+from orderloom.llm.frames import (
+    Store,
+    divided_by,
+    id_and_text,
+    intermediate_tables,
+    join_to_few,
+    map_slices,
+    one_row_per_id,
+)
 from orderloom.llm.hyperminhash import BUCKETS, estimated_jaccard, registers_of, shingle_sets, sketch, used_buckets
 from orderloom.operators.graphs import connected_groups
 from orderloom.operators.joins import balanced_join
@@ -122,7 +130,7 @@ class _Linker:
     def __init__(self, docs: DataFrame, sketches: DataFrame, likeness: Likeness, tile_docs: int, store: Store):
         self.likeness, self.tile_docs, self.store = likeness, tile_docs, store
         self.mates = store(self._mates_of_hubs(sketches))
-        self.candidates = store(join_to_few(docs, store(sketches.join(self.mates, "doc_id", "left_semi")), "inner"))
+        self.candidates = store(join_to_few(docs, store(join_to_few(sketches, self.mates, "left_semi")), "inner"))
 
     def groups(self) -> DataFrame:
         """``doc_id`` and ``group_id`` of every linked document."""
@@ -144,6 +152,7 @@ class _Linker:
             f"xxhash64(band, substring(registers, band * {width} + 1, {width})) AS bucket", "doc_id", "n_shingles"
         )
         shared = self.store(postings.groupBy("bucket").agg(F.expr("count(*) - 1 AS mates")).where("mates > 0"))
+        postings, _ = divided_by(postings, shared, "bucket")
         members = balanced_join(postings, shared, "bucket", "inner", spread_by="doc_id")
         members = self.store(members.withColumn("all_mates", F.sum("mates").over(Window.partitionBy("doc_id"))))
         hubs = self.store(members.groupBy("bucket").agg(F.expr("min_by(doc_id, (-all_mates, doc_id)) AS hub")))
@@ -207,7 +216,8 @@ class _Linker:
             "struct(doc_id, group_id, n_shingles, registers) AS doc",
         )
         seats = self.store(map_slices(_tiles(seats), partial(_plausible_seats, self.likeness), SEATS, _tile_bytes))
-        with_texts = balanced_join(seats, self.candidates, "doc_id", "inner", spread_by=["i", "j"]).withColumn(
+        seated, _ = divided_by(self.candidates, seats, "doc_id")
+        with_texts = balanced_join(seats, seated, "doc_id", "inner", spread_by=["i", "j"]).withColumn(
             "doc", F.struct("doc_id", "group_id", "n_shingles", "registers", "text")
         )
         verify = partial(_verified_forest, self.likeness)
