@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 
 from orderloom.llm.arrays import offsets_of
 from orderloom.operators.joins import balanced_join
-from orderloom.operators.sizing import is_small
 from orderloom.workspace import materialize, scratch_folder
 
 Store = Callable[[DataFrame], DataFrame]
@@ -60,9 +59,9 @@ def divided_by(rows: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame
     """The rows whose integer ``column`` may be in the written table ``keys``, and those whose certainly isn't.
 
     A bitmap of the hashed keys, which has ``FILTER_WORDS`` rows at most, is broadcast to tell. Nothing is divided off
-    where Spark can broadcast the keys themselves, or where they would fill the bitmap.
+    where the keys would fill the bitmap.
     """
-    if is_small(keys) or (count := keys.count()) > 32 * FILTER_WORDS:
+    if (count := keys.count()) > 32 * FILTER_WORDS:
         return rows, None
     hashed, words = f"xxhash64(CAST({column} AS bigint))", min(count // 2 + 1, FILTER_WORDS)
     word, bit = F.expr(f"pmod({hashed} >> 6, {words}) AS word"), f"shiftleft(1L, int({hashed} & 63))"
