@@ -15,11 +15,12 @@ BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session whose time zone has daylight saving, and in which a failed task gets a second attempt."""
+    """A session whose time zone has daylight saving, and in which failed tasks and stages are tried again."""
     folder = tmp_path_factory.mktemp("spark")
     session = local_session(
         settings={
             "spark.master": "local[*, 2]",
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.extraJavaOptions": f"{LOCAL_JAVA_OPTIONS} -Dderby.system.home={folder}",
