@@ -37,7 +37,7 @@ def near_words(words: DataFrame) -> DataFrame:
     offers = materialize(words.select(word.alias("other"), F.explode(offered).alias("key")))
     return (
         many_to_many_join(probes, offers, "key", left_id="word", right_id="other")
-        .where(F.levenshtein("word", "other", 2 * MOST_ERRORS) > 0)
+        .where(_may_be_within(word, F.col("other"), errors_in_other))
         .select("word", "other")
         .distinct()
         .withColumn("errors", typing_errors(word, F.col("other")))
@@ -68,6 +68,16 @@ def typing_errors(first: Column, second: Column) -> Column:
     return count_errors.asNondeterministic()(first, second)
 
 
+def _may_be_within(first: Column, second: Column, errors: Column) -> Column:
+    """Whether two words differ, and possibly by no more than ``errors``, so that few pairs have to go to Python.
+
+    A swap is two of Spark's edits and none of the sorted letters. Any other error is one, and at most two of those.
+    """
+    edits = F.levenshtein(first, second, 2 * MOST_ERRORS)
+    sorted_letters = (F.array_join(F.sort_array(F.split(word, "")), "") for word in (first, second))
+    return (edits > 0) & (edits <= 2 * errors) & (F.levenshtein(*sorted_letters) <= 2 * (2 * errors - edits))
+
+
 def _remainders(word: Column) -> Column:
     """The word less up to two letters. The alphabet bounds how many words can share one of these."""
 
