@@ -25,7 +25,7 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The texts without later copies of runs of lines, and ``n_chars`` to match. A document left wordless goes."""
+    """The texts without later copies of repeated lines, and ``n_chars`` to match. A document left wordless goes."""
     cleaned = without_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return cleaned

@@ -41,7 +41,7 @@ def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each text without the runs of three or more lines that stand earlier in the corpus."""
+    """Each text without the long lines, frequent lines and runs of lines that stand earlier in the corpus."""
     cleaned = remove_repeated_lines(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", _covered("removed_runs").alias("n_removed_lines"), "removed_runs", "text")
 

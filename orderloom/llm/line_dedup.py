@@ -1,4 +1,4 @@
-"""Delete later copies of runs of lines, found by winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003).
+"""Delete later copies of lines. Runs of them are found by winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003).
 
 1. Of every ``min_lines`` consecutive line hashes, the least becomes a fingerprint. Equal runs choose the same
    line, so every repeated run of that length is certain to share a fingerprint with its original.
@@ -6,7 +6,10 @@
 3. The others are extended backwards and forwards over their neighbouring lines. Positions that still agree at
    ``min_lines`` lines match, and all but the earliest are marked. Matching by aggregation finds what comparing
    every pair of positions would, at linear cost even for a line that a third of all documents hold.
-4. Marks that overlap or touch merge into the maximal repeated runs, which are deleted.
+4. Winnowing can't see shorter repeats, such as a copied paragraph or a lone line of boilerplate. So every line, and
+   every long run of under ``min_lines`` lines, is a fingerprint too. These are counted over the whole corpus, and of
+   the long and the frequent ones all but the earliest copy are marked.
+5. Marks that overlap or touch merge into the maximal repeated runs, which are deleted.
 """
 
 from __future__ import annotations
@@ -18,7 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import lists_of, offsets_of, ranges, run_offsets, string_hashes, window_minima, windows_within
+from orderloom.llm.arrays import (
+    lists_of,
+    offsets_of,
+    ranges,
+    rolling_hashes,
+    run_offsets,
+    string_hashes,
+    window_minima,
+    windows_within,
+)
 from orderloom.llm.frames import (
     Store,
     divided_by,
@@ -34,37 +46,52 @@ from orderloom.operators.joins import balanced_join
 from orderloom.workspace import materialize
 
 MIN_LINES = 3
+LONG_BYTES = 20
+FREQUENT_COPIES = 7
 FINGERPRINTS = "doc_id bigint, fingerprint bigint, hashes array<bigint>, line_numbers array<int>"
+SHORT_RUNS = "doc_id bigint, fingerprint bigint, min_copies int, start int, end int"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, long_bytes: int = LONG_BYTES, frequent_copies: int = FREQUENT_COPIES
+) -> DataFrame:
     """``doc_id``, the remaining ``text``, and the ``removed_runs`` as ranges of line numbers from 0.
 
     A line goes if it lies in a run of ``min_lines`` or more lines that also starts earlier: in a document with a
-    smaller id, or further up in its own. Lines are compared verbatim, by 64-bit hashes, and judged on the input.
-    Lines without a word neither count nor interrupt a run, and go only from inside one.
+    smaller id, or further up in its own. So does a later copy of fewer lines, down to one, if they have ``long_bytes``
+    bytes or more without their line feeds, or if the corpus holds them ``frequent_copies`` times or more. A repeat
+    that is both short and rare, such as a "Yes." in two texts, is taken for chance and stays.
+
+    Lines are compared verbatim, by 64-bit hashes, and judged on the input. Lines without a word neither count nor
+    interrupt a run, and go only from inside one.
 
     Null and empty texts stay as they are, and texts of any length are read whole. Rows without an id are left
     out, and rows that share one count as one document, the greatest text. Other columns are ignored, and an empty
     table gives an empty result.
     """
-    return _with_outcome(id_and_text(docs), min_lines).select("row.doc_id", "outcome.*")
+    return _with_outcome(id_and_text(docs), min_lines, long_bytes, frequent_copies).select("row.doc_id", "outcome.*")
 
 
-def without_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def without_repeated_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, long_bytes: int = LONG_BYTES, frequent_copies: int = FREQUENT_COPIES
+) -> DataFrame:
     """``docs`` with all its columns and the texts of ``remove_repeated_lines``; one that loses every word goes."""
     emptied = (F.size("outcome.removed_runs") > 0) & ~F.col("outcome.text").rlike(WORD_PATTERN)
     cleaned = F.col("row").withField("text", F.col("outcome.text"))
-    return _with_outcome(docs, min_lines).where(~emptied).select(cleaned.alias("row")).select("row.*")
+    judged = _with_outcome(docs, min_lines, long_bytes, frequent_copies)
+    return judged.where(~emptied).select(cleaned.alias("row")).select("row.*")
 
 
-def _with_outcome(docs: DataFrame, min_lines: int) -> DataFrame:
+def _with_outcome(docs: DataFrame, min_lines: int, long_bytes: int, frequent_copies: int) -> DataFrame:
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     docs = one_row_per_id(docs)
     with intermediate_tables(docs.sparkSession) as store:
-        positions = store(map_slices(id_and_text(docs), partial(_winnow, min_lines), FINGERPRINTS))
-        marks = materialize(spans_per_document(_later_matches(positions, min_lines, store)))
+        texts = id_and_text(docs)
+        positions = store(map_slices(texts, partial(_winnow, min_lines), FINGERPRINTS))
+        short_runs = store(map_slices(texts, partial(_short_runs, min_lines, long_bytes, frequent_copies), SHORT_RUNS))
+        later = _later_matches(positions, min_lines, store).unionByName(_later_short_runs(short_runs, store))
+        marks = materialize(spans_per_document(later))
     # Declared non-deterministic only so that a filter on its result doesn't make the planner run it twice.
     delete_runs = F.arrow_udf(_delete_runs, f"text string, removed_runs {SPANS_TYPE}").asNondeterministic()
     marked = join_to_few(docs.select("doc_id", F.struct("*").alias("row")), marks, "left")
@@ -84,13 +111,33 @@ def _winnow(min_lines: int, batch: pa.RecordBatch) -> list:
     first = np.maximum(chosen - min_lines + 1, lines.offsets[owners])
     counts = np.minimum(chosen + min_lines, lines.offsets[owners + 1]) - first
     around, offsets = ranges(first, counts), offsets_of(counts)
-    feeds_before = partial(np.searchsorted, texts.line_feeds)
-    numbers = feeds_before(lines.starts) - feeds_before(texts.offsets)[lines.owners]
     hashes = hashes.view(np.int64)
-    context = [lists_of(offsets, values[around]) for values in (hashes, numbers)]
+    context = [lists_of(offsets, values[around]) for values in (hashes, _line_numbers(texts))]
     return [batch["doc_id"].take(owners), hashes[chosen], *context]
 
 
+def _short_runs(min_lines: int, long_bytes: int, frequent_copies: int, batch: pa.RecordBatch) -> list:
+    """The runs of under ``min_lines`` lines, each with the number of copies from which it counts as a repeat."""
+    texts = Texts(batch["text"])
+    lines, numbers = texts.lines, _line_numbers(texts)
+    each_line = np.arange(len(numbers))
+    widths = np.minimum(lines.offsets[lines.owners + 1] - each_line, min_lines - 1)
+    starts, ends = np.repeat(each_line, widths), ranges(each_line + 1, widths)
+    bytes_before = offsets_of(lines.ends - lines.starts)
+    is_long = bytes_before[ends] - bytes_before[starts] >= long_bytes
+    # A frequent run consists of frequent lines, so only a long one needs a fingerprint besides theirs.
+    needed = is_long | (ends - starts == 1)
+    starts, ends, min_copies = starts[needed], ends[needed], np.where(is_long[needed], 2, frequent_copies)
+    hashes = rolling_hashes(string_hashes(texts.data, lines.starts, lines.ends), starts, ends).view(np.int64)
+    return [batch["doc_id"].take(lines.owners[starts]), hashes, min_copies, numbers[starts], numbers[ends - 1] + 1]
+
+
+def _line_numbers(texts: Texts) -> np.ndarray:
+    """For each line with a word, its number among all lines of its text."""
+    feeds_before = partial(np.searchsorted, texts.line_feeds)
+    return feeds_before(texts.lines.starts) - feeds_before(texts.offsets)[texts.lines.owners]
+
+
 def _later_matches(positions: DataFrame, min_lines: int, store: Store) -> DataFrame:
     shared = store(positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
     positions, _ = divided_by(positions, shared, "fingerprint")
@@ -105,10 +152,21 @@ def _later_matches(positions: DataFrame, min_lines: int, store: Store) -> DataFr
             f"line_numbers[skipped + {min_lines - 1}] + 1 AS end",
         )
     )
-    match = ["fingerprint", "extension"]
-    originals = extended.groupBy(*match).agg(F.expr("min(struct(doc_id, start)) AS original"), F.count("*").alias("n"))
-    matched = balanced_join(extended, store(originals.where("n > 1")), match, "inner", spread_by="doc_id")
-    return matched.where("struct(doc_id, start) > original")
+    return _all_but_earliest(extended, ["fingerprint", "extension"], "n > 1", store)
+
+
+def _later_short_runs(runs: DataFrame, store: Store) -> DataFrame:
+    match, is_repeat = ["fingerprint", "min_copies"], "n >= min_copies"
+    repeated = store(runs.groupBy(*match).agg(F.count("*").alias("n")).where(is_repeat).select("fingerprint"))
+    runs, _ = divided_by(runs, repeated, "fingerprint")
+    return _all_but_earliest(runs, match, is_repeat, store)
+
+
+def _all_but_earliest(runs: DataFrame, match: list[str], is_repeat: str, store: Store) -> DataFrame:
+    """The later ones of the runs that agree in ``match``, where ``is_repeat`` holds for their number ``n``."""
+    originals = runs.groupBy(*match).agg(F.expr("min(struct(doc_id, start)) AS original"), F.count("*").alias("n"))
+    matched = balanced_join(runs, store(originals.where(is_repeat)), match, "inner", spread_by="doc_id")
+    return matched.where("struct(doc_id, start) > original").select("doc_id", "start", "end")
 
 
 def _delete_runs(texts: pa.Array, marks: pa.Array) -> pa.Array:

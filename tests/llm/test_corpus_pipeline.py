@@ -3,7 +3,7 @@ from collections import Counter
 import corpus_pipeline
 from orderloom.llm.frames import small_table
 from orderloom.llm.piece_sampling import decode_pieces
-from tests.llm.corpora import edited, prose
+from tests.llm.corpora import by_id, edited, prose
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -27,6 +27,14 @@ def test_each_stages_decision_shows_in_the_tokens(spark, vocabulary, tmp_path):
     assert found in ({(2, prose(12, 100)): 1}, {(3, original): 1})
 
 
+def test_the_line_stage_removes_a_lone_repeated_line(spark):
+    passage, own = prose(1, 60), prose(2, 30)
+    texts = [passage, f"{own}\n{passage}", passage]
+    docs = small_table(spark, [(doc_id, text, "xx", "a", len(text)) for doc_id, text in enumerate(texts)], SCHEMA)
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert by_id(cleaned, "text", "n_chars") == {0: (passage, len(passage)), 1: (own, len(own))}
+
+
 def test_an_empty_corpus(spark, tmp_path):
     small_table(spark, [], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -1,22 +1,30 @@
 import random
+from collections import Counter
 
 import pytest
 
 from orderloom.llm import jobs
 from orderloom.llm.line_dedup import remove_repeated_lines, without_repeated_lines
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, words_of
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_of
 
 
-def brute_force(texts: dict[int, str | None], min_lines: int) -> dict[int, str | None]:
+def brute_force(
+    texts: dict[int, str | None], min_lines: int, long_bytes: int = 20, frequent_copies: int = 7
+) -> dict[int, str | None]:
+    copies = Counter(line for text in texts.values() for line in (text or "").split("\n"))
     seen, kept = set(), {}
     for doc_id, text in sorted(texts.items()):
         lines, removed = (text or "").split("\n"), set()
         numbers = [number for number, line in enumerate(lines) if words_of(line)]
-        for start in range(len(numbers) - min_lines + 1):
-            run = numbers[start : start + min_lines]
-            if (content := tuple(lines[number] for number in run)) in seen:
-                removed.update(range(run[0], run[-1] + 1))
-            seen.add(content)
+        for width in range(1, min_lines + 1):
+            for start in range(len(numbers) - width + 1):
+                run = numbers[start : start + width]
+                content = tuple(lines[number] for number in run)
+                is_long = len("".join(content).encode()) >= long_bytes
+                is_frequent = width == 1 and copies[content[0]] >= frequent_copies
+                if content in seen and (width == min_lines or is_long or is_frequent):
+                    removed.update(range(run[0], run[-1] + 1))
+                seen.add(content)
         kept[doc_id] = text and "\n".join(line for number, line in enumerate(lines) if number not in removed)
     return kept
 
@@ -41,6 +49,34 @@ def test_random_lines_and_odd_texts_against_brute_force(spark, nothing_is_small,
     assert by_id(remove_repeated_lines(documents(spark, texts), min_lines), "text") == brute_force(texts, min_lines)
 
 
+@pytest.mark.parametrize("rule", [(3, 10**6, 10**6), (6, 10**6, 10**6), (3, 20, 300), (6, 6, 10**6)])
+def test_runs_against_brute_force_where_frequent_lines_do_not_hide_them(spark, nothing_is_small, rule):
+    rng = random.Random(rule[0])
+    lines = ["a", "b", "é", "", " ", "a\r", "a line that is longer than the strings that are hashed side by side"]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(0, 30))) for _ in range(150)]
+    texts = dict(enumerate([*ODD_TEXTS, *texts, "same\n" * 50_000, *["hot\nrun\nof\nlines\n"] * 100], start=-20))
+    assert by_id(remove_repeated_lines(documents(spark, texts), *rule), "text") == brute_force(texts, *rule)
+
+
+def test_a_lone_boilerplate_line_stays_only_where_it_first_stands(spark):
+    # The pages and their footer are made up for the test.
+    texts = [*(f"page {number}\nRead more" for number in range(6)), "Read more"]
+    result = by_id(remove_repeated_lines(documents(spark, texts)), "text")
+    assert result == {0: texts[0], **{number: f"page {number}" for number in range(1, 6)}, 6: ""}
+
+
+def test_a_passage_of_one_long_line_goes_from_its_second_copy_on(spark):
+    passage, other = prose(1, 60), prose(2, 60)
+    texts = [passage, f"before\n\n{passage}\nafter", f"{other}\nbetween\n{other}"]
+    result = by_id(remove_repeated_lines(documents(spark, texts)), "text", "removed_runs")
+    assert result == {0: (passage, []), 1: ("before\n\nafter", [(2, 3)]), 2: (f"{other}\nbetween", [(2, 3)])}
+
+
+def test_two_short_lines_go_where_together_they_are_long(spark):
+    texts = ["the first half\nthe other half", "x\nthe first half\n\nthe other half", "the other half"]
+    assert by_id(remove_repeated_lines(documents(spark, texts)), "text") == {0: texts[0], 1: "x", 2: texts[2]}
+
+
 def test_the_job_on_the_sample(spark, sample_dir, sample_texts):
     assert by_id(jobs.line_dedup(spark, sample_dir), "text") == brute_force(sample_texts, 3) != sample_texts
 
