@@ -38,7 +38,12 @@ def _merged(stored: DataFrame, incoming: DataFrame, key: Sequence[str], only_new
 
 
 def update_matching(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], id_column: str, only_newer: bool = False
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    id_column: str,
+    only_newer: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """The stored rows after an upsert by a ``key`` that may repeat among them, but not among the incoming ones."""
     values = [name for name in incoming.columns if name not in key]
@@ -47,7 +52,8 @@ def update_matching(
     if only_newer:
         wins += " AND (incoming.source_file, incoming.source_row) >= (source_file, source_row)"
     columns = [f"IF(wins, incoming.{name}, {name}) AS {name}" if name in values else name for name in stored.columns]
-    return balanced_join(stored, packed, key, spread_by=id_column).withColumn("wins", F.expr(wins)).selectExpr(*columns)
+    joined = balanced_join(stored, packed, key, spread_by=id_column, keys_from=keys_from)
+    return joined.withColumn("wins", F.expr(wins)).selectExpr(*columns)
 
 
 def unmatched(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -54,30 +54,40 @@ def with_dictionary_ids(accepted: DataFrame, table: TableFeed, dictionary: DataF
 
 def merge_by_natural_key(
     stored: DataFrame,
-    incoming: DataFrame,
+    accepted: DataFrame,
     table: TableFeed,
     last_id: int,
     only_newer: bool = False,
     nulls_match: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Upsert into a table with generated ids: stored rows keep theirs, new rows get ids above ``last_id``.
 
     As under a SQL unique constraint, a key that holds a null matches nothing, so its row is added once per
-    file that has it. With ``nulls_match`` such keys are upserted like any other. ``incoming`` is read twice, and
-    holds the ``winners`` in that case, else the ``written_rows``.
+    file that has it. With ``nulls_match`` such keys are upserted like any other. ``keys_from`` is the table that
+    ``stored`` was taken from, in which hot keys are cheaper to find.
+
+    The shuffle that finds each key's winner also serves both joins with the stored rows. Numbers get their wide
+    types only after the last shuffle.
     """
-    key, id_column, columns = table.table_key, table.table.id_column, stored.columns
+    key, id_column, types = table.table_key, table.table.id_column, stored.dtypes
+    rows, is_complete = _renamed(accepted, table), all_set(key)
     if nulls_match:
         # Structs are equal when their fields are, null or not.
         packed = F.struct(*key)
-        stored, incoming, key = stored.withColumn("_key", packed), incoming.withColumn("_key", packed), ["_key"]
-        inserted = unmatched(incoming, stored, key)
-        incoming = incoming.drop(*table.table_key)
+        stored, incoming = stored.withColumn("_key", packed), rows.withColumn("_key", packed).drop(*key)
+        incoming = last_per_key(incoming, ["_key"], list(LINEAGE))
+        kept = update_matching(stored, incoming, ["_key"], id_column, only_newer)
+        inserted = unmatched(incoming, stored, ["_key"]).select("*", "_key.*").drop("_key")
     else:
+        incoming = last_per_key(rows.where(is_complete), key, list(LINEAGE))
+        kept = update_matching(stored, incoming, key, id_column, only_newer, keys_from)
         inserted = unmatched(incoming, stored, key)
+        if table.optional_key:
+            inserted = inserted.unionByName(rows.where(~is_complete))
 
-    kept = update_matching(stored, incoming, key, id_column, only_newer)
-    added = with_fresh_ids(inserted, id_column, last_id, [*table.table_key, *LINEAGE])
+    added = with_fresh_ids(inserted, id_column, last_id, [*key, *LINEAGE])
+    columns = [F.col(name).cast(kind) for name, kind in types]
     return kept.select(*columns).unionByName(added.select(*columns))
 
 
@@ -101,5 +111,8 @@ def in_table_terms(rows: DataFrame, table: TableFeed) -> DataFrame:
     """Accepted rows under the table's column names and types, with their position as lineage."""
     types = table.table.columns
     integers = {rule.column: F.col(rule.column).cast(types[rule.column]) for rule in table.numbers}
-    renamed = {**table.renamed, **dict(zip(POSITION, LINEAGE))}
-    return (rows.withColumns(integers) if integers else rows).withColumnsRenamed(renamed)
+    return _renamed(rows.withColumns(integers) if integers else rows, table)
+
+
+def _renamed(rows: DataFrame, table: TableFeed) -> DataFrame:
+    return rows.withColumnsRenamed({**table.renamed, **dict(zip(POSITION, LINEAGE))})

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.conversions import converted
+from orderloom.operators.joins import split_by_ids
 from orderloom.operators.merge import upsert
+from orderloom.operators.reduce import last_per_key
 from orderloom.operators.sizing import estimated_bytes, is_small
 from orderloom.plans import loading
 from orderloom.plans.layout import LARGE_TABLE_BYTES, in_key_ranges, near_ids, split_files
@@ -112,32 +114,33 @@ class TableWriter:
         return Change(replace=self.warehouse.write({name: stored.unionByName(entries)})) | self._guard(name)
 
     def merged_table(self, table: TableFeed, accepted: DataFrame, origin: DataFrame) -> Change:
-        """``origin`` is the stored source of the accepted rows, which tells their size and texts cheaply."""
+        """``origin`` is the stored source of all accepted rows, which tells their size, ids and texts cheaply.
+
+        Stored rows whose leading id doesn't arrive are copied without being shuffled.
+        """
         name, large, only_newer = table.name, self.options.large_table_bytes, self.options.any_order
-        stored, untouched = self.base.read(name, lineage=True), []
-        stored_bytes, incoming = estimated_bytes(stored), self._incoming(table, accepted, origin, stored)
-        if stored_bytes > large:
-            split = split_files(self.base, name, lambda rows: near_ids(rows, incoming, table.key[0]))
+        stored, untouched, ids = self.base.read(name, lineage=True), [], origin.select(table.key[0])
+        if (stored_bytes := estimated_bytes(stored)) > large:
+            split = split_files(self.base, name, lambda rows: near_ids(rows, ids, table.key[0]))
             stored, untouched = split.read(lineage=True), split.kept
+        concerned, others = (stored, None) if is_small(stored) or not table.references else split_by_ids(stored, ids)
 
         if table.table.natural_key:
             last_id, nulls_match = self.base.last_id(name), self.options.nulls_match and bool(table.optional_key)
-            merged = loading.merge_by_natural_key(stored, incoming, table, last_id, only_newer, nulls_match)
+            merged = loading.merge_by_natural_key(concerned, accepted, table, last_id, only_newer, nulls_match, stored)
         else:
-            merged = upsert(stored, incoming, table.table_key, only_newer)
+            merged = upsert(concerned, self._incoming(table, accepted, origin), table.table_key, only_newer)
+        if others is not None:
+            merged = merged.unionByName(others)
         if stored_bytes + estimated_bytes(origin.select(*table.columns)) > large:
             merged = in_key_ranges(merged, name)
         return Change(replace=self.warehouse.write({name: merged}), kept_files={name: untouched}) | self._guard(name)
 
-    def _incoming(self, table: TableFeed, accepted: DataFrame, origin: DataFrame, stored: DataFrame) -> DataFrame:
-        """The rows to write. Wherever they will be read more than once, they are reduced and written first."""
+    def _incoming(self, table: TableFeed, accepted: DataFrame, origin: DataFrame) -> DataFrame:
         if table.lookup:
             dictionary = self.warehouse.snapshot().read(table.lookup.dictionary)
             accepted = loading.with_dictionary_ids(accepted, table, dictionary, origin)
-        if is_small(stored) and not table.table.natural_key:
-            return loading.in_table_terms(accepted, table)
-        reduced = loading.winners if self.options.nulls_match else loading.written_rows
-        return materialize(reduced(accepted, table), self.scratch)
+        return loading.in_table_terms(accepted, table)
 
     def _guard(self, name: str) -> Change:
         return Change(relies_on=[name], used_ids={name: self.base.last_id(name)} if TABLES[name].natural_key else {})
@@ -186,9 +189,15 @@ class _Attempt:
         if self.options.strict and (broken := self._record_violations(name)):
             log.error("run %s leaves %s unchanged: %s", self.run_id, name, broken)
             return Outcome(FAILED, broken)
-        change = self.writer.merged_table(table, self.screening.accepted(name), origin)
+        accepted = self.screening.accepted(name)
+        if held := self.screening.revisited(name):
+            origin = origin.select(*table.columns).unionByName(held.read().select(*table.columns))
+        if not table.references and not is_small(self.base.read(name)):
+            # Customers, couriers, stores and products recur in file after file, so their winners are few.
+            accepted = origin = materialize(last_per_key(accepted, table.key), self.scratch)
+        change = self.writer.merged_table(table, accepted, origin)
         if self.options.any_order and table.references:
-            waiting, held = {held_table(name): self.screening.waiting(name)}, self.screening.revisited(name)
+            waiting = {held_table(name): self.screening.waiting(name)}
             change |= Change(replace=self.warehouse.write(waiting), kept_files={held.table: held.kept} if held else {})
         return self._publish(name, change)
 

@@ -1,4 +1,4 @@
-"""Count what Spark has read, from an event log that is kept only while a block runs."""
+"""Count what Spark has read, shuffled and written, from an event log that is kept only while a block runs."""
 
 from __future__ import annotations
 
@@ -13,9 +13,9 @@ from orderloom.workspace import scratch_folder
 
 
 @contextmanager
-def rows_scanned(spark: SparkSession, location: str) -> Iterator[list[int]]:
-    """Once the block has ended, the list holds the rows that each task read from paths containing ``location``."""
-    context, java, counts = spark.sparkContext._jsc.sc(), spark._jvm, []
+def logged_events(spark: SparkSession) -> Iterator[list[dict]]:
+    """Once the block has ended, the list holds its events."""
+    context, java, events = spark.sparkContext._jsc.sc(), spark._jvm, []
     with scratch_folder(spark) as folder:
         Path(folder).mkdir(parents=True)
         settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -26,12 +26,32 @@ def rows_scanned(spark: SparkSession, location: str) -> Iterator[list[int]]:
         listener.start()
         context.addSparkListener(listener)
         try:
-            yield counts
+            yield events
         finally:
             context.listenerBus().waitUntilEmpty(60_000)
             context.removeSparkListener(listener)
             listener.stop()
-        events = [json.loads(line) for line in Path(folder, "events").read_text().splitlines()]
+        events += [json.loads(line) for line in Path(folder, "events").read_text().splitlines()]
+
+
+def rows_shuffled(events: list[dict]) -> int:
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in task_metrics(events))
+
+
+def rows_written(events: list[dict]) -> int:
+    return sum(task["Output Metrics"]["Records Written"] for task in task_metrics(events))
+
+
+def task_metrics(events: list[dict]) -> list[dict]:
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+@contextmanager
+def rows_scanned(spark: SparkSession, location: str) -> Iterator[list[int]]:
+    """Once the block has ended, the list holds the rows that each task read from paths containing ``location``."""
+    counts = []
+    with logged_events(spark) as events:
+        yield counts
     plans = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
     counters = {id_ for plan in plans for id_ in _counters(plan, location)}
     tasks = [event["Task Info"] for event in events if event["Event"] == "SparkListenerTaskEnd"]
