@@ -1,8 +1,16 @@
 """How much the jobs shuffle, write and hold in memory. All rows are made up."""
 
+import os
+from pathlib import Path
+
 from orderloom.operators.joins import split_by_ids
+from orderloom.plans.drills import overlapping_runs
 from orderloom.plans.replication import LoadOptions, replicate
 from orderloom.plans.reports import resolved
+from orderloom.schema import TABLES
+from orderloom.sources.dataset import Dataset
+from orderloom.sources.turns import turn_to_write
+from orderloom.sources.warehouse import Warehouse
 from tests.compare import assert_rows
 from tests.datasets import export
 from tests.event_log import logged_events, rows_shuffled, rows_written
@@ -11,17 +19,18 @@ LINES = 10_000
 
 
 def lines(orders, items=range(100), quantity=1.0):
-    return [
-        {"order_id": order, "item_id": item, "item_quantity": quantity, "address_text": "a", "item_category": "c"}
-        for order in orders
-        for item in items
-    ]
+    shared = {"user_id": 1, "driver_id": 1, "address_text": "a", "item_category": "c", "item_quantity": quantity}
+    return [{"order_id": order, "item_id": item, **shared} for order in orders for item in items]
 
 
 def stored_lines(count):
     return [(id_, id_ // 100, id_ % 100, 1) for id_ in range(count)]
 
 
+def versions_written(root: Path):
+    return {name: len(list((root / name).iterdir())) for name in TABLES}
+
+
 def test_splitting_by_ids_loses_no_row_and_no_match(spark):
     rows = spark.range(2000).selectExpr("nullif(id, 7) AS id")
     possible, others = split_by_ids(rows, rows.where("id % 10 = 0 OR id IS NULL"))
@@ -51,3 +60,20 @@ def test_a_held_order_finds_its_address_in_a_large_dictionary(dataset_of, settin
     for name in ("f1", "f2"):
         replicate(dataset.feed.where(f"file_name = '{name}'"), warehouse, ["orders"], LoadOptions(any_order=True))
     assert_rows(resolved(warehouse.snapshot(), "orders").select("order_id", "address"), [(1, "street 1")])
+
+
+def test_overlapping_runs_write_each_table_once_each(spark, odd_dir, tmp_path):
+    dataset = Dataset(spark, odd_dir)
+    feeds = [dataset.feed.where(f"pmod(hash(file_name), 2) = {share}") for share in range(2)]
+    overlapping_runs(feeds, dataset.fork(str(tmp_path)))
+    assert versions_written(tmp_path) == dict.fromkeys(TABLES, 2)
+
+
+def test_the_ticket_of_a_crashed_run_is_passed_over_and_left_alone(spark, tmp_path):
+    warehouse, ticket = Warehouse.create(spark, str(tmp_path)), tmp_path / "_turns" / "users" / "0-crashed"
+    ticket.parent.mkdir(parents=True)
+    ticket.touch()
+    os.utime(ticket, (0, 0))
+    with turn_to_write(warehouse, "users"):
+        pass
+    assert list(ticket.parent.iterdir()) == [ticket]
