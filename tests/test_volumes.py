@@ -6,11 +6,11 @@ from pathlib import Path
 from orderloom.operators.joins import split_by_ids
 from orderloom.plans.drills import overlapping_runs
 from orderloom.plans.replication import LoadOptions, replicate
-from orderloom.plans.reports import resolved
+from orderloom.plans.reports import resolved, table_changes
 from orderloom.schema import TABLES
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.turns import turn_to_write
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import Change, Warehouse
 from tests.compare import assert_rows
 from tests.datasets import export
 from tests.event_log import logged_events, rows_shuffled, rows_written
@@ -77,3 +77,23 @@ def test_the_ticket_of_a_crashed_run_is_passed_over_and_left_alone(spark, tmp_pa
     with turn_to_write(warehouse, "users"):
         pass
     assert list(ticket.parent.iterdir()) == [ticket]
+
+
+def test_comparing_versions_shuffles_little_but_misses_no_change(spark, dataset_of, nothing_is_small):
+    count = 10 * LINES
+    warehouse = dataset_of(
+        stored_order_items=stored_lines(count),
+        stored_addresses=[(1, "a"), (2, "b"), (3, "b")],
+        stored_orders=[(1, None, None, 1), (2, None, None, 2), (3, None, None, 3)],
+    ).fork()
+    before = warehouse.snapshot()
+    edited = {
+        "order_items": before.read("order_items").replace(0, count, "order_item_id").replace(999, -1, "order_id"),
+        "addresses": before.read("addresses").replace("a", "renamed"),
+        "orders": before.read("orders").replace(2, 3, "address_id").replace(3, 4, "order_id"),
+    }
+    after = warehouse.publish(before, Change(replace=warehouse.write(edited)))
+    with logged_events(spark) as events:
+        changes = table_changes(before, after, ["orders", "order_items"])
+        assert_rows(changes, [("orders", 3, 1, 2, 3), ("order_items", count, 1, 101, count)])
+    assert rows_shuffled(events) < count / 2
