@@ -1,14 +1,16 @@
 """Take wrongly loaded exports back out of the nine tables.
 
 A table keeps only the rows that won, so what an export overwrote can't be read from it. The other exports are
-therefore loaded once more, aside, into the version that all loads started from, and the result takes over the ids
-that have been published meanwhile.
+therefore loaded once more, aside, into the version that all loads started from. That load gives its rows the ids
+that have been published meanwhile, so its files become the corrected tables as they are.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +18,13 @@ from pyspark.sql import functions as F
 from orderloom.functions.rows import all_set
 from orderloom.operators.joins import balanced_join
 from orderloom.operators.reduce import union_all
-from orderloom.operators.sizing import estimated_bytes
 from orderloom.plans.file_runs import LOADED_FILES, WITHDRAWN_FILES
-from orderloom.plans.layout import in_key_ranges
-from orderloom.plans.mapping import DICTIONARY_SOURCES, TABLE_FEEDS, TableFeed
-from orderloom.plans.replication import QUARANTINE, LoadOptions, replicate
+from orderloom.plans.mapping import TABLE_FEEDS, TableFeed
+from orderloom.plans.replication import QUARANTINE, LoadOptions, TableWriter, replicate
 from orderloom.plans.screening import held_table
-from orderloom.schema import LINEAGE, TABLES
+from orderloom.schema import LINEAGE, TABLES, ddl
 from orderloom.sources.feed import FeedFolder
-from orderloom.sources.warehouse import Change, Snapshot, Warehouse
+from orderloom.sources.warehouse import Change, Part, Snapshot, Warehouse
 from orderloom.workspace import materialize, scratch_folder
 
 
@@ -66,25 +66,18 @@ def withdraw(warehouse: Warehouse, names: DataFrame, feed: DataFrame, options: L
         _refuse_if_written_by(start, names)
         remaining = balanced_join(feed, names.union(earlier), "file_name", "left_anti", spread_by="row_no")
 
-        # With the published dictionaries, which have every text already, the reload finds the published ids.
-        aside = Warehouse.fork(start.with_tables_of(current, DICTIONARY_SOURCES), f"{scratch}/reload")
-        replicate(remaining, aside, options=options)
+        aside = _Aside(Warehouse.fork(start, f"{scratch}/reload"), home=warehouse)
+        replicate(remaining, aside, options=options, writer=partial(_ReloadWriter, published=current))
         reloaded = aside.snapshot()
 
-        contents = {name: _entries_in_use(name, start, current, remaining) for name in DICTIONARY_SOURCES}
-        for name, table in TABLE_FEEDS.items():
-            rows = _with_published_ids(table, start, current, reloaded, options.nulls_match)
-            is_large = estimated_bytes(reloaded.read(name)) > options.large_table_bytes
-            contents[name] = in_key_ranges(rows, name) if is_large else rows
-        records = [QUARANTINE, *map(held_table, TABLE_FEEDS)]
-        contents.update({name: reloaded.read(name) for name in records if reloaded.has(name)})
         change = Change(
-            replace=warehouse.write(contents),
             append=warehouse.write({WITHDRAWN_FILES: names}),
-            clear=[name for name in records if current.has(name) and name not in contents],
             run_id=uuid.uuid4().hex,
             used_ids={name: current.last_id(name) for name, table in TABLES.items() if table.natural_key},
         )
+        for name in (*TABLES, QUARANTINE, *map(held_table, TABLE_FEEDS)):
+            if current.has(name) or reloaded.has(name):
+                change |= _taken_over(reloaded, name)
         warehouse.publish(current, change)
 
 
@@ -94,26 +87,46 @@ def _refuse_if_written_by(start: Snapshot, names: DataFrame) -> None:
         raise ValueError(f"{found.file_name} was loaded before version {start.version}, which edited the tables")
 
 
-def _entries_in_use(name: str, start: Snapshot, current: Snapshot, feed: DataFrame) -> DataFrame:
-    """The entries that were there at the start, and the newer ones whose text the remaining exports hold."""
-    id_column, text = TABLES[name].columns
-    texts = feed.select(F.explode(F.array(*DICTIONARY_SOURCES[name])).alias(text)).distinct()
-    newer = current.read(name).where(F.col(id_column) > start.last_id(name))
-    return start.read(name).unionByName(newer.join(texts, text, "left_semi"))
-
-
-def _with_published_ids(
-    table: TableFeed, start: Snapshot, current: Snapshot, reloaded: Snapshot, nulls_match: bool
-) -> DataFrame:
-    """A reloaded table in which each new row has the id that it was published with."""
-    rows, id_column = reloaded.read(table.name, lineage=True), table.table.id_column
-    if not table.table.natural_key:
-        return rows
-    is_new = F.col(id_column) > start.last_id(table.name)
-    # A row whose key holds a null matches no other, so the feed row that brought it tells which one it is.
-    origin = F.when(~(all_set(table.table_key) | nulls_match), F.struct(*LINEAGE))
-    identity = F.struct(*table.table_key, origin.alias("origin")).alias("identity")
-    published = current.read(table.name, lineage=True).where(is_new).groupBy(identity).agg(F.min(id_column).alias("id"))
-    unknown = F.raise_error(f"the feed holds {table.name} that were never loaded")
-    renumbered = rows.where(is_new).select("*", identity).join(published, "identity", "left")
-    return rows.where(~is_new).union(renumbered.withColumn(id_column, F.coalesce("id", unknown)).select(*rows.columns))
+class _Aside(Warehouse):
+    """A fork that writes its tables into the folder of ``home``, which can therefore keep them."""
+
+    def __init__(self, fork: Warehouse, home: Warehouse):
+        super().__init__(fork.spark, fork.root)
+        self._home = home
+
+    def write(self, contents: Mapping[str, DataFrame]) -> list[Part]:
+        return [replace(part, path=f"{self._home.root}/{part.path}") for part in self._home.write(contents)]
+
+
+@dataclass(frozen=True)
+class _ReloadWriter(TableWriter):
+    """Gives each new row and dictionary entry the id that it has in ``published``."""
+
+    published: Snapshot
+
+    def grown_dictionary(self, name: str, texts: DataFrame) -> Change:
+        id_column, text = TABLES[name].columns
+        in_use = texts.select(F.explode(F.array(*texts.columns)).alias(text)).distinct()
+        newer = self.published.read(name).where(F.col(id_column) > self.base.last_id(name))
+        entries = self.base.read(name).unionByName(newer.join(in_use, text, "left_semi"))
+        return Change(replace=self.warehouse.write({name: entries}))
+
+    def with_ids(self, table: TableFeed, inserted: DataFrame) -> DataFrame:
+        id_column, on = table.table.id_column, table.table_key
+        known = self.published.read(table.name, lineage=True).where(F.col(id_column) > self.base.last_id(table.name))
+        if table.optional_key:
+            # A row whose key holds a null matches no other, so the feed row that brought it tells which one it is.
+            origin = F.when(~(all_set(on) | self.options.nulls_match), F.struct(*LINEAGE))
+            identity, on = F.struct(*on, origin.alias("origin")), ["identity"]
+            inserted, known = inserted.withColumn("identity", identity), known.withColumn("identity", identity)
+        ids = known.groupBy(*on).agg(F.min(id_column).alias(id_column))
+        unknown = F.raise_error(f"the feed holds {table.name} that were never loaded")
+        return inserted.join(ids, on, "left").withColumn(id_column, F.coalesce(id_column, unknown))
+
+
+def _taken_over(reloaded: Snapshot, name: str) -> Change:
+    """Make a table consist of the files that it has in ``reloaded``."""
+    if not (parts := reloaded.parts(name)):
+        return Change(clear=[name])
+    *kept, written = parts
+    return Change(replace=[Part(name, written, ddl(dict(reloaded.read(name).dtypes)))], kept_files={name: kept})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,12 +58,12 @@ def merge_by_natural_key(
     stored: DataFrame,
     accepted: DataFrame,
     table: TableFeed,
-    last_id: int,
+    with_ids: Callable[[DataFrame], DataFrame],
     only_newer: bool = False,
     nulls_match: bool = False,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Upsert into a table with generated ids: stored rows keep theirs, new rows get ids above ``last_id``.
+    """Upsert into a table with generated ids: stored rows keep theirs, new rows get theirs from ``with_ids``.
 
     As under a SQL unique constraint, a key that holds a null matches nothing, so its row is added once per
     file that has it. With ``nulls_match`` such keys are upserted like any other. ``keys_from`` is the table that
@@ -86,9 +88,8 @@ def merge_by_natural_key(
         if table.optional_key:
             inserted = inserted.unionByName(rows.where(~is_complete))
 
-    added = with_fresh_ids(inserted, id_column, last_id, [*key, *LINEAGE])
     columns = [F.col(name).cast(kind) for name, kind in types]
-    return kept.select(*columns).unionByName(added.select(*columns))
+    return kept.select(*columns).unionByName(with_ids(inserted).select(*columns))
 
 
 def line_ids_in_arrival_order(feed: DataFrame, stored_lines: DataFrame) -> DataFrame:

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.conversions import converted
+from orderloom.operators.ids import with_fresh_ids
 from orderloom.operators.joins import split_by_ids
 from orderloom.operators.merge import upsert
 from orderloom.operators.reduce import last_per_key
@@ -21,7 +23,7 @@ from orderloom.plans import loading
 from orderloom.plans.layout import LARGE_TABLE_BYTES, in_key_ranges, near_ids, split_files
 from orderloom.plans.mapping import DICTIONARY_SOURCES, FACT_FEEDS, TABLE_FEEDS, TableFeed
 from orderloom.plans.screening import Screening, held_table
-from orderloom.schema import FEED_COLUMNS, POSITION, TABLES, with_ancestors, with_discount_places
+from orderloom.schema import FEED_COLUMNS, LINEAGE, POSITION, TABLES, with_ancestors, with_discount_places
 from orderloom.sources.turns import turn_to_write
 from orderloom.sources.warehouse import Change, ConcurrentUpdate, Snapshot, Warehouse
 from orderloom.threads import submit
@@ -78,12 +80,14 @@ def replicate(
     tables: Iterable[str] = TABLES,
     options: LoadOptions = LoadOptions(),
     run_id: str | None = None,
+    writer: Callable[..., TableWriter] | None = None,
 ) -> dict[str, Outcome]:
     """Load ``feed`` into ``tables`` and the tables they refer to, and publish each as soon as it is ready.
 
     The warehouse records what a run has published. Calling again with the same ``run_id`` and feed does only
     what is left, so a run that was cut off can be restarted at any later time and nothing loads twice. The same
     mechanism settles a race: if another job publishes a table first, this run picks up from the newer version.
+    ``writer`` takes the place of ``TableWriter``.
     """
     names, run_id = with_ancestors(tables), run_id or uuid.uuid4().hex
     for attempt in range(1, MAX_ATTEMPTS + 1):
@@ -91,7 +95,7 @@ def replicate(
             return dict.fromkeys(names, Outcome(SUCCESS))
         try:
             with scratch_folder(warehouse.spark) as scratch:
-                outcomes = _Attempt(feed, warehouse, names, options, run_id, scratch).run()
+                outcomes = _Attempt(feed, warehouse, names, options, run_id, scratch, writer or TableWriter).run()
             if all_succeeded(outcomes):
                 warehouse.finish(run_id)
             return outcomes
@@ -129,8 +133,8 @@ class TableWriter:
         concerned, others = (stored, None) if is_small(stored) or not table.references else split_by_ids(stored, ids)
 
         if table.table.natural_key:
-            last_id, nulls_match = self.base.last_id(name), self.options.nulls_match and bool(table.optional_key)
-            merged = loading.merge_by_natural_key(concerned, accepted, table, last_id, only_newer, nulls_match, stored)
+            with_ids, nulls_match = partial(self.with_ids, table), self.options.nulls_match and bool(table.optional_key)
+            merged = loading.merge_by_natural_key(concerned, accepted, table, with_ids, only_newer, nulls_match, stored)
         else:
             merged = upsert(concerned, self._incoming(table, accepted, origin), table.table_key, only_newer)
         if others is not None:
@@ -139,6 +143,10 @@ class TableWriter:
             merged = in_key_ranges(merged, name)
         return Change(replace=self.warehouse.write({name: merged}), kept_files={name: untouched}) | self._guard(name)
 
+    def with_ids(self, table: TableFeed, inserted: DataFrame) -> DataFrame:
+        identity = [*table.table_key, *LINEAGE]
+        return with_fresh_ids(inserted, table.table.id_column, self.base.last_id(table.name), identity)
+
     def _incoming(self, table: TableFeed, accepted: DataFrame, origin: DataFrame) -> DataFrame:
         if table.lookup:
             dictionary = self.warehouse.snapshot().read(table.lookup.dictionary)
@@ -160,8 +168,9 @@ class _Attempt:
         options: LoadOptions,
         run_id: str,
         scratch: str,
+        writer: Callable[..., TableWriter],
     ):
-        self.warehouse, self.names = warehouse, names
+        self.warehouse, self.names, self.writer = warehouse, names, writer
         self.options, self.run_id, self.scratch = options, run_id, scratch
         self.base = warehouse.snapshot()
         self.published = self.base.steps(run_id)
@@ -202,9 +211,9 @@ class _Attempt:
     def _writing(self, name: str) -> Iterator[TableWriter]:
         if self.options.any_order:
             with turn_to_write(self.warehouse, name):
-                yield TableWriter(self.warehouse, self.warehouse.snapshot(), self.options, self.scratch)
+                yield self.writer(self.warehouse, self.warehouse.snapshot(), self.options, self.scratch)
         else:
-            yield TableWriter(self.warehouse, self.base, self.options, self.scratch)
+            yield self.writer(self.warehouse, self.base, self.options, self.scratch)
 
     def _merge(self, table: TableFeed, writer: TableWriter) -> Change:
         name, holds_rows = table.name, self.options.any_order and bool(table.references)

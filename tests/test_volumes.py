@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+from orderloom.maintenance.withdrawal import withdraw
 from orderloom.operators.joins import split_by_ids
 from orderloom.plans.drills import overlapping_runs
 from orderloom.plans.replication import LoadOptions, replicate
@@ -97,3 +98,14 @@ def test_comparing_versions_shuffles_little_but_misses_no_change(spark, dataset_
         changes = table_changes(before, after, ["orders", "order_items"])
         assert_rows(changes, [("orders", 3, 1, 2, 3), ("order_items", count, 1, 101, count)])
     assert rows_shuffled(events) < count / 2
+
+
+def test_a_withdrawal_writes_the_lines_once_beside_their_staged_copy(spark, dataset_of):
+    dataset = dataset_of(order_feed=export("f1", *lines(range(LINES // 100))) + export("f2", *lines([0, -1], [0], 2.0)))
+    warehouse = dataset.fork()
+    replicate(dataset.feed, warehouse)
+    remaining = warehouse.snapshot().read("order_items").where("order_id >= 0").replace(2, 1, "item_quantity").collect()
+    with logged_events(spark) as events:
+        withdraw(warehouse, dataset.feed.where("file_name = 'f2'"), dataset.feed)
+    assert rows_written(events) < 2.5 * LINES
+    assert_rows(warehouse.snapshot().read("order_items"), remaining)
