@@ -12,6 +12,7 @@ from orderloom.schema import TABLES
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.turns import turn_to_write
 from orderloom.sources.warehouse import Change, Warehouse
+from orderloom.workspace import materialize, stage
 from tests.compare import assert_rows
 from tests.datasets import export
 from tests.event_log import logged_events, rows_shuffled, rows_written
@@ -109,3 +110,15 @@ def test_a_withdrawal_writes_the_lines_once_beside_their_staged_copy(spark, data
         withdraw(warehouse, dataset.feed.where("file_name = 'f2'"), dataset.feed)
     assert rows_written(events) < 2.5 * LINES
     assert_rows(warehouse.snapshot().read("order_items"), remaining)
+
+
+def test_staged_rows_and_published_tables_are_written_compactly(spark, tmp_path):
+    rows = spark.range(10 * LINES).selectExpr("id AS user_id", "string(id) AS user_phone")
+    materialize(rows, str(tmp_path / "plain"))
+    assert stage(rows, str(tmp_path / "staged")).intersect(rows).count() == 10 * LINES
+    Warehouse.create(spark, str(tmp_path)).write({"users": rows})
+    plain, staged, published = (
+        sum(file.stat().st_size for file in (tmp_path / name).rglob("*.parquet"))
+        for name in ("plain", "staged", "users")
+    )
+    assert staged < published < plain / 2
