@@ -50,6 +50,9 @@ FINDING_COLUMNS = {
 # What one task decodes; the row groups of a larger file are shared out. Opening a file counts as some bytes too.
 TASK_BYTES = 64 * 2**20
 OPENING_BYTES = 2**20
+# What a task holds at a time, however large a row group is: this much of each column, and this many decoded rows.
+BUFFER_BYTES = 2**18
+BATCH_ROWS = 2**12
 
 
 def path_table(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -114,7 +117,7 @@ def _findings(shares: DataFrame, declared: Mapping[str, str]) -> DataFrame:
         if wrong := [name for name, kind in types.items() if kind.split("(")[0] not in allowed[name]]:
             return {"damage": ", ".join(f"{name} is {types[name]}" for name in wrong)}
         for group in range(share, file.num_row_groups, shares):
-            batches = file.iter_batches(row_groups=[group], columns=list(types), use_threads=False)
+            batches = file.iter_batches(BATCH_ROWS, row_groups=[group], columns=list(types), use_threads=False)
             if sum(map(len, batches)) != file.metadata.row_group(group).num_rows:
                 return {"damage": f"row group {group} doesn't hold the rows that the footer promises"}
         return {"row_count": file.metadata.num_rows, "stored_types": json.dumps(types, sort_keys=True)}
@@ -125,7 +128,10 @@ def _findings(shares: DataFrame, declared: Mapping[str, str]) -> DataFrame:
         filesystem, path = pyarrow.fs.FileSystem.from_uri(listed["path"].replace("s3a://", "s3://", 1))
         with filesystem.open_input_file(path) as file:
             try:
-                return examine(pq.ParquetFile(file, page_checksum_verification=True), listed["share"], listed["shares"])
+                pages = pq.ParquetFile(
+                    file, buffer_size=BUFFER_BYTES, pre_buffer=False, page_checksum_verification=True
+                )
+                return examine(pages, listed["share"], listed["shares"])
             except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError) as error:
                 # An error of the storage says nothing about the file, so the task is to be tried again.
                 if getattr(error, "errno", None):

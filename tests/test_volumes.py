@@ -2,6 +2,10 @@
 
 import os
 from pathlib import Path
+from unittest.mock import patch
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from orderloom.maintenance.withdrawal import withdraw
 from orderloom.operators.joins import split_by_ids
@@ -10,6 +14,8 @@ from orderloom.plans.replication import LoadOptions, replicate
 from orderloom.plans.reports import resolved, table_changes
 from orderloom.schema import TABLES
 from orderloom.sources.dataset import Dataset
+from orderloom.sources.footers import inspect_exports
+from orderloom.sources.listing import list_exports
 from orderloom.sources.turns import turn_to_write
 from orderloom.sources.warehouse import Change, Warehouse
 from orderloom.workspace import materialize, stage
@@ -122,3 +128,26 @@ def test_staged_rows_and_published_tables_are_written_compactly(spark, tmp_path)
         for name in ("plain", "staged", "users")
     )
     assert staged < published < plain / 2
+
+
+def test_an_export_is_judged_without_holding_a_row_group_in_memory(spark, tmp_path):
+    texts, held = [os.urandom(128).hex() for _ in range(20 * LINES)], []
+    pq.write_table(pa.table({"text": texts}), tmp_path / "f", compression="none")
+    files, iter_batches = list_exports(spark, str(tmp_path)), pq.ParquetFile.iter_batches
+
+    def watched(*arguments, **options):
+        for batch in iter_batches(*arguments, **options):
+            held.append(pa.total_allocated_bytes())
+            yield batch
+
+    def in_this_process(rows, task, schema):
+        return spark.createDataFrame(pa.Table.from_batches(task(rows.toArrow().to_batches())))
+
+    at_start = pa.total_allocated_bytes()
+    with (
+        patch.object(pq.ParquetFile, "iter_batches", watched),
+        patch.object(type(files), "mapInArrow", in_this_process),
+    ):
+        verdicts = inspect_exports(files, {"text": "string"})
+    assert_rows(verdicts.select("status", "row_count"), [("ok", len(texts))])
+    assert max(held) - at_start < (tmp_path / "f").stat().st_size / 4
