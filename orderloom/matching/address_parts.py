@@ -136,10 +136,12 @@ def _numbers(tokens: Column) -> Column:
         before = F.get(tokens, place - 1)
 
         def is_like(word: Column) -> Column:
-            same_letters = F.array_sort(F.split(before, "")) == F.array_sort(F.split(word, ""))
+            letters = [F.array_sort(F.split(text, "")) for text in (before, word)]
+            same_letters = (F.length(before) == F.length(word)) & (letters[0] == letters[1])
             return F.levenshtein(before, word) <= F.length(word) / 2 - F.when(same_letters, 0).otherwise(0.5)
 
-        return F.coalesce(~before.isin(*STREET_KINDS) & F.exists(F.lit(list(DOOR_WORDS)), is_like), F.lit(False))
+        is_door_word = before.isin(*DOOR_WORDS) | F.exists(F.lit(list(DOOR_WORDS)), is_like)
+        return F.coalesce(~before.isin(*STREET_KINDS) & is_door_word, F.lit(False))
 
     house = F.filter(tokens, lambda token, place: _is_number(token) & ~follows_door_word(place))
     door = F.filter(tokens, lambda token, place: _is_number(token) & follows_door_word(place))

@@ -9,14 +9,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.matching.address_parts import DOOR_WORDS, STREET_KINDS, with_door_parts
 from orderloom.matching.spellings import with_order_counts
 from orderloom.matching.typos import near_words
 from orderloom.operators.graphs import follow_chains
-from orderloom.operators.joins import balanced_join
+from orderloom.operators.joins import balanced_join, split_by_ids
 from orderloom.workspace import materialize
 
 # A word that stands at n doors may be a mistyping of one that stands at this many times n - 1, or more.
@@ -28,7 +28,8 @@ ERROR_ODDS = 0.01
 def same_place_groups(addresses: DataFrame, orders: DataFrame) -> DataFrame:
     """Each non-null address with ``place_id``, the id of the best spelling of its door, and ``place_size``."""
     entries = materialize(with_order_counts(with_forms(addresses.where("address IS NOT NULL")), orders))
-    moves = follow_chains(_corrections(materialize(possible_doors(entries)))).selectExpr("start AS form", "end")
+    doors = materialize(possible_doors(entries, shared_only=True))
+    moves = follow_chains(_corrections(doors)).selectExpr("start AS form", "end")
     members = balanced_join(entries, moves, "form", spread_by="address_id")
     members = materialize(members.withColumn("door", F.coalesce("end", "form")))
     places = members.groupBy("door").agg(
@@ -49,34 +50,62 @@ def with_forms(addresses: DataFrame) -> DataFrame:
     return balanced_join(parts, forms, key, spread_by="address_id").select(*addresses.columns, "form")
 
 
-def possible_doors(entries: DataFrame) -> DataFrame:
+def possible_doors(entries: DataFrame, shared_only: bool = False) -> DataFrame:
     """For each ``form``, every ``door`` that it may mean, at a ``cost`` that grows as the reading gets less likely.
 
     Beside its own spelling, these are the doors in which one word takes any of its readings, itself included, and the
-    others their likeliest, or their firm one.
+    others their likeliest, or their firm one. A form ``is_certain`` if it has no door but its own. With
+    ``shared_only``, most of the doors that no other form names are left out before they are spelled.
     """
-    forms = entries.groupBy("form").agg(F.expr("count(*) + sum(order_count) AS uses"))
+    forms = materialize(entries.groupBy("form").agg(F.expr("count(*) + sum(order_count) AS uses")))
     words = forms.selectExpr("*", "posexplode(form.words) AS (place, word)")
-    options = balanced_join(words, _readings(words), "word", spread_by="form").groupBy("form")
-    listed = options.agg(F.expr("array_sort(collect_list(struct(place, readings, firm))) AS options"))
-    likeliest = "transform(options, option -> option.readings[0])"
+    readings, word_hash = _readings(words), F.xxhash64("word").alias("word_hash")
+    doubtful, _ = split_by_ids(words.select("*", word_hash), readings.select(word_hash))
+    options = balanced_join(doubtful, readings, "word", "inner", spread_by="form", keys_from=words).groupBy("form")
+    listed = options.agg(F.expr("map_from_entries(collect_list(struct(place, struct(readings, firm)))) AS found"))
+    itself = "struct(0D AS cost, word AS word, true AS is_firm)"
+    option = f"coalesce(found[at].readings, array({itself})) AS readings, coalesce(found[at].firm, {itself}) AS firm"
+    listed = listed.selectExpr("form", f"transform(form.words, (word, at) -> struct(at AS place, {option})) AS options")
+    listed, likeliest = materialize(listed), "transform(options, option -> option.readings[0])"
     choices = (
         listed.selectExpr("*", f"explode(array_distinct(array(options.firm, {likeliest}))) AS base")
-        .selectExpr("form", "base", "inline(filter(options, option -> size(option.readings) > 1))")
-        .selectExpr("form", "base", "place", "explode(readings) AS reading")
-        .selectExpr("form", "transform(base, (other, at) -> IF(at = place, reading, other)) AS chosen")
+        .withColumn("base_hash", _door_hash("base.word"))
+        .selectExpr("form", "base", "base_hash", "inline(filter(options, option -> size(option.readings) > 1))")
+        .selectExpr("form", "base", "base_hash", "place", "explode(readings) AS reading")
+        .withColumn("door_hash", F.col("base_hash") - _share(F.expr("base[place].word")) + _share("reading.word"))
+    )
+    own = forms.select("form", _door_hash("form.words").alias("door_hash"))
+    if shared_only:
+        named = choices.select("door_hash").union(own.select("door_hash")).groupBy("door_hash").count()
+        repeated = materialize(named.where("count > 1").select("door_hash"))
+        choices, own = (split_by_ids(rows, repeated)[0] for rows in (choices, own))
+    others = (
+        choices.selectExpr("form", "transform(base, (other, at) -> IF(at = place, reading, other)) AS chosen")
         .selectExpr(
             "form",
             "struct(form.numbers, array_sort(chosen.word) AS words) AS door",
             "aggregate(chosen.cost, 0D, (total, cost) -> total + cost) AS cost",
         )
+        .withColumn("is_certain", F.lit(False))
     )
-    own = forms.selectExpr("form", "form AS door", "0D AS cost")
-    return choices.unionByName(own).groupBy("form", "door").agg(F.min("cost").alias("cost"))
+    doubted = listed.selectExpr("form", "form AS door", "0D AS cost", "false AS is_certain")
+    own = own.selectExpr("form", "form AS door", "0D AS cost", "true AS is_certain")
+    doors = others.unionByName(doubted).unionByName(own).groupBy("form", "door")
+    return doors.agg(F.min("cost").alias("cost"), F.bool_and("is_certain").alias("is_certain"))
+
+
+def _door_hash(words: str) -> Column:
+    """A sum over the form's numbers and ``words``, so that one word can be exchanged without spelling out the door."""
+    return F.aggregate(words, _share("form.numbers"), lambda total, word: total + _share(word))
+
+
+def _share(text: Column | str) -> Column:
+    """A hash with room to add up a million of its kind."""
+    return F.shiftright(F.xxhash64(text), 20)
 
 
 def _readings(words: DataFrame) -> DataFrame:
-    """Each word's ``readings``, likeliest first and itself last, and the ``firm`` one: the first that has none itself.
+    """Each doubtful word's ``readings``, likeliest first and itself last, and the ``firm`` one: the first without any.
 
     A word is only ever read as one of higher standing, so corrections can't run in a circle. Among the spellings of a
     rare name, the one that lies near the most others stands highest.
@@ -85,30 +114,29 @@ def _readings(words: DataFrame) -> DataFrame:
     counted = materialize(
         words.groupBy("word").agg(F.expr(f"count(DISTINCT {door}) AS doors"), F.sum("uses").alias("uses"))
     )
-    pairs = materialize(near_words(counted))
+    # This leaves out no neighbour of a word with one door, and only between such words does their number decide.
+    pairs = materialize(near_words(counted, weight="doors", least_weight=f"{DOMINANCE} * (doors - 1)"))
     standing = F.struct(F.col("word").isin(*STREET_KINDS, *DOOR_WORDS).alias("known"), "doors", "uses", "count", "word")
     vocabulary = counted.join(pairs.groupBy("word").count(), "word", "left")
     vocabulary = materialize(vocabulary.select("word", standing.alias("own")))
     steps = materialize(
         balanced_join(pairs, vocabulary.toDF("other", "better"), "other", spread_by="word")
         .join(vocabulary, "word")
-        .where(f"NOT own.known AND better > own AND better.doors >= {DOMINANCE} * (own.doors - 1)")
+        .where("NOT own.known AND better > own")
         .selectExpr("word", "other", f"-ln(better.doors * pow({ERROR_ODDS}, errors)) AS cost")
     )
     doubted = steps.selectExpr("word AS other", "true AS doubted").distinct()
     lists = balanced_join(steps, doubted, "other", spread_by="word").groupBy("word").agg(
         F.expr("array_sort(collect_list(struct(cost, other AS word, doubted IS NULL AS is_firm))) AS readings")
     )
-    complete = vocabulary.join(lists, "word", "left").selectExpr(
-        "word", "coalesce(readings, array()) || array(struct(0D AS cost, word, true AS is_firm)) AS readings"
-    )
+    complete = lists.selectExpr("word", "readings || array(struct(0D AS cost, word, true AS is_firm)) AS readings")
     return materialize(complete.selectExpr("*", "filter(readings, reading -> reading.is_firm)[0] AS firm"))
 
 
 def _corrections(doors: DataFrame) -> DataFrame:
     """For each doubtful form, the likeliest door that is spelled beyond doubt, else the one that most forms name."""
-    judged = doors.selectExpr("*", "count(*) OVER (PARTITION BY form) = 1 AS is_certain")
-    shared = judged.groupBy("door").agg(F.count("*").alias("votes"), F.bool_or("is_certain").alias("is_certain"))
-    agreed = balanced_join(doors.where("door != form"), shared.where("votes > 1"), "door", "inner", spread_by="form")
+    shared = doors.groupBy("door").agg(F.count("*").alias("votes"), F.bool_or("is_certain").alias("is_certain"))
+    others = doors.where("door != form").drop("is_certain")
+    agreed = balanced_join(others, shared.where("votes > 1"), "door", "inner", spread_by="form")
     preference = "(NOT is_certain, IF(is_certain, 0, -votes), cost, door)"
     return agreed.groupBy("form").agg(F.expr(f"min_by(door, {preference}) AS correction"))

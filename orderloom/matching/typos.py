@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import many_to_many_join
+from orderloom.operators.sizing import shuffle_partitions
 from orderloom.workspace import materialize
 
 MOST_ERRORS = 2
@@ -18,31 +19,43 @@ MOST_ERRORS = 2
 ONE_ERROR_FROM, TWO_ERRORS_FROM = 3, 5
 # Shorter words are found by what is left after deletions, and words from this length on by their thirds.
 THIRDS_FROM = 20
+# How a key came from its word: the number of letters cut, and for each the gap that it left and its code point.
+CUT_COLUMNS = ("cuts", "gap1", "letter1", "gap2", "letter2")
 
 
-def near_words(words: DataFrame) -> DataFrame:
+def near_words(words: DataFrame, weight: str = "0", least_weight: str = "0") -> DataFrame:
     """Each ``word`` with every ``other`` one that it may be a mistyping of, and the number of ``errors``.
 
-    An error is a letter dropped, added or replaced, or two neighbours swapped.
+    An error is a letter dropped, added or replaced, or two neighbours swapped. The other's ``weight`` must reach the
+    word's ``least_weight``; both are expressions over ``words``.
     """
-    word, length = F.col("word"), F.length("word")
-    errors_in_other = F.when(F.length("other") < TWO_ERRORS_FROM, 1).otherwise(MOST_ERRORS)
+    word, other, length = F.col("word"), F.col("other"), F.length("word")
+    errors_in_other = F.when(F.length(other) < TWO_ERRORS_FROM, 1).otherwise(MOST_ERRORS)
     shifts = range(-MOST_ERRORS, MOST_ERRORS + 1)
-    offered = F.when(length >= THIRDS_FROM, _thirds(word, [0])).when(length >= ONE_ERROR_FROM, _remainders(word))
-    sought = F.concat(
-        F.when(length >= THIRDS_FROM - MOST_ERRORS, _thirds(word, shifts)).otherwise(F.array()),
-        F.when(length < THIRDS_FROM + MOST_ERRORS, _remainders(word)).otherwise(F.array()),
+    columns = F.expr(weight).alias("weight"), F.expr(least_weight).alias("least")
+    words = words.select("word", *columns, F.hash(_sorted_letters(word)).alias("letters"))
+    words = words.repartition(shuffle_partitions(words), "word")
+    probes = _remainders(words.where(length < THIRDS_FROM + MOST_ERRORS)).unionByName(
+        words.where(length >= THIRDS_FROM - MOST_ERRORS).withColumn("key", F.explode(_thirds(word, shifts))),
+        allowMissingColumns=True,
     )
-    probes = materialize(words.select("word", F.explode(sought).alias("key")))
-    offers = materialize(words.select(word.alias("other"), F.explode(offered).alias("key")))
-    return (
+    offers = _remainders(words.where(length.between(ONE_ERROR_FROM, THIRDS_FROM - 1))).unionByName(
+        words.where(length >= THIRDS_FROM).withColumn("key", F.explode(_thirds(word, [0]))), allowMissingColumns=True
+    )
+    probes, offers = materialize(probes.drop("weight")), offers.drop("least").withColumnRenamed("word", "other")
+    offers = materialize(offers.withColumnsRenamed({name: f"other_{name}" for name in ("letters", *CUT_COLUMNS)}))
+    is_close = F.when(F.isnull("cuts"), _may_be_within(word, other, errors_in_other)).otherwise(_cuts_pair_up())
+    pairs = (
         many_to_many_join(probes, offers, "key", left_id="word", right_id="other")
-        .where(_may_be_within(word, F.col("other"), errors_in_other))
-        .select("word", "other")
+        .where((F.col("weight") >= F.col("least")) & is_close & (word != other))
+        .select("word", "other", F.expr("letters = other_letters AS same_letters"))
         .distinct()
-        .withColumn("errors", typing_errors(word, F.col("other")))
-        .where(F.col("errors") <= errors_in_other)
+        .withColumn("edits", F.levenshtein(word, other))
     )
+    # Spark's own distance is right unless a swap may be involved, so only such pairs take their words to Python.
+    may_swap = F.expr(f"edits > {MOST_ERRORS} OR same_letters")
+    errors = F.coalesce(typing_errors(F.when(may_swap, word), F.when(may_swap, other)), "edits")
+    return pairs.select("word", "other", errors.alias("errors")).where(F.col("errors") <= errors_in_other)
 
 
 def typing_errors(first: Column, second: Column) -> Column:
@@ -62,7 +75,8 @@ def typing_errors(first: Column, second: Column) -> Column:
 
     @F.pandas_udf("int")
     def count_errors(firsts: pd.Series, seconds: pd.Series) -> pd.Series:
-        return pd.Series(map(errors, firsts, seconds), dtype="int32")
+        given = firsts.dropna()
+        return pd.Series(list(map(errors, given, seconds[given.index])), given.index, "Int32").reindex(firsts.index)
 
     # Declared non-deterministic only so that a filter on the result doesn't make the planner run it twice.
     return count_errors.asNondeterministic()(first, second)
@@ -74,19 +88,45 @@ def _may_be_within(first: Column, second: Column, errors: Column) -> Column:
     A swap is two of Spark's edits and none of the sorted letters. Any other error is one, and at most two of those.
     """
     edits = F.levenshtein(first, second, 2 * MOST_ERRORS)
-    sorted_letters = (F.array_join(F.sort_array(F.split(word, "")), "") for word in (first, second))
+    sorted_letters = map(_sorted_letters, (first, second))
     return (edits > 0) & (edits <= 2 * errors) & (F.levenshtein(*sorted_letters) <= 2 * (2 * errors - edits))
 
 
-def _remainders(word: Column) -> Column:
-    """The word less up to two letters. The alphabet bounds how many words can share one of these."""
+def _cuts_pair_up() -> Column:
+    """Whether two errors can account for the letters that were cut from two words to make them equal.
+
+    Each cut is an error, but a cut from either word together are one if they replace or swap a letter.
+    """
+
+    def one_error(own: int, other: int) -> str:
+        gaps = f"abs(gap{own} - other_gap{other})"
+        return f"({gaps} = 0 OR {gaps} = 1 AND letter{own} = other_letter{other})"
+
+    return F.expr(f"""CASE cuts + other_cuts
+        WHEN 4 THEN {one_error(1, 1)} AND {one_error(2, 2)} OR {one_error(1, 2)} AND {one_error(2, 1)}
+        WHEN 3 THEN {one_error(1, 1)} OR {one_error(1, 2)} OR {one_error(2, 1)}
+        ELSE true
+    END""")
 
-    def shortened(text: Column) -> Column:
-        places = F.sequence(F.lit(1), F.length(text) + 1)
-        return F.transform(places, lambda place: F.overlay(text, F.lit(""), place, 1))
 
-    twice = F.array_distinct(F.flatten(F.transform(shortened(word), shortened)))
-    return F.when(F.length(word) < TWO_ERRORS_FROM, shortened(word)).otherwise(twice)
+def _remainders(words: DataFrame) -> DataFrame:
+    """A ``key`` for each word less up to two letters. The alphabet bounds how many words can share one of these."""
+    # A cut at the place after the last letter takes nothing.
+    earliest = f"IF(length(word) < {TWO_ERRORS_FROM}, beyond, least(cut1 + 1, beyond))"
+    return (
+        words.selectExpr("*", "length(word) + 1 AS beyond")
+        .selectExpr("*", "explode(sequence(1, beyond)) AS cut1")
+        .selectExpr("*", f"explode(sequence({earliest}, beyond)) AS cut2")
+        .selectExpr(
+            *words.columns,
+            "xxhash64(overlay(overlay(word, '', cut2, 1), '', cut1, 1)) AS key",
+            "int(cut1 < beyond) + int(cut2 < beyond) AS cuts",
+            "nullif(cut1, beyond) AS gap1",
+            "ascii(substring(word, cut1, 1)) AS letter1",
+            "nullif(cut2, beyond) - 1 AS gap2",
+            "ascii(substring(word, cut2, 1)) AS letter2",
+        )
+    )
 
 
 def _thirds(word: Column, shifts: range | list[int]) -> Column:
@@ -97,4 +137,8 @@ def _thirds(word: Column, shifts: range | list[int]) -> Column:
         for third in range(3):
             starts = (F.greatest(third * stride + shift, F.lit(0)) + 1 for shift in shifts)
             keys += [F.concat(F.lit(str(third)), F.substring(word, start, stride - 1)) for start in starts]
-    return F.array_distinct(F.array(*keys))
+    return F.array_distinct(F.array(*map(F.xxhash64, keys)))
+
+
+def _sorted_letters(word: Column) -> Column:
+    return F.array_join(F.sort_array(F.split(word, "")), "")

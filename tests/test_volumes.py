@@ -1,13 +1,16 @@
 """How much the jobs shuffle, write and hold in memory. All rows are made up."""
 
 import os
+from itertools import product
 from pathlib import Path
+from string import ascii_lowercase
 from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from orderloom.maintenance.withdrawal import withdraw
+from orderloom.matching.places import possible_doors
 from orderloom.operators.joins import split_by_ids
 from orderloom.plans.drills import overlapping_runs
 from orderloom.plans.replication import LoadOptions, replicate
@@ -151,3 +154,12 @@ def test_an_export_is_judged_without_holding_a_row_group_in_memory(spark, tmp_pa
         verdicts = inspect_exports(files, {"text": "string"})
     assert_rows(verdicts.select("status", "row_count"), [("ok", len(texts))])
     assert max(held) - at_start < (tmp_path / "f").stat().st_size / 4
+
+
+def test_similar_streets_in_regular_use_are_not_paired(spark):
+    streets = [f"{first}{second}barn" for first, second in product(ascii_lowercase, repeat=2)]
+    forms = [{"numbers": str(house), "words": [street]} for street in streets for house in range(3)]
+    entries = spark.createDataFrame(pa.table({"form": forms, "order_count": [0] * len(forms)}))
+    with logged_events(spark) as events:
+        assert possible_doors(entries).count() == len(forms)
+    assert rows_shuffled(events) + rows_written(events) < len(streets) ** 2 / 2
