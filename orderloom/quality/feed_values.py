@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rows import all_set, names_where
 from orderloom.operators.reduce import distinct_in_file, last_per_key, union_all
+from orderloom.operators.sizing import small_tasks
 from orderloom.plans.mapping import LINE_NUMBERS
-from orderloom.schema import FEED_COLUMNS, POSITION, TABLES, feed_columns_of_type
+from orderloom.schema import FEED_COLUMNS, POSITION, TABLES
+from orderloom.workspace import materialize
+
+PROFILE_TASK_BYTES = 8 * 2**20
+PROFILE_TASK_ROWS = 150_000
 
 
 def converted_line_numbers(feed: DataFrame) -> DataFrame:
@@ -37,9 +42,12 @@ def address_uses(feed: DataFrame) -> DataFrame:
 
 
 def column_profile(raw_feed: DataFrame) -> DataFrame:
-    """Nulls, NaN, distinct values and text lengths per file and column. ``raw_feed`` must still have its NaN."""
-    values = union_all(_value_counts(raw_feed, kind) for kind in dict.fromkeys(FEED_COLUMNS.values()))
-    return values.groupBy("file_name", "column_name").agg(
+    """Nulls, NaN, distinct values and text lengths per file and column. ``raw_feed`` must still have its NaN.
+
+    Counting values takes many times their stored size in memory, so the profile is computed at once, in small tasks.
+    """
+    values = union_all(_value_counts(raw_feed, name, kind) for name, kind in FEED_COLUMNS.items())
+    profile = values.groupBy("file_name", "column_name").agg(
         F.expr("sum(count) AS row_count"),
         F.expr("sum(IF(is_null, count, 0)) AS null_count"),
         F.expr("sum(IF(is_nan, count, 0)) AS nan_count"),
@@ -47,6 +55,8 @@ def column_profile(raw_feed: DataFrame) -> DataFrame:
         F.expr("sum(IF(length = 0, count, 0)) AS empty_count"),
         F.expr("max(length) AS max_length"),
     )
+    with small_tasks(raw_feed, PROFILE_TASK_BYTES, PROFILE_TASK_ROWS):
+        return materialize(profile)
 
 
 def losses_by_truncation(feed: DataFrame) -> DataFrame:
@@ -70,16 +80,14 @@ def losses_by_truncation(feed: DataFrame) -> DataFrame:
     )
 
 
-def _value_counts(feed: DataFrame, kind: str) -> DataFrame:
-    """How often each value occurs per file, for the columns of one type; only these columns are read."""
-    names = feed_columns_of_type(kind)
-    cells = feed.select("file_name", F.posexplode(F.array(*names)).alias("place", "value"))
+def _value_counts(feed: DataFrame, name: str, kind: str) -> DataFrame:
+    """How often each value of a column occurs per file. A task reads, and so holds the values of, this column only."""
     return (
-        cells.groupBy("file_name", "place", "value")
+        feed.groupBy("file_name", F.col(name).alias("value"))
         .count()
         .select(
             "file_name",
-            F.lit(names)[F.col("place")].alias("column_name"),
+            F.lit(name).alias("column_name"),
             "count",
             F.isnull("value").alias("is_null"),
             (F.isnan("value") if kind == "double" else F.lit(False)).alias("is_nan"),

@@ -15,6 +15,7 @@ from orderloom.operators.joins import split_by_ids
 from orderloom.plans.drills import overlapping_runs
 from orderloom.plans.replication import LoadOptions, replicate
 from orderloom.plans.reports import resolved, table_changes
+from orderloom.quality import feed_values
 from orderloom.schema import TABLES
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.footers import inspect_exports
@@ -24,7 +25,7 @@ from orderloom.sources.warehouse import Change, Warehouse
 from orderloom.workspace import materialize, stage
 from tests.compare import assert_rows
 from tests.datasets import export
-from tests.event_log import logged_events, rows_shuffled, rows_written
+from tests.event_log import logged_events, rows_shuffled, rows_written, task_metrics
 
 LINES = 10_000
 
@@ -156,6 +157,18 @@ def test_an_export_is_judged_without_holding_a_row_group_in_memory(spark, tmp_pa
     assert max(held) - at_start < (tmp_path / "f").stat().st_size / 4
 
 
+def test_the_tasks_of_a_profile_do_not_grow_with_the_feed(spark, dataset_of, setting):
+    setting("spark.sql.shuffle.partitions", 1)
+    count, settings = 600_000, spark.conf.getAll
+    ids = spark.range(count).selectExpr("'f' AS file_name", "xxhash64(id) AS order_id", "xxhash64(-id) AS item_id")
+    feed = dataset_of().raw_feed.unionByName(ids, allowMissingColumns=True)
+    with logged_events(spark) as events:
+        counts = feed_values.column_profile(feed).where("distinct_count > 0").select("column_name", "distinct_count")
+        assert_rows(counts, [("order_id", count), ("item_id", count)])
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in task_metrics(events)) < count
+    assert spark.conf.getAll == settings
+
+
 def test_similar_streets_in_regular_use_are_not_paired(spark):
     streets = [f"{first}{second}barn" for first, second in product(ascii_lowercase, repeat=2)]
     forms = [{"numbers": str(house), "words": [street]} for street in streets for house in range(3)]
