@@ -18,7 +18,7 @@ from orderloom.operators.ids import with_fresh_ids
 from orderloom.operators.joins import split_by_ids
 from orderloom.operators.merge import upsert
 from orderloom.operators.reduce import last_per_key
-from orderloom.operators.sizing import estimated_bytes, is_small
+from orderloom.operators.sizing import estimated_bytes, is_small, short_scans
 from orderloom.plans import loading
 from orderloom.plans.layout import LARGE_TABLE_BYTES, in_key_ranges, near_ids, split_files
 from orderloom.plans.mapping import DICTIONARY_SOURCES, FACT_FEEDS, TABLE_FEEDS, TableFeed
@@ -94,7 +94,7 @@ def replicate(
         if warehouse.has_finished(run_id):
             return dict.fromkeys(names, Outcome(SUCCESS))
         try:
-            with scratch_folder(warehouse.spark) as scratch:
+            with scratch_folder(warehouse.spark) as scratch, short_scans(warehouse.spark):
                 outcomes = _Attempt(feed, warehouse, names, options, run_id, scratch, writer or TableWriter).run()
             if all_succeeded(outcomes):
                 warehouse.finish(run_id)

@@ -13,8 +13,9 @@ from orderloom.maintenance.withdrawal import withdraw
 from orderloom.matching.places import possible_doors
 from orderloom.operators.joins import split_by_ids
 from orderloom.plans.drills import overlapping_runs
-from orderloom.plans.replication import LoadOptions, replicate
+from orderloom.plans.replication import LoadOptions, TableWriter, replicate
 from orderloom.plans.reports import resolved, table_changes
+from orderloom.plans.screening import Screening
 from orderloom.quality import feed_values
 from orderloom.schema import TABLES
 from orderloom.sources.dataset import Dataset
@@ -176,3 +177,24 @@ def test_similar_streets_in_regular_use_are_not_paired(spark):
     with logged_events(spark) as events:
         assert possible_doors(entries).count() == len(forms)
     assert rows_shuffled(events) + rows_written(events) < len(streets) ** 2 / 2
+
+
+def test_long_lists_of_offenders_send_only_suspect_rows_through_a_shuffle(spark, dataset_of, nothing_is_small):
+    orphan, keyless = {"order_id": -1, "item_id": 1}, {"item_id": 1}
+    dataset = dataset_of(order_feed=export("f", orphan, keyless, *lines(range(LINES // 100))))
+    screening = Screening(dataset.feed, lambda parent: spark.range(100))
+    with logged_events(spark) as events:
+        rejected = screening.rejected(["order_items"]).select("row_no", "reason")
+        assert_rows(rejected, [(0, "missing_parent"), (1, "null_key")])
+    assert rows_shuffled(events) < LINES / 4
+
+
+def test_a_load_reads_short_splits_and_leaves_the_settings_as_they_were(spark, dataset_of):
+    dataset, settings, splits = dataset_of(order_feed=export("f", {"user_id": 1})), spark.conf.getAll, []
+
+    def writer(*arguments):
+        splits.append(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        return TableWriter(*arguments)
+
+    replicate(dataset.feed, dataset.fork(), ["users"], writer=writer)
+    assert splits == [str(16 * 2**20)] and spark.conf.getAll == settings
