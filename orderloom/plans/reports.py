@@ -136,18 +136,24 @@ def store_control_totals(snapshot: Snapshot) -> DataFrame:
         .agg(F.count("*").alias("delivery_count"), F.count("finished_at").alias("finished_count"))
     )
     sums = ["line_count", "delivery_count", "finished_count", "quantity_sum", "price_sum"]
-    return (
-        resolved(snapshot, "orders")
+    orders = snapshot.read("orders")
+    totals = (
+        orders.selectExpr("order_id", "store_id", "paid_at IS NOT NULL AS is_paid")
         .join(per_line, "order_id", "left")
         .join(per_delivery, "order_id", "left")
         .groupBy("store_id")
         .agg(
             F.count("*").alias("order_count"),
-            F.count("paid_at").alias("paid_orders"),
-            F.count_distinct("address").alias("address_count"),
+            F.count_if("is_paid").alias("paid_orders"),
             *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in sums],
         )
     )
+    # Addresses are counted apart, so that the sums needn't be shuffled once for every store and address.
+    addresses = resolved(snapshot, "orders").selectExpr("store_id AS store", "address")
+    counts = addresses.groupBy("store").agg(F.count_distinct("address").alias("address_count"))
+    return totals.join(counts, F.expr("store_id <=> store")).select(
+        "store_id", "order_count", "paid_orders", "address_count", *sums
+    )
 
 
 def export_accounts(snapshot: Snapshot) -> DataFrame:

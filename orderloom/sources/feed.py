@@ -11,16 +11,17 @@ from collections.abc import Mapping
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.files import FileSystem, literal_path
+from orderloom.files import FileSystem, arrow_uri
 from orderloom.functions.conversions import fully_converted
 from orderloom.functions.numbers import nan_to_null
 from orderloom.operators.joins import balanced_join
 from orderloom.schema import DISCOUNT_PLACES, FEED_COLUMNS, POSITION, UNCONVERTED, with_discount_places
+from orderloom.sources.drafts import write_drafts
 from orderloom.sources.footers import inspect_exports, read_inspected
-from orderloom.sources.listing import list_exports, name_on_disk
+from orderloom.sources.listing import list_exports
 from orderloom.threads import in_parallel
 from orderloom.workspace import materialize, new_location, write_result, write_table
 
@@ -149,28 +150,20 @@ def write_exports(feed: DataFrame, folder: str) -> None:
     """Write one Parquet file per ``file_name``, with its rows in ``row_no`` order and without those two.
 
     This is how repaired rows are sent again. Files appear whole, and none that exists is replaced. A file
-    has a single writer, which streams its rows from a sort that can spill.
+    has a single writer, which gets its rows in compressed blocks; see ``write_drafts``.
     """
     spark = feed.sparkSession
     files = FileSystem(spark, folder)
     staging = f"{folder}/_writing-{uuid.uuid4().hex}"
-    (
-        feed.withColumn("_export", name_on_disk(F.col("file_name")))
-        .repartition("_export")
-        .sortWithinPartitions("_export", "row_no")
-        .drop(*POSITION)
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy("_export")
-        .parquet(staging)
-    )
-
-    def move_into_place(path: str) -> None:
-        target = f"{folder}/{path.split('/')[-2].removeprefix('_export=')}"
-        if files.exists(target) or not files.rename(path, target):
+
+    def move_into_place(draft: Row) -> None:
+        target = f"{folder}/{draft.export}"
+        if files.exists(target) or not files.rename(f"{staging}/{draft.name}", target):
             raise FileExistsError(target)
 
+    files.make_folder(staging)
     try:
-        in_parallel(spark, move_into_place, files.matching(f"{literal_path(staging)}/_export=*/*.parquet"))
+        in_parallel(spark, move_into_place, write_drafts(feed, arrow_uri(files.qualified(staging))))
     finally:
         files.remove(staging)
 

@@ -14,11 +14,12 @@ from orderloom.matching.places import possible_doors
 from orderloom.operators.joins import split_by_ids
 from orderloom.plans.drills import overlapping_runs
 from orderloom.plans.replication import LoadOptions, TableWriter, replicate
-from orderloom.plans.reports import resolved, table_changes
+from orderloom.plans.reports import resolved, store_control_totals, table_changes
 from orderloom.plans.screening import Screening
 from orderloom.quality import feed_values
 from orderloom.schema import TABLES
 from orderloom.sources.dataset import Dataset
+from orderloom.sources.feed import write_exports
 from orderloom.sources.footers import inspect_exports
 from orderloom.sources.listing import list_exports
 from orderloom.sources.turns import turn_to_write
@@ -198,3 +199,25 @@ def test_a_load_reads_short_splits_and_leaves_the_settings_as_they_were(spark, d
 
     replicate(dataset.feed, dataset.fork(), ["users"], writer=writer)
     assert splits == [str(16 * 2**20)] and spark.conf.getAll == settings
+
+
+def test_scattered_rows_reach_their_export_in_few_pieces_and_in_order(spark, tmp_path):
+    ids = range(-LINES, 20 * LINES)
+    rows = spark.range(len(ids)).selectExpr(f"id * 7919 % {len(ids)} + {ids[0]} AS row_no")
+    feed = rows.selectExpr("*", "'f' || pmod(row_no, 2) AS file_name", "string(nullif(row_no, 0)) AS item_title")
+    with logged_events(spark) as events:
+        write_exports(feed, str(tmp_path))
+    assert rows_shuffled(events) < len(ids) / 100
+    written = {file.name: pq.read_table(file).to_pydict() for file in tmp_path.iterdir()}
+    assert written == {f"f{n}": {"item_title": [str(id_) if id_ else None for id_ in ids[n::2]]} for n in range(2)}
+
+
+def test_control_totals_count_equal_addresses_once_and_keep_orders_without_a_store(dataset_of):
+    dataset = dataset_of(
+        stored_addresses=[(1, "a"), (2, "a"), (3, "b")],
+        stored_orders=[(0, None, 7, 1), (1, None, 7, 2), (2, None, None, 3), (3, None, 8, 9)],
+        stored_order_items=stored_lines(102),
+    )
+    totals = store_control_totals(dataset.fork().snapshot())
+    expected = [(7, 2, 0, 1, 102), (None, 1, 0, 1, 0), (8, 1, 0, 0, 0)]
+    assert_rows(totals.select(totals.columns[:5]), expected)
