@@ -7,8 +7,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import split_by_ids
 from orderloom.operators.merge import unmatched
 from orderloom.operators.reduce import union_all
+from orderloom.operators.sizing import is_small, short_scans
 from orderloom.plans.layout import split_files
 from orderloom.plans.mapping import TABLE_FEEDS
 from orderloom.plans.replication import QUARANTINE, LoadOptions, TableWriter
@@ -16,7 +18,7 @@ from orderloom.plans.screening import MISSING_PARENT, candidate_rows
 from orderloom.schema import LINEAGE, POSITION, TABLES
 from orderloom.sources.warehouse import Change, Warehouse
 from orderloom.threads import in_parallel
-from orderloom.workspace import materialize, scratch_folder
+from orderloom.workspace import materialize, scratch_folder, stage
 
 # Each group is replayed after the one before, whose rows may be its parents.
 REPLAY_ORDER = (("orders",), ("order_items", "deliveries"))
@@ -46,12 +48,12 @@ def replay_missing_parents(warehouse: Warehouse, nulls_match: bool = False) -> R
     replay.rows_replayed.update(due.groupBy("table_name").count().collect())
     options = LoadOptions(nulls_match=nulls_match, any_order=True)
 
-    with scratch_folder(warehouse.spark) as scratch:
+    with scratch_folder(warehouse.spark) as scratch, short_scans(warehouse.spark):
 
-        def stage(name: str) -> DataFrame:
-            return materialize(candidate_rows(due.where(F.col("table_name") == name), TABLE_FEEDS[name]), scratch)
+        def candidates(name: str) -> DataFrame:
+            return stage(candidate_rows(due.where(F.col("table_name") == name), TABLE_FEEDS[name]), scratch)
 
-        staged = dict(zip(replay.rows_replayed, in_parallel(warehouse.spark, stage, replay.rows_replayed)))
+        staged = dict(zip(replay.rows_replayed, in_parallel(warehouse.spark, candidates, replay.rows_replayed)))
         for group in REPLAY_ORDER:
             rows = {name: staged[name] for name in group if name in staged}
             replay.placeholders.update(_add_placeholders(warehouse, rows, scratch))
@@ -69,7 +71,7 @@ def _add_placeholders(warehouse: Warehouse, children: dict[str, DataFrame], scra
 
     def add(parent: str) -> int:
         stored, ids = base.read(parent), union_all(wanted[parent]).dropna().distinct()
-        absent = materialize(unmatched(ids, stored, ids.columns), scratch)
+        absent = materialize(unmatched(ids, _concerned(stored, ids), ids.columns), scratch)
         if count := absent.count():
             parts = warehouse.write({parent: stored.limit(0).unionByName(absent, allowMissingColumns=True)})
             warehouse.publish(base, Change(append=parts, relies_on=[parent]))
@@ -86,6 +88,11 @@ def _load(warehouse: Warehouse, name: str, rows: DataFrame, options: LoadOptions
         warehouse.publish(base, writer.grown_dictionary(table.lookup.dictionary, rows.select(table.lookup.text)))
     if table.optional_key:
         # Such rows match no stored row, so those that are there already would be added again.
-        present = base.read(name, lineage=True).select(*LINEAGE).toDF(*POSITION)
+        present = _concerned(base.read(name, lineage=True), rows.select(table.key[0])).select(*LINEAGE).toDF(*POSITION)
         accepted = unmatched(rows, present, list(POSITION))
     warehouse.publish(base, writer.merged_table(table, accepted, rows))
+
+
+def _concerned(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """At least the stored rows with one of the ``ids``, so that a replay doesn't shuffle whole tables."""
+    return stored if is_small(stored) else split_by_ids(stored, ids)[0]

@@ -9,6 +9,7 @@ from unittest.mock import patch
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from orderloom.maintenance.replay import replay_missing_parents
 from orderloom.maintenance.withdrawal import withdraw
 from orderloom.matching.places import possible_doors
 from orderloom.operators.joins import split_by_ids
@@ -221,3 +222,15 @@ def test_control_totals_count_equal_addresses_once_and_keep_orders_without_a_sto
     totals = store_control_totals(dataset.fork().snapshot())
     expected = [(7, 2, 0, 1, 102), (None, 1, 0, 1, 0), (8, 1, 0, 0, 0)]
     assert_rows(totals.select(totals.columns[:5]), expected)
+
+
+def test_a_replay_does_not_shuffle_the_deliveries_of_other_orders(spark, dataset_of, nothing_is_small):
+    known = [{"order_id": order} for order in range(LINES)]
+    dataset = dataset_of(stored_orders=known, order_feed=export("f", {"order_id": -1}, *known))
+    warehouse = dataset.fork()
+    replicate(dataset.feed, warehouse, ["deliveries"])
+    with logged_events(spark) as events:
+        replay = replay_missing_parents(warehouse)
+    assert rows_shuffled(events) < LINES / 2
+    assert (replay.rows_replayed, replay.placeholders) == ({"deliveries": 1}, {"orders": 1})
+    assert_rows(warehouse.snapshot().read("deliveries").select("order_id"), [(order,) for order in range(-1, LINES)])
