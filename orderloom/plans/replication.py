@@ -176,7 +176,7 @@ class _Attempt:
         self.published = self.base.steps(run_id)
         self.outcomes: dict[str, Future[Outcome]] = {}
         self.feed = converted(feed, with_discount_places(FEED_COLUMNS, self.base.discount_places))
-        self.screening = Screening(self.feed, self._loaded_ids, scratch=scratch)
+        self.screening = Screening(self.feed, self._loaded_ids, scratch=scratch, loaded=self.published)
         self._latest_screening = self.base, self.screening.against(self.base)
 
     def run(self) -> dict[str, Outcome]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.conversions import converted
 from orderloom.functions.numbers import IntegerRule
-from orderloom.functions.rows import all_set
+from orderloom.functions.rows import all_set, digest
 from orderloom.operators.joins import balanced_join, with_possible_match, within_range_of
 from orderloom.operators.marks import marks_of, with_marks
 from orderloom.operators.merge import unmatched
@@ -92,6 +92,13 @@ def file_offers(feed: DataFrame, table: TableFeed) -> DataFrame:
     return offers.selectExpr(*POSITION, *table.key, "least.*", "least != greatest AS disagree")
 
 
+def file_conflicts(feed: DataFrame, table: TableFeed) -> DataFrame:
+    """The key and ``file_name`` of the ``file_offers`` that disagree, found without shuffling their values."""
+    rows = _complete(feed, table).select(*table.key, "file_name", digest(table.values).alias("version"))
+    keys = rows.groupBy(*table.key, "file_name").agg(F.expr("min(version) != max(version) AS disagree"))
+    return keys.where("disagree").drop("disagree")
+
+
 def file_candidates(feed: DataFrame, table: TableFeed) -> DataFrame:
     """The row that each file would leave for each id, were it loaded alone and references ignored."""
     if table.lookup:
@@ -111,6 +118,7 @@ class Screening:
 
     ``parent_ids`` gives the distinct ids that a table holds after its own load; it may block until then.
     ``held`` is a version whose ``held_<table>`` rows, left by earlier feeds, are taken once their parents are there.
+    ``loaded`` names tables that have taken this feed already, so that only their rejections are still wanted.
     """
 
     def __init__(
@@ -119,11 +127,13 @@ class Screening:
         parent_ids: Callable[[str], DataFrame],
         held: Snapshot | None = None,
         scratch: str | None = None,
+        loaded: Collection[str] = (),
     ):
         self.feed = converted(feed, {})
         self.offers = once_per_key(self._stage_offers)
         self.revisited = once_per_key(self._split_held)
         self._base = held
+        self._loaded = loaded
         self._held = [name for name in TABLE_FEEDS if held and held.has(held_table(name))]
         self._facts = _facts_of(self.feed)
         self._staged = once_per_key(lambda _: stage(self._facts, scratch))
@@ -240,6 +250,8 @@ class Screening:
         return stage(file_offers(self.feed, TABLE_FEEDS[name]), self._scratch)
 
     def _find_conflicts(self, name: str) -> DataFrame:
+        if name in self._loaded:
+            return materialize(file_conflicts(self.feed, TABLE_FEEDS[name]).toDF("id", "file_name"), self._scratch)
         keys = self.offers(name).where("disagree").select(*TABLE_FEEDS[name].key, "file_name")
         return with_known_size(keys.toDF("id", "file_name"), self._scratch)
 

@@ -8,6 +8,7 @@ from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from orderloom.maintenance.replay import replay_missing_parents
 from orderloom.maintenance.withdrawal import withdraw
@@ -27,6 +28,7 @@ from orderloom.sources.turns import turn_to_write
 from orderloom.sources.warehouse import Change, Warehouse
 from orderloom.workspace import materialize, stage
 from tests.compare import assert_rows
+from tests.crashes import Crash, crash_before_publishing
 from tests.datasets import export
 from tests.event_log import logged_events, rows_shuffled, rows_written, task_metrics
 
@@ -234,3 +236,16 @@ def test_a_replay_does_not_shuffle_the_deliveries_of_other_orders(spark, dataset
     assert rows_shuffled(events) < LINES / 2
     assert (replay.rows_replayed, replay.placeholders) == ({"deliveries": 1}, {"orders": 1})
     assert_rows(warehouse.snapshot().read("deliveries").select("order_id"), [(order,) for order in range(-1, LINES)])
+
+
+def test_a_restart_finds_conflicts_without_staging_published_tables_again(spark, dataset_of):
+    items = [{"item_id": item, "item_category": "c"} for item in range(LINES)]
+    dataset = dataset_of(order_feed=export("f", *items, items[0], {**items[1], "item_title": "other"}))
+    warehouse = dataset.fork()
+    with crash_before_publishing("quarantine:items"), pytest.raises(Crash):
+        replicate(dataset.feed, warehouse, ["items"], run_id="run")
+    with logged_events(spark) as events:
+        replicate(dataset.feed, warehouse, ["items"], run_id="run")
+    assert rows_written(events) < LINES / 2
+    rejected = warehouse.snapshot().read("quarantine").select("row_no", "reason")
+    assert_rows(rejected, [(1, "conflict"), (LINES + 1, "conflict")])
