@@ -195,7 +195,12 @@ class Screening:
         return _confirmed(*self._flagged_by_short_lists(self.feed, checks))
 
     def _flagged_by_position(self, rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
-        return _confirmed(*self._flagged_by_short_lists(rows, checks))
+        """Add each check's ``flag``. The rows may be read twice, so that only the suspects among them are shuffled."""
+        rows, marks = self._flagged_by_short_lists(rows, checks)
+        if not marks:
+            return rows
+        rows, is_suspect = self._suspected(rows, marks), reduce(or_, (F.col(check.flag) for check in marks))
+        return rows.where(~is_suspect).unionByName(_confirmed(rows.where(is_suspect), marks))
 
     def _flagged_by_short_lists(
         self, rows: DataFrame, checks: Iterable[Check]

@@ -249,3 +249,13 @@ def test_a_restart_finds_conflicts_without_staging_published_tables_again(spark,
     assert rows_written(events) < LINES / 2
     rejected = warehouse.snapshot().read("quarantine").select("row_no", "reason")
     assert_rows(rejected, [(1, "conflict"), (LINES + 1, "conflict")])
+
+
+def test_lines_with_all_their_parents_are_told_from_waiting_ones_without_a_shuffle(spark, dataset_of, nothing_is_small):
+    orphans = [*lines([-1], [1]), *lines([1], [-1]), {"order_id": 1, "item_id": 1, "item_replaced_id": -2.0}]
+    dataset = dataset_of(order_feed=export("f", *orphans, *lines(range(LINES // 100))))
+    screening = Screening(dataset.feed, lambda parent: spark.range(100))
+    with logged_events(spark) as events:
+        assert_rows(screening.waiting("order_items").select("row_no"), [(0,), (1,), (2,)])
+        assert_rows(screening.accepted("order_items").select("row_no"), [(row,) for row in range(3, LINES + 3)])
+    assert rows_shuffled(events) < LINES / 4
